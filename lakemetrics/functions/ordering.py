@@ -1,0 +1,15 @@
+"""Picking a group's first row with an aggregate, which unlike a window combines map-side."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def nulls_last(*names: str) -> Column:
+    """A struct of the named columns that sorts by each in turn, ascending with nulls last.
+
+    ``F.min(nulls_last("a", "b"))`` is the group's first row; read its fields by the same names.
+    """
+    fields = []
+    for name in names:
+        fields += [F.isnull(name).alias(f"no_{name}"), F.col(name)]
+    return F.struct(*fields)

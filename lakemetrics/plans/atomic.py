@@ -1,0 +1,51 @@
+"""Publishing dates side by side while dashboards go on reading."""
+
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakemetrics.functions.dates import DateLike, as_date
+from lakemetrics.operators.tracker import daily_counts, stamp_run_date
+from lakemetrics.schemas import LOAN_TRACKER
+from lakemetrics.sources.scratch import materialize
+from lakemetrics.sources.versioned import VersionedTable
+
+
+class AtomicTracker:
+    """Published counts in which a reader sees each date entirely old or entirely new.
+
+    Runs share no folder and take no lock, so they may come from any threads or applications.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.table = VersionedTable(spark, root, LOAN_TRACKER, "insert_date")
+
+    def publish(self, counts: DataFrame, run_date: DateLike) -> None:
+        """Replace one date by the given (loan_category, count) rows. No rows clear the date."""
+        self.table.replace(stamp_run_date(counts, run_date), [as_date(run_date)])
+
+    def publish_snapshots(self, snapshots: DataFrame, parallel_runs: int = 8) -> list[date]:
+        """Count the snapshots in one scan, then publish each date as a run of its own.
+
+        A run that fails holds up no other. Its error is raised once they have all ended.
+        """
+        counts = materialize(daily_counts(snapshots))
+        dates = sorted(map(as_date, self.table.periods_in(counts)))
+
+        def run(day: date) -> None:
+            self.publish(counts.where(F.col("insert_date") == day), day)
+
+        # Each run gets its own copy of the caller's job group and scheduler pool.
+        with ThreadPoolExecutor(parallel_runs) as pool:
+            in_session = inheritable_thread_target(self.table.spark)
+            runs = [pool.submit(in_session(run), day) for day in dates]
+        for ended in runs:
+            ended.result()
+        return dates
+
+    def read(self) -> DataFrame:
+        """The counts as committed now. The result stays readable whatever is published later."""
+        return self.table.read()
