@@ -1,0 +1,240 @@
+"""The jobs as commands, for a scheduler or a shell.
+
+Exit status: 0 on success, 2 for bad arguments, and 3 for a delivery that has to be corrected
+before a retry can succeed. Any other failure gives 1 and is worth retrying.
+"""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakemetrics.errors import DataQualityError
+from lakemetrics.functions.dates import as_date
+from lakemetrics.lake import RAW_FORMATS, Lake
+from lakemetrics.plans.backfill import backfill
+from lakemetrics.plans.catch_up import NO_UPLOAD, catch_up
+from lakemetrics.plans.daily import daily_pipeline, track_loans
+from lakemetrics.plans.purchases import load_purchases, quarantine_purchases
+from lakemetrics.plans.scripts import run_sql
+from lakemetrics.plans.stage import define_serving_table, migrate_stage
+from lakemetrics.plans.uploads import publish_uploads, reconcile_stage
+from lakemetrics.plans.warehouse import describe_warehouse, load_metric_from_files, set_up_warehouse
+from lakemetrics.queries import QUERIES
+from lakemetrics.schemas import LOAN_SNAPSHOTS
+from lakemetrics.session import build_session
+from lakemetrics.sources.folders import Layout
+from lakemetrics.sources.lines import scan_file_lines
+from lakemetrics.streaming.intake import ingest_incremental
+
+log = logging.getLogger(__name__)
+
+BAD_DELIVERY = 3
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], DataFrame | None]
+
+
+def _date(text: str) -> date:
+    try:
+        return as_date(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _parameter(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
+def _lake(args: Arguments) -> Lake:
+    return Lake(args.lake, args.namespace, args.raw_format)
+
+
+def _track(spark: SparkSession, args: Arguments) -> None:
+    """Count a CSV loan extract by category and write the counts as Parquet."""
+    track_loans(spark, args.input, args.output, args.run_id)
+
+
+def _daily(spark: SparkSession, args: Arguments) -> None:
+    """Land, count, publish and serve one day's loan extract."""
+    daily_pipeline(spark, args.source, _lake(args), args.run_date)
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Recount and republish a range of dates from the raw zone."""
+    dates = backfill(spark, _lake(args), args.start, args.end, args.only_missing)
+    log.info("published %d dates", len(dates))
+
+
+def _publish_uploads(spark: SparkSession, args: Arguments) -> None:
+    """Land and publish the latest upload of every date in a folder of uploads."""
+    dates = publish_uploads(scan_file_lines(spark, args.uploads), _lake(args))
+    log.info("published %d dates", len(dates))
+
+
+def _catch_up(spark: SparkSession, args: Arguments) -> None:
+    """Publish uploads in date order, resuming where the last run halted."""
+    outcome = catch_up(scan_file_lines(spark, args.uploads), _lake(args), args.start)
+    if outcome.reason != NO_UPLOAD:
+        raise DataQualityError(f"the upload for {outcome.halted_on} is bad: {outcome.reason}")
+
+
+def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the published counts that differ from the landed uploads."""
+    return reconcile_stage(spark, _lake(args))
+
+
+def _serve(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Define the dashboard's table over the published counts."""
+    return spark.table(define_serving_table(spark, _lake(args), args.layout))
+
+
+def _migrate_stage(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rewrite an old stage in keyed folders, without the copies that reruns left."""
+    return migrate_stage(spark, args.old, args.new)
+
+
+def _intake(spark: SparkSession, args: Arguments) -> None:
+    """Take an inbox's new loan CSV files into dated Parquet folders, exactly once."""
+    ingest_incremental(
+        spark, args.inbox, LOAN_SNAPSHOTS, args.target, args.progress, args.archive_to, args.every
+    ).awaitTermination()
+
+
+def _setup(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Define the purchase and review tables, and recreate the metric table empty."""
+    set_up_warehouse(spark, _lake(args))
+    return describe_warehouse(spark, _lake(args))
+
+
+def _load_purchases(spark: SparkSession, args: Arguments) -> None:
+    """Load staged purchase text into the typed table, with null for unreadable fields."""
+    load_purchases(spark, _lake(args), args.start, args.end)
+
+
+def _quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Load the staged purchase lines that fit their declared types, and set the others aside."""
+    lake = _lake(args)
+    quarantine_purchases(scan_file_lines(spark, lake.stage_purchases), lake, args.strict)
+
+
+def _load_metric(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replace the behaviour metric table from purchase and review files."""
+    return load_metric_from_files(spark, args.purchases, args.reviews, args.table)
+
+
+def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run SQL statements in order, with named parameters."""
+    script = args.text if args.file is None else args.file.read_text("utf-8")
+    return run_sql(spark, script, dict(args.param))
+
+
+def _query(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run one of the ready-made queries on a data folder."""
+    return QUERIES[args.name](spark, args.data)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands. It leaves the chosen one in ``run``."""
+    parser = argparse.ArgumentParser(prog="lakemetrics", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    lake = argparse.ArgumentParser(add_help=False)
+    lake.add_argument("--lake", required=True, help="root folder of the lake")
+    lake.add_argument("--namespace", default=Lake.namespace, help="namespace of its tables")
+    lake.add_argument("--raw-format", default=Lake.raw_format, choices=RAW_FORMATS)
+    uploads = argparse.ArgumentParser(add_help=False)
+    uploads.add_argument("--uploads", required=True, help="folder with one folder per run date")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--save", help="write the whole result to this new folder, as Parquet")
+    result.add_argument("--show", type=int, default=20, help="rows to print if it is not saved")
+
+    def add(name: str, run: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    command = add("track", _track)
+    command.add_argument("--input", default="/loan", help="headed CSV file or folder")
+    command.add_argument("--output", default="/output", help="folder to replace")
+    command.add_argument("--run-id", required=True, type=_date, help="date to stamp, YYYY-MM-DD")
+
+    command = add("daily", _daily, lake)
+    command.add_argument("--source", required=True, help="headed CSV file or folder")
+    command.add_argument("--run-date", required=True, type=_date)
+
+    command = add("backfill", _backfill, lake)
+    command.add_argument("--start", required=True, type=_date)
+    command.add_argument("--end", required=True, type=_date)
+    command.add_argument("--only-missing", action="store_true", help="skip published dates")
+
+    add("publish-uploads", _publish_uploads, lake, uploads)
+    add("catch-up", _catch_up, lake, uploads).add_argument("--start", required=True, type=_date)
+    add("reconcile", _reconcile, lake, result)
+
+    command = add("serve", _serve, lake, result)
+    command.add_argument("--layout", type=Layout, choices=list(Layout), default=Layout.KEYED)
+
+    command = add("migrate-stage", _migrate_stage, result)
+    command.add_argument("--old", required=True, help="stage to read")
+    command.add_argument("--new", required=True, help="stage to write")
+
+    command = add("intake", _intake)
+    command.add_argument("--inbox", required=True)
+    command.add_argument("--target", required=True)
+    command.add_argument("--progress", required=True, help="folder in which progress is saved")
+    command.add_argument("--archive-to", help="move consumed files out of the inbox to here")
+    command.add_argument("--every", help='keep running and look this often, such as "5 minutes"')
+
+    add("setup", _setup, lake, result)
+
+    command = add("load-purchases", _load_purchases, lake)
+    command.add_argument("--start", type=_date)
+    command.add_argument("--end", type=_date)
+
+    command = add("quarantine", _quarantine, lake)
+    command.add_argument("--strict", action="store_true", help="write nothing if a line is bad")
+
+    command = add("load-metric", _load_metric, result)
+    command.add_argument("--purchases", required=True, help="purchase text in dated folders")
+    command.add_argument("--reviews", required=True, help="review Parquet")
+    command.add_argument("--table", required=True, help="managed table to replace")
+
+    command = add("sql", _sql, result)
+    script = command.add_mutually_exclusive_group(required=True)
+    script.add_argument("--text", help="statements separated by semicolons")
+    script.add_argument("--file", type=Path, help="local file of such statements")
+    command.add_argument("--param", type=_parameter, action="append", default=[], help="NAME=VALUE")
+
+    command = add("query", _query, result)
+    command.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
+    command.add_argument("--data", required=True, help="folder of <dataset>.parquet")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status. Arguments are checked before Spark starts."""
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    start, end = getattr(args, "start", None), getattr(args, "end", None)
+    if start and end and start > end:
+        parser.error(f"--start {start} is after --end {end}")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("lakemetrics").setLevel(logging.INFO)
+
+    try:
+        result = args.run(build_session(f"lakemetrics {args.command}"), args)
+    except DataQualityError as error:
+        log.error("%s", error)
+        return BAD_DELIVERY
+    if result is not None and args.save is not None:
+        result.write.parquet(args.save)
+    elif result is not None:
+        result.show(args.show, truncate=False)
+    return 0

@@ -1,0 +1,31 @@
+"""Sets of dates as bit masks, one bigint for each block of 64 days.
+
+Full snapshots repeat the same loans day after day. Folding a key's dates into a mask leaves one
+row where there were up to 64, and masks merge with ``bit_or`` in a plain hash aggregate.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+BLOCK_DAYS = 64
+
+
+def day_block(day: Column) -> Column:
+    """The first date of the block that holds ``day``."""
+    return F.date_sub(day, _offset(day))
+
+
+def day_bit(day: Column) -> Column:
+    """The mask that holds just ``day`` within its block."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), _offset(day))
+
+
+def days_in(block: Column, mask: Column) -> Column:
+    """The array of the dates in a block's mask."""
+    offsets = F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))
+    present = F.filter(offsets, lambda offset: F.bit_get(mask, offset) == 1)
+    return F.transform(present, lambda offset: F.date_add(block, offset))
+
+
+def _offset(day: Column) -> Column:
+    return F.pmod(F.unix_date(day), F.lit(BLOCK_DAYS))

@@ -1,0 +1,12 @@
+"""Hashes that stand in for rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def fingerprint(names: Sequence[str]) -> Column:
+    """A 64-bit hash of the named columns. Two different rows share it with a chance of 2^-64."""
+    # Spark's hashes skip nulls, which alone would make ("a", null) look like (null, "a").
+    return F.xxhash64(*names, *map(F.isnull, names))

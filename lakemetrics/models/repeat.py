@@ -67,7 +67,7 @@ def predict_repeat_purchases(
 
 
 def _customers_on(days: DataFrame, day: date) -> DataFrame:
-    """The features of everyone who had bought by a day, and whether they bought in the next week."""
+    """The features of all who had bought by a day, and whether they bought in the next week."""
     age, sold = F.datediff(F.lit(day), "insert_date"), F.col("sale_lines") > 0
     in_lookback = age.between(0, LOOKBACK_DAYS - 1)
 

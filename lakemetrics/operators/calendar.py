@@ -4,7 +4,12 @@ A calendar has at most one entry per day however large the data is, so it is saf
 array or to broadcast.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+from datetime import date
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -55,3 +60,9 @@ def dense_counts(history: DataFrame) -> DataFrame:
         .groupBy("loan_category", "insert_date")
         .agg(F.sum("count").alias("count"))
     )
+
+
+def by_date(spark: SparkSession, values: Mapping[date, Any], name: str, sql_type: str) -> DataFrame:
+    """A broadcast lookup from ``insert_date`` to a column of the given name and type."""
+    rows = pa.table({"insert_date": list(values), name: list(values.values())})
+    return F.broadcast(spark.createDataFrame(rows, f"insert_date date, {name} {sql_type}"))

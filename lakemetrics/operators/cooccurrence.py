@@ -65,20 +65,22 @@ def _frequent_items(members: DataFrame, in_big: DataFrame, min_baskets: int) ->
 
 def _count_by_blocks(members: DataFrame, block_counts: DataFrame) -> DataFrame:
     """How often each pair ``met``, within one block of a basket or across two."""
-    blocks = (
+    blocks = materialize(
         members.join(block_counts, "basket", "left")
         .fillna({"blocks": 1})
-        .groupBy("basket", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+        .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
         .agg(F.collect_list("item").alias("items"))
     )
     inside = blocks.select("items", F.posexplode("items").alias("index", "item")).select(
         "item", F.slice("items", 1, F.col("index")).alias("partners")
     )
+    pieces = blocks.where(F.col("blocks") > 1)
     across = (
-        blocks.where(F.col("block") > 0)
+        pieces.where(F.col("block") > 0)
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("block") - 1)))
         .withColumnRenamed("items", "partners")
-        .join(blocks, ["basket", "block"])
+        .join(pieces, ["basket", "block"])
+        .hint("rebalance")
         .select(F.explode("items").alias("item"), "partners")
     )
     return (

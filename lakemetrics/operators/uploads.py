@@ -4,12 +4,14 @@ An upload is the lines that share ``insert_date`` and ``uploaded_at``, and may s
 Lines are parsed where they lie and are never gathered by file, so a file may be of any size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemetrics.functions.text import csv_fields, csv_value, is_blank
+from lakemetrics.operators.calendar import by_date
 from lakemetrics.operators.tracker import daily_counts
 from lakemetrics.sources.scratch import materialize
 
@@ -62,17 +64,13 @@ def upload_counts(lines: DataFrame) -> DataFrame:
     return daily_counts(read_records(lines, ["loan_category"]))
 
 
-def _one_upload_per_date(lines: DataFrame, chosen_time: Column) -> DataFrame:
-    chosen = lines.groupBy("insert_date").agg(chosen_time.alias("uploaded_at"))
-    # One row per calendar day.
-    return lines.join(F.broadcast(chosen), UPLOAD, "left_semi")
+def upload_times(lines: DataFrame, earliest: bool = False) -> dict[date, datetime]:
+    """The time of each date's latest upload, which replaces its others, or of its earliest."""
+    pick = F.min if earliest else F.max
+    return dict(lines.groupBy("insert_date").agg(pick("uploaded_at")).collect())
 
 
-def latest_uploads(lines: DataFrame) -> DataFrame:
-    """The lines of each date's latest upload, which replaces all its earlier ones."""
-    return _one_upload_per_date(lines, F.max("uploaded_at"))
-
-
-def earliest_uploads(lines: DataFrame) -> DataFrame:
-    """The lines of each date's first upload: what was known before any correction."""
-    return _one_upload_per_date(lines, F.min("uploaded_at"))
+def lines_of(lines: DataFrame, uploads: Mapping[date, datetime]) -> DataFrame:
+    """The lines of the given upload of each date. Other dates are not read."""
+    chosen = by_date(lines.sparkSession, uploads, "uploaded_at", "timestamp_ntz")
+    return lines.where(F.col("insert_date").isin(list(uploads))).join(chosen, UPLOAD, "left_semi")

@@ -9,14 +9,14 @@ import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakemetrics.functions.dates import DateLike, as_date, within
 from lakemetrics.lake import Lake
-from lakemetrics.operators.uploads import UPLOAD, latest_uploads, names_category, upload_counts
-from lakemetrics.plans.stage import publish_counts, read_stage, serve_dates
+from lakemetrics.operators.calendar import by_date
+from lakemetrics.operators.uploads import UPLOAD, lines_of, names_category, upload_counts
+from lakemetrics.plans.stage import publish_counts, read_history, serve_dates
 from lakemetrics.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -41,19 +41,24 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, lake: Lake) -> None:
         self._folder = Folder(spark, lake.catch_up_ledger)
-        self._entries = [self._folder.read_json(name) for name in sorted(self._folder.names())]
+        self._entries = [self._folder.read_json(name) for name in self._folder.names()]
 
     def next_run(self) -> int:
         """The number for a new run. Runs are numbered from 1."""
         return 1 + max((entry["run"] for entry in self._entries), default=0)
 
-    def dates(self, state: str) -> dict[date, int]:
-        """The dates recorded as started or as finished, each with the last run that did so."""
-        entries = (entry for entry in self._entries if entry["state"] == state)
+    def finished(self) -> dict[date, int]:
+        """The finished dates, each with the run that finished it."""
+        entries = (entry for entry in self._entries if entry["state"] == "finished")
         return {as_date(day): entry["run"] for entry in entries for day in entry["dates"]}
 
+    def interrupted(self) -> list[date]:
+        """The dates that the last run was writing, if it was stopped before it finished."""
+        last = self._entries[-1:]
+        return [as_date(d) for entry in last if entry["state"] == "begun" for d in entry["dates"]]
+
     def record(self, run: int, state: str, dates: list[date]) -> None:
-        """Note that a run has started or finished the dates."""
+        """Note that a run has begun or finished the dates."""
         entry = {"run": run, "state": state, "dates": [day.isoformat() for day in dates]}
         self._folder.write_json(f"{run:08d}-{state}.json", entry)
         self._entries.append(entry)
@@ -67,11 +72,12 @@ def catch_up(lines: DataFrame, lake: Lake, start: DateLike) -> CatchUp:
     """
     spark, resume_on = lines.sparkSession, as_date(start)
     ledger = Ledger(spark, lake)
-    finished = ledger.dates("finished")
+    finished = ledger.finished()
     while resume_on in finished:
         resume_on += timedelta(days=1)
 
-    problems = _upload_problems(lines.where(within(F.col("insert_date"), resume_on)))
+    latest = _check_latest_uploads(lines.where(within(F.col("insert_date"), resume_on)))
+    problems = {day: problem for day, _, problem in latest}
     ready, day = [], resume_on
     while day in finished or problems.get(day, NO_UPLOAD) is None:
         if day not in finished:
@@ -79,10 +85,11 @@ def catch_up(lines: DataFrame, lake: Lake, start: DateLike) -> CatchUp:
         day += timedelta(days=1)
     outcome = CatchUp(ledger.next_run(), ready, day, problems.get(day, NO_UPLOAD))
 
-    ledger.record(outcome.run, "started", ready)
-    if unfinished := sorted(ledger.dates("started").keys() - finished.keys()):
-        uploads = latest_uploads(lines.where(F.col("insert_date").isin(ready)))
-        publish_counts(upload_counts(uploads), lake.stage_tracker, unfinished)
+    to_write = sorted({*ready, *ledger.interrupted()})
+    ledger.record(outcome.run, "begun", to_write)
+    if to_write:
+        uploads = lines_of(lines, {day: time for day, time, _ in latest if day in ready})
+        publish_counts(upload_counts(uploads), lake.stage_tracker, to_write)
         serve_dates(spark, lake, ready)
     ledger.record(outcome.run, "finished", ready)
 
@@ -93,26 +100,23 @@ def catch_up(lines: DataFrame, lake: Lake, start: DateLike) -> CatchUp:
 
 def read_caught_up(spark: SparkSession, lake: Lake) -> DataFrame:
     """The published counts of the finished dates. ``run_pass`` is the run that finished each."""
-    finished = Ledger(spark, lake).dates("finished")
-    runs = pa.table({"insert_date": [*map(str, finished)], "run_pass": [*finished.values()]})
-    # One row per calendar day.
-    by_date = F.broadcast(spark.createDataFrame(runs, "insert_date string, run_pass int"))
-    stage = read_stage(spark, lake)
-    return stage.join(by_date, "insert_date").select(*stage.columns, "run_pass")
+    runs = by_date(spark, Ledger(spark, lake).finished(), "run_pass", "int")
+    counts = read_history(spark, lake).join(runs, "insert_date")
+    return counts.select("loan_category", "count", F.col("insert_date").cast("string"), "run_pass")
 
 
-def _upload_problems(lines: DataFrame) -> dict[date, str | None]:
-    """For each date that has an upload, what is wrong with the headers of its latest one."""
+def _check_latest_uploads(lines: DataFrame) -> list[Row]:
+    """One row per date: the date, the time of its latest upload, and any fault of its headers."""
     header = F.col("header")
     problem = F.when(F.bool_or(~names_category(header)), NO_CATEGORY).when(
         F.min(header) != F.max(header), UNEQUAL_HEADERS
     )
-    dates = (
+    return (
         lines.select(*UPLOAD, F.when(F.col("line_no") == 1, F.col("line_text")).alias("header"))
         .distinct()
         .groupBy(*UPLOAD)
         .agg(problem.alias("problem"))
         .groupBy("insert_date")
-        .agg(F.max_by("problem", "uploaded_at"))
+        .agg(F.max("uploaded_at"), F.max_by("problem", "uploaded_at"))
+        .collect()
     )
-    return dict(dates.collect())

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemetrics.functions.dates import DateLike, as_date
 from lakemetrics.lake import Lake
@@ -56,6 +57,15 @@ def daily_pipeline(spark: SparkSession, source: str, lake: Lake, run_date: DateL
     log.info("published %s", day)
 
 
+def category_tracker_query(
+    spark: SparkSession, data_dir: str, run_date: DateLike = "2021-05-23"
+) -> DataFrame:
+    """A dry run: the counts that the loan extract would give on a run date, writing nothing."""
+    # In CSV an empty category is null, so it is here too.
+    category = F.nullif("loan_category", F.lit("")).alias("loan_category")
+    return category_tracker(datasets.loan_extract(spark, data_dir).select(category), run_date)
+
+
 def loan_extract_landing_query(
     spark: SparkSession, data_dir: str, run_date: DateLike = "2021-05-23"
 ) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakemetrics.functions.dates import DateLike, as_date, within
+from lakemetrics.operators.calendar import snapshot_calendar
 from lakemetrics.operators.loans import CATEGORY, RECORD, loan_changes
 from lakemetrics.operators.positions import with_position
 from lakemetrics.sources import datasets
 from lakemetrics.sources.scratch import scratch_folder
-from lakemetrics.sources.writers import cluster_by_date, write_parquet
+from lakemetrics.sources.writers import cluster_by_date, replace_dates, write_parquet
 
 EXPORT_ORDER = ("loan_category", "loan_id", "amount")
 
@@ -27,6 +29,18 @@ def loan_change_feed(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def loans_as_of(feed: DataFrame, day: DateLike) -> DataFrame:
+    """The open loans and their records on a past day, from the change feed alone."""
+    last_change = F.max_by(F.struct("change_kind", *RECORD), "insert_date")
+    return (
+        feed.where(within(F.col("insert_date"), end=day))
+        .groupBy("loan_id")
+        .agg(last_change.alias("last"))
+        .where(F.col("last.change_kind") != "removed")
+        .select("loan_id", *(f"last.{name}" for name in RECORD))
+    )
+
+
 def loan_category_history(snapshots: DataFrame) -> DataFrame:
     """The periods in which each loan was present without a break and kept its category.
 
@@ -52,6 +66,22 @@ def write_change_feed(snapshots: DataFrame, root: str) -> DataFrame:
     return _store(cluster_by_date(loan_change_feed(snapshots)), root, "insert_date")
 
 
+def refresh_change_feed(snapshots: DataFrame, root: str, run_date: DateLike) -> None:
+    """Bring the stored feed up to date after one date's snapshot was delivered or corrected.
+
+    That changes the feed of the date and of the snapshot after it, if there is one. Only these two
+    folders are replaced, and loans are read from three snapshots at most.
+    """
+    day = as_date(run_date)
+    around = snapshot_calendar(snapshots).where(F.col("insert_date") == day).first()
+    if around is None:
+        raise ValueError(f"there is no snapshot for {day}")
+    affected = [day] if around["next_date"] is None else [day, around["next_date"]]
+    nearby = snapshots.where(within(F.col("insert_date"), around["previous_date"], affected[-1]))
+    feed = loan_change_feed(nearby).where(F.col("insert_date") >= day)
+    replace_dates(cluster_by_date(feed), root, affected)
+
+
 def write_category_history(snapshots: DataFrame, root: str) -> DataFrame:
     """Replace the history table under ``root`` and return it as stored."""
     return _store(loan_category_history(snapshots), root)
@@ -77,6 +107,13 @@ def loan_change_feed_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_change_feed(snapshots, scratch_folder(spark, "change_feed"))
 
 
+def loans_as_of_query(
+    spark: SparkSession, data_dir: str, day: DateLike = "2021-06-15"
+) -> DataFrame:
+    """The loan book as it stood on a past day, rebuilt from the stored change feed."""
+    return loans_as_of(loan_change_feed_query(spark, data_dir), day)
+
+
 def loan_category_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of the periods that each loan spent in each category."""
     snapshots = datasets.loan_snapshots(spark, data_dir)

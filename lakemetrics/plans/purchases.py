@@ -50,7 +50,7 @@ def stage_purchase_lines(lines: DataFrame, lake: Lake) -> None:
 
 def store_purchases(purchases: DataFrame, lake: Lake) -> None:
     """Replace the folder of each delivery date among the typed purchases."""
-    replace_dates(cluster_by_date(purchases.select(PURCHASES.names)), lake.typed_purchases)
+    replace_dates(purchases.select(PURCHASES.names), lake.typed_purchases)
 
 
 def define_purchase_table(spark: SparkSession, lake: Lake) -> str:
@@ -121,17 +121,20 @@ def quarantine_purchases(lines: DataFrame, lake: Lake, strict: bool = False) ->
     judged = materialize(judged)
 
     dates = [day for (day,) in lines.select("insert_date").distinct().collect()]
-    stored_lines = []
-    for rows, schema, root in (
-        (judged.where(~rejected), PURCHASES, lake.typed_purchases),
-        (judged.where(rejected), REJECTED_LINES, lake.rejected_purchases),
-    ):
-        loaded_before = set(stored_dates(spark, root)).intersection(dates)
-        replace_dates(cluster_by_date(rows.select(schema.names)), root, loaded_before)
-        stored = scan_parquet_history(spark, root, schema).where(F.col("insert_date").isin(dates))
-        stored_lines.append(stored.count())
-
-    tally, delivered = LoadTally(*stored_lines), data_lines(lines).count()
+
+    def store(rows: DataFrame, root: str) -> int:
+        """Replace the dates under ``root``, and count the lines that they hold afterwards."""
+        replace_dates(rows, root, set(stored_dates(spark, root)).intersection(dates))
+        stored = scan_parquet_history(spark, root, rows.schema)
+        return stored.where(F.col("insert_date").isin(dates)).count()
+
+    # Rejects are few and come from every task, so they are gathered into one file per date.
+    rejects = cluster_by_date(judged.where(rejected).select(REJECTED_LINES.names))
+    tally = LoadTally(
+        accepted=store(judged.where(~rejected).select(PURCHASES.names), lake.typed_purchases),
+        rejected=store(rejects, lake.rejected_purchases),
+    )
+    delivered = data_lines(lines).count()
     if tally.accepted + tally.rejected != delivered:
         raise RuntimeError(f"{delivered} lines were delivered, but the lake holds {tally}")
     define_purchase_table(spark, lake)

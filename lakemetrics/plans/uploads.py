@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemetrics.lake import Lake
-from lakemetrics.operators.uploads import UPLOAD, read_records, upload_counts
+from lakemetrics.operators.uploads import lines_of, read_records, upload_counts, upload_times
 from lakemetrics.plans.stage import publish_counts, read_history, read_stage, serve_dates
 from lakemetrics.schemas import FILE_LINES
 from lakemetrics.sources import datasets
-from lakemetrics.sources.files import Folder
+from lakemetrics.sources.folders import stored_dates
 from lakemetrics.sources.readers import scan_parquet_history
-from lakemetrics.sources.scratch import materialize, scratch_lake
+from lakemetrics.sources.scratch import scratch_lake
 from lakemetrics.sources.writers import replace_dates
 
 UPLOADED_FIELDS = (
@@ -32,25 +32,17 @@ def land_uploads(lines: DataFrame, lake: Lake) -> list[date]:
     ``lines`` must hold whole uploads. One that is older than the upload already landed for its
     date is ignored, so the order in which uploads arrive does not matter.
     """
-    spark = lines.sparkSession
-    Folder(spark, lake.raw_uploads).create()
-    offered = materialize(lines.groupBy("insert_date").agg(F.max("uploaded_at").alias("uploaded_at")))
-    landed = scan_parquet_history(spark, lake.raw_uploads, FILE_LINES).select(
-        "insert_date", F.col("uploaded_at").alias("landed_at")
-    )
-    # Each side that is broadcast here has one row per calendar day.
-    outdated = (
-        landed.join(F.broadcast(offered), "insert_date")
-        .where(F.col("landed_at") > F.col("uploaded_at"))
-        .select("insert_date")
-        .distinct()
-    )
-    current = offered.join(F.broadcast(outdated), "insert_date", "left_anti")
-    dates = sorted(row["insert_date"] for row in current.collect())
+    spark, offered = lines.sparkSession, upload_times(lines)
+    contested = [day for day in stored_dates(spark, lake.raw_uploads) if day in offered]
+    landed = upload_times(read_uploads(spark, lake, contested)) if contested else {}
+    current = {day: time for day, time in offered.items() if time >= landed.get(day, time)}
+    replace_dates(lines_of(lines, current), lake.raw_uploads)
+    return sorted(current)
 
-    chosen = offered.where(F.col("insert_date").isin(dates))
-    replace_dates(lines.join(F.broadcast(chosen), UPLOAD, "left_semi"), lake.raw_uploads)
-    return dates
+
+def read_uploads(spark: SparkSession, lake: Lake, dates: list[date] | None = None) -> DataFrame:
+    """The lines of the landed uploads of all dates, or of the given ones."""
+    return scan_parquet_history(spark, lake.raw_uploads, FILE_LINES, dates=dates)
 
 
 def publish_uploads(lines: DataFrame, lake: Lake) -> list[date]:
@@ -60,8 +52,7 @@ def publish_uploads(lines: DataFrame, lake: Lake) -> list[date]:
     """
     spark = lines.sparkSession
     dates = land_uploads(lines, lake)
-    landed = scan_parquet_history(spark, lake.raw_uploads, FILE_LINES, dates=dates)
-    publish_counts(upload_counts(landed), lake.stage_tracker, dates)
+    publish_counts(upload_counts(read_uploads(spark, lake, dates)), lake.stage_tracker, dates)
     serve_dates(spark, lake, dates)
     return dates
 
@@ -82,8 +73,7 @@ def count_differences(published: DataFrame, raw: DataFrame) -> DataFrame:
 
 def reconcile_stage(spark: SparkSession, lake: Lake) -> DataFrame:
     """The published counts that no longer match the landed uploads. Neither zone is changed."""
-    landed = scan_parquet_history(spark, lake.raw_uploads, FILE_LINES)
-    return count_differences(read_history(spark, lake), upload_counts(landed))
+    return count_differences(read_history(spark, lake), upload_counts(read_uploads(spark, lake)))
 
 
 def loan_csv_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:

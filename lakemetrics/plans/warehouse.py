@@ -16,7 +16,7 @@ from lakemetrics.sources.catalog import (
 )
 from lakemetrics.sources.readers import scan_delimited, scan_reviews
 from lakemetrics.sources.scratch import scratch_lake
-from lakemetrics.sources.writers import cluster_by_date, write_parquet
+from lakemetrics.sources.writers import write_parquet
 
 STAGING_TABLE = "user_purchase_staging"
 REVIEW_TABLE = "classified_movie_review"
@@ -29,8 +29,7 @@ PURCHASE_TEXT = {"header": "true", "quote": "", "timestampNTZFormat": "yyyy-MM-d
 def store_reviews(reviews: DataFrame, lake: Lake) -> None:
     """Replace the lake's reviews, unchanged, in one folder per week and one for the undated."""
     weekly = review_keys(reviews).withColumn("week", week_label(F.col("review_date")))
-    rows = weekly.select(*REVIEWS.names, "week")
-    write_parquet(cluster_by_date(rows, "week"), lake.stage_reviews, ["week"])
+    write_parquet(weekly.select(*REVIEWS.names, "week"), lake.stage_reviews, ["week"])
 
 
 def define_staging_table(spark: SparkSession, lake: Lake) -> str:
@@ -53,14 +52,20 @@ def define_review_table(spark: SparkSession, lake: Lake) -> str:
     return name
 
 
-def set_up_warehouse(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Define the warehouse's three tables anew, and report them as the catalog then holds them.
+def set_up_warehouse(spark: SparkSession, lake: Lake) -> None:
+    """Define the warehouse's three tables anew.
 
     The purchase and review files are never touched. The managed metric table starts empty.
     """
-    external = [define_staging_table(spark, lake), define_review_table(spark, lake)]
+    define_staging_table(spark, lake)
+    define_review_table(spark, lake)
     replace_managed_table(spark, lake.table(METRIC_TABLE), BEHAVIOR_METRIC)
-    return describe_tables(spark, [*external, lake.table(METRIC_TABLE)])
+
+
+def describe_warehouse(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The warehouse's three tables as the catalog holds them, with their row counts."""
+    names = (STAGING_TABLE, REVIEW_TABLE, METRIC_TABLE)
+    return describe_tables(spark, [lake.table(name) for name in names])
 
 
 def load_behavior_metric(

@@ -20,5 +20,6 @@ days AS (
     ) t(calendar_date)
 )
 SELECT loan_category, calendar_date, source_date, count,
-       avg(count) OVER (PARTITION BY loan_category ORDER BY calendar_date ROWS 6 PRECEDING) AS mean_7d
+       avg(count) OVER (PARTITION BY loan_category ORDER BY calendar_date ROWS 6 PRECEDING)
+           AS mean_7d
 FROM days JOIN dense ON insert_date = source_date

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakemetrics.functions.daysets import day_bit, day_block, days_in
 from lakemetrics.functions.money import total_balance
 from lakemetrics.functions.text import clean_label
 from lakemetrics.operators.joins import join_null_safe
@@ -14,16 +15,51 @@ def category_branch_totals(snapshots: DataFrame) -> DataFrame:
     """Each day's loans, borrowers and balance by category and branch, with subtotals and a total.
 
     ``grain`` names the level, which tells a subtotal from a category or branch that is null.
+
+    A plain cube with a distinct count would shuffle every row once per level. Here rows are
+    reduced before they are copied to the levels: loans to daily sums, and borrowers to the sets
+    of days on which they appear.
     """
-    day, category, branch = "insert_date", "loan_category", "branch"
-    levels = [[day, category, branch], [day, category], [day, branch], [day]]
-    grain = F.lit(["category_branch", "category", "branch", "total"])[F.grouping_id()]
-    return snapshots.groupingSets(levels, day, category, branch).agg(
-        grain.alias("grain"),
-        F.count("*").alias("count"),
-        F.count_distinct("customerid").alias("borrowers"),
-        total_balance().alias("total_amount"),
-    ).select(day, "grain", category, branch, "count", "borrowers", "total_amount")
+    day, cell = F.col("insert_date"), ["loan_category", "branch"]
+    group = ["grain", *cell]
+    sums = snapshots.groupBy(day, *cell).agg(
+        F.count("*").alias("count"), F.sum("amount").alias("amount")
+    )
+    borrower_days = (
+        snapshots.where(F.isnotnull("customerid"))
+        .groupBy(*cell, "customerid", day_block(day).alias("block"))
+        .agg(F.bit_or(day_bit(day)).alias("days"))
+    )
+    borrowers = (
+        _at_every_grain(borrower_days)
+        .groupBy(*group, "customerid", "block")
+        .agg(F.bit_or("days").alias("days"))
+        .groupBy(*group, "block", "days")
+        .agg(F.count("*").alias("borrowers"))
+        .withColumn("insert_date", F.explode(days_in(F.col("block"), F.col("days"))))
+    )
+    return (
+        _at_every_grain(sums)
+        .unionByName(borrowers, allowMissingColumns=True)
+        .groupBy(day, *group)
+        .agg(
+            F.sum("count").alias("count"),
+            F.coalesce(F.sum("borrowers"), F.lit(0)).alias("borrowers"),
+            total_balance().alias("total_amount"),
+        )
+    )
+
+
+def _at_every_grain(cells: DataFrame) -> DataFrame:
+    """Repeat each row at the four levels, with null in the columns that a level does not keep."""
+    grain = F.col("grain")
+    grains = F.lit(["category_branch", "category", "branch", "total"])
+    return cells.withColumn("grain", F.explode(grains)).withColumns(
+        {
+            "loan_category": F.when(grain.startswith("category"), F.col("loan_category")),
+            "branch": F.when(grain.endswith("branch"), F.col("branch")),
+        }
+    )
 
 
 def cleaned_category_tracker(snapshots: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from lakemetrics.functions.text import fold_case
 from lakemetrics.operators.components import connected_components
 from lakemetrics.operators.spelling import one_edit_links, word_id
+from lakemetrics.operators.tracker import daily_counts
+from lakemetrics.reports.dashboard.series import counted_history
 from lakemetrics.sources import datasets
 from lakemetrics.sources.scratch import materialize
 
@@ -16,15 +18,16 @@ def _with_component(df: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def category_spelling_clusters(snapshots: DataFrame) -> DataFrame:
+def category_spelling_clusters(history: DataFrame) -> DataFrame:
     """Cluster misspelled categories and propose each cluster's commonest spelling as its standard.
 
     Spellings are linked if, apart from case and outer spaces, they are at most one edit apart.
+    The published daily counts are all that this needs.
     """
     spellings = materialize(
-        snapshots.where(F.isnotnull("loan_category"))
+        history.where(F.isnotnull("loan_category"))
         .groupBy("loan_category")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("count").alias("row_count"))
         .withColumn("word", fold_case(F.col("loan_category")))
     )
     components = connected_components(one_edit_links(spellings.select("word")))
@@ -41,6 +44,17 @@ def category_spelling_clusters(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def standardized_category_tracker(history: DataFrame) -> DataFrame:
+    """The daily counts under standard spellings, and how many loans were ``respelled`` for that."""
+    standards = category_spelling_clusters(history).select("loan_category", "standard_category")
+    respelled = F.when(F.col("loan_category") != F.col("standard_category"), F.col("count"))
+    return (
+        history.join(standards, "loan_category", "left")
+        .groupBy("insert_date", "standard_category")
+        .agg(F.sum("count").alias("count"), F.sum(respelled.otherwise(0)).alias("respelled"))
+    )
+
+
 def linked_borrower_groups(snapshots: DataFrame) -> DataFrame:
     """Group the customers who are connected through loans that more than one of them held.
 
@@ -79,7 +93,12 @@ def linked_borrower_groups(snapshots: DataFrame) -> DataFrame:
 
 def category_spelling_clusters_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed standard spelling for every category label."""
-    return category_spelling_clusters(datasets.loan_snapshots(spark, data_dir))
+    return category_spelling_clusters(daily_counts(datasets.loan_snapshots(spark, data_dir)))
+
+
+def standardized_category_tracker_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts in which misspelled categories are added to their standard spelling."""
+    return standardized_category_tracker(counted_history(spark, data_dir))
 
 
 def linked_borrower_groups_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakemetrics.functions.hashing import fingerprint
 from lakemetrics.operators.calendar import snapshot_calendar, with_neighbour_dates
 from lakemetrics.operators.joins import join_null_safe
 from lakemetrics.schemas import CATEGORY_WIDTH
@@ -13,14 +14,16 @@ def snapshot_quality_audit(snapshots: DataFrame, short_percent: int = 80) -> Dat
     """One row per calendar day, with its missing values, wide categories and repeated loans.
 
     ``status`` is missing for a day without rows, and short for one with less than
-    ``short_percent`` percent of the rows of the snapshot before it.
+    ``short_percent`` percent of the rows of the snapshot before it. A loan's rows are compared by
+    their hashes, so only numbers are shuffled.
     """
-    content = F.struct(snapshots.drop("insert_date", "loan_id").columns)
-    loans = snapshots.groupBy("insert_date", "loan_id").agg(
+    content = fingerprint(snapshots.drop("insert_date", "loan_id").columns)
+    hashed = snapshots.withColumn("content", content)
+    loans = hashed.groupBy("insert_date", "loan_id").agg(
         F.count("*").alias("rows"),
         F.count_if(F.isnull("loan_category")).alias("null_categories"),
         F.count_if(F.length("loan_category") > CATEGORY_WIDTH).alias("wide_categories"),
-        (F.min(content) != F.max(content)).alias("conflicts"),
+        (F.min("content") != F.max("content")).alias("conflicts"),
     )
     has_id = F.isnotnull("loan_id")
     figures = {

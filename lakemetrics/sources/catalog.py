@@ -1,5 +1,6 @@
 """Namespaces, external tables and managed tables in the session's catalog."""
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -7,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakemetrics.errors import DataQualityError
 from lakemetrics.functions.dates import DateLike, as_date
 from lakemetrics.functions.text import quoted_name
+from lakemetrics.operators.conform import fits_widths
+from lakemetrics.schemas import without_widths
 from lakemetrics.sources.files import Folder
 from lakemetrics.sources.scratch import materialize
 
@@ -91,26 +95,31 @@ def replace_managed_table(
 ) -> None:
     """Drop and recreate a table that the catalog owns, and load ``df`` into it by column name.
 
-    The rows are computed before the old table is dropped, so bad input leaves it as it was.
+    The rows are computed and checked before the old table is dropped, so bad input leaves it as
+    it was.
     """
-    rows = None if df is None else materialize(df.select(*map(quoted_name, schema.names)))
+    if df is not None:
+        df = materialize(df.select(*map(quoted_name, schema.names)).to(without_widths(schema)))
+        if not df.where(~fits_widths(schema)).isEmpty():
+            raise DataQualityError(f"some text is too wide for {name} ({_column_list(schema)})")
     _drop_definition(spark, name)
     statement = f"CREATE TABLE IDENTIFIER(:name) ({_column_list(schema)}) USING parquet"
     spark.sql(statement, {"name": name})
-    if rows is not None:
-        rows.write.insertInto(name)
+    if df is not None:
+        df.write.insertInto(name)
 
 
 def describe_tables(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """One row per table as the catalog holds it: its kind, columns, partitioning and row count."""
 
     def describe(name: str) -> DataFrame:
-        table, columns = spark.catalog.getTable(name), spark.catalog.listColumns(name)
-        partitioning = ", ".join(column.name for column in columns if column.isPartition)
+        statement = "DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON"
+        table = json.loads(spark.sql(statement, {"name": name}).first()[0])
+        partitioning = ", ".join(table.get("partition_columns", []))
         return spark.table(name).select(
-            F.lit(table.name).alias("table_name"),
-            F.lit(table.tableType.lower()).alias("table_kind"),
-            F.lit(len(columns)).alias("column_count"),
+            F.lit(table["table_name"]).alias("table_name"),
+            F.lit(table["type"].lower()).alias("table_kind"),
+            F.lit(len(table["columns"])).alias("column_count"),
             F.lit(partitioning or None).cast("string").alias("partition_column"),
             F.count("*").alias("row_count"),
         )

@@ -39,16 +39,13 @@ class Folder:
         if not self._fs.mkdirs(self._root):
             raise OSError(f"could not create {self.path}")
 
-    def names(self, child: str = ".") -> Iterator[str]:
-        """List this folder or a child of it lazily, without the entries that Spark ignores."""
-        target = self._child(child)
-        if not self._fs.exists(target):
-            return
-        entries = self._fs.listStatusIterator(target)
-        while entries.hasNext():
-            name = entries.next().getPath().getName()
-            if not name.startswith(_HIDDEN_PREFIXES):
-                yield name
+    def names(self, child: str = ".") -> list[str]:
+        """The sorted entries of this folder or of a child, without those that Spark ignores."""
+        return sorted(self._entries(child))
+
+    def first_name(self, child: str) -> str | None:
+        """The first entry that a child lists, if any. Cheaper than ``names`` for a large folder."""
+        return next(self._entries(child), None)
 
     def move(self, source: str, target: str) -> None:
         """Give an entry a new name within this folder. An existing entry is never replaced."""
@@ -78,3 +75,9 @@ class Folder:
 
     def _child(self, name: str) -> Any:
         return self._new_path(self._root, name)
+
+    def _entries(self, child: str) -> Iterator[str]:
+        target = self._child(child)
+        entries = self._fs.listStatus(target) if self._fs.exists(target) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(_HIDDEN_PREFIXES))

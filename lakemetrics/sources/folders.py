@@ -44,4 +44,4 @@ def stored_dates(spark: SparkSession, root: str, layout: Layout = Layout.KEYED)
                 dates.append(as_date(name.removeprefix(prefix)))
             except ValueError:
                 continue
-    return sorted(dates)
+    return dates

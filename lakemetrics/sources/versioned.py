@@ -113,7 +113,7 @@ class VersionedTable:
         return Folder(self.spark, f"{self.root}/{name}")
 
     def _commit_names(self) -> list[str]:
-        return sorted(self._folder("commits").names())
+        return self._folder("commits").names()
 
     def _current(self, commit_names: list[str]) -> dict[str, dict]:
         """Map each period to its newest commit and the folder that this commit gave it.

@@ -36,7 +36,11 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
 
 
 def cluster_by_date(df: DataFrame, column: str = "insert_date") -> DataFrame:
-    """Gather each date's rows into few, well-sized files. A large date is split over many tasks."""
+    """Gather each date's rows into few, well-sized files. A large date is split over many tasks.
+
+    This is worth its shuffle after a step that scattered the dates over all tasks. Deliveries come
+    date by date, and are copied without it.
+    """
     return df.hint("rebalance", column)
 
 
@@ -50,14 +54,14 @@ def replace_dates(
     """
     folder = Folder(df.sparkSession, root)
     names = [Layout.KEYED.folder_name(day) for day in dates]
-    first_files = {name: next(folder.names(name), None) for name in names}
+    first_files = {name: folder.first_name(name) for name in names}
 
     writer = _overwriting(df, fmt).options(partitionOverwriteMode="dynamic", **options)
     writer.partitionBy("insert_date").save(root)
 
     # Every write names its files anew, so a folder that lists as before has received no rows.
     for name, first_file in first_files.items():
-        if next(folder.names(name), None) == first_file:
+        if folder.first_name(name) == first_file:
             no_rows = df.drop("insert_date").limit(0)
             _overwriting(no_rows, fmt).options(**options).save(f"{folder.path}/{name}")
 
@@ -82,13 +86,14 @@ def land_snapshots(
 
     Those of ``dates`` for which ``df`` has no rows are landed as empty snapshots.
     """
-    replace_dates(cluster_by_date(df), root, dates, fmt)
+    replace_dates(df, root, dates, fmt)
 
 
 def land_text(lines: DataFrame, root: str, header: str) -> None:
     """Store (insert_date, line_text) rows verbatim as text files in dated folders.
 
-    Every file begins with ``header``. Files are cut by size, and lines keep no order.
+    Each task writes its own files, and every file begins with ``header``. Empty lines, which
+    every reader would skip, are left out.
     """
     # Only the CSV writer can head each file. It is given one column, named as the header reads,
     # and no reason to quote: a separator that text does not hold, and no quote or comment mark.
@@ -101,7 +106,7 @@ def land_text(lines: DataFrame, root: str, header: str) -> None:
         "quote": "",
     }
     text = lines.select("insert_date", F.col("line_text").alias(header))
-    replace_dates(cluster_by_date(text), root, fmt="csv", **verbatim)
+    replace_dates(text, root, fmt="csv", **verbatim)
 
 
 def publish_partition(df: DataFrame, root: str, run_date: DateLike) -> None:

@@ -1,17 +1,22 @@
 """Taking arriving rows into the lake exactly once."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakemetrics.functions.dates import week_label
-from lakemetrics.operators.joins import join_null_safe
+from lakemetrics.functions.hashing import fingerprint
 from lakemetrics.schemas import PURCHASE_FIELDS, PURCHASES, without_widths
 from lakemetrics.sources.files import Folder
 from lakemetrics.sources.writers import cluster_by_date
 from lakemetrics.streaming.runner import read_inbox, start
 
+# A batch of at most this many lines has its 8-byte line hashes broadcast.
+SMALL_BATCH_LINES = 2_000_000
+
 
 def ingest_incremental(
     spark: SparkSession,
@@ -40,8 +45,11 @@ class UniquePurchases:
     a batch is compared only with the weeks that it touches.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, small_batch: int = SMALL_BATCH_LINES
+    ) -> None:
         self._spark = spark
+        self._small_batch = small_batch
         self._folder = Folder(spark, root)
 
     def follow(
@@ -54,23 +62,26 @@ class UniquePurchases:
     def append(self, purchases: DataFrame) -> None:
         """Append the lines that are not stored yet. A replay adds only what is still missing."""
         fields = PURCHASE_FIELDS.names
-        lines = (
-            purchases.groupBy(*fields)
-            .agg(F.min("insert_date").alias("insert_date"))
-            .withColumn("sale_week", week_label(F.col("invoicedate")))
-            .persist()
+        sale_week = week_label(F.col("invoicedate")).alias("sale_week")
+        lines_per_week = dict(purchases.groupBy(sale_week).count().collect())
+
+        stored = self.read(lines_per_week.keys())
+        if stored.inputFiles() and sum(lines_per_week.values()) <= self._small_batch:
+            # Only stored lines that hash like a line of the batch need to be shuffled and compared.
+            hashes = F.broadcast(purchases.select(fingerprint(fields).alias("hash")))
+            stored = stored.join(hashes, fingerprint(fields) == F.col("hash"), "left_semi")
+        unseen = (
+            purchases.withColumn("is_stored", F.lit(False))
+            .unionByName(stored.withColumn("is_stored", F.lit(True)))
+            .groupBy(*fields)
+            .agg(F.min("insert_date").alias("insert_date"), F.bool_or("is_stored").alias("seen"))
+            .where(~F.col("seen"))
+            .select(*PURCHASES.names, sale_week)
         )
-        try:
-            weeks = [week for (week,) in lines.select("sale_week").distinct().collect()]
-            # An anti join alone would shuffle the stored weeks even when the batch is small.
-            repeats = join_null_safe(self.read(weeks), lines, fields, "left_semi")
-            unseen = join_null_safe(lines, repeats, fields, "left_anti")
-            writer = cluster_by_date(unseen, "sale_week").write.partitionBy("sale_week")
-            writer.parquet(self._folder.path, mode="append")
-        finally:
-            lines.unpersist()
+        writer = cluster_by_date(unseen, "sale_week").write.partitionBy("sale_week")
+        writer.parquet(self._folder.path, mode="append")
 
-    def read(self, weeks: list[str] | None = None) -> DataFrame:
+    def read(self, weeks: Collection[str] | None = None) -> DataFrame:
         """The stored lines of all weeks of sale, or of those that start on the given Mondays."""
         folders = [
             f"{self._folder.path}/{name}"

@@ -1,12 +1,12 @@
 """Category counts that follow the loans as they arrive, instead of waiting for the night."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType
 
-from lakemetrics.operators.tracker import count_by_category, daily_counts
-from lakemetrics.operators.uploads import UPLOAD, latest_uploads, read_records
+from lakemetrics.operators.tracker import daily_counts
+from lakemetrics.operators.uploads import UPLOAD, read_records
 from lakemetrics.schemas import LOAN_TRACKER, declare
 from lakemetrics.sources.versioned import VersionedTable
 from lakemetrics.streaming.runner import maintain
@@ -62,14 +62,15 @@ class LiveUploadTracker:
         """
 
         def summarize(batch: DataFrame) -> DataFrame:
-            records = read_records(batch, ["loan_category"])
-            counts = count_by_category(records, ["loan_category", *UPLOAD])
+            records = read_records(batch, ["loan_category"]).withColumn("count", F.lit(1))
             # A count of 0 stands for each upload, so that one without records replaces others too.
-            uploads = batch.select(*UPLOAD).distinct().withColumn("count", F.lit(0))
-            return counts.unionByName(uploads, allowMissingColumns=True)
+            uploads = batch.select(*UPLOAD, F.lit(0).alias("count"))
+            return _add_counts(records.unionByName(uploads, allowMissingColumns=True))
 
         def combine(counts: DataFrame) -> DataFrame:
-            return _add_counts(latest_uploads(counts))
+            newest = F.max("uploaded_at").over(Window.partitionBy("insert_date"))
+            marked = counts.withColumn("is_newest", F.col("uploaded_at") == newest)
+            return _add_counts(marked.where("is_newest"))
 
         return maintain(lines, self.table, summarize, combine, checkpoint, interval)
 

@@ -1,23 +1,16 @@
 """Comparing Spark results with SQL that DuckDB runs over the same data folder."""
 
 import inspect
+import io
 import math
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "loan_snapshots",
-    "loan_extract",
-    "loan_csv_lines",
-    "user_purchase",
-    "purchase_text_lines",
-    "classified_movie_review",
-)
-
 
 def sql_file(name: str, query: Callable) -> Path:
     """Where the SQL that states a query's result lies, if there is any: beside its code."""
@@ -26,10 +19,9 @@ def sql_file(name: str, query: Callable) -> Path:
 
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -67,3 +59,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns = [[(field.name, str(field.type)) for field in t.schema] for t in (actual, expected)]
     assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
     assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, which is the final one if the DataFrame has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
