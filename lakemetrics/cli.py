@@ -15,14 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from lakemetrics.errors import DataQualityError
 from lakemetrics.functions.dates import as_date
 from lakemetrics.lake import RAW_FORMATS, Lake
-from lakemetrics.plans.backfill import backfill
+from lakemetrics.plans.backfill import backfill, reconcile_stage
 from lakemetrics.plans.catch_up import NO_UPLOAD, catch_up
 from lakemetrics.plans.daily import daily_pipeline, track_loans
 from lakemetrics.plans.purchases import load_purchases, quarantine_purchases
 from lakemetrics.plans.scripts import run_sql
 from lakemetrics.plans.stage import define_serving_table, migrate_stage
-from lakemetrics.plans.uploads import publish_uploads, reconcile_stage
-from lakemetrics.plans.warehouse import describe_warehouse, load_metric_from_files, set_up_warehouse
+from lakemetrics.plans.uploads import publish_uploads
+from lakemetrics.plans.warehouse import (
+    attach_lake,
+    describe_warehouse,
+    load_metric_from_files,
+    set_up_warehouse,
+)
 from lakemetrics.queries import QUERIES
 from lakemetrics.schemas import LOAN_SNAPSHOTS
 from lakemetrics.session import build_session
@@ -86,7 +91,7 @@ def _catch_up(spark: SparkSession, args: Arguments) -> None:
 
 
 def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
-    """List the published counts that differ from the landed uploads."""
+    """List the published counts that differ from the raw zone."""
     return reconcile_stage(spark, _lake(args))
 
 
@@ -130,8 +135,9 @@ def _load_metric(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run SQL statements in order, with named parameters."""
+    """Run SQL statements in order against the lake's tables, with named parameters."""
     script = args.text if args.file is None else args.file.read_text("utf-8")
+    attach_lake(spark, _lake(args))
     return run_sql(spark, script, dict(args.param))
 
 
@@ -206,7 +212,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--reviews", required=True, help="review Parquet")
     command.add_argument("--table", required=True, help="managed table to replace")
 
-    command = add("sql", _sql, result)
+    command = add("sql", _sql, lake, result)
     script = command.add_mutually_exclusive_group(required=True)
     script.add_argument("--text", help="statements separated by semicolons")
     script.add_argument("--file", type=Path, help="local file of such statements")

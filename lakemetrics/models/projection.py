@@ -8,7 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemetrics.operators.calendar import latest_date
 from lakemetrics.operators.joins import join_null_safe
 from lakemetrics.operators.loans import category_moves
 from lakemetrics.sources import datasets
@@ -28,14 +27,18 @@ def category_mix_projection(
     ever moved between. If there are at most ``small_model_rates``, the steps are taken on arrays
     to save a Spark job for each. A larger model is stepped by joins, with the same result.
     """
-    moves = materialize(category_moves(snapshots).where(F.isnotnull("after")))
-    is_latest = F.col("insert_date") == latest_date(snapshots)
-    start = moves.groupBy("after.loan_category").agg(
-        F.sum(F.when(is_latest, F.col("loans")).otherwise(0.0)).alias("expected_loans")
-    )
+    moves = materialize(category_moves(snapshots))
     rates = materialize(transition_rates(moves))
     project = _project_on_arrays if rates.count() <= small_model_rates else _project_by_joins
-    return project(start, rates, steps)
+    return project(latest_mix(moves), rates, steps)
+
+
+def latest_mix(moves: DataFrame) -> DataFrame:
+    """Each category's loans in the latest snapshot: all moves into it, less all moves out of it."""
+    inward = moves.where(F.isnotnull("after")).select("after.loan_category", "loans")
+    outward = moves.where(F.isnotnull("before")).select("before.loan_category", -F.col("loans"))
+    balance = F.sum("loans").cast("double").alias("expected_loans")
+    return inward.union(outward).groupBy("loan_category").agg(balance)
 
 
 def transition_rates(moves: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def transition_rates(moves: DataFrame) -> DataFrame:
 
     Staying is a move like any other. A category whose loans were never seen twice keeps them.
     """
-    after = F.col("after.loan_category")
+    moves, after = moves.where(F.isnotnull("after")), F.col("after.loan_category")
     observed = moves.where(F.isnotnull("before")).select(
         "before.loan_category", after.alias("target"), "loans"
     )

@@ -68,7 +68,10 @@ def _count_by_blocks(members: DataFrame, block_counts: DataFrame) -> DataFrame:
     blocks = materialize(
         members.join(block_counts, "basket", "left")
         .fillna({"blocks": 1})
-        .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+        .withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
+        # Otherwise the aggregate could keep the join's partitioning, a whole basket to a task.
+        .repartition("basket", "block")
+        .groupBy("basket", "block", "blocks")
         .agg(F.collect_list("item").alias("items"))
     )
     inside = blocks.select("items", F.posexplode("items").alias("index", "item")).select(

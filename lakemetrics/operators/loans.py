@@ -30,8 +30,8 @@ def loan_states(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
 def loan_steps(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each loan's state ``before`` and ``after`` every snapshot date that concerns it.
 
-    ``before`` is from the nearest earlier snapshot, and null if the loan was not in it. ``after``
-    is null on the first date on which the loan is gone. The result is partitioned by loan.
+    ``before`` is from the snapshot of ``previous_date``, and null if the loan was not in it.
+    ``after`` is null on the first date on which the loan is gone. Rows are partitioned by loan.
     """
     states = with_neighbour_dates(loan_states(snapshots, columns), snapshot_calendar(snapshots))
     by_date = Window.partitionBy("loan_id").orderBy("insert_date")
@@ -41,8 +41,9 @@ def loan_steps(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
         {"before": F.when(was_present, F.lag("state").over(by_date)), "stays": stays}
     )
 
-    present = F.struct("insert_date", "before", F.col("state").alias("after"))
+    present = F.struct("previous_date", "insert_date", "before", F.col("state").alias("after"))
     gone = F.struct(
+        F.col("insert_date").alias("previous_date"),
         F.col("next_date").alias("insert_date"),
         F.col("state").alias("before"),
         F.lit(None).alias("after"),
@@ -58,5 +59,5 @@ def loan_changes(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def category_moves(snapshots: DataFrame) -> DataFrame:
     """The number of ``loans`` that went from one category to another, or stayed, on each date."""
-    steps = loan_steps(snapshots, CATEGORY)
-    return steps.groupBy("insert_date", "before", "after").agg(F.count("*").alias("loans"))
+    steps = loan_steps(snapshots, CATEGORY).drop("loan_id")
+    return steps.groupBy(steps.columns).agg(F.count("*").alias("loans"))

@@ -1,32 +1,52 @@
-"""Recomputing the published counts of many dates at once."""
+"""Bringing the published counts in line with the raw zone, many dates at a time."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemetrics.functions.dates import DateLike, as_date_range
 from lakemetrics.lake import Lake
-from lakemetrics.operators.tracker import daily_counts
-from lakemetrics.plans.stage import publish_counts, serve_dates
+from lakemetrics.plans.raw import landed_dates, raw_counts
+from lakemetrics.plans.stage import publish_counts, read_history, serve_dates
 from lakemetrics.sources.folders import stored_dates
-from lakemetrics.sources.readers import scan_snapshots
+
+
+def republish(spark: SparkSession, lake: Lake, dates: Sequence[date]) -> None:
+    """Count landed dates in one pass, and publish and serve them. An empty date is cleared."""
+    if dates:
+        publish_counts(raw_counts(spark, lake, dates), lake.stage_tracker, dates)
+        serve_dates(spark, lake, dates)
 
 
 def backfill(
     spark: SparkSession, lake: Lake, start: DateLike, end: DateLike, only_missing: bool = False
 ) -> list[date]:
-    """Recount and republish every landed date from ``start`` through ``end``; return those dates.
+    """Republish every landed date from ``start`` through ``end``, and return those dates.
 
-    The whole range is one scan, one aggregate and one write. A landed date without records is
-    cleared, and dates that were never landed are left alone. With ``only_missing``, so are the
-    dates that the stage already has. Dates are chosen from folder names, without reading data.
+    Dates that were never landed are left alone. With ``only_missing``, so are the dates that the
+    stage already has. Dates are chosen from folder names, without reading data.
     """
     first, last = as_date_range(start, end)
-    published = set(stored_dates(spark, lake.stage_tracker)) if only_missing else set()
-    landed = stored_dates(spark, lake.raw_loans)
-    dates = [day for day in landed if first <= day <= last and day not in published]
-    if dates:
-        snapshots = scan_snapshots(spark, lake.raw_loans, dates, ["loan_category"], lake.raw_format)
-        publish_counts(daily_counts(snapshots), lake.stage_tracker, dates)
-        serve_dates(spark, lake, dates)
+    done = set(stored_dates(spark, lake.stage_tracker)) if only_missing else set()
+    dates = [day for day in landed_dates(spark, lake) if first <= day <= last and day not in done]
+    republish(spark, lake, dates)
     return dates
+
+
+def reconcile_stage(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The dates and categories whose published count differs from that of the raw zone.
+
+    A category that is absent on one side counts as 0 there. Neither zone is changed.
+    """
+    published = read_history(spark, lake).withColumnRenamed("count", "published_count")
+    raw = raw_counts(spark, lake, landed_dates(spark, lake)).withColumnRenamed("count", "raw_count")
+    return (
+        published.unionByName(raw, allowMissingColumns=True)
+        .fillna(0)
+        .groupBy("insert_date", "loan_category")
+        .agg(*(F.sum(side).alias(side) for side in ("published_count", "raw_count")))
+        .withColumn("difference", F.col("raw_count") - F.col("published_count"))
+        .where(F.col("difference") != 0)
+    )

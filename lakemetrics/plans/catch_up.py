@@ -7,16 +7,19 @@ and published together.
 
 import logging
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from itertools import count
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemetrics.functions.dates import DateLike, as_date, within
 from lakemetrics.lake import Lake
 from lakemetrics.operators.calendar import by_date
-from lakemetrics.operators.uploads import UPLOAD, lines_of, names_category, upload_counts
-from lakemetrics.plans.stage import publish_counts, read_history, serve_dates
+from lakemetrics.operators.uploads import UPLOAD, names_category
+from lakemetrics.plans.backfill import republish
+from lakemetrics.plans.raw import land_uploads
+from lakemetrics.plans.stage import clear_dates, read_history
 from lakemetrics.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -70,32 +73,29 @@ def catch_up(lines: DataFrame, lake: Lake, start: DateLike) -> CatchUp:
     Finished dates stay untouched even if they were uploaded again; an upload without records
     finishes its date too. What a stopped run wrote without finishing is replaced or cleared.
     """
-    spark, resume_on = lines.sparkSession, as_date(start)
+    spark, first_day = lines.sparkSession, as_date(start)
     ledger = Ledger(spark, lake)
-    finished = ledger.finished()
-    while resume_on in finished:
-        resume_on += timedelta(days=1)
-
-    latest = _check_latest_uploads(lines.where(within(F.col("insert_date"), resume_on)))
-    problems = {day: problem for day, _, problem in latest}
-    ready, day = [], resume_on
-    while day in finished or problems.get(day, NO_UPLOAD) is None:
-        if day not in finished:
-            ready.append(day)
-        day += timedelta(days=1)
-    outcome = CatchUp(ledger.next_run(), ready, day, problems.get(day, NO_UPLOAD))
-
-    to_write = sorted({*ready, *ledger.interrupted()})
-    ledger.record(outcome.run, "begun", to_write)
-    if to_write:
-        uploads = lines_of(lines, {day: time for day, time, _ in latest if day in ready})
-        publish_counts(upload_counts(uploads), lake.stage_tracker, to_write)
-        serve_dates(spark, lake, ready)
-    ledger.record(outcome.run, "finished", ready)
-
-    level = logging.INFO if outcome.reason == NO_UPLOAD else logging.WARNING
-    log.log(level, "published %d dates and halted on %s: %s", len(ready), day, outcome.reason)
-    return outcome
+    finished, run = ledger.finished(), ledger.next_run()
+    calendar = (first_day + timedelta(days) for days in count())
+    pending = (day for day in calendar if day not in finished)
+
+    day, ready = next(pending), []
+    sound, faults = _check_latest_uploads(lines.where(within(F.col("insert_date"), day)))
+    while day in sound:
+        ready.append(day)
+        day = next(pending)
+    reason = faults.get(day, NO_UPLOAD)
+
+    abandoned = sorted(set(ledger.interrupted()).difference(ready))
+    ledger.record(run, "begun", ready + abandoned)
+    clear_dates(spark, lake, abandoned)
+    land_uploads(lines, lake, {ready_day: sound[ready_day] for ready_day in ready})
+    republish(spark, lake, ready)
+    ledger.record(run, "finished", ready)
+
+    level = logging.INFO if reason == NO_UPLOAD else logging.WARNING
+    log.log(level, "published %d dates and halted on %s: %s", len(ready), day, reason)
+    return CatchUp(run, ready, day, reason)
 
 
 def read_caught_up(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -105,18 +105,20 @@ def read_caught_up(spark: SparkSession, lake: Lake) -> DataFrame:
     return counts.select("loan_category", "count", F.col("insert_date").cast("string"), "run_pass")
 
 
-def _check_latest_uploads(lines: DataFrame) -> list[Row]:
-    """One row per date: the date, the time of its latest upload, and any fault of its headers."""
+def _check_latest_uploads(lines: DataFrame) -> tuple[dict[date, datetime], dict[date, str]]:
+    """Sort dates by their latest upload: its time if the headers are sound, or else their fault."""
     header = F.col("header")
-    problem = F.when(F.bool_or(~names_category(header)), NO_CATEGORY).when(
+    fault = F.when(F.bool_or(~names_category(header)), NO_CATEGORY).when(
         F.min(header) != F.max(header), UNEQUAL_HEADERS
     )
-    return (
+    latest = (
         lines.select(*UPLOAD, F.when(F.col("line_no") == 1, F.col("line_text")).alias("header"))
         .distinct()
         .groupBy(*UPLOAD)
-        .agg(problem.alias("problem"))
+        .agg(fault.alias("fault"))
         .groupBy("insert_date")
-        .agg(F.max("uploaded_at"), F.max_by("problem", "uploaded_at"))
+        .agg(F.max("uploaded_at"), F.max_by("fault", "uploaded_at"))
         .collect()
     )
+    sound = {day: time for day, time, found in latest if found is None}
+    return sound, {day: found for day, _, found in latest if found is not None}

@@ -92,7 +92,7 @@ def daily_purchase_totals(
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def screen_lines(lines: DataFrame) -> DataFrame:
     """Add to each data line its typed fields and a ``reason``, which is null for a good line.
 
     The reason is ``field_count``, or else the first field that breaks its type or width.
@@ -115,10 +115,10 @@ def quarantine_purchases(lines: DataFrame, lake: Lake, strict: bool = False) ->
     ``strict``, a single bad line fails the job before the lake is changed.
     """
     spark, rejected = lines.sparkSession, F.isnotnull("reason")
-    judged = judge_lines(lines).withColumn("line_text", F.when(rejected, F.col("line_text")))
-    if strict and (bad := judged.agg(F.count("reason")).first()[0]):
+    screened = screen_lines(lines).withColumn("line_text", F.when(rejected, F.col("line_text")))
+    if strict and (bad := screened.agg(F.count("reason")).first()[0]):
         raise DataQualityError(f"{bad} purchase lines break the declared types or widths")
-    judged = materialize(judged)
+    screened = materialize(screened)
 
     dates = [day for (day,) in lines.select("insert_date").distinct().collect()]
 
@@ -129,9 +129,9 @@ def quarantine_purchases(lines: DataFrame, lake: Lake, strict: bool = False) ->
         return stored.where(F.col("insert_date").isin(dates)).count()
 
     # Rejects are few and come from every task, so they are gathered into one file per date.
-    rejects = cluster_by_date(judged.where(rejected).select(REJECTED_LINES.names))
+    rejects = cluster_by_date(screened.where(rejected).select(REJECTED_LINES.names))
     tally = LoadTally(
-        accepted=store(judged.where(~rejected).select(PURCHASES.names), lake.typed_purchases),
+        accepted=store(screened.where(~rejected).select(PURCHASES.names), lake.typed_purchases),
         rejected=store(rejects, lake.rejected_purchases),
     )
     delivered = data_lines(lines).count()

@@ -1,6 +1,6 @@
 """The stage zone, which holds the published category counts, and the table that serves it."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +76,13 @@ def serve_dates(spark: SparkSession, lake: Lake, dates: Iterable[DateLike]) -> N
         define_serving_table(spark, lake)
 
 
+def clear_dates(spark: SparkSession, lake: Lake, dates: Sequence[DateLike]) -> None:
+    """Withdraw whatever is published for the dates."""
+    if dates:
+        publish_counts(read_stage(spark, lake).limit(0), lake.stage_tracker, dates)
+        serve_dates(spark, lake, dates)
+
+
 def migrate_stage(spark: SparkSession, old_root: str, new_root: str) -> DataFrame:
     """Rewrite a stage that mixes both layouts as keyed folders, without the copies left by reruns.
 

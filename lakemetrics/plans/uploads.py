@@ -3,46 +3,16 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakemetrics.lake import Lake
-from lakemetrics.operators.uploads import lines_of, read_records, upload_counts, upload_times
-from lakemetrics.plans.stage import publish_counts, read_history, read_stage, serve_dates
-from lakemetrics.schemas import FILE_LINES
+from lakemetrics.operators.uploads import read_records
+from lakemetrics.plans.backfill import republish
+from lakemetrics.plans.raw import land_uploads
+from lakemetrics.plans.stage import read_stage
 from lakemetrics.sources import datasets
-from lakemetrics.sources.folders import stored_dates
-from lakemetrics.sources.readers import scan_parquet_history
 from lakemetrics.sources.scratch import scratch_lake
-from lakemetrics.sources.writers import replace_dates
 
-UPLOADED_FIELDS = (
-    "loan_id",
-    "customerid",
-    "loan_category",
-    "branch",
-    "amount",
-    "opened_on",
-    "remarks",
-)
-
-
-def land_uploads(lines: DataFrame, lake: Lake) -> list[date]:
-    """Keep each date's latest upload in its raw folder, verbatim; return the dates written.
-
-    ``lines`` must hold whole uploads. One that is older than the upload already landed for its
-    date is ignored, so the order in which uploads arrive does not matter.
-    """
-    spark, offered = lines.sparkSession, upload_times(lines)
-    contested = [day for day in stored_dates(spark, lake.raw_uploads) if day in offered]
-    landed = upload_times(read_uploads(spark, lake, contested)) if contested else {}
-    current = {day: time for day, time in offered.items() if time >= landed.get(day, time)}
-    replace_dates(lines_of(lines, current), lake.raw_uploads)
-    return sorted(current)
-
-
-def read_uploads(spark: SparkSession, lake: Lake, dates: list[date] | None = None) -> DataFrame:
-    """The lines of the landed uploads of all dates, or of the given ones."""
-    return scan_parquet_history(spark, lake.raw_uploads, FILE_LINES, dates=dates)
+LOAN_FIELDS = ("loan_id", "customerid", "loan_category", "branch", "amount", "opened_on", "remarks")
 
 
 def publish_uploads(lines: DataFrame, lake: Lake) -> list[date]:
@@ -50,35 +20,14 @@ def publish_uploads(lines: DataFrame, lake: Lake) -> list[date]:
 
     Fields are read by header name. A date whose latest upload has no records is cleared.
     """
-    spark = lines.sparkSession
     dates = land_uploads(lines, lake)
-    publish_counts(upload_counts(read_uploads(spark, lake, dates)), lake.stage_tracker, dates)
-    serve_dates(spark, lake, dates)
+    republish(lines.sparkSession, lake, dates)
     return dates
 
 
-def count_differences(published: DataFrame, raw: DataFrame) -> DataFrame:
-    """The dates and categories whose count differs between two histories. Absence counts as 0."""
-    both = published.withColumnRenamed("count", "published_count").unionByName(
-        raw.withColumnRenamed("count", "raw_count"), allowMissingColumns=True
-    )
-    return (
-        both.fillna(0, ["published_count", "raw_count"])
-        .groupBy("insert_date", "loan_category")
-        .agg(*(F.sum(side).alias(side) for side in ("published_count", "raw_count")))
-        .withColumn("difference", F.col("raw_count") - F.col("published_count"))
-        .where(F.col("difference") != 0)
-    )
-
-
-def reconcile_stage(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The published counts that no longer match the landed uploads. Neither zone is changed."""
-    return count_differences(read_history(spark, lake), upload_counts(read_uploads(spark, lake)))
-
-
 def loan_csv_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all uploaded loan files as one table of text, matched by header name."""
-    return read_records(datasets.loan_lines(spark, data_dir), UPLOADED_FIELDS)
+    return read_records(datasets.loan_lines(spark, data_dir), LOAN_FIELDS)
 
 
 def loan_uploads_to_tracker_query(spark: SparkSession, data_dir: str) -> DataFrame:

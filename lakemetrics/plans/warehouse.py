@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from lakemetrics.functions.dates import week_label
 from lakemetrics.lake import Lake
 from lakemetrics.operators.behavior import customer_behavior_metric, review_keys
+from lakemetrics.plans.purchases import PURCHASE_TABLE, define_purchase_table
+from lakemetrics.plans.stage import SERVING_TABLE, define_serving_table
 from lakemetrics.schemas import BEHAVIOR_METRIC, PURCHASES, REVIEWS
 from lakemetrics.sources import datasets
 from lakemetrics.sources.catalog import (
@@ -14,6 +16,7 @@ from lakemetrics.sources.catalog import (
     register_external_table,
     replace_managed_table,
 )
+from lakemetrics.sources.files import Folder
 from lakemetrics.sources.readers import scan_delimited, scan_reviews
 from lakemetrics.sources.scratch import scratch_lake
 from lakemetrics.sources.writers import write_parquet
@@ -62,6 +65,19 @@ def set_up_warehouse(spark: SparkSession, lake: Lake) -> None:
     replace_managed_table(spark, lake.table(METRIC_TABLE), BEHAVIOR_METRIC)
 
 
+def attach_lake(spark: SparkSession, lake: Lake) -> None:
+    """Define the external tables for which the lake has a folder but the catalog has no entry."""
+    external = (
+        (SERVING_TABLE, lake.stage_tracker, define_serving_table),
+        (STAGING_TABLE, lake.stage_purchases, define_staging_table),
+        (PURCHASE_TABLE, lake.typed_purchases, define_purchase_table),
+        (REVIEW_TABLE, lake.stage_reviews, define_review_table),
+    )
+    for name, folder, define in external:
+        if Folder(spark, folder).exists() and not spark.catalog.tableExists(lake.table(name)):
+            define(spark, lake)
+
+
 def describe_warehouse(spark: SparkSession, lake: Lake) -> DataFrame:
     """The warehouse's three tables as the catalog holds them, with their row counts."""
     names = (STAGING_TABLE, REVIEW_TABLE, METRIC_TABLE)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakemetrics.functions.daysets import day_bit, day_block, days_in
 from lakemetrics.functions.money import total_balance
 from lakemetrics.functions.text import clean_label
-from lakemetrics.operators.joins import join_null_safe
+from lakemetrics.operators.daysets import count_per_day, fold_days
 from lakemetrics.operators.tracker import daily_counts
 from lakemetrics.sources import datasets
 
@@ -20,28 +19,17 @@ def category_branch_totals(snapshots: DataFrame) -> DataFrame:
     reduced before they are copied to the levels: loans to daily sums, and borrowers to the sets
     of days on which they appear.
     """
-    day, cell = F.col("insert_date"), ["loan_category", "branch"]
+    cell = ["loan_category", "branch"]
     group = ["grain", *cell]
-    sums = snapshots.groupBy(day, *cell).agg(
+    sums = snapshots.groupBy("insert_date", *cell).agg(
         F.count("*").alias("count"), F.sum("amount").alias("amount")
     )
-    borrower_days = (
-        snapshots.where(F.isnotnull("customerid"))
-        .groupBy(*cell, "customerid", day_block(day).alias("block"))
-        .agg(F.bit_or(day_bit(day)).alias("days"))
-    )
-    borrowers = (
-        _at_every_grain(borrower_days)
-        .groupBy(*group, "customerid", "block")
-        .agg(F.bit_or("days").alias("days"))
-        .groupBy(*group, "block", "days")
-        .agg(F.count("*").alias("borrowers"))
-        .withColumn("insert_date", F.explode(days_in(F.col("block"), F.col("days"))))
-    )
+    borrower_days = _at_every_grain(fold_days(snapshots, [*cell, "customerid"]))
+    borrowers = count_per_day(borrower_days, group, "customerid", "borrowers")
     return (
         _at_every_grain(sums)
         .unionByName(borrowers, allowMissingColumns=True)
-        .groupBy(day, *group)
+        .groupBy("insert_date", *group)
         .agg(
             F.sum("count").alias("count"),
             F.coalesce(F.sum("borrowers"), F.lit(0)).alias("borrowers"),
@@ -63,22 +51,24 @@ def _at_every_grain(cells: DataFrame) -> DataFrame:
 
 
 def cleaned_category_tracker(snapshots: DataFrame) -> DataFrame:
-    """Daily rows, distinct loans and spellings per category, whatever its case and spacing."""
-    group = ["insert_date", "clean_category"]
-    cleaned = clean_label(F.col("loan_category"))
-    # Rows and spellings follow from the small daily counts; only the loans need a large shuffle.
-    rows = (
+    """Daily rows, distinct loans and spellings per category, whatever its case and spacing.
+
+    Rows are reduced first and labels cleaned afterwards, which is far fewer of them.
+    """
+    cleaned = {"clean_category": clean_label(F.col("loan_category"))}
+    loan_days = fold_days(snapshots, ["loan_category", "loan_id"]).withColumns(cleaned)
+    loans = count_per_day(loan_days, ["clean_category"], "loan_id", "loans")
+    return (
         daily_counts(snapshots)
-        .withColumn("clean_category", cleaned)
-        .groupBy(*group)
-        .agg(F.sum("count").alias("row_count"), F.count("loan_category").alias("spellings"))
-    )
-    loans = (
-        snapshots.withColumn("clean_category", cleaned)
-        .groupBy(*group)
-        .agg(F.count_distinct("loan_id").alias("loans"))
+        .withColumns(cleaned)
+        .unionByName(loans, allowMissingColumns=True)
+        .groupBy("insert_date", "clean_category")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.coalesce(F.sum("loans"), F.lit(0)).alias("loans"),
+            F.count("loan_category").alias("spellings"),
+        )
     )
-    return join_null_safe(rows, loans, group).select(*group, "row_count", "loans", "spellings")
 
 
 def top_borrowers_per_category(snapshots: DataFrame, top: int = 10) -> DataFrame:

@@ -135,7 +135,7 @@ def tracker_anomaly_flags(
     """The counts that stray from ``baseline``, their median over the previous snapshots.
 
     A count must differ by at least ``min_change`` loans and by more than ``min_percent`` percent.
-    Dates with fewer than ``lookback`` earlier snapshots are not judged.
+    Dates with fewer than ``lookback`` earlier snapshots are not checked.
     """
     if lookback < 1 or lookback % 2 == 0:
         raise ValueError("lookback must be odd and positive, so that the median is a count")

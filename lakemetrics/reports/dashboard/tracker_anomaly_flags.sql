@@ -11,7 +11,7 @@ dense AS (
     LEFT JOIN counts ON counts.insert_date = grid.insert_date
         AND counts.loan_category IS NOT DISTINCT FROM grid.loan_category
 ),
-judged AS (
+compared AS (
     SELECT insert_date, loan_category, count, quantile_disc(count, 0.5) OVER recent AS baseline
     FROM dense
     WINDOW recent AS (
@@ -20,5 +20,5 @@ judged AS (
     QUALIFY count(*) OVER recent = 7
 )
 SELECT *, CASE WHEN count > baseline THEN 'up' ELSE 'down' END AS direction
-FROM judged
+FROM compared
 WHERE abs(count - baseline) >= 5 AND abs(count - baseline) * 5 > baseline

@@ -14,8 +14,7 @@ def category_flow_bridge(snapshots: DataFrame) -> DataFrame:
 
     opening_loans + new_loans + moved_in - moved_out - closed_loans = closing_loans.
     """
-    first_date = snapshots.agg(F.min("insert_date")).scalar()
-    moves = category_moves(snapshots).where(F.col("insert_date") > first_date)
+    moves = category_moves(snapshots).where(F.isnotnull("previous_date"))
 
     # A move is booked twice: out of the category it had and into the one it has.
     bookings = F.stack(F.lit(2), F.lit(False), "before", F.lit(True), "after")

@@ -51,12 +51,13 @@ def returns_matched_to_purchases(purchases: DataFrame) -> DataFrame:
         .groupBy(*keys, "invoicedate")
         .agg((-F.sum("quantity")).alias("returned_units"))
     )
-    # Few products come back, so most sales are dropped before anything is sorted.
+    # Few products come back. While returns are few enough to broadcast, Spark moves the semi join
+    # below the aggregate and so drops most sales before any shuffle.
     sales = (
         lines.where(F.col("quantity") > 0)
-        .join(returns, keys, "left_semi")
         .groupBy(*keys, "invoicedate")
         .agg(F.min(nulls_last("invoiceno", "unitprice")).alias("sale"))
+        .join(returns, keys, "left_semi")
     )
     return asof_join(returns, sales, keys, "invoicedate").select(
         *keys,

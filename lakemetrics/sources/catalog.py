@@ -80,14 +80,13 @@ def register_partitions(
     """
     if locations is None:
         spark.catalog.recoverPartitions(name)
-        return
-    for day, location in locations.items():
-        spark.sql(
-            "ALTER TABLE IDENTIFIER(:name)"
-            " ADD IF NOT EXISTS PARTITION (insert_date = :day) LOCATION :location",
-            {"name": name, "day": str(as_date(day)), "location": Folder(spark, location).uri()},
-        )
-    spark.catalog.refreshTable(name)
+    elif locations:
+        statement, args = "ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS", {"name": name}
+        for index, (day, location) in enumerate(locations.items()):
+            statement += f" PARTITION (insert_date = '{as_date(day)}') LOCATION :folder_{index}"
+            args[f"folder_{index}"] = Folder(spark, location).uri()
+        spark.sql(statement, args)
+        spark.catalog.refreshTable(name)
 
 
 def replace_managed_table(

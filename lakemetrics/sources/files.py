@@ -6,6 +6,7 @@ Only names and a few bytes of bookkeeping pass through here. Spark reads and wri
 import json
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -55,6 +56,15 @@ class Folder:
         if not self._fs.rename(self._child(source), destination):
             raise OSError(f"could not move {source} to {target} in {self.path}")
 
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """The name of a new hidden child to prepare files in. It is removed again afterwards."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._fs.delete(self._child(name), True)
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
         stream = self._fs.open(self._child(name))

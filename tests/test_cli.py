@@ -34,7 +34,7 @@ def in_lake(lake) -> dict:
         "track",
         "track --run-id 2021-13-01",
         "backfill --lake x --start 2021-05-24 --end 2021-05-23",
-        "sql --text x --param no_value",
+        "sql --lake x --text x --param no_value",
         "query no_such_query --data x",
     ],
 )
@@ -95,7 +95,9 @@ def test_warehouse_commands(spark, run, lake, in_lake, capsys):
     table = lake.table("user_behavior_metric")
     folders = {"purchases": lake.stage_purchases, "reviews": lake.stage_reviews}
     assert run("load-metric", table=table, **folders) == 0
-    assert run("sql", text="SELECT -amount_spent FROM IDENTIFIER(:t)", param=f"t={table}") == 0
+    spark.sql(f"DROP TABLE {lake.table('user_purchase')}")
+    text = f"SELECT -amount_spent FROM IDENTIFIER(:t) NATURAL JOIN {lake.table('user_purchase')}"
+    assert run("sql", text=text, param=f"t={table}", **in_lake) == 0
     assert "-3.00000" in capsys.readouterr().out
 
 

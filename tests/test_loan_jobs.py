@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemetrics.errors import DataQualityError
-from lakemetrics.plans import catch_up as catching_up
-from lakemetrics.plans.backfill import backfill
+from lakemetrics.plans.backfill import backfill, reconcile_stage
 from lakemetrics.plans.catch_up import (
     NO_CATEGORY,
     NO_UPLOAD,
@@ -21,8 +20,9 @@ from lakemetrics.plans.catch_up import (
 )
 from lakemetrics.plans.daily import daily_pipeline, track_loans
 from lakemetrics.plans.loan_tables import export_sorted, loan_change_feed, refresh_change_feed
+from lakemetrics.plans.raw import land_uploads
 from lakemetrics.plans.stage import SERVING_TABLE, migrate_stage, read_history, read_stage
-from lakemetrics.plans.uploads import land_uploads, publish_uploads, reconcile_stage
+from lakemetrics.plans.uploads import publish_uploads
 from lakemetrics.reports.dashboard.series import category_trend, latest_snapshot
 from lakemetrics.schemas import LOAN_TRACKER
 from lakemetrics.sources import datasets
@@ -183,6 +183,19 @@ def test_reconciling_finds_unpublished_corrections_and_changes_nothing(spark, la
     assert files_under(lake.root) == before
 
 
+def test_an_upload_corrects_the_daily_extract_of_its_date(spark, lake):
+    assert rows_of(reconcile_stage(spark, lake)) == []
+    for day in (MAY_23, MAY_24):
+        land(lake, day, HEADER, "1,A")
+    backfill(spark, lake, MAY_23, MAY_24)
+    assert rows_of(reconcile_stage(spark, lake)) == []
+
+    land_uploads(file_lines(spark, (MAY_24, 1, ["loan_category", "A", "A"])), lake)
+    assert rows_of(reconcile_stage(spark, lake)) == [(MAY_24, "A", 1, 2, 1)]
+    backfill(spark, lake, MAY_23, MAY_24)
+    assert served(spark, lake) == [("A", 1, "2021-05-23"), ("A", 2, "2021-05-24")]
+
+
 def test_catching_up_halts_at_each_bad_upload_and_resumes_there(spark, lake):
     files = [
         (MAY_23, 1, [HEADER, "1,A"]),
@@ -210,7 +223,7 @@ def test_catching_up_discards_what_a_stopped_run_left(spark, lake, monkeypatch):
 
     files = [(day, 1, [HEADER, "1,HALF DONE"]) for day in (MAY_23, MAY_24)]
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(catching_up, "serve_dates", stop)
+        patch.setattr("lakemetrics.plans.backfill.serve_dates", stop)
         catch_up(file_lines(spark, *files), lake, MAY_23)
     assert rows_of(read_caught_up(spark, lake)) == []
 

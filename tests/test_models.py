@@ -94,11 +94,12 @@ def test_segments_are_tight_and_ordered_by_activity(spark, sample_dir):
     assert (np.diff(means[:, 0]) > 0).all()
 
 
-def test_identical_buyers_share_one_segment(spark):
-    line = {"quantity": 1, "unitprice": Decimal("0.1"), "insert_date": MAY_23}
-    purchases = frame(spark, PURCHASES, [{"customerid": n, **line} for n in range(7)])
-    segments = customer_segments(purchases, frame(spark, REVIEWS, []))
-    assert rows_of(segments.select("segment")) == [(0,)] * 7
+@pytest.mark.parametrize("kinds", [1, 2, 4])
+def test_with_few_kinds_of_buyers_each_kind_is_a_segment(spark, kinds):
+    line = {"unitprice": Decimal("0.1"), "insert_date": MAY_23}
+    lines = [{"customerid": n, "quantity": 1 + n % kinds, **line} for n in range(7)]
+    segments = customer_segments(frame(spark, PURCHASES, lines), frame(spark, REVIEWS, []))
+    assert rows_of(segments.select("customerid", "segment")) == [(n, n % kinds) for n in range(7)]
 
 
 def test_every_earlier_buyer_gets_a_probability(spark, data_dir):

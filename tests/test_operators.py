@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import combinations
 
@@ -16,6 +16,7 @@ from lakemetrics.operators.behavior import customer_behavior_metric
 from lakemetrics.operators.components import connected_components
 from lakemetrics.operators.conform import conform_schema
 from lakemetrics.operators.cooccurrence import frequent_pairs
+from lakemetrics.operators.daysets import count_per_day, fold_days
 from lakemetrics.operators.positions import with_position
 from lakemetrics.operators.spelling import one_edit_links, word_id
 from lakemetrics.operators.tracker import category_tracker
@@ -80,6 +81,14 @@ def test_purchases_and_reviews_do_not_multiply_each_other(spark):
     assert rows_of(all_buyers) == [both, (8, None, 0, 0, MAY_23)]
 
 
+def test_daily_distinct_counts_span_blocks_and_the_epoch(spark):
+    days = [date(1969, 10, 1) + timedelta(n) for n in (*range(0, 200, 3), *range(60, 170))]
+    rows = [(day, n % 5 or None) for n, day in enumerate(days * 3)]
+    folded = fold_days(frame(spark, "insert_date date, id int", rows), ["id"])
+    expected = Counter(day for day, member in set(rows) if member is not None)
+    assert rows_of(count_per_day(folded, [], "id", "ids")) == sorted(expected.items())
+
+
 def test_positions_are_exact_and_a_common_key_is_spread(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     key = F.when(F.col("id") % 2 == 0, 500).when(F.col("id") % 7 > 0, F.col("id") * 37 % 1000)
