@@ -33,6 +33,7 @@ from lakemetrics.schemas import LOAN_SNAPSHOTS
 from lakemetrics.session import build_session
 from lakemetrics.sources.folders import Layout
 from lakemetrics.sources.lines import scan_file_lines
+from lakemetrics.sources.scratch import scratch_scope
 from lakemetrics.streaming.intake import ingest_incremental
 
 log = logging.getLogger(__name__)
@@ -146,6 +147,13 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     return QUERIES[args.name](spark, args.data)
 
 
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.save is None:
+        result.show(args.show, truncate=False)
+    else:
+        result.write.parquet(args.save)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands. It leaves the chosen one in ``run``."""
     parser = argparse.ArgumentParser(prog="lakemetrics", description=__doc__)
@@ -234,13 +242,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lakemetrics").setLevel(logging.INFO)
 
+    spark = build_session(f"lakemetrics {args.command}")
     try:
-        result = args.run(build_session(f"lakemetrics {args.command}"), args)
+        with scratch_scope(spark):
+            if (result := args.run(spark, args)) is not None:
+                _deliver(result, args)
     except DataQualityError as error:
         log.error("%s", error)
         return BAD_DELIVERY
-    if result is not None and args.save is not None:
-        result.write.parquet(args.save)
-    elif result is not None:
-        result.show(args.show, truncate=False)
     return 0

@@ -2,10 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemetrics.lake import Lake
+from lakemetrics.sources.files import Folder
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,9 +33,24 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch files that this thread makes inside the block in one folder, then remove it.
+
+    DataFrames built inside may depend on those files, so consume them before the block ends.
+    """
+    shared = Folder(spark, shared_folder(spark))
+    with shared.staging() as name:
+        outer = _scope.set(f"{shared.path}/{name}")
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that every executor can reach."""
-    return f"{shared_folder(spark)}/{unique_name(label)}"
+    return f"{_scope.get() or shared_folder(spark)}/{unique_name(label)}"
 
 
 def scratch_lake(spark: SparkSession, raw_format: str = "csv") -> Lake:

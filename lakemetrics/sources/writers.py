@@ -6,13 +6,26 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from lakemetrics.functions.dates import DateLike, as_date
+from lakemetrics.functions.parsing import is_text
+from lakemetrics.functions.text import quoted_name
 from lakemetrics.sources.files import Folder
 from lakemetrics.sources.folders import Layout
 from lakemetrics.sources.scratch import unique_name
 
 
+def _refusing_line_breaks(df: DataFrame) -> DataFrame:
+    """Fail on a value with a line break, which readers would take for the end of its record."""
+    checked = {}
+    for name in (field.name for field in df.schema if is_text(field.dataType)):
+        text = F.col(quoted_name(name))
+        problem = F.raise_error(f"a value in column {name} has a line break; store it as Parquet")
+        checked[name] = F.when(text.contains("\n") | text.contains("\r"), problem).otherwise(text)
+    return df.withColumns(checked)
+
+
 def _overwriting(df: DataFrame, fmt: str) -> DataFrameWriter:
-    writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
+    rows = _refusing_line_breaks(df) if fmt == "csv" else df
+    writer = rows.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
     if fmt != "csv":
         return writer
     return writer.options(

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakemetrics.schemas import without_widths
+from lakemetrics.sources.scratch import scratch_scope
 from lakemetrics.sources.versioned import VersionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -62,11 +63,12 @@ def maintain(
         label = f"{query_id}-{batch_id}"
         if table.has_applied(label):
             return
-        summary = summarize(batch).persist()
-        try:
-            stored = table.read(table.periods_in(summary))
-            table.replace(combine(summary.unionByName(stored)), label=label)
-        finally:
-            summary.unpersist()
+        with scratch_scope(batch.sparkSession):
+            summary = summarize(batch).persist()
+            try:
+                stored = table.read(table.periods_in(summary))
+                table.replace(combine(summary.unionByName(stored)), label=label)
+            finally:
+                summary.unpersist()
 
     return start(stream.writeStream.foreachBatch(apply), checkpoint, interval)

@@ -1,20 +1,17 @@
 """Comparing Spark results with SQL that DuckDB runs over the same data folder."""
 
 import inspect
-import io
 import math
+import re
 from collections.abc import Callable, Iterable
-from contextlib import redirect_stdout
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-
-def sql_file(name: str, query: Callable) -> Path:
-    """Where the SQL that states a query's result lies, if there is any: beside its code."""
-    return Path(inspect.getfile(query)).with_name(f"{name}.sql")
+DATA_FOLDERS = ["sample", "awkward", "empty"]
 
 
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
@@ -63,6 +60,30 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan, which is the final one if the DataFrame has been collected."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def compare_side_by_side(
+    request, spark: SparkSession, queries: dict[str, Callable]
+) -> dict[tuple[str, str], Future]:
+    """Compare each selected (data, name) case of a test module with the SQL beside its query.
+
+    A small query spends its time planning on one core, so the cases run several at once.
+    """
+
+    def compare(data_dir: str, name: str) -> None:
+        sql = Path(inspect.getfile(queries[name])).with_name(f"{name}.sql").read_text("utf-8")
+        result = queries[name](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        assert_matches_sql(result, sql, data_dir)
+
+    cases = [
+        (item.callspec.params["data"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (data, name): pool.submit(compare, request.getfixturevalue(f"{data}_dir"), name)
+            for data, name in cases
+        }

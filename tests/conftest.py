@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from lakemetrics import Lake
 from lakemetrics.sources.scratch import unique_name
 from tests.awkward import write_awkward_tables, write_tables
+from tests.compare import DATA_FOLDERS
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,10 @@ def spark(tmp_path_factory) -> SparkSession:
         # A task may fail once, so that tests can check what a retry does.
         "spark.master": "local[*, 2]",
         "spark.sql.shuffle.partitions": "8",
+        # The tests run many tiny plans, for which the JVM's optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+        ),
         # A zone with summer time exposes any conversion of the times that have no zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -66,6 +71,6 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=DATA_FOLDERS)
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")

@@ -4,7 +4,9 @@ import gzip
 from datetime import datetime
 from decimal import Decimal
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from lakemetrics.sources.readers import (
     scan_reviews,
     scan_snapshot,
 )
-from lakemetrics.sources.scratch import materialize, shared_folder
+from lakemetrics.sources.scratch import materialize, scratch_scope, shared_folder
 from lakemetrics.sources.writers import (
     add_bare_dates,
     land_snapshot,
@@ -56,6 +58,15 @@ def test_landing_changes_no_value(spark, lake, width):
     assert landed == in_order((text or None,) * width for text in TRICKY_TEXT)
 
 
+@pytest.mark.parametrize("text", ["two\nlines", "two\rlines"])
+def test_a_value_with_a_line_break_lands_as_parquet_but_not_as_csv(spark, lake, text):
+    extract = frame(spark, "remarks string", [(text,)])
+    with pytest.raises(Exception, match="remarks has a line break"):
+        land_snapshot(extract, lake.raw_loans, MAY_23)
+    land_snapshot(extract, lake.raw_loans, MAY_23, "parquet")
+    assert rows_of(scan_snapshot(spark, lake.raw_loans, MAY_23, "parquet")) == [(text,)]
+
+
 def test_a_failed_landing_keeps_the_earlier_copy(spark, lake):
     land_snapshot(spark.range(3), lake.raw_loans, MAY_23)
     before = files_under(lake.raw_loans)
@@ -157,6 +168,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    def on_disk(df):
+        return [Path(urlparse(file).path).exists() for file in df.inputFiles()]
+
+    before = materialize(spark.range(1).coalesce(1))
+    with scratch_scope(spark):
+        inside = materialize(before)
+        assert rows_of(inside) == [(0,)]
+    after = materialize(before)
+    assert [*on_disk(before), *on_disk(inside), *on_disk(after)] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
