@@ -144,7 +144,7 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one of the ready-made queries on a data folder."""
-    return QUERIES[args.name](spark, args.data)
+    return QUERIES[args.name](spark, args.data, **dict(args.param))
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
@@ -165,6 +165,8 @@ def build_parser() -> argparse.ArgumentParser:
     lake.add_argument("--raw-format", default=Lake.raw_format, choices=RAW_FORMATS)
     uploads = argparse.ArgumentParser(add_help=False)
     uploads.add_argument("--uploads", required=True, help="folder with one folder per run date")
+    named = argparse.ArgumentParser(add_help=False)
+    named.add_argument("--param", type=_parameter, action="append", default=[], help="NAME=VALUE")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--save", help="write the whole result to this new folder, as Parquet")
     result.add_argument("--show", type=int, default=20, help="rows to print if it is not saved")
@@ -209,8 +211,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("setup", _setup, lake, result)
 
     command = add("load-purchases", _load_purchases, lake)
-    command.add_argument("--start", type=_date)
-    command.add_argument("--end", type=_date)
+    command.add_argument("--start", type=_date, default=date.min)
+    command.add_argument("--end", type=_date, default=date.max)
 
     command = add("quarantine", _quarantine, lake)
     command.add_argument("--strict", action="store_true", help="write nothing if a line is bad")
@@ -220,13 +222,12 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--reviews", required=True, help="review Parquet")
     command.add_argument("--table", required=True, help="managed table to replace")
 
-    command = add("sql", _sql, lake, result)
+    command = add("sql", _sql, lake, named, result)
     script = command.add_mutually_exclusive_group(required=True)
     script.add_argument("--text", help="statements separated by semicolons")
     script.add_argument("--file", type=Path, help="local file of such statements")
-    command.add_argument("--param", type=_parameter, action="append", default=[], help="NAME=VALUE")
 
-    command = add("query", _query, result)
+    command = add("query", _query, named, result)
     command.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     command.add_argument("--data", required=True, help="folder of <dataset>.parquet")
     return parser

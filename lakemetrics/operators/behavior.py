@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType, LongType
 
 from lakemetrics.functions.money import SPEND, line_value
 from lakemetrics.functions.parsing import customer_number, parse_text
+from lakemetrics.functions.rows import not_null
 from lakemetrics.schemas import BEHAVIOR_METRIC, declare
 
 # What a customer did on a date. The figures add up over rows; spend is null until a line has one.
@@ -72,12 +73,12 @@ def sum_activity(rows: DataFrame, keys: Sequence[str] = CUSTOMER_DAY) -> DataFra
 
 def customer_days(purchases: DataFrame, reviews: DataFrame) -> DataFrame:
     """The activity of each known customer on each date with a purchase or a review."""
-    return sum_activity(activity(purchases, reviews).dropna(subset=CUSTOMER_DAY))
+    return sum_activity(activity(purchases, reviews).where(not_null(*CUSTOMER_DAY)))
 
 
 def buyer_totals(purchases: DataFrame, reviews: DataFrame) -> DataFrame:
     """The whole activity of each customer with a purchase. Reviews count whatever their date."""
-    known = activity(purchases, reviews).dropna(subset="customerid")
+    known = activity(purchases, reviews).where(F.isnotnull("customerid"))
     return sum_activity(known, ["customerid"]).where(F.col("purchase_lines") > 0)
 
 

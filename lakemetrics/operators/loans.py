@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemetrics.functions.ordering import nulls_last
+from lakemetrics.functions.rows import nulls_last
 from lakemetrics.operators.calendar import snapshot_calendar, with_neighbour_dates
 
 # The columns that make up a loan's record, in the order that decides between conflicting rows.

@@ -1,14 +1,16 @@
 """Loading delivered purchase text into the typed, date-partitioned purchase table."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from lakemetrics.errors import DataQualityError
-from lakemetrics.functions.dates import DateLike, within
+from lakemetrics.functions.dates import DateLike, as_date_range, within
 from lakemetrics.functions.money import total_spend
 from lakemetrics.functions.parsing import parse_text
 from lakemetrics.lake import Lake
@@ -44,13 +46,15 @@ class LoadTally:
 
 def stage_purchase_lines(lines: DataFrame, lake: Lake) -> None:
     """Store the numbered lines of purchase files as headed text, replacing their dates."""
+    # Old headers become empty lines, so that a date which has nothing else is still replaced.
+    body = F.when(F.col("line_no") != 1, F.col("line_text")).otherwise("")
     header = ",".join(PURCHASE_FIELDS.names)
-    land_text(lines.where(F.col("line_no") != 1), lake.stage_purchases, header)
+    land_text(lines.withColumn("line_text", body), lake.stage_purchases, header)
 
 
-def store_purchases(purchases: DataFrame, lake: Lake) -> None:
-    """Replace the folder of each delivery date among the typed purchases."""
-    replace_dates(purchases.select(PURCHASES.names), lake.typed_purchases)
+def store_purchases(purchases: DataFrame, lake: Lake, dates: Iterable[DateLike] = ()) -> None:
+    """Replace the folder of each delivery date among typed purchases, and clear other ``dates``."""
+    replace_dates(purchases.select(PURCHASES.names), lake.typed_purchases, dates)
 
 
 def define_purchase_table(spark: SparkSession, lake: Lake) -> str:
@@ -64,15 +68,17 @@ def define_purchase_table(spark: SparkSession, lake: Lake) -> str:
 
 
 def load_purchases(
-    spark: SparkSession, lake: Lake, start: DateLike | None = None, end: DateLike | None = None
+    spark: SparkSession, lake: Lake, start: DateLike = date.min, end: DateLike = date.max
 ) -> str:
     """Load the staged purchase files of a range of dates, or all, and return the table's name.
 
     Every data line gives a row; a field that cannot be read is null. The text is parsed once here,
     so that later queries read only the columns they need.
     """
+    first, last = as_date_range(start, end)
+    dates = [day for day in stored_dates(spark, lake.stage_purchases) if first <= day <= last]
     staged = scan_delimited(spark, lake.stage_purchases, PURCHASES)
-    store_purchases(staged.where(within(F.col("insert_date"), start, end)), lake)
+    store_purchases(staged.where(F.col("insert_date").isin(dates)), lake, dates)
     return define_purchase_table(spark, lake)
 
 

@@ -50,9 +50,13 @@ def define_serving_table(spark: SparkSession, lake: Lake, layout: Layout = Layou
     """Define the dashboard's external table over all dated stage folders, and return its name.
 
     Defining it again loses nothing. Over keyed folders the table is partitioned and skips dates;
-    over bare folders every query lists them all.
+    over bare folders every query lists them all. A stage with folders of the other layout is
+    refused, since the table would not show their dates.
     """
     name, keyed = lake.table(SERVING_TABLE), Layout(layout) is Layout.KEYED
+    other = Layout.BARE if keyed else Layout.KEYED
+    if stored_dates(spark, lake.stage_tracker, other):
+        raise ValueError(f"{lake.stage_tracker} has {other} folders; serve those or migrate them")
     ensure_namespace(spark, lake.namespace, lake.warehouse)
     register_external_table(
         spark,

@@ -16,7 +16,7 @@ from pyspark.sql.types import (
 )
 
 from lakemetrics.functions.money import SPEND, as_spend, line_value
-from lakemetrics.functions.ordering import nulls_last
+from lakemetrics.functions.rows import nulls_last
 from lakemetrics.operators.calendar import latest_date
 from lakemetrics.operators.loans import RECORD
 from lakemetrics.schemas import declare
@@ -51,7 +51,10 @@ class CurrentLoans:
         self.table = VersionedTable(spark, root, CURRENT_LOANS)
 
     def merge(self, snapshots: DataFrame) -> None:
-        """Merge in snapshots of any dates. Neither their order nor replays change the outcome."""
+        """Merge in snapshots of any dates. Neither their order nor replays change the outcome.
+
+        A full snapshot touches every open loan, so the table is rewritten as a whole.
+        """
         seen = snapshots.where(F.isnotnull("loan_id")).select(
             "loan_id",
             *RECORD,

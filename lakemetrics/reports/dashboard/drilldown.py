@@ -53,7 +53,7 @@ def _at_every_grain(cells: DataFrame) -> DataFrame:
 def cleaned_category_tracker(snapshots: DataFrame) -> DataFrame:
     """Daily rows, distinct loans and spellings per category, whatever its case and spacing.
 
-    Rows are reduced first and labels cleaned afterwards, which is far fewer of them.
+    Labels are cleaned only after the rows are reduced, when far fewer of them are left.
     """
     cleaned = {"clean_category": clean_label(F.col("loan_category"))}
     loan_days = fold_days(snapshots, ["loan_category", "loan_id"]).withColumns(cleaned)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemetrics.functions.ordering import nulls_last
+from lakemetrics.functions.rows import nulls_last
 from lakemetrics.operators.calendar import snapshot_dates
 from lakemetrics.operators.loans import category_moves
 from lakemetrics.sources import datasets
@@ -43,7 +43,7 @@ def loan_cohort_retention(snapshots: DataFrame) -> DataFrame:
     """Of the loans first seen on one date in one category, how many each later snapshot holds.
 
     A loan stays in its cohort whatever its category becomes, and counts again if it returns.
-    The sets and maps below hold at most one entry per snapshot date.
+    One shuffle gathers each loan, as its first row and the set of its dates.
     """
     loans = (
         snapshots.where(F.isnotnull("loan_id"))
@@ -54,26 +54,28 @@ def loan_cohort_retention(snapshots: DataFrame) -> DataFrame:
         )
     )
     cohort = ["cohort_date", "loan_category"]
-    cohorts = (
+    present = (
         loans.select(
             F.col("first.insert_date").alias("cohort_date"),
             "first.loan_category",
-            F.explode("dates").alias("insert_date"),
+            F.explode("dates").alias("seen_on"),
         )
-        .groupBy(*cohort, "insert_date")
+        .groupBy(*cohort, "seen_on")
         .count()
-        .groupBy(*cohort)
-        .agg(F.map_from_entries(F.collect_list(F.struct("insert_date", "count"))).alias("present"))
     )
-    present = F.col("present")
+
+    # A cohort's count on its first date is its size. That row goes to every snapshot date, which
+    # also supplies the dates on which none of its loans is left.
+    is_size = F.col("seen_on") == F.col("cohort_date")
+    dates = F.when(is_size, snapshot_dates(snapshots)).otherwise(F.array("seen_on"))
+    on_the_date = F.when(F.col("seen_on") == F.col("insert_date"), F.col("count"))
     return (
-        cohorts.withColumn("insert_date", F.explode(snapshot_dates(snapshots)))
+        present.withColumn("insert_date", F.explode(dates))
         .where(F.col("insert_date") >= F.col("cohort_date"))
-        .select(
-            *cohort,
-            "insert_date",
-            present[F.col("cohort_date")].alias("cohort_size"),
-            F.coalesce(present[F.col("insert_date")], F.lit(0)).alias("loans_present"),
+        .groupBy(*cohort, "insert_date")
+        .agg(
+            F.sum(F.when(is_size, F.col("count"))).alias("cohort_size"),
+            F.sum(on_the_date.otherwise(0)).alias("loans_present"),
         )
         .withColumn("retention", F.col("loans_present") / F.col("cohort_size"))
     )

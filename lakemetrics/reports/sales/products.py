@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemetrics.functions.dates import period_start
 from lakemetrics.functions.money import total_spend
+from lakemetrics.functions.rows import not_null
 from lakemetrics.operators.cooccurrence import frequent_pairs
 from lakemetrics.sources import datasets
 from lakemetrics.sources.scratch import materialize
@@ -40,9 +41,8 @@ def products_bought_together(purchases: DataFrame, min_baskets: int = 3) -> Data
     ``lift`` is how many times more often they meet than they would if bought independently.
     """
     members = materialize(
-        purchases.where(F.col("quantity") > 0)
+        purchases.where(not_null("invoiceno", "stockcode") & (F.col("quantity") > 0))
         .select(F.col("invoiceno").alias("basket"), F.col("stockcode").alias("item"))
-        .dropna()
         .distinct()
     )
     all_baskets = members.agg(F.count_distinct("basket")).scalar()

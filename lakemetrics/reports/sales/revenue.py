@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakemetrics.functions.dates import period_start
 from lakemetrics.functions.money import as_spend, line_value
-from lakemetrics.functions.ordering import nulls_last
+from lakemetrics.functions.rows import not_null, nulls_last
 from lakemetrics.operators.asof import asof_join
 from lakemetrics.schemas import PURCHASE_FIELDS
 from lakemetrics.sources import datasets
@@ -45,7 +45,7 @@ def returns_matched_to_purchases(purchases: DataFrame) -> DataFrame:
     Of sales at the same time, the one with the least invoice number and then price is the match.
     """
     keys = ["customerid", "stockcode"]
-    lines = purchases.dropna(subset=[*keys, "invoicedate"])
+    lines = purchases.where(not_null(*keys, "invoicedate"))
     returns = materialize(
         lines.where(F.col("quantity") < 0)
         .groupBy(*keys, "invoicedate")

@@ -95,8 +95,8 @@ def scan_delimited(
 ) -> DataFrame:
     """Read unquoted, delimited text by position into typed columns.
 
-    Every separator splits, and quotes are ordinary characters. Each file's header line and blank
-    lines are skipped. A field that is empty, absent or unreadable is null and its row stays.
+    Every separator splits, and quotes are ordinary characters. Each file's header and lines of
+    only whitespace are skipped. An empty, absent or unreadable field is null, and its row stays.
     Columns that name folders, such as ``insert_date=...``, are taken from the folders.
     ``timestamp_format`` is a Spark pattern for times that are not written YYYY-MM-DD HH:MM:SS.
     """

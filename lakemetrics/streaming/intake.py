@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakemetrics.functions.dates import week_label
-from lakemetrics.functions.hashing import fingerprint
 from lakemetrics.schemas import PURCHASE_FIELDS, PURCHASES, without_widths
 from lakemetrics.sources.files import Folder
 from lakemetrics.sources.writers import cluster_by_date
@@ -29,8 +28,9 @@ def ingest_incremental(
 ) -> StreamingQuery:
     """Append the inbox's new CSV files to ``target`` as Parquet, in one folder per date.
 
-    The target keeps a log of its files, so no other job may write to it. With ``archive_to``,
-    consumed files are removed from the inbox into that folder, some time after their batch.
+    A field that does not fit ``schema`` becomes null. The target keeps a log of its files, so no
+    other job may write to it. With ``archive_to``, consumed files are removed from the inbox into
+    that folder, some time after their batch.
     """
     clean = {} if archive_to is None else {"cleanSource": "archive", "sourceArchiveDir": archive_to}
     rows = read_inbox(spark, inbox, schema, "csv", **clean)
@@ -68,8 +68,8 @@ class UniquePurchases:
         stored = self.read(lines_per_week.keys())
         if stored.inputFiles() and sum(lines_per_week.values()) <= self._small_batch:
             # Only stored lines that hash like a line of the batch need to be shuffled and compared.
-            hashes = F.broadcast(purchases.select(fingerprint(fields).alias("hash")))
-            stored = stored.join(hashes, fingerprint(fields) == F.col("hash"), "left_semi")
+            hashes = F.broadcast(purchases.select(F.xxhash64(*fields).alias("hash")))
+            stored = stored.join(hashes, F.xxhash64(*fields) == F.col("hash"), "left_semi")
         unseen = (
             purchases.withColumn("is_stored", F.lit(False))
             .unionByName(stored.withColumn("is_stored", F.lit(True)))

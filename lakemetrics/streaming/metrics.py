@@ -7,6 +7,7 @@ from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from lakemetrics.functions.dates import hour_start
 from lakemetrics.functions.money import SPEND, as_spend, line_value
+from lakemetrics.functions.rows import not_null
 from lakemetrics.operators.behavior import (
     ACTIVITY,
     CUSTOMER_DAY,
@@ -66,7 +67,7 @@ class LiveBehaviorMetric:
         self, purchases: DataFrame, reviews: DataFrame, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
         """Start upserting the customers and dates that each batch of either stream changes."""
-        rows = activity(purchases, reviews).dropna(subset=CUSTOMER_DAY)
+        rows = activity(purchases, reviews).where(not_null(*CUSTOMER_DAY))
         return maintain(rows, self.table, sum_activity, sum_activity, checkpoint, interval)
 
     def read(self, how: str = "inner") -> DataFrame:

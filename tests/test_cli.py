@@ -1,5 +1,7 @@
 """The commands, run in this process against the test session."""
 
+from datetime import date
+
 import pytest
 
 from lakemetrics.cli import BAD_DELIVERY, main
@@ -101,6 +103,8 @@ def test_warehouse_commands(spark, run, lake, in_lake, capsys):
     assert "-3.00000" in capsys.readouterr().out
 
 
-def test_a_query_result_can_be_saved(spark, run, awkward_dir, tmp_path):
-    assert run("query", "extract_column_profile", data=awkward_dir, save=tmp_path / "profile") == 0
-    assert spark.read.parquet(str(tmp_path / "profile")).count() == 9
+def test_a_query_takes_parameters_and_its_result_can_be_saved(spark, run, awkward_dir, tmp_path):
+    saved = str(tmp_path / "trend")
+    assert run("query", "category_trend", data=awkward_dir, param="end=2021-05-31", save=saved) == 0
+    dates = spark.read.parquet(saved).select("insert_date").distinct()
+    assert rows_of(dates) == [(date(2021, 5, 31),)]

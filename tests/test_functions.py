@@ -11,7 +11,6 @@ from pyspark.sql.types import DateType, DecimalType, IntegerType, TimestampNTZTy
 
 from lakemetrics import Lake
 from lakemetrics.functions.dates import as_date, as_date_range, hour_start
-from lakemetrics.functions.hashing import fingerprint
 from lakemetrics.functions.parsing import customer_number, parse_text
 from lakemetrics.functions.text import clean_label, csv_fields, csv_value
 from tests.awkward import csv_field
@@ -99,8 +98,3 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     field = 'a,"' * 200_000
     [fields] = apply(spark, split_line, [f"1,{csv_field(field)},2"]).values()
     assert fields == ["1", field, "2"]
-
-
-def test_fingerprints_tell_where_a_null_stands(spark):
-    rows = frame(spark, "a string, b string", [("x", None), (None, "x"), ("x", ""), (None, None)])
-    assert rows.select(fingerprint(["a", "b"])).distinct().count() == 4

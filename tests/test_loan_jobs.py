@@ -21,12 +21,18 @@ from lakemetrics.plans.catch_up import (
 from lakemetrics.plans.daily import daily_pipeline, track_loans
 from lakemetrics.plans.loan_tables import export_sorted, loan_change_feed, refresh_change_feed
 from lakemetrics.plans.raw import land_uploads
-from lakemetrics.plans.stage import SERVING_TABLE, migrate_stage, read_history, read_stage
+from lakemetrics.plans.stage import (
+    SERVING_TABLE,
+    define_serving_table,
+    migrate_stage,
+    read_history,
+    read_stage,
+)
 from lakemetrics.plans.uploads import publish_uploads
 from lakemetrics.reports.dashboard.series import category_trend, latest_snapshot
 from lakemetrics.schemas import LOAN_TRACKER
 from lakemetrics.sources import datasets
-from lakemetrics.sources.folders import date_folder
+from lakemetrics.sources.folders import Layout, date_folder
 from lakemetrics.sources.readers import scan_parquet_history
 from lakemetrics.sources.writers import land_snapshots, write_csv
 from tests.builders import (
@@ -237,6 +243,14 @@ def test_catching_up_discards_what_a_stopped_run_left(spark, lake, monkeypatch):
     assert served(spark, lake) == [("A", 1, "2021-05-23"), ("B", 1, "2021-05-24")]
 
 
+@pytest.mark.parametrize("layout", Layout)
+def test_a_stage_of_mixed_layouts_is_not_served_in_part(spark, lake, layout):
+    for present in Layout:
+        Path(date_folder(lake.stage_tracker, MAY_23, present)).mkdir(parents=True)
+    with pytest.raises(ValueError, match="migrate"):
+        define_serving_table(spark, lake, layout)
+
+
 def test_migration_keeps_the_copy_written_last_and_only_reads_the_old_stage(spark, tmp_path):
     old = tmp_path / "old"
     for count in (9, 2):

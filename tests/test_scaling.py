@@ -53,7 +53,7 @@ def test_the_metric_takes_one_shuffle_and_no_join(spark, awkward_dir):
     tables = datasets.purchases(spark, awkward_dir), datasets.reviews(spark, awkward_dir)
     plan = plan_of(customer_behavior_metric(*tables))
     assert plan.count("hashpartitioning") == 1 and "Join" not in plan
-    assert "detail" not in plan
+    assert "detail" not in plan and "PushedFilters: [IsNotNull(customerid)" in plan
 
 
 def test_all_windows_over_a_loan_share_one_shuffle(spark, awkward_dir):

@@ -13,6 +13,7 @@ from lakemetrics.plans.purchases import (
     load_purchases,
     quarantine_purchases,
     read_quarantine,
+    stage_purchase_lines,
 )
 from lakemetrics.plans.warehouse import (
     METRIC_TABLE,
@@ -80,6 +81,18 @@ def test_a_late_file_is_loaded_with_its_date_alone(spark, delivered):
     assert files_under(date_folder(delivered.typed_purchases, MAY_24)) == untouched
 
 
+def test_a_date_delivered_again_without_lines_is_emptied(spark, delivered):
+    load_purchases(spark, delivered)
+    stage_purchase_lines(file_lines(spark, (MAY_23, 1, ["header"])), delivered)
+    assert rows_of(spark.table(load_purchases(spark, delivered))) == [(*TYPED, MAY_24)]
+
+
+def test_a_load_does_not_open_the_files_of_other_dates(spark, delivered):
+    write_file(f"{date_folder(delivered.stage_purchases, MAY_24)}/b.csv.gz", "not gzip")
+    table = spark.table(load_purchases(spark, delivered, end=MAY_23))
+    assert rows_of(table) == [(*TYPED, MAY_23)]
+
+
 def test_a_report_does_not_open_the_files_of_other_dates(spark, delivered):
     write_file(f"{date_folder(delivered.typed_purchases, '2021-05-25')}/a.parquet", "not Parquet")
     table = spark.table(load_purchases(spark, delivered))
