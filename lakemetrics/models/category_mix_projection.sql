@@ -26,4 +26,6 @@ mix AS (
     FROM mix LEFT JOIN rates ON source IS NOT DISTINCT FROM loan_category
     WHERE step < 30 GROUP BY 1, 2
 )
-SELECT * FROM mix
+SELECT grid.step, grid.loan_category, coalesce(expected_loans, 0) AS expected_loans
+FROM (SELECT unnest(range(31))::INT AS step, loan_category FROM mix WHERE mix.step = 0) grid
+LEFT JOIN mix ON mix.step = grid.step AND mix.loan_category IS NOT DISTINCT FROM grid.loan_category

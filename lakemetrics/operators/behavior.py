@@ -32,12 +32,13 @@ CUSTOMER_DAY = ("customerid", "insert_date")
 
 def review_keys(reviews: DataFrame) -> DataFrame:
     """Add the typed ``customerid`` and ``review_date``, each null where its text is unreadable."""
-    return reviews.withColumns(
-        {
-            "customerid": customer_number(F.col("cid")),
-            "review_date": parse_text(F.trim("insert_date"), DateType()),
-        }
+    keys = F.struct(
+        customer_number(F.col("cid")).alias("customerid"),
+        parse_text(F.trim("insert_date"), DateType()).alias("review_date"),
     )
+    # Spark pushes a filter on the keys through a projection, which parses them twice. It cannot
+    # push one through a generator.
+    return reviews.select("*", F.inline(F.array(keys)))
 
 
 def activity(purchases: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -1,37 +1,65 @@
-"""Exact daily distinct counts by way of bit masks, with one bigint for each block of 64 days.
+"""Sets of dates as bit masks, with one bigint for each block of 64 days.
 
 Full snapshots repeat the same loans day after day. Folding a key's dates into a mask leaves one
-row where there were up to 64. Whatever is done next, such as cleaning labels or copying rows to
-subtotals, is done on those few rows, and masks merge again with ``bit_or``.
+row where there were up to 64, so every shuffle after the first moves only a fraction of the rows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_DAYS = 64
 
 
+def _offset() -> Column:
+    return F.pmod(F.unix_date("insert_date"), F.lit(BLOCK_DAYS))
+
+
+def _with_block(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("block", F.date_sub("insert_date", _offset()))
+
+
 def fold_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``insert_date`` values of each key, as a mask of ``days`` from the date in ``block``."""
-    offset = F.pmod(F.unix_date("insert_date"), F.lit(BLOCK_DAYS))
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
-    block = F.date_sub("insert_date", offset).alias("block")
-    return rows.groupBy(*keys, block).agg(F.bit_or(day_bit).alias("days"))
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _offset())
+    return _with_block(rows).groupBy(*keys, "block").agg(F.bit_or(day_bit).alias("days"))
 
 
-def count_per_day(folded: DataFrame, group: Sequence[str], member: str, name: str) -> DataFrame:
-    """The number of distinct non-null members of each group, on each date on which it has any."""
+def unfold_days(folded: DataFrame) -> DataFrame:
+    """Repeat each folded row for every ``insert_date`` in its mask."""
     return (
+        folded.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))
+        .where(F.bit_get("days", "offset") == 1)
+        .withColumn("insert_date", F.date_add("block", "offset"))
+        .drop("block", "days", "offset")
+    )
+
+
+def distinct_by(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The distinct (key, columns, insert_date) rows, partitioned by the key alone.
+
+    Rows are gathered by key in folded form, so this costs one full shuffle rather than two.
+    """
+    # An explicit number of tasks, since adaptive execution would size them for the folded rows.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return unfold_days(fold_days(rows, [key, *columns]).repartition(tasks, key))
+
+
+def join_on_day(rows: DataFrame, folded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join dated rows to the folded rows that have the same keys and hold their date."""
+    joined = _with_block(rows).join(folded, [*keys, "block"])
+    return joined.where(F.bit_get("days", _offset()) == 1).drop("block", "days")
+
+
+def count_per_day(folded: DataFrame, group: Sequence[str], member: str, name: str) -> DataFrame:
+    """The exact number of distinct non-null members of each group, on each date that it has any."""
+    # Most members have the same days, so each pattern is unfolded once for all of them.
+    patterns = (
         folded.where(F.isnotnull(member))
         .groupBy(*group, member, "block")
         .agg(F.bit_or("days").alias("days"))
-        # Most members have the same days, so each pattern is unfolded once for all of them.
         .groupBy(*group, "block", "days")
         .count()
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))
-        .where(F.bit_get("days", "offset") == 1)
-        .groupBy(*group, F.date_add("block", "offset").alias("insert_date"))
-        .agg(F.sum("count").alias(name))
     )
+    return unfold_days(patterns).groupBy(*group, "insert_date").agg(F.sum("count").alias(name))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakemetrics.functions.rows import nulls_last
 from lakemetrics.operators.calendar import snapshot_calendar, with_neighbour_dates
+from lakemetrics.operators.daysets import distinct_by
 
 # The columns that make up a loan's record, in the order that decides between conflicting rows.
 RECORD = ("loan_category", "amount", "customerid")
@@ -19,9 +20,13 @@ CATEGORY = ("loan_category",)
 
 def loan_states(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One ``state`` struct per loan and date: its first row by the columns, with nulls last."""
+    rows = snapshots.where(F.isnotnull("loan_id"))
+    if tuple(columns) == CATEGORY:
+        # Even the hottest loan then has no more rows than there are daily counts. Its distinct
+        # balances have no such bound, so whole records are reduced per date before they meet.
+        rows = distinct_by(rows, "loan_id", CATEGORY)
     return (
-        snapshots.where(F.isnotnull("loan_id"))
-        .groupBy("loan_id", "insert_date")
+        rows.groupBy("loan_id", "insert_date")
         .agg(F.min(nulls_last(*columns)).alias("first"))
         .select("loan_id", "insert_date", F.struct([f"first.{c}" for c in columns]).alias("state"))
     )

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from lakemetrics.functions.money import as_spend
 from lakemetrics.operators.behavior import CUSTOMER_DAY, activity, customer_days, sum_activity
+from lakemetrics.operators.daysets import count_per_day, fold_days, join_on_day
 from lakemetrics.sources import datasets
+from lakemetrics.sources.scratch import materialize
 
 
 def customer_metric_coverage(purchases: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -57,13 +59,14 @@ def borrower_behavior_by_category(
     A borrower counts once in each of their categories. Both sides are reduced before they are
     joined, so a customer with a large share of all rows is an ordinary key by then.
     """
-    borrowers = snapshots.where(F.isnotnull("customerid")).select(*CUSTOMER_DAY, "loan_category")
+    holdings = materialize(fold_days(snapshots, ["loan_category", "customerid"]))
+    borrowers = count_per_day(holdings, ["loan_category"], "customerid", "borrowers")
     return (
-        borrowers.distinct()
-        .join(customer_days(purchases, reviews), list(CUSTOMER_DAY), "left")
+        join_on_day(customer_days(purchases, reviews), holdings, ["customerid"])
+        .unionByName(borrowers, allowMissingColumns=True)
         .groupBy("insert_date", "loan_category")
         .agg(
-            F.count("*").alias("borrowers"),
+            F.sum("borrowers").alias("borrowers"),
             F.count_if(F.col("purchase_lines") > 0).alias("buyers"),
             as_spend(F.sum("spend")).alias("spend"),
             F.sum("review_score").alias("review_score"),

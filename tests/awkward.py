@@ -26,7 +26,9 @@ SCHEMAS = {
     "classified_movie_review": schemas.REVIEWS,
 }
 
-DAYS = [date(2021, 5, 23) + timedelta(n) for n in (0, 1, 2, 3, 8, 9, 15, 20, 21, 28, 33, 36, 41)]
+# The dates have gaps, and cross the ends of weeks, of months and of a block of day masks.
+OFFSETS = (0, 1, 2, 3, 8, 9, 15, 20, 21, 28, 33, 41, 47, 50, 60)
+DAYS = [date(2021, 5, 23) + timedelta(offset) for offset in OFFSETS]
 CATEGORIES = [
     *(None, "", " ", "NULL", "HOME", "HOME", "home", " HOME", "HOME\xa0", "HO  ME", "HO\tME"),
     *("HOSE", "CAR, USED", 'FLEXI "PLUS"', "#1", "A\\", "設備", "📎", "ｚ", "É", "É"),
