@@ -1,5 +1,6 @@
 """Bringing the published counts in line with the raw zone, many dates at a time."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,12 +13,15 @@ from lakemetrics.plans.raw import landed_dates, raw_counts
 from lakemetrics.plans.stage import publish_counts, read_history, serve_dates
 from lakemetrics.sources.folders import stored_dates
 
+log = logging.getLogger(__name__)
+
 
 def republish(spark: SparkSession, lake: Lake, dates: Sequence[date]) -> None:
     """Count landed dates in one pass, and publish and serve them. An empty date is cleared."""
     if dates:
         publish_counts(raw_counts(spark, lake, dates), lake.stage_tracker, dates)
         serve_dates(spark, lake, dates)
+    log.info("published %d dates", len(dates))
 
 
 def backfill(

@@ -6,6 +6,7 @@ and published together.
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from itertools import count
@@ -55,6 +56,11 @@ class Ledger:
         entries = (entry for entry in self._entries if entry["state"] == "finished")
         return {as_date(day): entry["run"] for entry in entries for day in entry["dates"]}
 
+    def pending(self, start: date) -> Iterator[date]:
+        """The calendar dates from ``start`` on that are not finished, without end."""
+        finished, calendar = self.finished(), (start + timedelta(days) for days in count())
+        return (day for day in calendar if day not in finished)
+
     def interrupted(self) -> list[date]:
         """The dates that the last run was writing, if it was stopped before it finished."""
         last = self._entries[-1:]
@@ -73,11 +79,9 @@ def catch_up(lines: DataFrame, lake: Lake, start: DateLike) -> CatchUp:
     Finished dates stay untouched even if they were uploaded again; an upload without records
     finishes its date too. What a stopped run wrote without finishing is replaced or cleared.
     """
-    spark, first_day = lines.sparkSession, as_date(start)
+    spark = lines.sparkSession
     ledger = Ledger(spark, lake)
-    finished, run = ledger.finished(), ledger.next_run()
-    calendar = (first_day + timedelta(days) for days in count())
-    pending = (day for day in calendar if day not in finished)
+    pending, run = ledger.pending(as_date(start)), ledger.next_run()
 
     day, ready = next(pending), []
     sound, faults = _check_latest_uploads(lines.where(within(F.col("insert_date"), day)))
@@ -94,7 +98,7 @@ def catch_up(lines: DataFrame, lake: Lake, start: DateLike) -> CatchUp:
     ledger.record(run, "finished", ready)
 
     level = logging.INFO if reason == NO_UPLOAD else logging.WARNING
-    log.log(level, "published %d dates and halted on %s: %s", len(ready), day, reason)
+    log.log(level, "halted on %s: %s", day, reason)
     return CatchUp(run, ready, day, reason)
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from lakemetrics.functions.dates import DateLike, as_date
 from lakemetrics.lake import Lake
 from lakemetrics.operators.conform import fits_widths, require_columns
-from lakemetrics.operators.tracker import category_tracker, stamp_run_date
-from lakemetrics.plans.stage import serve_dates
+from lakemetrics.operators.tracker import category_tracker, count_by_category, stamp_run_date
+from lakemetrics.plans.stage import publish_counts, serve_dates
 from lakemetrics.schemas import LOAN_TRACKER
 from lakemetrics.sources import datasets
 from lakemetrics.sources.files import Folder
 from lakemetrics.sources.readers import scan_csv, scan_snapshot
-from lakemetrics.sources.scratch import freeze, scratch_lake
+from lakemetrics.sources.scratch import materialize, scratch_lake
 from lakemetrics.sources.writers import (
     land_snapshot,
     land_snapshots,
@@ -49,10 +49,10 @@ def daily_pipeline(spark: SparkSession, source: str, lake: Lake, run_date: DateL
     land_snapshot(extract, lake.raw_loans, day, lake.raw_format)
 
     landed = scan_snapshot(spark, lake.raw_loans, day, lake.raw_format)
-    counts = freeze(category_tracker(landed, day))
+    counts = materialize(stamp_run_date(count_by_category(landed), day))
     fits = fits_widths(LOAN_TRACKER)
     publish_partition(counts.where(~fits), lake.tracker_misfits, day)
-    publish_partition(counts.where(fits), lake.stage_tracker, day)
+    publish_counts(counts.where(fits), lake.stage_tracker, [day])
     serve_dates(spark, lake, [day])
     log.info("published %s", day)
 

@@ -30,7 +30,10 @@ SELECT * FROM IDENTIFIER(:target);
 
 
 def split_statements(script: str) -> list[str]:
-    """Cut SQL text at the semicolons outside quotes and comments. Comments must not nest."""
+    """Cut SQL text at the semicolons outside quotes and comments.
+
+    Nested comments and BEGIN ... END blocks are not supported.
+    """
     pieces = _STATEMENT.findall(script)
     return [piece.strip() for piece in pieces if not _NOTHING_TO_RUN.fullmatch(piece)]
 

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakemetrics.functions.dates import DateLike, within
 from lakemetrics.schemas import FILE_LINES
 from lakemetrics.sources.scratch import materialize
 
 
-def scan_file_lines(spark: SparkSession, root: str) -> DataFrame:
+def scan_file_lines(
+    spark: SparkSession, root: str, start: DateLike | None = None, end: DateLike | None = None
+) -> DataFrame:
     """One ``FILE_LINES`` row per line of the files in the ``insert_date=`` folders under ``root``.
 
     If dates are uploaded more than once, each upload has an ``uploaded_at=`` folder within its
@@ -15,7 +18,8 @@ def scan_file_lines(spark: SparkSession, root: str) -> DataFrame:
     ``xxhash64`` of the file's URI.
 
     A large file is read by many tasks. Each numbers the lines of its own piece, and the pieces'
-    sizes then turn those into line numbers, so no file is gathered or sorted.
+    sizes then turn those into line numbers, so no file is gathered or sorted. This stores the
+    lines, so limit the dates with ``start`` and ``end`` rather than by filtering afterwards.
     """
     columns = "line_text string, insert_date date"
     if "uploaded_at" in spark.read.text(root).columns:
@@ -24,7 +28,7 @@ def scan_file_lines(spark: SparkSession, root: str) -> DataFrame:
         midnight = F.col("insert_date").cast("timestamp_ntz")
         text = spark.read.schema(columns).text(root).withColumn("uploaded_at", midnight)
     lines = materialize(
-        text.select(
+        text.where(within(F.col("insert_date"), start, end)).select(
             "*",
             F.xxhash64("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("piece"),

@@ -1,5 +1,6 @@
 """The commands, run in this process against the test session."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -64,6 +65,9 @@ def test_loan_commands(spark, run, lake, in_lake, tmp_path):
     for folder in ("out", "served"):
         assert rows_of(spark.read.parquet(str(tmp_path / folder))) == expected
 
+    assert run("dashboard", "forecast", param="days=2", save=tmp_path / "view", **in_lake) == 0
+    assert spark.read.parquet(str(tmp_path / "view")).count() == 2
+
     assert run("migrate-stage", old=lake.stage_tracker, new=tmp_path / "new") == 0
     assert run("intake", inbox=tmp_path / "in", target=tmp_path / "t", progress=tmp_path / "p") == 0
     for folder in ("new", "t"):
@@ -76,10 +80,14 @@ def test_upload_commands(spark, run, lake, in_lake, tmp_path):
     write_file(uploads / "insert_date=2021-05-24" / "a.csv", "id,loan_type", "1,B")
     assert run("catch-up", uploads=uploads, start="2021-05-23", **in_lake) == BAD_DELIVERY
     write_file(uploads / "insert_date=2021-05-24" / "a.csv", "loan_category,id", "B,1")
+    # Made up for the test: a file that would fail any run which opened the finished date again.
+    write_file(uploads / "insert_date=2021-05-23" / "b.csv.gz", "not gzip")
     assert run("catch-up", uploads=uploads, start="2021-05-23", **in_lake) == 0
     assert rows_of(read_stage(spark, lake)) == [("A", 1, "2021-05-23"), ("B", 1, "2021-05-24")]
 
-    assert run("publish-uploads", uploads=uploads, **in_lake) == 0
+    assert run("check-uploads", uploads=uploads, start="2021-05-24", save=tmp_path / "files") == 0
+    assert spark.read.parquet(str(tmp_path / "files")).first()["has_category"]
+    assert run("publish-uploads", uploads=uploads, start="2021-05-24", **in_lake) == 0
     assert run("reconcile", save=tmp_path / "differences", **in_lake) == 0
     assert spark.read.parquet(str(tmp_path / "differences")).isEmpty()
 
@@ -103,6 +111,30 @@ def test_warehouse_commands(spark, run, lake, in_lake, capsys):
     assert "-3.00000" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("line", "datasets"),
+    [
+        ("merge-loans", {"source": "loan_snapshots"}),
+        ("merge-spend --delivery first", {"source": "user_purchase"}),
+        ("follow counts", {"inbox": "loan_snapshots"}),
+        ("follow upload-counts", {"inbox": "loan_csv_lines"}),
+        ("follow unique-purchases", {"inbox": "user_purchase"}),
+        ("follow hourly-revenue", {"inbox": "user_purchase"}),
+        ("follow-metric", {"purchases": "user_purchase", "reviews": "classified_movie_review"}),
+    ],
+)
+def test_table_commands(spark, run, awkward_dir, tmp_path, line, datasets):
+    options = {"target": tmp_path / "table", "save": tmp_path / "result"}
+    if line.startswith("follow"):
+        options["progress"] = tmp_path / "progress"
+    for option, dataset in datasets.items():
+        options[option] = tmp_path / option
+        options[option].mkdir()
+        shutil.copy(f"{awkward_dir}/{dataset}.parquet", options[option])
+    assert run(*line.split(), **options) == 0
+    assert not spark.read.parquet(str(tmp_path / "result")).isEmpty()
+
+
 def test_a_query_takes_parameters_and_its_result_can_be_saved(spark, run, awkward_dir, tmp_path):
     saved = str(tmp_path / "trend")
     assert run("query", "category_trend", data=awkward_dir, param="end=2021-05-31", save=saved) == 0
