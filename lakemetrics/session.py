@@ -10,6 +10,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A task keeps this many sketches in a hash map before it falls back to sorting its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A task of a copy job holds one or two dates, and need not sort its rows to write them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 
