@@ -1,10 +1,15 @@
-"""Joins on keys for which null is a value like any other."""
+"""Joins that several jobs need: on keys that may be null, and to a lookup of unknown size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemetrics.sources.scratch import materialize
+
+# Rows of a few numbers each, so a few hundred megabytes in memory at most.
+MAX_BROADCAST_ROWS = 3_000_000
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -13,3 +18,14 @@ def join_null_safe(
     renamed = {key: f"right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join a lookup whose rows are a few numbers each, but whose length grows with the data.
+
+    The lookup is stored and counted. It is broadcast up to a size well above Spark's default, since
+    the other way is to shuffle all of ``rows``; adaptive execution then splits the hot keys.
+    """
+    stored = materialize(lookup)
+    is_small = stored.count() <= MAX_BROADCAST_ROWS
+    return rows.join(F.broadcast(stored) if is_small else stored, list(keys), "left")

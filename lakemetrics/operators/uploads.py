@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from lakemetrics.functions.text import csv_fields, csv_value, is_blank
 from lakemetrics.operators.calendar import by_date
+from lakemetrics.operators.joins import join_lookup
 from lakemetrics.operators.tracker import daily_counts
-from lakemetrics.sources.scratch import materialize
 
 UPLOAD = ["insert_date", "uploaded_at"]
 
@@ -47,13 +47,10 @@ def read_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     names = file_headers(lines).select("file_id", header_names(F.col("header")).alias("names"))
     indexes = [F.array_position("names", column.lower()).cast("int") - 1 for column in columns]
-    layouts = materialize(names.select("file_id", F.array(*indexes).alias("indexes")))
+    layouts = names.select("file_id", F.array(*indexes).alias("indexes"))
 
-    split = (
-        data_lines(lines)
-        .join(layouts, "file_id", "left")
-        .select(*UPLOAD, "indexes", csv_fields(F.col("line_text")).alias("fields"))
-    )
+    records = join_lookup(data_lines(lines), layouts, ["file_id"])
+    split = records.select(*UPLOAD, "indexes", csv_fields(F.col("line_text")).alias("fields"))
     fields = [F.get("fields", F.col("indexes")[i]).alias(name) for i, name in enumerate(columns)]
     values = [csv_value(F.col(name)).alias(name) for name in columns]
     return split.select(*UPLOAD, *fields).select(*UPLOAD, *values)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemetrics.functions.dates import DateLike, within
+from lakemetrics.operators.joins import join_lookup
 from lakemetrics.schemas import FILE_LINES
 from lakemetrics.sources.scratch import materialize
 
@@ -42,7 +43,7 @@ def scan_file_lines(
     last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("piece"))
     shifts = pieces.select("file_id", "piece", (last_line_no - F.col("last_serial")).alias("shift"))
     return (
-        lines.join(materialize(shifts), ["file_id", "piece"])
+        join_lookup(lines, shifts, ["file_id", "piece"])
         .withColumn("line_no", F.col("serial") + F.col("shift"))
         .select(FILE_LINES.names)
     )

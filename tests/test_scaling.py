@@ -72,7 +72,10 @@ def test_lines_meet_their_headers_without_a_shuffle_while_those_are_few(lopsided
     assert "hashpartitioning(file_id" not in plan_of(upload_counts(lopsided_lines))
 
 
-def test_a_huge_file_is_split_when_headers_are_too_many_to_broadcast(lopsided_lines, configure):
+def test_a_huge_file_is_split_when_headers_are_too_many_to_broadcast(
+    lopsided_lines, configure, monkeypatch
+):
+    monkeypatch.setattr("lakemetrics.operators.joins.MAX_BROADCAST_ROWS", 99)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
