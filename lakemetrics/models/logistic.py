@@ -1,7 +1,7 @@
 """Logistic regression on a handful of features, by Newton's method.
 
-With few features, one aggregate yields the gradient and the whole Hessian. About six passes then
-reach the optimum to full precision, where a quasi-Newton solver needs dozens to come close.
+With few features, one aggregate yields the gradient and the whole Hessian. A handful of passes
+over the examples then reaches the optimum to full precision.
 """
 
 from collections.abc import Sequence

@@ -74,7 +74,7 @@ def _local_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFra
 
 
 def _leader_finder(edges_per_chunk: int) -> Callable[[Batches], Batches]:
-    """Build the task function. As a closure it is shipped whole, so workers need no imports."""
+    """Build the task function. As a closure it is shipped whole, so workers need no package."""
 
     def leaders_of(chunk: pa.Table) -> list[pa.RecordBatch]:
         ends = pa.concat_arrays(chunk["node"].chunks + chunk["other"].chunks).dictionary_encode()

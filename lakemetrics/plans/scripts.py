@@ -62,5 +62,8 @@ def warehouse_sql_script_query(
     ensure_namespace(spark, lake.namespace, lake.warehouse)
     datasets.loan_snapshots(spark, data_dir).createTempView(view)
     args = {"snapshots": view, "target": lake.table("branch_counts"), "category": category}
-    run_sql(spark, BRANCH_CATEGORY_SCRIPT, args)
-    return run_sql(spark, BRANCH_CATEGORY_SCRIPT, args)
+    try:
+        run_sql(spark, BRANCH_CATEGORY_SCRIPT, args)
+        return run_sql(spark, BRANCH_CATEGORY_SCRIPT, args)
+    finally:
+        spark.catalog.dropTempView(view)

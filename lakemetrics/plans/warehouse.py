@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemetrics.errors import DataQualityError
 from lakemetrics.functions.dates import week_label
 from lakemetrics.lake import Lake
 from lakemetrics.operators.behavior import customer_behavior_metric, review_keys
@@ -17,6 +18,7 @@ from lakemetrics.sources.catalog import (
     replace_managed_table,
 )
 from lakemetrics.sources.files import Folder
+from lakemetrics.sources.folders import stored_dates
 from lakemetrics.sources.readers import scan_delimited, scan_reviews
 from lakemetrics.sources.scratch import scratch_lake
 from lakemetrics.sources.writers import write_parquet
@@ -100,6 +102,9 @@ def load_metric_from_files(
 
     Purchases are headed text in ``insert_date=`` folders, and reviews are Parquet.
     """
+    if Folder(spark, purchase_folder).names() and not stored_dates(spark, purchase_folder):
+        # Undated purchases would all be dropped, and the table replaced by an empty one.
+        raise DataQualityError(f"the files in {purchase_folder} are not in insert_date= folders")
     purchases = scan_delimited(spark, purchase_folder, PURCHASES)
     return load_behavior_metric(purchases, scan_reviews(spark, review_folder), table, how="left")
 

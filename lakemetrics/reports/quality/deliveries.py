@@ -18,11 +18,14 @@ def column_profile(df: DataFrame) -> DataFrame:
     """
     as_text = df.select([F.col(quoted_name(name)).cast("string") for name in df.columns])
     values = as_text.unpivot([], None, "column_name", "value").groupBy("column_name", "value")
+    # A count of 0 for each column gives it a profile even if there are no rows.
+    zeros = df.sparkSession.range(1).select(F.explode(F.lit(df.columns)), F.lit(None), F.lit(0))
+    frequencies = values.count().union(zeros)
 
     value, count = F.col("value"), F.col("count")
     filled = F.when(value != "", value)
     top = F.min(F.when(value != "", F.struct(-count, value)))
-    return values.count().groupBy("column_name").agg(
+    return frequencies.groupBy("column_name").agg(
         F.max(F.when(value.isNull(), count).otherwise(0)).alias("null_count"),
         F.max(F.when(value == "", count).otherwise(0)).alias("empty_count"),
         F.count(filled).alias("distinct_count"),

@@ -11,5 +11,5 @@ SELECT column_name,
        (max(length(value)) FILTER (value <> ''))::INT AS max_length,
        first(value ORDER BY n DESC, value) FILTER (value <> '') AS top_value,
        coalesce(max(n) FILTER (value <> ''), 0) AS top_count
-FROM frequencies
+FROM (SELECT column_name FROM (DESCRIBE loan_extract)) LEFT JOIN frequencies USING (column_name)
 GROUP BY ALL

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakemetrics.errors import DataQualityError
 from lakemetrics.functions.dates import DateLike, within
 from lakemetrics.operators.joins import join_lookup
 from lakemetrics.schemas import FILE_LINES
@@ -22,14 +23,9 @@ def scan_file_lines(
     sizes then turn those into line numbers, so no file is gathered or sorted. This stores the
     lines, so limit the dates with ``start`` and ``end`` rather than by filtering afterwards.
     """
-    columns = "line_text string, insert_date date"
-    if "uploaded_at" in spark.read.text(root).columns:
-        text = spark.read.schema(f"{columns}, uploaded_at timestamp_ntz").text(root)
-    else:
-        midnight = F.col("insert_date").cast("timestamp_ntz")
-        text = spark.read.schema(columns).text(root).withColumn("uploaded_at", midnight)
+    text = _dated_text(spark, root).where(within(F.col("insert_date"), start, end))
     lines = materialize(
-        text.where(within(F.col("insert_date"), start, end)).select(
+        text.select(
             "*",
             F.xxhash64("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("piece"),
@@ -47,3 +43,14 @@ def scan_file_lines(
         .withColumn("line_no", F.col("serial") + F.col("shift"))
         .select(FILE_LINES.names)
     )
+
+
+def _dated_text(spark: SparkSession, root: str) -> DataFrame:
+    """The lines under a folder, with the date and upload time that their folders name."""
+    found, columns = spark.read.text(root).columns, "line_text string, insert_date date"
+    if "insert_date" not in found:
+        raise DataQualityError(f"{root} has no files in insert_date= folders")
+    if "uploaded_at" in found:
+        return spark.read.schema(f"{columns}, uploaded_at timestamp_ntz").text(root)
+    midnight = F.col("insert_date").cast("timestamp_ntz")
+    return spark.read.schema(columns).text(root).withColumn("uploaded_at", midnight)

@@ -25,6 +25,7 @@ from lakemetrics.plans.warehouse import (
 )
 from lakemetrics.schemas import REVIEWS
 from lakemetrics.sources.folders import date_folder
+from lakemetrics.sources.lines import scan_file_lines
 from tests.builders import MAY_23, MAY_24, file_lines, files_under, frame, write_file
 from tests.compare import rows_of
 
@@ -71,6 +72,14 @@ def test_unreadable_reviews_leave_the_loaded_metric_in_place(spark, delivered, t
     assert rows_of(spark.table(delivered.table(METRIC_TABLE))) == expected
 
 
+def test_purchases_outside_dated_folders_are_refused(spark, delivered):
+    undated, table = date_folder(delivered.stage_purchases, MAY_23), delivered.table(METRIC_TABLE)
+    with pytest.raises(DataQualityError, match="insert_date= folders"):
+        load_metric_from_files(spark, undated, delivered.stage_reviews, table)
+    with pytest.raises(DataQualityError, match="insert_date= folders"):
+        scan_file_lines(spark, undated)
+
+
 def test_a_late_file_is_loaded_with_its_date_alone(spark, delivered):
     load_purchases(spark, delivered)
     untouched = files_under(date_folder(delivered.typed_purchases, MAY_24))
