@@ -1,32 +1,59 @@
-"""Linking words that are one edit apart, without comparing words pairwise."""
+"""Linking words that are one edit apart, without comparing words pairwise.
+
+An edit inserts, deletes or replaces a code point. Two words are one edit apart exactly if they fit
+a common pattern with one gap: HOME, HOSE and HOE all fit HO_E. A word of n code points fits 2n + 1
+patterns, since the gap can take the place of a letter or stand between two.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+PIECE_LENGTH = 1024
+
 
 def word_id(word: Column) -> Column:
     """A word's SHA-256 digest, which stands in for it so that long words shuffle cheaply."""
     return F.unhex(F.sha2(word, 256))
 
 
-def one_edit_links(words: DataFrame) -> DataFrame:
-    """Edges between ``word_id`` values that connect the words which are one edit apart.
+def one_edit_links(words: DataFrame, piece_length: int = PIECE_LENGTH) -> DataFrame:
+    """Edges between ``word_id`` values that connect the words of a one-column DataFrame.
 
-    ``words`` has one column. An edit inserts, deletes or replaces a code point. Two words are one
-    edit apart exactly if they fit a common pattern with one gap: HOME, HOSE and HOE all fit HO_E.
-    A word of n code points fits 2n + 1 patterns, and is linked to just one word of each, so the
-    edges grow with the length of the text. The alphabet bounds the words that share a pattern.
+    A word is linked to just one word of each of its patterns, so the edges grow with the length
+    of the text. The alphabet bounds the number of words that share a pattern.
     """
-    word, gap = F.col("word"), F.col("gap")
-    gaps = (
-        words.toDF("word")
-        .distinct()
-        .withColumn("id", word_id(word))
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(word))))
-    )
-    without_letter = F.overlay(word, F.lit(""), gap + 1, F.lit(1))
-    patterns = gaps.select(
-        "id", "gap", F.explode(F.array("id", word_id(without_letter))).alias("letters")
-    )
+    patterns = _patterns(words.toDF("word").distinct(), piece_length)
     anchor = F.min("id").over(Window.partitionBy("gap", "letters"))
     return patterns.select("id", anchor.alias("anchor"))
+
+
+def _patterns(words: DataFrame, piece_length: int) -> DataFrame:
+    """Each word's patterns, as the position of the ``gap`` and a digest of the other ``letters``.
+
+    Hashing a whole word anew for each gap would be quadratic in its length. So it is taken piece
+    by piece, and what lies outside a piece is hashed once for all the gaps inside it.
+    """
+    word, start, width = F.col("word"), F.col("start"), F.col("gap_width")
+    last_gap = F.length(word) - width
+    pieces = (
+        words.withColumn("id", word_id(word))
+        .withColumn("gap_width", F.explode(F.lit([0, 1])))
+        .where(last_gap >= 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_gap, F.lit(piece_length))))
+        .select(
+            "id",
+            start,
+            width,
+            F.sequence(start, F.least(start + piece_length - 1, last_gap)).alias("gaps"),
+            F.substring(word, start + 1, width + piece_length).alias("piece"),
+            F.sha2(_without(word, start, width + piece_length), 256).alias("outside"),
+        )
+    )
+    letters = F.concat("outside", _without(F.col("piece"), F.col("gap") - start, width))
+    gaps = pieces.withColumn("gap", F.explode("gaps"))
+    return gaps.select("id", "gap", word_id(letters).alias("letters"))
+
+
+def _without(text: Column, index: Column, length: Column) -> Column:
+    """The text less ``length`` code points from a zero-based index on."""
+    return F.overlay(text, F.lit(""), index + 1, length)

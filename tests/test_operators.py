@@ -120,14 +120,15 @@ def one_edit_apart(a: str, b: str) -> bool:
     return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
 
 
-def test_words_are_linked_only_across_one_edit(spark):
+@pytest.mark.parametrize("piece_length", [1, 3, 1024])
+def test_words_are_linked_only_across_one_edit(spark, piece_length):
     draw = random.Random(2)
     words = {"".join(draw.choices("ab📎É_", k=draw.randrange(4, 7))) for _ in range(250)}
     words |= {"", "x", "xy", "pqr", "qpr", "z" * 3000, "z" * 2999 + "y", "y" + "z" * 2998 + "xx"}
     table = frame(spark, "word string", [(word,) for word in words])
 
     named = dict(rows_of(table.select(word_id(F.col("word")), "word")))
-    links = [(named[a], named[b]) for a, b in rows_of(one_edit_links(table))]
+    links = [(named[a], named[b]) for a, b in rows_of(one_edit_links(table, piece_length))]
     assert groups_of(links) == groups_of(p for p in combinations(words, 2) if one_edit_apart(*p))
 
 
