@@ -1,5 +1,7 @@
 """The customer warehouse: tables over the purchase and review files, and the behaviour metric."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +33,14 @@ METRIC_TABLE = "user_behavior_metric"
 PURCHASE_TEXT = {"header": "true", "quote": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
-def store_reviews(reviews: DataFrame, lake: Lake) -> None:
-    """Replace the lake's reviews, unchanged, in one folder per week and one for the undated."""
+def store_reviews(reviews: DataFrame, lake: Lake, delivery: str) -> None:
+    """Store a delivery of reviews unchanged, in one folder per week and one for the undated.
+
+    It replaces an earlier delivery of the same name, and no other review.
+    """
     weekly = review_keys(reviews).withColumn("week", week_label(F.col("review_date")))
-    write_parquet(weekly.select(*REVIEWS.names, "week"), lake.stage_reviews, ["week"])
+    folder = f"{lake.stage_reviews}/delivery={quote(delivery, safe='')}"
+    write_parquet(weekly.select(*REVIEWS.names, "week"), folder, ["week"])
 
 
 def define_staging_table(spark: SparkSession, lake: Lake) -> str:
@@ -120,5 +126,5 @@ def customer_metric_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_table_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews as a new lake's external table shows them, with the typed keys for joins."""
     lake = scratch_lake(spark)
-    store_reviews(datasets.reviews(spark, data_dir), lake)
+    store_reviews(datasets.reviews(spark, data_dir), lake, "all")
     return review_keys(spark.table(define_review_table(spark, lake)))

@@ -65,7 +65,8 @@ class VersionedTable:
         ``label`` names the change, so that ``has_applied`` can recognise a replay of it.
         """
         version = unique_name("version")
-        rows = rows.select(*self.schema.names, self._period())
+        typed = rows.select(self.schema.names).to(without_widths(self.schema))
+        rows = typed.select("*", self._period())
         if self.date_column is None:
             periods = [_WHOLE_TABLE]
         else:

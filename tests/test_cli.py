@@ -95,7 +95,7 @@ def test_upload_commands(spark, run, lake, in_lake, tmp_path):
 def test_warehouse_commands(spark, run, lake, in_lake, capsys):
     lines = ["header", "i1,a,mug,2,,1.5,7,Velmora", "too,short"]
     write_file(f"{lake.stage_purchases}/insert_date=2021-05-23/a.csv", *lines)
-    store_reviews(frame(spark, REVIEWS, [("7", True, "2021-05-23")]), lake)
+    store_reviews(frame(spark, REVIEWS, [("7", True, "2021-05-23")]), lake, "first")
     assert run("setup", **in_lake) == run("load-purchases", **in_lake) == 0
     assert spark.table(lake.table("user_purchase")).count() == 2
     assert run("quarantine", "--strict", **in_lake) == BAD_DELIVERY

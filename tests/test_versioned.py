@@ -44,6 +44,11 @@ def test_a_query_keeps_its_version_while_dates_are_replaced_and_cleared(spark, t
     assert not any(folder in file for folder in unused for file in tracker.read().inputFiles())
 
 
+def test_rows_are_stored_in_the_declared_types(spark, tracker):
+    tracker.publish(frame(spark, "count decimal(30,0), loan_category int", [(2, 7)]), MAY_23)
+    assert rows_of(tracker.read()) == [("7", 2, "2021-05-23")]
+
+
 def test_runs_that_commit_at_the_same_moment_all_take_effect(spark, tracker, monkeypatch):
     days = [MAY_23, MAY_24, MAY_25]
     tracker.publish(counts(spark, "old"), MAY_24)

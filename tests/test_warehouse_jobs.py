@@ -18,6 +18,7 @@ from lakemetrics.plans.purchases import (
 from lakemetrics.plans.warehouse import (
     METRIC_TABLE,
     STAGING_TABLE,
+    define_review_table,
     describe_warehouse,
     load_metric_from_files,
     set_up_warehouse,
@@ -38,7 +39,8 @@ BAD = GOOD.replace(",2,", ",two,")
 def delivered(spark, lake):
     for day in (MAY_23, MAY_24):
         write_file(f"{date_folder(lake.stage_purchases, day)}/a.csv", "header", GOOD)
-    store_reviews(frame(spark, REVIEWS, [("7", True, "2021-05-23"), ("7", True, None)]), lake)
+    reviews = frame(spark, REVIEWS, [("7", True, "2021-05-23"), ("7", True, None)])
+    store_reviews(reviews, lake, "first")
     return lake
 
 
@@ -63,6 +65,13 @@ def test_setup_empties_the_metric_and_never_touches_delivered_files(spark, deliv
     assert files_under(delivered.folder("stage")) == before
 
 
+def test_a_delivery_of_reviews_replaces_only_itself(spark, delivered):
+    for cid in ("8", "9"):
+        store_reviews(frame(spark, REVIEWS, [(cid, None, "2021-05-23")]), delivered, "../late")
+    reviews = spark.table(define_review_table(spark, delivered))
+    assert rows_of(reviews.select("cid")) == [("7",), ("7",), ("9",)]
+
+
 def test_unreadable_reviews_leave_the_loaded_metric_in_place(spark, delivered, tmp_path):
     expected = [(7, 3, 0, 0, MAY_24), (7, 3, 1, 1, MAY_23)]
     for _ in range(2):
