@@ -14,14 +14,15 @@ from lakemetrics.lake import Lake
 from lakemetrics.operators.tracker import daily_counts
 from lakemetrics.operators.uploads import lines_of, upload_counts, upload_times
 from lakemetrics.schemas import FILE_LINES
-from lakemetrics.sources.folders import stored_dates
+from lakemetrics.sources.folders import Layout, stored_dates
 from lakemetrics.sources.readers import scan_parquet_history, scan_snapshots
 from lakemetrics.sources.writers import replace_dates
 
 
 def landed_dates(spark: SparkSession, lake: Lake) -> list[date]:
     """The ascending dates that have a snapshot or an upload, by the names of their folders."""
-    return sorted({*stored_dates(spark, lake.raw_loans), *stored_dates(spark, lake.raw_uploads)})
+    snapshots = {day for layout in Layout for day in stored_dates(spark, lake.raw_loans, layout)}
+    return sorted(snapshots.union(stored_dates(spark, lake.raw_uploads)))
 
 
 def land_uploads(

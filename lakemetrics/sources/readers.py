@@ -13,7 +13,7 @@ from lakemetrics.functions.dates import DateLike
 from lakemetrics.functions.parsing import parse_text
 from lakemetrics.operators.conform import require_columns
 from lakemetrics.schemas import REVIEWS, declare, without_widths
-from lakemetrics.sources.folders import Layout, date_folder
+from lakemetrics.sources.folders import Layout, date_folder, stored_dates
 
 
 def _headed_reader(spark: SparkSession, fmt: str = "csv") -> DataFrameReader:
@@ -47,19 +47,24 @@ def scan_snapshots(
     """Read some columns of one or more landed dates, along with ``insert_date``.
 
     A source may change its fields or their order from one day to the next. CSV is positional, so
-    dates are grouped by their header and each group is one scan.
+    dates are grouped by their header and each group is one scan. A date that has only a bare
+    folder is read from there.
     """
-    folders = defaultdict(list)
+    keyed, by_header, scans = set(stored_dates(spark, root)), defaultdict(list), []
     for day in dates:
-        header = tuple(scan_snapshot(spark, root, day).columns) if fmt == "csv" else ()
-        folders[header].append(date_folder(root, day))
+        if day in keyed:
+            header = tuple(scan_snapshot(spark, root, day).columns) if fmt == "csv" else ()
+            by_header[header].append(date_folder(root, day))
+        else:
+            bare = scan_snapshot(spark, root, day, fmt, Layout.BARE)
+            scans.append(bare.withColumn("insert_date", F.lit(day)))
+    for paths in by_header.values():
+        scans.append(_headed_reader(spark, fmt).option("basePath", root).load(paths))
 
-    scans = []
-    for paths in folders.values():
-        scan = _headed_reader(spark, fmt).option("basePath", root).load(paths)
+    for scan in scans:
         require_columns(scan, columns)
-        scans.append(scan.select(*columns, F.col("insert_date").cast("date")))
-    return reduce(DataFrame.unionByName, scans)
+    wanted = [*columns, F.col("insert_date").cast("date")]
+    return reduce(DataFrame.union, (scan.select(wanted) for scan in scans))
 
 
 def scan_parquet_history(

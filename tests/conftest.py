@@ -24,6 +24,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.memory": "2g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "50",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -60,8 +60,8 @@ def served(spark, lake) -> list[tuple]:
     return rows_of(spark.table(lake.table(SERVING_TABLE)))
 
 
-def land(lake, day, *lines) -> None:
-    write_file(f"{date_folder(lake.raw_loans, day)}/loans.csv", *lines)
+def land(lake, day, *lines, layout=Layout.KEYED) -> None:
+    write_file(f"{date_folder(lake.raw_loans, day, layout)}/loans.csv", *lines)
 
 
 def test_the_tracker_job_stores_counts_in_category_order(spark, awkward_dir, tmp_path, configure):
@@ -141,6 +141,14 @@ def test_a_backfill_follows_changing_headers_and_stays_in_its_range(spark, lake)
     assert files_under(date_folder(lake.stage_tracker, MAY_23)) == untouched
 
 
+def test_a_backfill_reads_bare_raw_folders_unless_the_date_was_landed_again(spark, lake):
+    for day in (MAY_23, MAY_24):
+        land(lake, day, HEADER, "1,OLD", layout=Layout.BARE)
+    land(lake, MAY_24, HEADER, "1,NEW")
+    assert backfill(spark, lake, MAY_23, MAY_26) == [MAY_23, MAY_24]
+    assert served(spark, lake) == [("NEW", 1, "2021-05-24"), ("OLD", 1, "2021-05-23")]
+
+
 def test_a_missing_only_backfill_leaves_published_dates_alone(spark, lake):
     land(lake, MAY_24, HEADER, "1,OLD")
     backfill(spark, lake, MAY_23, MAY_26)
