@@ -58,7 +58,7 @@ def scratch_lake(spark: SparkSession, raw_format: str = "csv") -> Lake:
     return Lake(scratch_folder(spark, "lake"), unique_name("lake"), raw_format)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a result once, store it as Parquet in the shared folder and read it back.
 
     Besides cutting lineage, this gives Spark the result's true size. In a later join it is
@@ -66,7 +66,7 @@ def materialize(df: DataFrame) -> DataFrame:
     shuffles, which is the shape in which adaptive execution can split a hot key.
     """
     path = scratch_folder(df.sparkSession, "result")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
