@@ -4,6 +4,7 @@ The trigram index (see ``trigrams``) names each rule's candidate documents, and
 runs only on those. A rule without a mandatory trigram runs on every document.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -170,7 +171,8 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
 
     def cut(data: Column, stretch: Column) -> Column:
         start, end = ((stretch[at] * _BYTES_PER_CHARACTER).cast("int") for at in ("start", "end"))
-        return F.decode(F.substring(data, start + 1, end - start), _FIXED_WIDTH)
+        marked = F.concat(F.lit(BOM_UTF32_BE), F.substring(data, start + 1, end - start))
+        return F.decode(marked, _FIXED_WIDTH)
 
     # Passing the encoded text through a one-element array encodes it once, not once per stretch.
     parts = F.transform(
