@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lakemetrics.llm.arrays import bounds_of
+from lakemetrics.llm.words import scramble
 
 # A rule costs two symbols and a length, and each use saves one symbol.
 MIN_USES = 3
@@ -87,7 +88,8 @@ def _replace_pairs(symbols: np.ndarray, next_symbol: int) -> tuple[np.ndarray, n
     pairs = symbols[:-1].astype(np.uint64) << 32 | symbols[1:]
     distinct, counts = np.unique(pairs, return_counts=True)
     frequent = np.flatnonzero(counts >= MIN_USES)
-    ranked = distinct[frequent[np.argsort(-counts[frequent], kind="stable")]]
+    # Ties go by a hash. In the order of the ids, a rising run would yield one pair per pass.
+    ranked = distinct[frequent[np.lexsort((scramble(distinct[frequent]), -counts[frequent]))]]
     rank = pc.index_in(pa.array(pairs), pa.array(ranked)).fill_null(len(ranked)).to_numpy().copy()
 
     # In a run of one symbol, only every other pair can be replaced.
