@@ -25,11 +25,11 @@ from lakemetrics.sources.scratch import materialize
 
 THRESHOLD = 0.3
 MAX_TRAINING_DOCUMENTS = 30_000
-MAX_TERMS = 500
+MAX_TERMS = 5_000
 STEM_LENGTHS = (5, 7)
 
-_BIAS = -3.0
-_PENALTY = 0.3
+_BIAS = -2.0
+_PENALTY = 1.0
 _STEPS, _STEP_SIZE = 300, 0.1
 _MIN_SUPPORT = 2
 _SENTENCES = "array<struct<start: bigint, end: bigint, score: double, sentence: string>>"
