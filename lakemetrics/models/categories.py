@@ -6,6 +6,7 @@ enough training records. Training is one count, and any number of categories can
 """
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +21,8 @@ log = logging.getLogger(__name__)
 
 # The width of the finest cells, in natural logarithms. Rates separate categories most sharply.
 CELL_WIDTHS = {"amount": 0.2, "term_months": 0.1, "interest_rate": 0.05}
-# Numbers outside this range count as missing, which also bounds the number of cells.
-READABLE = (0.01, 1e12)
+# The cell of the number 1. It is so far from 0 that no double's cell reaches the other sign.
+CELL_OF_ONE = 1 << 20
 # Cells double in width at each level. At the last level, one cell holds everything.
 LEVELS = 6
 MIN_VOTERS = 8
@@ -62,8 +63,11 @@ def suggest_categories(extract: DataFrame) -> CategorySuggestions:
 
 
 def _finest_cell(feature: str) -> Column:
+    """A finite number's place on a signed logarithmic scale, on which zero has its own cell."""
     number = F.col(feature).try_cast("double")
-    return F.when(number.between(*READABLE), F.floor(F.log(number) / CELL_WIDTHS[feature]))
+    cell = CELL_OF_ONE + F.floor(F.log(F.abs(number)) / CELL_WIDTHS[feature])
+    signed = F.when(number > 0, cell).when(number < 0, -cell).otherwise(0)
+    return F.when(F.abs(number) < math.inf, signed)
 
 
 def _at_every_level(cells: DataFrame) -> DataFrame:

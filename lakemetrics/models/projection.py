@@ -2,9 +2,6 @@
 
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,24 +10,22 @@ from lakemetrics.operators.loans import category_moves
 from lakemetrics.sources import datasets
 from lakemetrics.sources.scratch import materialize
 
-SMALL_MODEL_RATES = 20_000
 
-PROJECTION = "step int, loan_category string, expected_loans double"
-
-
-def category_mix_projection(
-    snapshots: DataFrame, steps: int = 30, small_model_rates: int = SMALL_MODEL_RATES
-) -> DataFrame:
+def category_mix_projection(snapshots: DataFrame, steps: int = 30) -> DataFrame:
     """How the latest snapshot's loans would spread over the categories in each of the next runs.
 
     The work lies in counting the moves, and leaves one rate per pair of categories that a loan
-    ever moved between. If there are at most ``small_model_rates``, the steps are taken on arrays
-    to save a Spark job for each. A larger model is stepped by joins, with the same result.
+    ever moved between. Each step is then a join of those rates with the mix before it.
     """
     moves = materialize(category_moves(snapshots))
-    rates = materialize(transition_rates(moves))
-    project = _project_on_arrays if rates.count() <= small_model_rates else _project_by_joins
-    return project(latest_mix(moves), rates, steps)
+    rates, mixes = materialize(transition_rates(moves)), [materialize(latest_mix(moves))]
+    arriving = F.sum(F.col("rate") * F.col("expected_loans")).alias("expected_loans")
+    for _ in range(steps):
+        flows = join_null_safe(rates, mixes[-1], ["loan_category"])
+        mix = flows.groupBy(F.col("target").alias("loan_category")).agg(arriving)
+        mixes.append(materialize(mix))
+    numbered = (mix.select(F.lit(step).alias("step"), "*") for step, mix in enumerate(mixes))
+    return reduce(DataFrame.union, numbered)
 
 
 def latest_mix(moves: DataFrame) -> DataFrame:
@@ -60,36 +55,6 @@ def transition_rates(moves: DataFrame) -> DataFrame:
     return join_null_safe(cells, totals, ["loan_category"]).select("loan_category", "target", rate)
 
 
-def _project_on_arrays(start: DataFrame, rates: DataFrame, steps: int) -> DataFrame:
-    """Every category has a rate to itself, so the bound on the rates bounds the categories too."""
-    mix, model = start.toArrow(), rates.toArrow()
-    categories = mix["loan_category"].combine_chunks()
-    source = pc.index_in(model["loan_category"], categories).to_numpy()
-    target = pc.index_in(model["target"], categories).to_numpy()
-
-    mixes = [mix["expected_loans"].to_numpy()]
-    for _ in range(steps):
-        flows = mixes[-1][source] * model["rate"].to_numpy()
-        mixes.append(np.bincount(target, flows, minlength=len(categories)))
-    projection = {
-        "step": np.repeat(np.arange(steps + 1), len(categories)),
-        "loan_category": pa.concat_arrays([categories] * (steps + 1)),
-        "expected_loans": np.concatenate(mixes),
-    }
-    return start.sparkSession.createDataFrame(pa.table(projection), PROJECTION)
-
-
-def _project_by_joins(start: DataFrame, rates: DataFrame, steps: int) -> DataFrame:
-    mixes = [materialize(start)]
-    for _ in range(steps):
-        flows = join_null_safe(rates, mixes[-1], ["loan_category"])
-        arriving = F.sum(F.col("rate") * F.col("expected_loans")).alias("expected_loans")
-        mix = flows.groupBy(F.col("target").alias("loan_category")).agg(arriving)
-        mixes.append(materialize(mix))
-    numbered = (mix.select(F.lit(step).alias("step"), "*") for step, mix in enumerate(mixes))
-    return reduce(DataFrame.union, numbered)
-
-
 def category_mix_projection_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected loans per category over the next 30 runs."""
     return category_mix_projection(datasets.loan_snapshots(spark, data_dir))

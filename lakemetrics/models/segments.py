@@ -11,9 +11,6 @@ from lakemetrics.operators.behavior import activity, sum_activity
 from lakemetrics.sources import datasets
 from lakemetrics.sources.scratch import materialize
 
-# Centres are fitted to the buyers per cell of this width, in standard deviations, so that the
-# iterations do not grow with the number of buyers.
-GRID = 0.02
 # Fitting stops once no centre moves further than this many standard deviations.
 TOLERANCE = 0.005
 MAX_ITERATIONS = 100
@@ -48,11 +45,11 @@ def customer_segments(
     features = _standardize(profiles, [F.log1p("active_days"), log_spend(), F.col("sentiment")])
     points = profiles.withColumn("features", array_to_vector(F.array(features)))
 
-    cell = F.array([F.rint(feature / GRID) * GRID for feature in features]).alias("cell")
-    cells = profiles.groupBy(cell).count().withColumn("features", array_to_vector(F.col("cell")))
+    counted = profiles.groupBy(F.array(features).alias("point")).count()
+    distinct = counted.withColumn("features", array_to_vector(F.col("point")))
     kmeans = KMeans(k=segments, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS, weightCol="count")
     # The block solver fails when there are fewer distinct points than features.
-    model = kmeans.setSolver("row").fit(cells)
+    model = kmeans.setSolver("row").fit(distinct)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     segment = numbers[F.col("prediction")].alias("segment")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lakemetrics.models.categories import suggest_categories
 from lakemetrics.models.logistic import fit_logistic
-from lakemetrics.models.projection import category_mix_projection
 from lakemetrics.models.repeat import predict_repeat_purchases
 from lakemetrics.models.segments import customer_segments
 from lakemetrics.models.sentiment import review_sentiment_effects
@@ -17,7 +16,7 @@ from lakemetrics.queries import QUERIES
 from lakemetrics.schemas import PURCHASES, REVIEWS
 from lakemetrics.sources import datasets
 from tests.builders import MAY_23, frame
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_duckdb
+from tests.compare import assert_matches_sql, rows_of, run_duckdb
 
 CUTOFF = date(2021, 6, 26)
 
@@ -34,12 +33,14 @@ CUSTOMERS = """
 """
 
 
-def test_large_and_small_models_project_alike(spark, awkward_dir):
-    snapshots = datasets.loan_snapshots(spark, awkward_dir)
-    by_joins = category_mix_projection(snapshots, steps=3, small_model_rates=0)
-    on_arrays = category_mix_projection(snapshots, steps=3)
-    assert by_joins.dtypes == on_arrays.dtypes
-    assert_same_rows(rows_of(by_joins), rows_of(on_arrays))
+def test_zero_negative_and_huge_numbers_are_features_like_any_other(spark):
+    amounts = {"0": "ZERO", "-50": "OVERPAID", "50": "USUAL", "1e15": "HUGE", "1e-9": "TINY"}
+    amounts |= {"n/a": "UNREADABLE", "NaN": "UNREADABLE"}
+    rows = [(str(n), known, amount) for amount, known in amounts.items() for n in range(10)]
+    columns = ("loan_id", "loan_category", "amount", "term_months", "interest_rate")
+    extract = frame(spark, ", ".join(f"{name} string" for name in columns), rows)
+    suggested = rows_of(suggest_categories(extract).predictions)
+    assert all(known in (guess, "UNREADABLE") for _, known, guess, _ in suggested)
 
 
 def test_every_uncategorised_or_held_out_record_gets_a_suggestion(spark, data_dir):
@@ -102,6 +103,14 @@ def test_with_few_kinds_of_buyers_each_kind_is_a_segment(spark, kinds):
     assert rows_of(segments.select("customerid", "segment")) == [(n, n % kinds) for n in range(7)]
 
 
+def test_one_huge_buyer_does_not_merge_the_others(spark):
+    line = {"quantity": 10, "insert_date": MAY_23}
+    lines = [{"customerid": n, "unitprice": 10 + Decimal(n) / 1000, **line} for n in range(200)]
+    lines.append({"customerid": 200, "unitprice": Decimal(99990), **line})
+    segments = customer_segments(frame(spark, PURCHASES, lines), frame(spark, REVIEWS, []))
+    assert {row[-1] for row in rows_of(segments)} == set(range(5))
+
+
 def test_every_earlier_buyer_gets_a_probability(spark, data_dir):
     predictions = QUERIES["repeat_purchase_prediction"](spark, data_dir)
     sql = """
