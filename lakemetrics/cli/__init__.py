@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lakemetrics.cli import loans, reports, tables, warehouse
+from lakemetrics.cli import loans, reports, tables, upkeep, warehouse
 from lakemetrics.cli.options import Arguments, Commands
 from lakemetrics.errors import DataQualityError
 from lakemetrics.session import build_session
@@ -25,7 +25,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands. It leaves the chosen one in ``run``."""
     parser = argparse.ArgumentParser(prog="lakemetrics", description=__doc__)
     commands = Commands(parser)
-    for group in (loans, warehouse, tables, reports):
+    for group in (loans, warehouse, upkeep, tables, reports):
         group.add_commands(commands)
     return parser
 

@@ -13,13 +13,14 @@ from lakemetrics.cli.options import (
     result_options,
 )
 from lakemetrics.errors import DataQualityError
-from lakemetrics.plans.backfill import backfill, reconcile_stage
-from lakemetrics.plans.catch_up import NO_UPLOAD, Ledger, catch_up
+from lakemetrics.plans.backfill import backfill, reconcile_stage, repair_lake
+from lakemetrics.plans.catch_up import NO_UPLOAD, catch_up
 from lakemetrics.plans.daily import daily_pipeline, track_loans
+from lakemetrics.plans.ledger import Ledger
+from lakemetrics.plans.schedule import run_missed_days, scheduled_run
 from lakemetrics.plans.stage import define_serving_table, migrate_stage
 from lakemetrics.plans.uploads import publish_uploads
 from lakemetrics.reports.quality.deliveries import upload_validation
-from lakemetrics.sources.folders import Layout
 from lakemetrics.sources.lines import scan_file_lines
 
 
@@ -30,12 +31,21 @@ def _track(spark: SparkSession, args: Arguments) -> None:
 
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Land, count, publish and serve one day's loan extract."""
-    daily_pipeline(spark, args.source, lake_of(args), args.run_date)
+    daily_pipeline(spark, args.source, lake_of(args), args.run_date, args.archive_to)
+
+
+def _scheduled(spark: SparkSession, args: Arguments) -> None:
+    """Run a date from an inbox of dated folders, provided that the day before is finished."""
+    job = run_missed_days if args.with_missed_days else scheduled_run
+    outcome = job(spark, args.inbox, lake_of(args), args.run_date, args.archive_to)
+    if outcome.halted_on is not None:
+        raise DataQualityError(f"{outcome.halted_on} cannot run yet: {outcome.reason}")
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Recount and republish a range of dates from the raw zone."""
-    backfill(spark, lake_of(args), args.start, args.end, args.only_missing)
+    options = {"only_missing": args.only_missing, "parallel_runs": args.parallel_runs}
+    backfill(spark, lake_of(args), args.start, args.end, strict=True, **options)
 
 
 def _check_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -45,13 +55,15 @@ def _check_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _publish_uploads(spark: SparkSession, args: Arguments) -> None:
     """Land and publish the latest upload of every date in a folder of uploads."""
-    publish_uploads(scan_file_lines(spark, args.uploads, args.start, args.end), lake_of(args))
+    lines = scan_file_lines(spark, args.uploads, args.start, args.end, only_latest=True)
+    publish_uploads(lines, lake_of(args), strict=True)
 
 
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
     """Publish uploads in date order, resuming where the last run halted."""
     resume_on = next(Ledger(spark, lake_of(args)).pending(args.start))
-    outcome = catch_up(scan_file_lines(spark, args.uploads, resume_on), lake_of(args), resume_on)
+    lines = scan_file_lines(spark, args.uploads, resume_on, only_latest=True)
+    outcome = catch_up(lines, lake_of(args), resume_on)
     if outcome.reason != NO_UPLOAD:
         raise DataQualityError(f"the upload for {outcome.halted_on} is bad: {outcome.reason}")
 
@@ -61,9 +73,14 @@ def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
     return reconcile_stage(spark, lake_of(args))
 
 
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Republish the dates whose counts differ from the raw zone, and confirm that they agree."""
+    repair_lake(spark, lake_of(args), args.also)
+
+
 def _serve(spark: SparkSession, args: Arguments) -> DataFrame:
     """Define the dashboard's table over the published counts."""
-    return spark.table(define_serving_table(spark, lake_of(args), args.layout))
+    return spark.table(define_serving_table(spark, lake_of(args)))
 
 
 def _migrate_stage(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -75,6 +92,11 @@ def _upload_options(command: Parser) -> None:
     command.add_argument("--uploads", required=True, help="folder of insert_date=... folders")
 
 
+def _run_options(command: Parser) -> None:
+    command.add_argument("--run-date", required=True, type=iso_date)
+    command.add_argument("--archive-to", help="move a published source out of its inbox to here")
+
+
 def add_commands(commands: Commands) -> None:
     """Declare this module's commands."""
     command = commands.add("track", _track)
@@ -82,14 +104,18 @@ def add_commands(commands: Commands) -> None:
     command.add_argument("--output", default="/output", help="folder to replace")
     command.add_argument("--run-id", required=True, type=iso_date, help="date to stamp")
 
-    command = commands.add("daily", _daily, lake_options)
+    command = commands.add("daily", _daily, lake_options, _run_options)
     command.add_argument("--source", required=True, help="headed CSV file or folder")
-    command.add_argument("--run-date", required=True, type=iso_date)
+
+    command = commands.add("scheduled", _scheduled, lake_options, _run_options)
+    command.add_argument("--inbox", required=True, help="folder of insert_date=... folders")
+    command.add_argument("--with-missed-days", action="store_true", help="catch up to the date")
 
     command = commands.add("backfill", _backfill, lake_options)
     command.add_argument("--start", required=True, type=iso_date)
     command.add_argument("--end", required=True, type=iso_date)
     command.add_argument("--only-missing", action="store_true", help="skip published dates")
+    command.add_argument("--parallel-runs", type=int, default=1, help="needs a versioned stage")
 
     commands.add("check-uploads", _check_uploads, _upload_options, range_options, result_options)
     commands.add("publish-uploads", _publish_uploads, _upload_options, range_options, lake_options)
@@ -97,8 +123,9 @@ def add_commands(commands: Commands) -> None:
     command.add_argument("--start", required=True, type=iso_date)
 
     commands.add("reconcile", _reconcile, lake_options, result_options)
-    command = commands.add("serve", _serve, lake_options, result_options)
-    command.add_argument("--layout", type=Layout, choices=list(Layout), default=Layout.KEYED)
+    command = commands.add("repair", _repair, lake_options)
+    command.add_argument("--also", type=iso_date, action="append", default=[], metavar="DATE")
+    commands.add("serve", _serve, lake_options, result_options)
 
     command = commands.add("migrate-stage", _migrate_stage, result_options)
     command.add_argument("--old", required=True, help="stage to read")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemetrics.functions.dates import as_date
-from lakemetrics.lake import RAW_FORMATS, Lake
+from lakemetrics.lake import RAW_FORMATS, STAGE_LAYOUTS, Lake
 
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
@@ -48,11 +48,17 @@ def lake_options(command: Parser) -> None:
     command.add_argument("--lake", required=True, help="root folder of the lake")
     command.add_argument("--namespace", default=Lake.namespace, help="namespace of its tables")
     command.add_argument("--raw-format", default=Lake.raw_format, choices=RAW_FORMATS)
+    command.add_argument(
+        "--stage-layout",
+        default=Lake.stage_layout,
+        choices=STAGE_LAYOUTS,
+        help="layout of a new stage; versioned keeps dashboards safe while dates are republished",
+    )
 
 
 def lake_of(args: Arguments) -> Lake:
     """The lake that a command was given."""
-    return Lake(args.lake, args.namespace, args.raw_format)
+    return Lake(args.lake, args.namespace, args.raw_format, args.stage_layout)
 
 
 def result_options(command: Parser) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakemetrics.cli.options import Arguments, Commands, Parser, result_options
 from lakemetrics.plans.upserts import CurrentLoans, CustomerSpend
 from lakemetrics.schemas import FILE_LINES, LOAN_SNAPSHOTS, PURCHASES, REVIEWS
-from lakemetrics.streaming.intake import UniquePurchases, ingest_incremental
+from lakemetrics.streaming.intake import MAX_BATCH_BYTES, UniquePurchases, ingest_incremental
 from lakemetrics.streaming.metrics import LiveBehaviorMetric, LiveHourlyRevenue
 from lakemetrics.streaming.runner import read_inbox
 from lakemetrics.streaming.trackers import LiveTracker, LiveUploadTracker
@@ -35,16 +35,16 @@ def _merge_spend(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _intake(spark: SparkSession, args: Arguments) -> None:
     """Take an inbox's new loan CSV files into dated Parquet folders, exactly once."""
-    ingest_incremental(
-        spark, args.inbox, LOAN_SNAPSHOTS, args.target, args.progress, args.archive_to, args.every
-    ).awaitTermination()
+    places = args.inbox, LOAN_SNAPSHOTS, args.target, args.progress, args.archive_to
+    query = ingest_incremental(spark, *places, args.every, args.batch_bytes, args.mixed_dates)
+    query.awaitTermination()
 
 
 def _follow(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bring a live table up to date with the Parquet files in an inbox."""
     table_type, schema = LIVE_TABLES[args.table]
     table = table_type(spark, args.target)
-    rows = read_inbox(spark, args.inbox, schema)
+    rows = read_inbox(spark, args.inbox, schema, maxBytesPerTrigger=args.batch_bytes)
     table.follow(rows, args.progress, args.every).awaitTermination()
     return table.read()
 
@@ -52,8 +52,8 @@ def _follow(spark: SparkSession, args: Arguments) -> DataFrame:
 def _follow_metric(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bring the live behaviour metric up to date with inboxes of purchases and reviews."""
     metric = LiveBehaviorMetric(spark, args.target)
-    purchases = read_inbox(spark, args.purchases, PURCHASES)
-    reviews = read_inbox(spark, args.reviews, REVIEWS)
+    purchases = read_inbox(spark, args.purchases, PURCHASES, maxBytesPerTrigger=args.batch_bytes)
+    reviews = read_inbox(spark, args.reviews, REVIEWS, maxBytesPerTrigger=args.batch_bytes)
     metric.follow(purchases, reviews, args.progress, args.every).awaitTermination()
     return metric.read()
 
@@ -67,6 +67,7 @@ def _stream_options(command: Parser) -> None:
     command.add_argument("--target", required=True, help="folder of the table")
     command.add_argument("--progress", required=True, help="folder in which progress is saved")
     command.add_argument("--every", help='keep running and look this often, such as "5 minutes"')
+    command.add_argument("--batch-bytes", type=int, default=MAX_BATCH_BYTES, help="size of a batch")
 
 
 def add_commands(commands: Commands) -> None:
@@ -78,6 +79,7 @@ def add_commands(commands: Commands) -> None:
     command = commands.add("intake", _intake, _stream_options)
     command.add_argument("--inbox", required=True)
     command.add_argument("--archive-to", help="move consumed files out of the inbox to here")
+    command.add_argument("--mixed-dates", action="store_true", help="files hold many dates each")
 
     command = commands.add("follow", _follow, _stream_options, result_options)
     command.add_argument("table", choices=LIVE_TABLES)

@@ -11,7 +11,12 @@ from lakemetrics.cli.options import (
     result_options,
 )
 from lakemetrics.plans.purchases import load_purchases, quarantine_purchases
-from lakemetrics.plans.warehouse import describe_warehouse, load_metric_from_files, set_up_warehouse
+from lakemetrics.plans.warehouse import (
+    describe_warehouse,
+    load_metric_from_files,
+    metric_table,
+    set_up_warehouse,
+)
 from lakemetrics.sources.lines import scan_file_lines
 
 
@@ -34,8 +39,10 @@ def _quarantine(spark: SparkSession, args: Arguments) -> None:
 
 
 def _load_metric(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Replace the behaviour metric table from purchase and review files."""
-    return load_metric_from_files(spark, args.purchases, args.reviews, args.table)
+    """Replace the lake's behaviour metric table from purchase and review files."""
+    lake = lake_of(args)
+    folders = args.purchases or lake.stage_purchases, args.reviews or lake.stage_reviews
+    return load_metric_from_files(spark, *folders, metric_table(spark, lake))
 
 
 def add_commands(commands: Commands) -> None:
@@ -46,7 +53,6 @@ def add_commands(commands: Commands) -> None:
     command = commands.add("quarantine", _quarantine, lake_options, range_options)
     command.add_argument("--strict", action="store_true", help="write nothing if a line is bad")
 
-    command = commands.add("load-metric", _load_metric, result_options)
-    command.add_argument("--purchases", required=True, help="purchase text in dated folders")
-    command.add_argument("--reviews", required=True, help="review Parquet")
-    command.add_argument("--table", required=True, help="managed table to replace")
+    command = commands.add("load-metric", _load_metric, lake_options, result_options)
+    command.add_argument("--purchases", help="purchase text in dated folders, if not the lake's")
+    command.add_argument("--reviews", help="review Parquet, if not the lake's")

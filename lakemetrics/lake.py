@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 RAW_FORMATS = ("csv", "parquet")
+STAGE_LAYOUTS = ("keyed", "bare", "versioned")
 
 
 @dataclass(frozen=True)
@@ -10,18 +11,22 @@ class Lake:
     """The folders under one root, and the catalog namespace that serves them.
 
     ``root`` is any Hadoop-compatible path or URI. ``raw_format`` is how the raw zone holds loan
-    snapshots: as headed CSV, or as Parquet for a source that delivers typed rows.
+    snapshots: as headed CSV, or as Parquet for a source that delivers typed rows. ``stage_layout``
+    is how a new stage is laid out (see ``plans.stage``); one that exists keeps its own layout.
     """
 
     root: str
     namespace: str = "lake"
     raw_format: str = "csv"
+    stage_layout: str = "keyed"
 
     def __post_init__(self) -> None:
         if not self.root.strip("/ "):
             raise ValueError("the lake root must name a folder")
         if self.raw_format not in RAW_FORMATS:
             raise ValueError(f"raw_format must be one of {RAW_FORMATS}, not {self.raw_format!r}")
+        if self.stage_layout not in STAGE_LAYOUTS:
+            raise ValueError(f"stage_layout must be one of {STAGE_LAYOUTS}")
 
     def folder(self, relative: str) -> str:
         """The path of a folder under the root."""
@@ -41,6 +46,16 @@ class Lake:
         """The lines of each run date's latest loan upload, verbatim."""
         return self.folder("raw/loan_uploads")
 
+    @property
+    def archived_loans(self) -> str:
+        """Aged loan snapshots as Parquet with the delivered text, one folder per run date."""
+        return self.folder("archive/loan_tracker")
+
+    @property
+    def change_feed(self) -> str:
+        """The loans that each snapshot added, changed or removed, one folder per run date."""
+        return self.folder("typed/loan_changes")
+
     @property
     def stage_tracker(self) -> str:
         """The published category counts, one folder per run date."""
@@ -72,10 +87,20 @@ class Lake:
         return self.folder("quarantine/user_purchase")
 
     @property
-    def catch_up_ledger(self) -> str:
-        """The record of the dates that catch-up runs started and finished."""
+    def ledger(self) -> str:
+        """The record of the runs of all loan jobs, and of the dates that they published."""
         return self.folder("ledger/catch_up")
 
+    @property
+    def retired(self) -> str:
+        """Folders that jobs took out of their zones. Nothing reads them, so they may be expired."""
+        return self.folder("retired")
+
+    @property
+    def erasure_drafts(self) -> str:
+        """The cleaned rows of the folders that an erasure is about to replace."""
+        return self.folder("erasure")
+
     @property
     def warehouse(self) -> str:
         """The home of the namespace's managed tables."""

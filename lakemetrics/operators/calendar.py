@@ -23,6 +23,11 @@ def snapshot_dates(df: DataFrame) -> Column:
     return _date_list(df).scalar()
 
 
+def distinct_dates(df: DataFrame) -> list[date]:
+    """The ascending distinct ``insert_date`` values, read from that column alone."""
+    return sorted(day for (day,) in df.select("insert_date").dropna().distinct().collect())
+
+
 def latest_date(df: DataFrame, column: str = "insert_date") -> Column:
     """A subquery for the greatest date in a column."""
     return df.agg(F.max(column)).scalar()

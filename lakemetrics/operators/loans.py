@@ -1,44 +1,37 @@
 """Following single loans through a series of full snapshots.
 
-A snapshot may list a loan any number of times. Rows are first reduced to one per loan and date
-by an aggregate, so the window over a loan never holds more rows than there are dates.
+Snapshots repeat the same loans day after day, so the dates of equal rows are folded into bit masks
+before anything is shuffled. A snapshot may also list a loan any number of times. That is reduced
+before the loan's rows meet, so no task holds more of one loan than the calendar allows.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemetrics.functions.rows import nulls_last
-from lakemetrics.operators.calendar import snapshot_calendar, with_neighbour_dates
-from lakemetrics.operators.daysets import distinct_by
+from lakemetrics.operators.calendar import snapshot_calendar, snapshot_dates, with_neighbour_dates
+from lakemetrics.operators.daysets import distinct_by, fold_days, unfold_days
 
 # The columns that make up a loan's record, in the order that decides between conflicting rows.
 RECORD = ("loan_category", "amount", "customerid")
 CATEGORY = ("loan_category",)
 
-
-def loan_states(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One ``state`` struct per loan and date: its first row by the columns, with nulls last."""
-    rows = snapshots.where(F.isnotnull("loan_id"))
-    if tuple(columns) == CATEGORY:
-        # Even the hottest loan then has no more rows than there are daily counts. Its distinct
-        # balances have no such bound, so whole records are reduced per date before they meet.
-        rows = distinct_by(rows, "loan_id", CATEGORY)
-    return (
-        rows.groupBy("loan_id", "insert_date")
-        .agg(F.min(nulls_last(*columns)).alias("first"))
-        .select("loan_id", "insert_date", F.struct([f"first.{c}" for c in columns]).alias("state"))
-    )
+# A loan's conflicting records are first settled in this many separate shares.
+CONFLICT_SHARES = 1024
 
 
-def loan_steps(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each loan's state ``before`` and ``after`` every snapshot date that concerns it.
+def category_steps(snapshots: DataFrame) -> DataFrame:
+    """Each loan's category ``before`` and ``after`` every snapshot date that concerns it.
 
     ``before`` is from the snapshot of ``previous_date``, and null if the loan was not in it.
     ``after`` is null on the first date on which the loan is gone. Rows are partitioned by loan.
     """
-    states = with_neighbour_dates(loan_states(snapshots, columns), snapshot_calendar(snapshots))
+    listed = distinct_by(snapshots.where(F.isnotnull("loan_id")), "loan_id", CATEGORY)
+    least = F.struct(F.min("loan_category").alias("loan_category")).alias("state")
+    states = listed.groupBy("loan_id", "insert_date").agg(least)
+    states = with_neighbour_dates(states, snapshot_calendar(snapshots))
     by_date = Window.partitionBy("loan_id").orderBy("insert_date")
     was_present = F.lag("insert_date").over(by_date) == F.col("previous_date")
     stays = F.lead("insert_date").over(by_date).eqNullSafe(F.col("next_date"))
@@ -57,12 +50,57 @@ def loan_steps(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     return states.select("loan_id", F.inline(steps))
 
 
-def loan_changes(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The steps on which a loan appears, vanishes or differs in one of the columns."""
-    return loan_steps(snapshots, columns).where(~F.col("before").eqNullSafe(F.col("after")))
+def loan_changes(
+    snapshots: DataFrame, columns: Sequence[str], dates: Sequence[date] | None = None
+) -> DataFrame:
+    """The (loan_id, insert_date, before, after) on which a loan appears, vanishes or differs.
+
+    A loan's record on a date is its first row by the columns, with nulls last. ``dates`` are the
+    ascending snapshot dates, needed only if a snapshot may be empty. Rows are partitioned by loan.
+    """
+    calendar = snapshot_dates(snapshots) if dates is None else F.lit(list(dates))
+    # Snapshots get consecutive stand-in dates, so that neighbours have neighbouring bits.
+    numbered = snapshots.sparkSession.range(1).select(F.posexplode(calendar.cast("array<date>")))
+    stand_ins = F.broadcast(numbered.select(F.date_from_unix_date("pos"), "col"))
+    rows = snapshots.where(F.isnotnull("loan_id")).select("loan_id", *columns, "insert_date")
+    rows = rows.join(stand_ins.toDF("stand_in", "insert_date"), "insert_date")
+    folded = fold_days(rows.withColumn("insert_date", F.col("stand_in")), ["loan_id", *columns])
+
+    share = F.pmod(F.xxhash64(*columns), F.lit(CONFLICT_SHARES))
+    narrowed = _first_records(folded, columns, share)
+    settled = _first_records(narrowed.repartition("loan_id"), columns)
+    changes = _run_edges(settled, columns).join(stand_ins.toDF("insert_date", "day"), "insert_date")
+    return changes.select("loan_id", F.col("day").alias("insert_date"), "before", "after")
+
+
+def _first_records(folded: DataFrame, columns: Sequence[str], *share: Column) -> DataFrame:
+    """Leave each record only the days on which its loan has no record that sorts before it."""
+    rivals = Window.partitionBy("loan_id", "block", *share)
+    in_order = rivals.orderBy(*map(F.asc_nulls_last, columns))
+    taken = F.bit_or("days").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    own = F.col("days").bitwiseAND(F.bitwise_not(F.coalesce(taken, F.lit(0))))
+    return folded.withColumn("days", own).where(F.col("days") != 0)
+
+
+def _run_edges(settled: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pair the record whose run of days has just ended with the one whose run begins."""
+    days, record = F.col("days"), F.struct(*columns)
+    firsts = days.bitwiseAND(F.bitwise_not(F.shiftleft(days, 1)))
+    lasts = days.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(days, 1)))
+    both = F.posexplode(F.array(firsts, lasts)).alias("ended", "days")
+    edges = unfold_days(settled.select("loan_id", *columns, "block", both))
+    return (
+        edges.groupBy("loan_id", F.date_add("insert_date", "ended").alias("insert_date"))
+        .agg(
+            F.max(F.when(F.col("ended") == 1, record)).alias("before"),
+            F.max(F.when(F.col("ended") == 0, record)).alias("after"),
+        )
+        # A run also ends and begins again where it crosses from one mask into the next.
+        .where(~F.col("before").eqNullSafe(F.col("after")))
+    )
 
 
 def category_moves(snapshots: DataFrame) -> DataFrame:
     """The number of ``loans`` that went from one category to another, or stayed, on each date."""
-    steps = loan_steps(snapshots, CATEGORY).drop("loan_id")
+    steps = category_steps(snapshots).drop("loan_id")
     return steps.groupBy(steps.columns).agg(F.count("*").alias("loans"))

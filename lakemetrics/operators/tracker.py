@@ -1,6 +1,7 @@
 """Counting loans per category, which is the figure that the lake exists to track."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,3 +38,11 @@ def category_tracker(loans: DataFrame, run_date: DateLike) -> DataFrame:
 def daily_counts(snapshots: DataFrame) -> DataFrame:
     """The (loan_category, insert_date, count) rows of many snapshots at once."""
     return count_by_category(snapshots, ("loan_category", "insert_date"))
+
+
+def side_by_side(**sides: DataFrame) -> DataFrame:
+    """Several tables of daily counts as one, with a column for each. An absent count is 0."""
+    named = [counts.withColumnRenamed("count", side) for side, counts in sides.items()]
+    stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), named)
+    sums = (F.sum(side).alias(side) for side in sides)
+    return stacked.fillna(0).groupBy("insert_date", "loan_category").agg(*sums)

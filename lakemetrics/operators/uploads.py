@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemetrics.functions.text import csv_fields, csv_value, is_blank
+from lakemetrics.functions.text import csv_fields, csv_value, is_blank, quoted_name
 from lakemetrics.operators.calendar import by_date
 from lakemetrics.operators.joins import join_lookup
 from lakemetrics.operators.tracker import daily_counts
@@ -45,15 +45,25 @@ def read_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     Names match in any case, and the first counts if a header repeats one. A field is null if it
     is empty, the line is too short, or the file's header lacks the name or is itself missing.
     """
-    names = file_headers(lines).select("file_id", header_names(F.col("header")).alias("names"))
-    indexes = [F.array_position("names", column.lower()).cast("int") - 1 for column in columns]
-    layouts = names.select("file_id", F.array(*indexes).alias("indexes"))
+    return fields_by_name(data_lines(lines), file_headers(lines).drop(*UPLOAD), columns, UPLOAD)
 
-    records = join_lookup(data_lines(lines), layouts, ["file_id"])
-    split = records.select(*UPLOAD, "indexes", csv_fields(F.col("line_text")).alias("fields"))
+
+def fields_by_name(
+    records: DataFrame, headers: DataFrame, columns: Sequence[str], beside: Sequence[str]
+) -> DataFrame:
+    """Split (file_id, line_text) records by their (file_id, header), and pick the named fields.
+
+    ``beside`` names the columns of either table to keep.
+    """
+    names = headers.withColumn("header", header_names(F.col("header")))
+    indexes = [F.array_position("header", column.lower()).cast("int") - 1 for column in columns]
+    layouts = names.withColumn("indexes", F.array(*indexes)).drop("header")
+
+    joined = join_lookup(records, layouts, ["file_id"])
+    split = joined.select(*beside, "indexes", csv_fields(F.col("line_text")).alias("fields"))
     fields = [F.get("fields", F.col("indexes")[i]).alias(name) for i, name in enumerate(columns)]
-    values = [csv_value(F.col(name)).alias(name) for name in columns]
-    return split.select(*UPLOAD, *fields).select(*UPLOAD, *values)
+    values = [csv_value(F.col(quoted_name(name))).alias(name) for name in columns]
+    return split.select(*beside, *fields).select(*beside, *values)
 
 
 def upload_counts(lines: DataFrame) -> DataFrame:

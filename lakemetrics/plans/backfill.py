@@ -1,56 +1,126 @@
 """Bringing the published counts in line with the raw zone, many dates at a time."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemetrics.functions.dates import DateLike, as_date_range
+from lakemetrics.errors import DataQualityError
+from lakemetrics.functions.dates import DateLike, as_date, as_date_range
 from lakemetrics.lake import Lake
-from lakemetrics.plans.raw import landed_dates, raw_counts
-from lakemetrics.plans.stage import publish_counts, read_history, serve_dates
-from lakemetrics.sources.folders import stored_dates
+from lakemetrics.operators.calendar import distinct_dates
+from lakemetrics.operators.tracker import daily_counts, side_by_side
+from lakemetrics.plans.layouts import VersionedStage, open_stage
+from lakemetrics.plans.ledger import FINISHED, Ledger, Run
+from lakemetrics.plans.raw import landed_dates, raw_records
+from lakemetrics.plans.stage import publish_dates, read_history, read_set_aside, serve_dates
 
 log = logging.getLogger(__name__)
 
 
-def republish(spark: SparkSession, lake: Lake, dates: Sequence[date]) -> None:
-    """Count landed dates in one pass, and publish and serve them. An empty date is cleared."""
-    if dates:
-        publish_counts(raw_counts(spark, lake, dates), lake.stage_tracker, dates)
-        serve_dates(spark, lake, dates)
-    log.info("published %d dates", len(dates))
+def republish(
+    spark: SparkSession, lake: Lake, dates: Sequence[date], run: Run | None = None
+) -> list[date]:
+    """Count landed dates in one pass, publish and serve them, and return those published.
+
+    Categories of any length are published, so nothing of these dates stays set aside. A date
+    without records is cleared. One with a CSV file that lacks ``loan_category`` is logged and left
+    as it was. The ledger credits the dates to ``run``, by default a new backfill.
+    """
+    if not dates:
+        return []
+    ledger = Ledger(spark, lake)
+    run = run or ledger.new_run("backfill")
+    records = raw_records(spark, lake, dates, ["loan_category"])
+    published = [day for day in dates if day not in records.skipped]
+    publish_dates(daily_counts(records.rows), lake, published)
+    ledger.record(run, FINISHED, published)
+    log.info("published %d dates", len(published))
+    return published
 
 
 def backfill(
-    spark: SparkSession, lake: Lake, start: DateLike, end: DateLike, only_missing: bool = False
+    spark: SparkSession,
+    lake: Lake,
+    start: DateLike,
+    end: DateLike,
+    only_missing: bool = False,
+    parallel_runs: int = 1,
+    strict: bool = False,
 ) -> list[date]:
-    """Republish every landed date from ``start`` through ``end``, and return those dates.
+    """Republish every landed date from ``start`` through ``end``, and return those published.
 
     Dates that were never landed are left alone. With ``only_missing``, so are the dates that the
-    stage already has. Dates are chosen from folder names, without reading data.
+    stage already has. Dates are chosen from folder names, without reading data. With ``strict``, a
+    date that had to be skipped fails the job once the others are published.
+
+    On a versioned stage the dates can be dealt among ``parallel_runs``. Each commits by itself, so
+    one that fails holds up no other; its error is raised when all have ended.
     """
     first, last = as_date_range(start, end)
-    done = set(stored_dates(spark, lake.stage_tracker)) if only_missing else set()
+    done = set(open_stage(spark, lake).dates()) if only_missing else set()
     dates = [day for day in landed_dates(spark, lake) if first <= day <= last and day not in done]
-    republish(spark, lake, dates)
-    return dates
+    if parallel_runs > 1:
+        published = _republish_side_by_side(spark, lake, dates, parallel_runs)
+    else:
+        published = republish(spark, lake, dates)
+    if strict and (skipped := sorted(set(dates).difference(published))):
+        raise DataQualityError(f"a header lacks loan_category on {', '.join(map(str, skipped))}")
+    return published
 
 
-def reconcile_stage(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The dates and categories whose published count differs from that of the raw zone.
+def reconcile_stage(
+    spark: SparkSession, lake: Lake, dates: Sequence[date] | None = None
+) -> DataFrame:
+    """The dates and categories whose stored count differs from that of the raw zone.
 
-    A category that is absent on one side counts as 0 there. Neither zone is changed.
+    A count that a daily run set aside is taken as published, and a category that is absent on one
+    side counts as 0 there. All dates are compared, or the given ones. No zone is changed.
     """
-    published = read_history(spark, lake).withColumnRenamed("count", "published_count")
-    raw = raw_counts(spark, lake, landed_dates(spark, lake)).withColumnRenamed("count", "raw_count")
-    return (
-        published.unionByName(raw, allowMissingColumns=True)
-        .fillna(0)
-        .groupBy("insert_date", "loan_category")
-        .agg(*(F.sum(side).alias(side) for side in ("published_count", "raw_count")))
-        .withColumn("difference", F.col("raw_count") - F.col("published_count"))
-        .where(F.col("difference") != 0)
-    )
+    landed = [day for day in landed_dates(spark, lake) if dates is None or day in dates]
+    records = raw_records(spark, lake, landed, ["loan_category"])
+    stored = read_history(spark, lake).unionByName(read_set_aside(spark, lake))
+    stored = stored.where(~F.col("insert_date").isin(records.skipped))
+    if dates is not None:
+        stored = stored.where(F.col("insert_date").isin(list(dates)))
+    both = side_by_side(published_count=stored, raw_count=daily_counts(records.rows))
+    difference = F.col("raw_count") - F.col("published_count")
+    return both.withColumn("difference", difference).where(difference != 0)
+
+
+def repair_lake(spark: SparkSession, lake: Lake, also: Iterable[DateLike] = ()) -> list[date]:
+    """Republish the dates that disagree with their last landing, and ``also`` some others.
+
+    They are then compared again, and the job fails if one still differs, as a published date does
+    that was never landed. Returns the dates republished.
+    """
+    differing = distinct_dates(reconcile_stage(spark, lake))
+    for day in differing:
+        log.warning("the counts of %s differ from its last landing", day)
+    wanted = sorted({*differing, *map(as_date, also)})
+    repaired = republish(spark, lake, sorted(set(landed_dates(spark, lake)).intersection(wanted)))
+    if wanted and (remaining := distinct_dates(reconcile_stage(spark, lake, wanted))):
+        raise DataQualityError(f"the counts of {', '.join(map(str, remaining))} still differ")
+    return repaired
+
+
+def _republish_side_by_side(
+    spark: SparkSession, lake: Lake, dates: list[date], n_runs: int
+) -> list[date]:
+    if not isinstance(open_stage(spark, lake), VersionedStage):
+        raise ValueError("parallel runs need a versioned stage")
+    run = Ledger(spark, lake).new_run("backfill")
+    serve_dates(spark, lake, [])
+    with ThreadPoolExecutor(n_runs) as pool:
+        # Each thread gets its own copy of the caller's job group, scheduler pool and scratch scope.
+        jobs = [inheritable_thread_target(spark)(republish) for _ in range(n_runs)]
+        shares = [
+            pool.submit(copy_context().run, job, spark, lake, dates[first::n_runs], run)
+            for first, job in enumerate(jobs)
+        ]
+    return sorted(day for share in shares for day in share.result())

@@ -6,22 +6,19 @@ and published together.
 """
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
-from itertools import count
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemetrics.functions.dates import DateLike, as_date, within
 from lakemetrics.lake import Lake
-from lakemetrics.operators.calendar import by_date
 from lakemetrics.operators.uploads import UPLOAD, names_category
 from lakemetrics.plans.backfill import republish
+from lakemetrics.plans.ledger import BEGUN, FINISHED, Ledger
 from lakemetrics.plans.raw import land_uploads
-from lakemetrics.plans.stage import clear_dates, read_history
-from lakemetrics.sources.files import Folder
+from lakemetrics.plans.stage import publish_dates, read_stage, with_publisher
 
 log = logging.getLogger(__name__)
 
@@ -40,39 +37,6 @@ class CatchUp:
     reason: str
 
 
-class Ledger:
-    """The lasting record of catch-up runs: the dates that each set out to publish, and finished."""
-
-    def __init__(self, spark: SparkSession, lake: Lake) -> None:
-        self._folder = Folder(spark, lake.catch_up_ledger)
-        self._entries = [self._folder.read_json(name) for name in self._folder.names()]
-
-    def next_run(self) -> int:
-        """The number for a new run. Runs are numbered from 1."""
-        return 1 + max((entry["run"] for entry in self._entries), default=0)
-
-    def finished(self) -> dict[date, int]:
-        """The finished dates, each with the run that finished it."""
-        entries = (entry for entry in self._entries if entry["state"] == "finished")
-        return {as_date(day): entry["run"] for entry in entries for day in entry["dates"]}
-
-    def pending(self, start: date) -> Iterator[date]:
-        """The calendar dates from ``start`` on that are not finished, without end."""
-        finished, calendar = self.finished(), (start + timedelta(days) for days in count())
-        return (day for day in calendar if day not in finished)
-
-    def interrupted(self) -> list[date]:
-        """The dates that the last run was writing, if it was stopped before it finished."""
-        last = self._entries[-1:]
-        return [as_date(d) for entry in last if entry["state"] == "begun" for d in entry["dates"]]
-
-    def record(self, run: int, state: str, dates: list[date]) -> None:
-        """Note that a run has begun or finished the dates."""
-        entry = {"run": run, "state": state, "dates": [day.isoformat() for day in dates]}
-        self._folder.write_json(f"{run:08d}-{state}.json", entry)
-        self._entries.append(entry)
-
-
 def catch_up(lines: DataFrame, lake: Lake, start: DateLike) -> CatchUp:
     """Publish each date's latest upload, from the first unfinished date up to the first bad one.
 
@@ -81,7 +45,8 @@ def catch_up(lines: DataFrame, lake: Lake, start: DateLike) -> CatchUp:
     """
     spark = lines.sparkSession
     ledger = Ledger(spark, lake)
-    pending, run = ledger.pending(as_date(start)), ledger.next_run()
+    run = ledger.new_run("catch-up")
+    pending = ledger.pending(as_date(start))
 
     day, ready = next(pending), []
     sound, faults = _check_latest_uploads(lines.where(within(F.col("insert_date"), day)))
@@ -91,22 +56,21 @@ def catch_up(lines: DataFrame, lake: Lake, start: DateLike) -> CatchUp:
     reason = faults.get(day, NO_UPLOAD)
 
     abandoned = sorted(set(ledger.interrupted()).difference(ready))
-    ledger.record(run, "begun", ready + abandoned)
-    clear_dates(spark, lake, abandoned)
+    ledger.record(run, BEGUN, ready + abandoned)
+    publish_dates(read_stage(spark, lake).limit(0), lake, abandoned)
     land_uploads(lines, lake, {ready_day: sound[ready_day] for ready_day in ready})
-    republish(spark, lake, ready)
-    ledger.record(run, "finished", ready)
+    if not republish(spark, lake, ready, run):
+        ledger.record(run, FINISHED, [])
 
     level = logging.INFO if reason == NO_UPLOAD else logging.WARNING
     log.log(level, "halted on %s: %s", day, reason)
-    return CatchUp(run, ready, day, reason)
+    return CatchUp(run.number, ready, day, reason)
 
 
 def read_caught_up(spark: SparkSession, lake: Lake) -> DataFrame:
     """The published counts of the finished dates. ``run_pass`` is the run that finished each."""
-    runs = by_date(spark, Ledger(spark, lake).finished(), "run_pass", "int")
-    counts = read_history(spark, lake).join(runs, "insert_date")
-    return counts.select("loan_category", "count", F.col("insert_date").cast("string"), "run_pass")
+    counts = with_publisher(read_stage(spark, lake), lake)
+    return counts.drop("written_by").withColumnRenamed("run_no", "run_pass")
 
 
 def _check_latest_uploads(lines: DataFrame) -> tuple[dict[date, datetime], dict[date, str]]:

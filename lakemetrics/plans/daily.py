@@ -9,18 +9,15 @@ from lakemetrics.functions.dates import DateLike, as_date
 from lakemetrics.lake import Lake
 from lakemetrics.operators.conform import fits_widths, require_columns
 from lakemetrics.operators.tracker import category_tracker, count_by_category, stamp_run_date
-from lakemetrics.plans.stage import publish_counts, serve_dates
+from lakemetrics.plans.ledger import FINISHED, Ledger, Run
+from lakemetrics.plans.raw import land_extract
+from lakemetrics.plans.stage import publish_dates
 from lakemetrics.schemas import LOAN_TRACKER
 from lakemetrics.sources import datasets
 from lakemetrics.sources.files import Folder
 from lakemetrics.sources.readers import scan_csv, scan_snapshot
-from lakemetrics.sources.scratch import materialize, scratch_lake
-from lakemetrics.sources.writers import (
-    land_snapshot,
-    land_snapshots,
-    publish_partition,
-    write_parquet,
-)
+from lakemetrics.sources.scratch import scratch_lake, unique_name
+from lakemetrics.sources.writers import land_snapshot, land_snapshots, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -37,24 +34,38 @@ def track_loans(spark: SparkSession, source: str, output: str, run_date: DateLik
     write_parquet(category_tracker(scan_csv(spark, source), day), output)
 
 
-def daily_pipeline(spark: SparkSession, source: str, lake: Lake, run_date: DateLike) -> None:
+def daily_pipeline(
+    spark: SparkSession,
+    source: str,
+    lake: Lake,
+    run_date: DateLike,
+    archive_to: str | None = None,
+    run: Run | None = None,
+) -> None:
     """Land the extract at ``source``, count it, and publish and serve the counts for one date.
 
     Counts whose category is too wide for the serving table are set aside instead. Every step
     replaces its own date and no other, so the run can be retried. A failed step stops the rest.
+    The ledger then credits the date to ``run``, by default a new one. With ``archive_to``, the
+    source finally moves out of its inbox into that folder.
     """
-    day = as_date(run_date)
+    day, ledger = as_date(run_date), Ledger(spark, lake)
     extract = scan_csv(spark, source)
     require_columns(extract, ["loan_category"])
-    land_snapshot(extract, lake.raw_loans, day, lake.raw_format)
+    run = run or ledger.new_run("daily")
+    land_extract(extract, lake, day)
 
     landed = scan_snapshot(spark, lake.raw_loans, day, lake.raw_format)
-    counts = materialize(stamp_run_date(count_by_category(landed), day))
-    fits = fits_widths(LOAN_TRACKER)
-    publish_partition(counts.where(~fits), lake.tracker_misfits, day)
-    publish_counts(counts.where(fits), lake.stage_tracker, [day])
-    serve_dates(spark, lake, [day])
+    counts, fits = stamp_run_date(count_by_category(landed), day), fits_widths(LOAN_TRACKER)
+    counts.persist()
+    try:
+        publish_dates(counts.where(fits), lake, [day], set_aside=counts.where(~fits))
+    finally:
+        counts.unpersist()
+    ledger.record(run, FINISHED, [day])
     log.info("published %s", day)
+    if archive_to is not None:
+        Folder(spark, source).move(".", unique_name(str(day)), into=Folder(spark, archive_to))
 
 
 def category_tracker_query(

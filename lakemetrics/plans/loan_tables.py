@@ -1,28 +1,34 @@
 """Tables derived from the loans for downstream readers: a feed, a history and an export."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemetrics.functions.dates import DateLike, as_date, within
-from lakemetrics.operators.calendar import snapshot_calendar
+from lakemetrics.lake import Lake
 from lakemetrics.operators.loans import CATEGORY, RECORD, loan_changes
 from lakemetrics.operators.positions import with_position
+from lakemetrics.plans.raw import landed_dates, read_loans
+from lakemetrics.schemas import CHANGE_FEED
 from lakemetrics.sources import datasets
+from lakemetrics.sources.readers import scan_parquet_history
 from lakemetrics.sources.scratch import scratch_folder
 from lakemetrics.sources.writers import cluster_by_date, replace_dates, write_parquet
 
 EXPORT_ORDER = ("loan_category", "loan_id", "amount")
 
 
-def loan_change_feed(snapshots: DataFrame) -> DataFrame:
+def loan_change_feed(snapshots: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
     """The loans that each snapshot added, changed or removed; the first one adds them all.
 
     A row carries the loan's new record, or its last one if it was removed. Applying the feed in
-    date order rebuilds every snapshot's records.
+    date order rebuilds every snapshot's records. ``dates`` can name empty snapshots too.
     """
     kind = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed")
     return (
-        loan_changes(snapshots, RECORD)
+        loan_changes(snapshots, RECORD, dates)
         .withColumn("change_kind", kind.otherwise("changed"))
         .withColumn("record", F.coalesce("after", "before"))
         .select("insert_date", "loan_id", "change_kind", "record.*")
@@ -66,20 +72,37 @@ def write_change_feed(snapshots: DataFrame, root: str) -> DataFrame:
     return _store(cluster_by_date(loan_change_feed(snapshots)), root, "insert_date")
 
 
-def refresh_change_feed(snapshots: DataFrame, root: str, run_date: DateLike) -> None:
-    """Bring the stored feed up to date after one date's snapshot was delivered or corrected.
+def build_change_feed(spark: SparkSession, lake: Lake) -> None:
+    """Store the lake's change feed for all landed dates."""
+    dates = landed_dates(spark, lake)
+    _replace_feed(spark, lake, dates, dates)
+
 
-    That changes the feed of the date and of the snapshot after it, if there is one. Only these two
-    folders are replaced, and loans are read from three snapshots at most.
+def refresh_change_feed(spark: SparkSession, lake: Lake, run_date: DateLike) -> list[date]:
+    """Bring the lake's feed up to date after one date was landed late or corrected.
+
+    That changes the feed of the date and of the next landed one, which are returned. Only their
+    folders are replaced, and three snapshots at most are read. The feed itself is never read, so a
+    refresh that was stopped can simply be run again.
     """
-    day = as_date(run_date)
-    around = snapshot_calendar(snapshots).where(F.col("insert_date") == day).first()
-    if around is None:
+    day, landed = as_date(run_date), landed_dates(spark, lake)
+    if day not in landed:
         raise ValueError(f"there is no snapshot for {day}")
-    affected = [day] if around["next_date"] is None else [day, around["next_date"]]
-    nearby = snapshots.where(within(F.col("insert_date"), around["previous_date"], affected[-1]))
-    feed = loan_change_feed(nearby).where(F.col("insert_date") >= day)
-    replace_dates(cluster_by_date(feed), root, affected)
+    place = landed.index(day)
+    affected = landed[place : place + 2]
+    _replace_feed(spark, lake, landed[max(place - 1, 0) : place + 2], affected)
+    return affected
+
+
+def read_change_feed(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The lake's stored change feed."""
+    return scan_parquet_history(spark, lake.change_feed, CHANGE_FEED).select(CHANGE_FEED.names)
+
+
+def _replace_feed(spark: SparkSession, lake: Lake, read: list[date], written: list[date]) -> None:
+    feed = loan_change_feed(read_loans(spark, lake, read), read)
+    rows = feed.where(F.col("insert_date").isin(written))
+    replace_dates(cluster_by_date(rows), lake.change_feed, written)
 
 
 def write_category_history(snapshots: DataFrame, root: str) -> DataFrame:
@@ -111,7 +134,8 @@ def loans_as_of_query(
     spark: SparkSession, data_dir: str, day: DateLike = "2021-06-15"
 ) -> DataFrame:
     """The loan book as it stood on a past day, rebuilt from the stored change feed."""
-    return loans_as_of(loan_change_feed_query(spark, data_dir), day)
+    so_far = datasets.loan_snapshots(spark, data_dir).where(within(F.col("insert_date"), end=day))
+    return loans_as_of(write_change_feed(so_far, scratch_folder(spark, "change_feed")), day)
 
 
 def loan_category_history_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Loading delivered purchase text into the typed, date-partitioned purchase table."""
+"""Loading delivered purchase text into the typed, date-partitioned staging table.
+
+Spark's CSV tables skip some damaged lines and read some damaged numbers. So the text is parsed in
+one place, strictly, and the staging table holds the result. A second table shows the bare lines.
+"""
 
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
@@ -14,18 +18,21 @@ from lakemetrics.functions.dates import DateLike, as_date_range, within
 from lakemetrics.functions.money import total_spend
 from lakemetrics.functions.parsing import parse_text
 from lakemetrics.lake import Lake
+from lakemetrics.operators.calendar import distinct_dates
 from lakemetrics.operators.uploads import data_lines
 from lakemetrics.schemas import PURCHASE_FIELDS, PURCHASES, declare
 from lakemetrics.sources import datasets
 from lakemetrics.sources.catalog import ensure_namespace, register_external_table
-from lakemetrics.sources.folders import stored_dates
+from lakemetrics.sources.files import Folder
+from lakemetrics.sources.folders import Layout, stored_dates
 from lakemetrics.sources.readers import scan_delimited, scan_parquet_history
-from lakemetrics.sources.scratch import materialize, scratch_lake
+from lakemetrics.sources.scratch import scratch_lake
 from lakemetrics.sources.writers import cluster_by_date, land_text, replace_dates
 
 log = logging.getLogger(__name__)
 
-PURCHASE_TABLE = "user_purchase"
+PURCHASE_TABLE = "user_purchase_staging"
+PURCHASE_TEXT_TABLE = "user_purchase_text"
 
 REJECTED_LINES = declare(
     file_id=LongType(),
@@ -67,18 +74,38 @@ def define_purchase_table(spark: SparkSession, lake: Lake) -> str:
     return name
 
 
+def define_purchase_text_table(spark: SparkSession, lake: Lake) -> str:
+    """Define the date-partitioned table of the delivered files' lines, and return its name."""
+    name = lake.table(PURCHASE_TEXT_TABLE)
+    lines = declare(line_text=StringType(), insert_date=DateType())
+    ensure_namespace(spark, lake.namespace, lake.warehouse)
+    register_external_table(spark, name, lines, "text", lake.stage_purchases, ["insert_date"])
+    return name
+
+
 def load_purchases(
-    spark: SparkSession, lake: Lake, start: DateLike = date.min, end: DateLike = date.max
+    spark: SparkSession,
+    lake: Lake,
+    start: DateLike = date.min,
+    end: DateLike = date.max,
+    only_new: bool = False,
 ) -> str:
     """Load the staged purchase files of a range of dates, or all, and return the table's name.
 
     Every data line gives a row; a field that cannot be read is null. The text is parsed once here,
-    so that later queries read only the columns they need.
+    so that later queries read only the columns they need. With ``only_new``, a date is skipped if
+    none of its files is newer than its last load.
     """
     first, last = as_date_range(start, end)
-    dates = [day for day in stored_dates(spark, lake.stage_purchases) if first <= day <= last]
-    staged = scan_delimited(spark, lake.stage_purchases, PURCHASES)
-    store_purchases(staged.where(F.col("insert_date").isin(dates)), lake, dates)
+    text, typed = Folder(spark, lake.stage_purchases), Folder(spark, lake.typed_purchases)
+
+    def is_due(day: date) -> bool:
+        name = Layout.KEYED.folder_name(day)
+        return not only_new or text.last_written(name) >= typed.last_written(name)
+
+    in_range = (day for day in stored_dates(spark, text.path) if first <= day <= last)
+    if dates := list(filter(is_due, in_range)):
+        store_purchases(scan_delimited(spark, text.path, PURCHASES, dates=dates), lake, dates)
     return define_purchase_table(spark, lake)
 
 
@@ -118,15 +145,13 @@ def quarantine_purchases(lines: DataFrame, lake: Lake, strict: bool = False) ->
     """Store the good lines as typed purchases, and the others in quarantine with their reason.
 
     ``lines`` must hold all files of its dates, since those dates are replaced in both places. With
-    ``strict``, a single bad line fails the job before the lake is changed.
+    ``strict``, a single bad line fails the job before the lake is changed. Each line is written
+    once, and the lines are screened a second time only if there are bad ones to store.
     """
-    spark, rejected = lines.sparkSession, F.isnotnull("reason")
-    screened = screen_lines(lines).withColumn("line_text", F.when(rejected, F.col("line_text")))
+    spark, screened, is_bad = lines.sparkSession, screen_lines(lines), F.isnotnull("reason")
     if strict and (bad := screened.agg(F.count("reason")).first()[0]):
         raise DataQualityError(f"{bad} purchase lines break the declared types or widths")
-    screened = materialize(screened)
-
-    dates = [day for (day,) in lines.select("insert_date").distinct().collect()]
+    dates = distinct_dates(lines)
 
     def store(rows: DataFrame, root: str) -> int:
         """Replace the dates under ``root``, and count the lines that they hold afterwards."""
@@ -134,15 +159,14 @@ def quarantine_purchases(lines: DataFrame, lake: Lake, strict: bool = False) ->
         stored = scan_parquet_history(spark, root, rows.schema)
         return stored.where(F.col("insert_date").isin(dates)).count()
 
+    seen = Observation()
+    watched = screened.observe(seen, F.count("*").alias("lines"), F.count("reason").alias("bad"))
+    accepted = store(watched.where(~is_bad).select(PURCHASES.names), lake.typed_purchases)
     # Rejects are few and come from every task, so they are gathered into one file per date.
-    rejects = cluster_by_date(screened.where(rejected).select(REJECTED_LINES.names))
-    tally = LoadTally(
-        accepted=store(screened.where(~rejected).select(PURCHASES.names), lake.typed_purchases),
-        rejected=store(rejects, lake.rejected_purchases),
-    )
-    delivered = data_lines(lines).count()
-    if tally.accepted + tally.rejected != delivered:
-        raise RuntimeError(f"{delivered} lines were delivered, but the lake holds {tally}")
+    rejects = screened.where(is_bad & F.lit(seen.get["bad"] > 0)).select(REJECTED_LINES.names)
+    tally = LoadTally(accepted, store(cluster_by_date(rejects), lake.rejected_purchases))
+    if tally.accepted + tally.rejected != seen.get["lines"]:
+        raise RuntimeError(f"{seen.get['lines']} lines were delivered, but the lake holds {tally}")
     define_purchase_table(spark, lake)
     log.info("accepted %d purchase lines and rejected %d", tally.accepted, tally.rejected)
     return tally
@@ -162,7 +186,7 @@ def purchase_quarantine_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_staging_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchase table of a new lake, once the delivered text is staged and loaded."""
+    """The staging table of a new lake, once the delivered text is staged and loaded."""
     lake = scratch_lake(spark)
     stage_purchase_lines(datasets.purchase_lines(spark, data_dir), lake)
     return spark.table(load_purchases(spark, lake))

@@ -1,28 +1,63 @@
 """The raw zone, from which every published count can be made again.
 
 A date is landed as the snapshot of a daily run, or as the lines of an upload. If it has both, the
-upload is the correction and is the one that counts.
+one that landed last counts. An aged snapshot may have moved on to the archive.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType
 
+from lakemetrics.errors import DataQualityError
+from lakemetrics.functions.parsing import is_text, parse_text
 from lakemetrics.lake import Lake
-from lakemetrics.operators.tracker import daily_counts
-from lakemetrics.operators.uploads import lines_of, upload_counts, upload_times
-from lakemetrics.schemas import FILE_LINES
-from lakemetrics.sources.folders import Layout, stored_dates
-from lakemetrics.sources.readers import scan_parquet_history, scan_snapshots
-from lakemetrics.sources.writers import replace_dates
+from lakemetrics.operators.conform import require_columns
+from lakemetrics.operators.uploads import lines_of, read_records, upload_times
+from lakemetrics.schemas import FILE_LINES, LOAN_SNAPSHOTS, declare, without_widths
+from lakemetrics.sources.files import Folder
+from lakemetrics.sources.folders import Layout, date_folder, stored_dates
+from lakemetrics.sources.readers import scan_parquet_history
+from lakemetrics.sources.snapshots import CsvSnapshots
+from lakemetrics.sources.writers import land_snapshot, replace_dates
+
+log = logging.getLogger(__name__)
+
+# Marks an upload that a later snapshot replaced. The next upload replaces the mark with the rest.
+_SUPERSEDED = "_superseded.json"
+
+
+@dataclass(frozen=True)
+class RawRecords:
+    """The records of some dates, and the dates left out because a file lacks ``loan_category``."""
+
+    rows: DataFrame
+    skipped: list[date]
+
+
+def snapshot_folders(spark: SparkSession, lake: Lake) -> set[date]:
+    """The dates that have a snapshot in the raw zone. Only CSV may lie in bare folders."""
+    layouts = Layout if lake.raw_format == "csv" else [Layout.KEYED]
+    return {day for layout in layouts for day in stored_dates(spark, lake.raw_loans, layout)}
 
 
 def landed_dates(spark: SparkSession, lake: Lake) -> list[date]:
     """The ascending dates that have a snapshot or an upload, by the names of their folders."""
-    snapshots = {day for layout in Layout for day in stored_dates(spark, lake.raw_loans, layout)}
-    return sorted(snapshots.union(stored_dates(spark, lake.raw_uploads)))
+    others = (stored_dates(spark, root) for root in (lake.raw_uploads, lake.archived_loans))
+    return sorted(snapshot_folders(spark, lake).union(*others))
+
+
+def land_extract(extract: DataFrame, lake: Lake, day: date) -> None:
+    """Land a full extract as a date's snapshot, which from now on counts in place of any upload."""
+    land_snapshot(extract, lake.raw_loans, day, lake.raw_format)
+    upload = Folder(extract.sparkSession, date_folder(lake.raw_uploads, day))
+    if upload.exists() and not upload.has(_SUPERSEDED):
+        upload.write_json(_SUPERSEDED, {"by": "snapshot"})
 
 
 def land_uploads(
@@ -36,26 +71,76 @@ def land_uploads(
     spark = lines.sparkSession
     offered = upload_times(lines) if uploads is None else uploads
     contested = [day for day in stored_dates(spark, lake.raw_uploads) if day in offered]
-    landed = upload_times(_read_uploads(spark, lake, contested)) if contested else {}
+    landed = upload_times(read_uploads(spark, lake, contested)) if contested else {}
     current = {day: time for day, time in offered.items() if time >= landed.get(day, time)}
     replace_dates(lines_of(lines, current), lake.raw_uploads)
     return sorted(current)
 
 
-def raw_counts(spark: SparkSession, lake: Lake, dates: Sequence[date]) -> DataFrame:
-    """The daily counts of the given landed dates. No other date is read."""
-    with_upload = set(stored_dates(spark, lake.raw_uploads))
-    uploaded = [day for day in dates if day in with_upload]
-    extracted = [day for day in dates if day not in with_upload]
+def read_uploads(spark: SparkSession, lake: Lake, dates: Sequence[date]) -> DataFrame:
+    """The landed lines of the uploads of some dates."""
+    lines = scan_parquet_history(spark, lake.raw_uploads, FILE_LINES, dates=dates)
+    # Dates that were landed by different runs may have used the same numbers for their files.
+    return lines.withColumn("file_id", F.xxhash64("file_id", "insert_date"))
+
+
+def raw_records(
+    spark: SparkSession, lake: Lake, dates: Sequence[date], columns: Sequence[str]
+) -> RawRecords:
+    """Some loan fields, and ``insert_date``, from the last landing of each of some landed dates.
+
+    Fields have their declared types, with null for text that cannot be read as such. No other date
+    is read.
+    """
+    uploads, in_raw = _current_uploads(spark, lake, dates), snapshot_folders(spark, lake)
+    snapshots = [day for day in dates if day in in_raw and day not in uploads]
+    archived = [day for day in dates if day not in in_raw and day not in uploads]
+
+    parts, skipped = [read_archive(spark, lake, archived, columns)], []
+    if uploads:
+        parts.append(read_records(read_uploads(spark, lake, sorted(uploads)), columns))
+    if snapshots and lake.raw_format == "parquet":
+        folders = (date_folder(lake.raw_loans, day) for day in snapshots)
+        parts.append(spark.read.option("basePath", lake.raw_loans).parquet(*folders))
+        require_columns(parts[-1], columns)
+    elif snapshots:
+        files = CsvSnapshots(spark, lake.raw_loans, snapshots)
+        skipped = files.dates_without("loan_category")
+        parts.append(files.records(columns).where(~F.col("insert_date").isin(skipped)))
+    for day in skipped:
+        log.warning("skipped %s: a header lacks loan_category", day)
+
+    typed = (_typed(part, [*columns, "insert_date"]) for part in parts)
+    return RawRecords(reduce(DataFrame.union, typed), skipped)
+
+
+def read_archive(
+    spark: SparkSession, lake: Lake, dates: Sequence[date], columns: Sequence[str]
+) -> DataFrame:
+    """Some fields as text, and ``insert_date``, of archived dates. An absent field is null."""
+    schema = declare(**dict.fromkeys(columns, StringType()), insert_date=DateType())
+    return scan_parquet_history(spark, lake.archived_loans, schema, dates=dates)
+
+
+def read_loans(spark: SparkSession, lake: Lake, dates: Sequence[date]) -> DataFrame:
+    """The snapshots of some landed dates. One that lacks ``loan_category`` is refused."""
+    records = raw_records(spark, lake, dates, LOAN_SNAPSHOTS.names[:-1])
+    if records.skipped:
+        raise DataQualityError(f"a header of {records.skipped[0]} lacks loan_category")
+    return records.rows
+
 
-    counts = []
-    if extracted:
-        loans = scan_snapshots(spark, lake.raw_loans, extracted, ["loan_category"], lake.raw_format)
-        counts.append(daily_counts(loans))
-    if uploaded or not extracted:
-        counts.append(upload_counts(_read_uploads(spark, lake, uploaded)))
-    return reduce(DataFrame.unionByName, counts)
+def _typed(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    declared, columns = without_widths(LOAN_SNAPSHOTS), []
+    for name, given in zip(names, records.select(*names).schema):
+        wanted = declared[name].dataType
+        needs_parsing = is_text(given.dataType) and not is_text(wanted)
+        value = parse_text(F.trim(name), wanted) if needs_parsing else F.col(name).try_cast(wanted)
+        columns.append(value.alias(name))
+    return records.select(columns)
 
 
-def _read_uploads(spark: SparkSession, lake: Lake, dates: Sequence[date]) -> DataFrame:
-    return scan_parquet_history(spark, lake.raw_uploads, FILE_LINES, dates=dates)
+def _current_uploads(spark: SparkSession, lake: Lake, dates: Sequence[date]) -> set[date]:
+    folder, landed = Folder(spark, lake.raw_uploads), stored_dates(spark, lake.raw_uploads)
+    uploaded = set(dates).intersection(landed)
+    return {d for d in uploaded if not folder.has(f"{Layout.KEYED.folder_name(d)}/{_SUPERSEDED}")}

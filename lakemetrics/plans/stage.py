@@ -1,92 +1,102 @@
 """The stage zone, which holds the published category counts, and the table that serves it."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemetrics.functions.dates import DateLike
 from lakemetrics.lake import Lake
+from lakemetrics.operators.calendar import by_date, distinct_dates
 from lakemetrics.operators.conform import fits_widths
-from lakemetrics.operators.tracker import daily_counts
+from lakemetrics.operators.tracker import daily_counts, side_by_side
+from lakemetrics.plans.layouts import open_stage, publish_counts
+from lakemetrics.plans.ledger import Ledger
 from lakemetrics.schemas import LOAN_TRACKER
 from lakemetrics.sources import datasets
-from lakemetrics.sources.catalog import (
-    ensure_namespace,
-    register_external_table,
-    register_partitions,
-)
+from lakemetrics.sources.catalog import ensure_namespace
 from lakemetrics.sources.files import Folder
-from lakemetrics.sources.folders import Layout, date_folder, stored_dates
+from lakemetrics.sources.folders import Layout, stored_dates
 from lakemetrics.sources.readers import scan_parquet_history
 from lakemetrics.sources.scratch import scratch_lake
-from lakemetrics.sources.writers import add_bare_dates, replace_dates
+from lakemetrics.sources.writers import replace_dates
 
 SERVING_TABLE = "loan_tracker"
 
 
-def publish_counts(counts: DataFrame, root: str, dates: Iterable[DateLike] = ()) -> None:
-    """Replace the counted dates, each by one file in category order, and clear other ``dates``."""
-    # Counts are small and the time goes into creating files, so all cores share the dates.
-    tasks = counts.sparkSession.sparkContext.defaultParallelism
-    by_date = counts.withColumn("insert_date", F.col("insert_date").cast("date"))
-    by_date = by_date.repartition(tasks, "insert_date")
-    replace_dates(by_date.sortWithinPartitions("insert_date", "loan_category"), root, dates)
+def publish_dates(
+    counts: DataFrame, lake: Lake, dates: Sequence[date], set_aside: DataFrame | None = None
+) -> None:
+    """Replace all that is stored for the dates, and serve them. A date without counts is cleared.
+
+    ``set_aside`` holds counts that are kept out of the stage. Whatever was set aside for these
+    dates before goes, so no count is ever held twice.
+    """
+    if not dates:
+        return
+    spark = counts.sparkSession
+    stage = open_stage(spark, lake)
+    if set_aside is not None:
+        replace_dates(set_aside, lake.tracker_misfits, dates)
+    elif held := set(dates).intersection(stored_dates(spark, lake.tracker_misfits)):
+        outdated = held.intersection(distinct_dates(read_set_aside(spark, lake)))
+        replace_dates(counts.limit(0), lake.tracker_misfits, outdated)
+    stage.replace(counts, dates)
+    serve_dates(spark, lake, dates)
 
 
 def read_stage(spark: SparkSession, lake: Lake) -> DataFrame:
     """The published counts as the serving table shows them, with ``insert_date`` as text."""
-    nothing_published = not Folder(spark, lake.stage_tracker).exists()
-    dates = [] if nothing_published else None
-    return scan_parquet_history(spark, lake.stage_tracker, LOAN_TRACKER, dates=dates)
+    return open_stage(spark, lake).read()
 
 
 def read_history(spark: SparkSession, lake: Lake) -> DataFrame:
     """The published counts as the dashboard reports take them, with ``insert_date`` as a date."""
-    return read_stage(spark, lake).withColumn("insert_date", F.col("insert_date").cast("date"))
+    return _dated(read_stage(spark, lake))
+
+
+def read_set_aside(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The counts that daily runs kept out of the stage, in the columns of the history."""
+    dates = None if Folder(spark, lake.tracker_misfits).exists() else []
+    return _dated(scan_parquet_history(spark, lake.tracker_misfits, LOAN_TRACKER, dates=dates))
+
+
+def stored_counts(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Each date and category held, with its ``published_count`` and its ``set_aside_count``."""
+    return side_by_side(
+        published_count=read_history(spark, lake), set_aside_count=read_set_aside(spark, lake)
+    )
 
 
-def define_serving_table(spark: SparkSession, lake: Lake, layout: Layout = Layout.KEYED) -> str:
-    """Define the dashboard's external table over all dated stage folders, and return its name.
+def with_publisher(counts: DataFrame, lake: Lake) -> DataFrame:
+    """The rows of finished dates, with the ``run_no`` and job (``written_by``) of the last run."""
+    spark = counts.sparkSession
+    runs = {day: vars(run) for day, run in Ledger(spark, lake).finished().items()}
+    lookup = by_date(spark, runs, "run", "struct<number: int, job: string>")
+    joined = counts.join(lookup.toDF("day", "run"), F.col("insert_date") == F.col("day"))
+    return joined.select(*counts.columns, "run.*").toDF(*counts.columns, "run_no", "written_by")
 
-    Defining it again loses nothing. Over keyed folders the table is partitioned and skips dates;
-    over bare folders every query lists them all. A stage with folders of the other layout is
-    refused, since the table would not show their dates.
+
+def define_serving_table(spark: SparkSession, lake: Lake) -> str:
+    """Define the dashboard's external table over the whole stage, and return its name.
+
+    Defining it again loses nothing.
     """
-    name, keyed = lake.table(SERVING_TABLE), Layout(layout) is Layout.KEYED
-    other = Layout.BARE if keyed else Layout.KEYED
-    if stored_dates(spark, lake.stage_tracker, other):
-        raise ValueError(f"{lake.stage_tracker} has {other} folders; serve those or migrate them")
+    name, stage = lake.table(SERVING_TABLE), open_stage(spark, lake)
     ensure_namespace(spark, lake.namespace, lake.warehouse)
-    register_external_table(
-        spark,
-        name,
-        LOAN_TRACKER,
-        "parquet",
-        lake.stage_tracker,
-        partition_by=["insert_date"] if keyed else [],
-        options=None if keyed else {"recursiveFileLookup": "true"},
-    )
+    stage.define_table(name)
     return name
 
 
-def serve_dates(spark: SparkSession, lake: Lake, dates: Iterable[DateLike]) -> None:
+def serve_dates(spark: SparkSession, lake: Lake, dates: Sequence[date]) -> None:
     """Make newly published dates visible in the serving table, defining it if need be."""
     name = lake.table(SERVING_TABLE)
     if spark.catalog.tableExists(name):
-        folders = {day: date_folder(lake.stage_tracker, day) for day in dates}
-        register_partitions(spark, name, folders)
+        open_stage(spark, lake).show_dates(name, dates)
     else:
         define_serving_table(spark, lake)
 
 
-def clear_dates(spark: SparkSession, lake: Lake, dates: Sequence[DateLike]) -> None:
-    """Withdraw whatever is published for the dates."""
-    if dates:
-        publish_counts(read_stage(spark, lake).limit(0), lake.stage_tracker, dates)
-        serve_dates(spark, lake, dates)
-
-
 def migrate_stage(spark: SparkSession, old_root: str, new_root: str) -> DataFrame:
     """Rewrite a stage that mixes both layouts as keyed folders, without the copies left by reruns.
 
@@ -123,8 +133,12 @@ def migrate_stage(spark: SparkSession, old_root: str, new_root: str) -> DataFram
 
 def serving_table_setup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table over a new stage of bare folders, after it has been defined twice."""
-    lake, counts = scratch_lake(spark), daily_counts(datasets.loan_snapshots(spark, data_dir))
-    rows = counts.withColumn("insert_date", F.col("insert_date").cast("string"))
-    add_bare_dates(rows.where(fits_widths(LOAN_TRACKER)), lake.stage_tracker)
-    define_serving_table(spark, lake, Layout.BARE)
-    return spark.table(define_serving_table(spark, lake, Layout.BARE))
+    lake = scratch_lake(spark, stage_layout="bare")
+    counts = daily_counts(datasets.loan_snapshots(spark, data_dir))
+    open_stage(spark, lake).replace(counts.where(fits_widths(LOAN_TRACKER)), [])
+    define_serving_table(spark, lake)
+    return spark.table(define_serving_table(spark, lake))
+
+
+def _dated(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("insert_date", F.col("insert_date").cast("date"))

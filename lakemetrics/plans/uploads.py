@@ -1,27 +1,45 @@
 """From many days of raw loan uploads, corrections included, to the published counts."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakemetrics.errors import DataQualityError
 from lakemetrics.lake import Lake
-from lakemetrics.operators.uploads import read_records
+from lakemetrics.operators.uploads import UPLOAD, names_category, read_records
 from lakemetrics.plans.backfill import republish
+from lakemetrics.plans.ledger import Ledger
 from lakemetrics.plans.raw import land_uploads
 from lakemetrics.plans.stage import read_stage
 from lakemetrics.sources import datasets
 from lakemetrics.sources.scratch import scratch_lake
 
+log = logging.getLogger(__name__)
+
 LOAN_FIELDS = ("loan_id", "customerid", "loan_category", "branch", "amount", "opened_on", "remarks")
 
 
-def publish_uploads(lines: DataFrame, lake: Lake) -> list[date]:
+def publish_uploads(lines: DataFrame, lake: Lake, strict: bool = False) -> list[date]:
     """Land each date's latest upload and publish its counts; return the dates published.
 
-    Fields are read by header name. A date whose latest upload has no records is cleared.
+    Fields are read by header name. A date whose latest upload has no records is cleared. An upload
+    with a header that lacks ``loan_category`` is logged, and those records count as uncategorised.
+    With ``strict`` it is not landed, and fails the job once the other dates are published.
     """
-    dates = land_uploads(lines, lake)
-    republish(lines.sparkSession, lake, dates)
+    spark, ledger = lines.sparkSession, Ledger(lines.sparkSession, lake)
+    is_bad_header = (F.col("line_no") == 1) & ~names_category(F.col("line_text"))
+    uploads = lines.groupBy(*UPLOAD).agg(F.bool_or(is_bad_header))
+    latest = {day: (time, bad) for day, time, bad in sorted(uploads.collect())}
+    faulty = [day for day, (_, bad) in latest.items() if bad]
+    for day in faulty:
+        log.warning("a header of the upload for %s lacks loan_category", day)
+
+    wanted = {day: time for day, (time, bad) in latest.items() if not (strict and bad)}
+    dates = republish(spark, lake, land_uploads(lines, lake, wanted), ledger.new_run("upload"))
+    if strict and faulty:
+        raise DataQualityError(f"a header lacks loan_category on {', '.join(map(str, faulty))}")
     return dates
 
 

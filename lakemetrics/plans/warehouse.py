@@ -9,11 +9,17 @@ from lakemetrics.errors import DataQualityError
 from lakemetrics.functions.dates import week_label
 from lakemetrics.lake import Lake
 from lakemetrics.operators.behavior import customer_behavior_metric, review_keys
-from lakemetrics.plans.purchases import PURCHASE_TABLE, define_purchase_table
-from lakemetrics.plans.stage import SERVING_TABLE, define_serving_table
+from lakemetrics.plans.purchases import (
+    PURCHASE_TABLE,
+    define_purchase_table,
+    define_purchase_text_table,
+    load_purchases,
+)
+from lakemetrics.plans.stage import define_serving_table
 from lakemetrics.schemas import BEHAVIOR_METRIC, PURCHASES, REVIEWS
 from lakemetrics.sources import datasets
 from lakemetrics.sources.catalog import (
+    attach_managed_table,
     describe_tables,
     ensure_namespace,
     register_external_table,
@@ -25,13 +31,9 @@ from lakemetrics.sources.readers import scan_delimited, scan_reviews
 from lakemetrics.sources.scratch import scratch_lake
 from lakemetrics.sources.writers import write_parquet
 
-STAGING_TABLE = "user_purchase_staging"
 REVIEW_TABLE = "classified_movie_review"
 METRIC_TABLE = "user_behavior_metric"
 
-# The format of purchase files: one header line, no quoting, and times without a zone.
-PURCHASE_TEXT = {"header": "true", "quote": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-
 
 def store_reviews(reviews: DataFrame, lake: Lake, delivery: str) -> None:
     """Store a delivery of reviews unchanged, in one folder per week and one for the undated.
@@ -43,16 +45,6 @@ def store_reviews(reviews: DataFrame, lake: Lake, delivery: str) -> None:
     write_parquet(weekly.select(*REVIEWS.names, "week"), folder, ["week"])
 
 
-def define_staging_table(spark: SparkSession, lake: Lake) -> str:
-    """Define the date-partitioned table over the purchase text as delivered; return its name."""
-    name = lake.table(STAGING_TABLE)
-    ensure_namespace(spark, lake.namespace, lake.warehouse)
-    register_external_table(
-        spark, name, PURCHASES, "csv", lake.stage_purchases, ["insert_date"], PURCHASE_TEXT
-    )
-    return name
-
-
 def define_review_table(spark: SparkSession, lake: Lake) -> str:
     """Define the unpartitioned table over all folders of review files; return its name."""
     name = lake.table(REVIEW_TABLE)
@@ -64,31 +56,59 @@ def define_review_table(spark: SparkSession, lake: Lake) -> str:
 
 
 def set_up_warehouse(spark: SparkSession, lake: Lake) -> None:
-    """Define the warehouse's three tables anew.
+    """Define the warehouse's tables anew, first typing any purchase text that is not loaded yet.
 
-    The purchase and review files are never touched. The managed metric table starts empty.
+    The delivered files are never touched. The managed metric table starts empty.
     """
-    define_staging_table(spark, lake)
+    define_purchase_text_table(spark, lake)
+    load_purchases(spark, lake, only_new=True)
     define_review_table(spark, lake)
-    replace_managed_table(spark, lake.table(METRIC_TABLE), BEHAVIOR_METRIC)
+    replace_managed_table(spark, metric_table(spark, lake), BEHAVIOR_METRIC)
+
+
+def metric_table(spark: SparkSession, lake: Lake) -> str:
+    """The name under which to load the lake's metric, so that its files lie inside the lake."""
+    ensure_namespace(spark, lake.namespace, lake.warehouse)
+    return lake.table(METRIC_TABLE)
 
 
 def attach_lake(spark: SparkSession, lake: Lake) -> None:
-    """Define the external tables for which the lake has a folder but the catalog has no entry."""
+    """Reopen a lake from its root: define every table that it has files for, with all its dates.
+
+    The catalog may be empty or out of date. No stored data is changed or recomputed.
+    """
     external = (
-        (SERVING_TABLE, lake.stage_tracker, define_serving_table),
-        (STAGING_TABLE, lake.stage_purchases, define_staging_table),
-        (PURCHASE_TABLE, lake.typed_purchases, define_purchase_table),
-        (REVIEW_TABLE, lake.stage_reviews, define_review_table),
+        (lake.stage_tracker, define_serving_table),
+        (lake.stage_purchases, define_purchase_text_table),
+        (lake.typed_purchases, define_purchase_table),
+        (lake.stage_reviews, define_review_table),
     )
-    for name, folder, define in external:
-        if Folder(spark, folder).exists() and not spark.catalog.tableExists(lake.table(name)):
+    for folder, define in external:
+        if Folder(spark, folder).exists():
             define(spark, lake)
+    attach_managed_table(spark, metric_table(spark, lake), BEHAVIOR_METRIC)
+
+
+def warehouse_daily_totals(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Per delivery date, the purchase lines and what the metric table holds for that date.
+
+    A date with lines but no metric rows shows that the metric is due to be loaded again.
+    """
+    figures = {
+        "metric_rows": F.count("*"),
+        "amount_spent": F.sum(F.col("amount_spent").cast("decimal(38, 5)")),
+        "review_score": F.sum("review_score"),
+        "review_count": F.sum("review_count"),
+    }
+    purchases, metric = (spark.table(lake.table(name)) for name in (PURCHASE_TABLE, METRIC_TABLE))
+    lines = purchases.groupBy("insert_date").agg(F.count("*").alias("purchase_lines"))
+    loaded = metric.groupBy("insert_date").agg(*(x.alias(name) for name, x in figures.items()))
+    return lines.join(loaded, "insert_date", "left").fillna(0)
 
 
 def describe_warehouse(spark: SparkSession, lake: Lake) -> DataFrame:
     """The warehouse's three tables as the catalog holds them, with their row counts."""
-    names = (STAGING_TABLE, REVIEW_TABLE, METRIC_TABLE)
+    names = (PURCHASE_TABLE, REVIEW_TABLE, METRIC_TABLE)
     return describe_tables(spark, [lake.table(name) for name in names])
 
 
@@ -117,10 +137,8 @@ def load_metric_from_files(
 
 def customer_metric_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric table of a new lake, for customers who bought and reviewed on the same date."""
-    lake = scratch_lake(spark)
-    ensure_namespace(spark, lake.namespace, lake.warehouse)
     purchases, reviews = datasets.purchases(spark, data_dir), datasets.reviews(spark, data_dir)
-    return load_behavior_metric(purchases, reviews, lake.table(METRIC_TABLE))
+    return load_behavior_metric(purchases, reviews, metric_table(spark, scratch_lake(spark)))
 
 
 def review_table_load_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,15 @@ date is a full snapshot, so counts are compared across dates and never added. Th
 functions count the history from a data folder's loan snapshots first.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemetrics.functions.dates import DateLike, as_date, periods_of, within
-from lakemetrics.operators.calendar import dense_counts
+from lakemetrics.operators.calendar import by_date, dense_counts, distinct_dates
 from lakemetrics.operators.tracker import daily_counts, sort_by_category
 from lakemetrics.sources import datasets
 from lakemetrics.sources.scratch import materialize
@@ -28,18 +30,22 @@ def category_trend(
     return sort_by_category(points, ("loan_category", "insert_date"))
 
 
-def snapshots_as_of(history: DataFrame, days: Sequence[DateLike | None]) -> DataFrame:
-    """For each day, the counts of the newest date on or before it. None stands for no limit."""
-    limits = [None if day is None else as_date(day) for day in days]
-    newest = (
-        history.select("insert_date", F.explode(F.lit(limits).cast("array<date>")).alias("as_of"))
-        .where(F.isnull("as_of") | (F.col("insert_date") <= F.col("as_of")))
-        .groupBy("as_of")
-        .agg(F.max("insert_date").alias("insert_date"))
-    )
-    # One row per requested day.
-    counts = history.join(F.broadcast(newest), "insert_date")
-    return counts.select("as_of", "loan_category", "count", "insert_date")
+def snapshots_as_of(
+    history: DataFrame, days: Sequence[DateLike | None], dates: Collection[date] | None = None
+) -> DataFrame:
+    """For each day, the counts of the newest date on or before it. None stands for no limit.
+
+    The wanted dates are found first, among ``dates`` or else in the date column alone. The filter
+    on them then reaches the scan, so that no other date is read or counted.
+    """
+    dates, requests = distinct_dates(history) if dates is None else dates, defaultdict(list)
+    for limit in {None if day is None else as_date(day) for day in days}:
+        if earlier := [day for day in dates if limit is None or day <= limit]:
+            requests[max(earlier)].append(limit)
+    answered = by_date(history.sparkSession, requests, "limits", "array<date>")
+    counts = history.where(F.col("insert_date").isin(list(requests))).join(answered, "insert_date")
+    as_of = F.explode("limits").alias("as_of")
+    return counts.select(as_of, "loan_category", "count", "insert_date")
 
 
 def latest_snapshot(history: DataFrame, as_of: DateLike | None = None) -> DataFrame:
@@ -171,7 +177,8 @@ def latest_snapshot_query(
     days: Sequence[DateLike | None] = (None, "2021-06-21", "2021-05-31", "2021-05-22"),
 ) -> DataFrame:
     """Loans per category now, and as they stood on some earlier days."""
-    return snapshots_as_of(counted_history(spark, data_dir), days)
+    snapshots = datasets.loan_snapshots(spark, data_dir)
+    return snapshots_as_of(daily_counts(snapshots), days, distinct_dates(snapshots))
 
 
 def category_daily_change_query(spark: SparkSession, data_dir: str) -> DataFrame:

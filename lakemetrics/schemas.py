@@ -58,6 +58,16 @@ LOAN_SNAPSHOTS = declare(
     insert_date=DateType(),
 )
 
+# One loan that a snapshot added, changed or removed, with its new record or else its last one.
+CHANGE_FEED = declare(
+    insert_date=DateType(),
+    loan_id=LongType(),
+    change_kind=StringType(),
+    loan_category=StringType(),
+    amount=DecimalType(14, 2),
+    customerid=LongType(),
+)
+
 # The serving table: the number of loans per category and run date.
 LOAN_TRACKER = declare(
     loan_category=VarcharType(CATEGORY_WIDTH),

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from lakemetrics.functions.text import quoted_name
 from lakemetrics.operators.conform import fits_widths
 from lakemetrics.schemas import without_widths
 from lakemetrics.sources.files import Folder
-from lakemetrics.sources.scratch import materialize
 
 
 def _column_list(schema: StructType) -> str:
@@ -71,12 +71,16 @@ def register_external_table(
 
 
 def register_partitions(
-    spark: SparkSession, name: str, locations: Mapping[DateLike, str] | None = None
+    spark: SparkSession,
+    name: str,
+    locations: Mapping[DateLike, str] | None = None,
+    relocate: bool = False,
 ) -> None:
     """Make dates visible in a table that is partitioned by ``insert_date``. Safe to repeat.
 
     ``locations`` maps dates to their folders, which may lie anywhere and have any name. Without
-    it, the table's own folder is searched for dates that the catalog does not know yet.
+    it, the table's own folder is searched for dates that the catalog does not know yet. A date
+    that it knows keeps its folder, unless ``relocate`` is set.
     """
     if locations is None:
         spark.catalog.recoverPartitions(name)
@@ -86,6 +90,9 @@ def register_partitions(
             statement += f" PARTITION (insert_date = '{as_date(day)}') LOCATION :folder_{index}"
             args[f"folder_{index}"] = Folder(spark, location).uri()
         spark.sql(statement, args)
+        for index, day in enumerate(locations if relocate else ()):
+            change = f"PARTITION (insert_date = '{as_date(day)}') SET LOCATION :folder_{index}"
+            spark.sql(f"ALTER TABLE IDENTIFIER(:name) {change}", args)
         spark.catalog.refreshTable(name)
 
 
@@ -94,18 +101,47 @@ def replace_managed_table(
 ) -> None:
     """Drop and recreate a table that the catalog owns, and load ``df`` into it by column name.
 
-    The rows are computed and checked before the old table is dropped, so bad input leaves it as
-    it was.
+    The rows are written once, to a new numbered folder in the namespace's location, and checked
+    there before the old table is dropped. So bad input leaves the table as it was, and a later
+    process finds it again with ``attach_managed_table``.
     """
-    if df is not None:
-        df = materialize(df.select(*map(quoted_name, schema.names)).to(without_widths(schema)))
-        if not df.where(~fits_widths(schema)).isEmpty():
-            raise DataQualityError(f"some text is too wide for {name} ({_column_list(schema)})")
+    attach_managed_table(spark, name, schema)
+    loads, plain = _loads_of(spark, name), without_widths(schema)
+    with loads.staging() as draft:
+        path = f"{loads.path}/{draft}"
+        if df is None:
+            Folder(spark, path).create()
+        else:
+            df.select(*map(quoted_name, schema.names)).to(plain).write.parquet(path)
+            written = spark.read.schema(plain).parquet(f"{path}/*")
+            if not written.where(~fits_widths(schema)).isEmpty():
+                raise DataQualityError(f"some text is too wide for {name} ({_column_list(schema)})")
+        loads.move(draft, f"{max(map(int, loads.names()), default=0) + 1:08d}")
     _drop_definition(spark, name)
-    statement = f"CREATE TABLE IDENTIFIER(:name) ({_column_list(schema)}) USING parquet"
-    spark.sql(statement, {"name": name})
-    if df is not None:
-        df.write.insertInto(name)
+    attach_managed_table(spark, name, schema)
+
+
+def attach_managed_table(spark: SparkSession, name: str, schema: StructType) -> None:
+    """Make a name stand for the table's newest load, if it was ever loaded. No file is touched.
+
+    This restores a table of which the catalog knows nothing, as Spark's default one does in every
+    new process.
+    """
+    loads = _loads_of(spark, name)
+    if numbers := loads.names():
+        args = {"name": name, "location": f"{loads.uri()}/{numbers[-1]}"}
+        columns = _column_list(schema)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet", args)
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", args)
+        spark.catalog.refreshTable(name)
+
+
+def _loads_of(spark: SparkSession, name: str) -> Folder:
+    namespace, _, table = name.rpartition(".")
+    namespace = namespace or spark.catalog.currentDatabase()
+    ensure_namespace(spark, namespace)
+    home = unquote(spark.catalog.getDatabase(namespace).locationUri)
+    return Folder(spark, f"{home}/{table.strip('`').lower()}.loads")
 
 
 def describe_tables(spark: SparkSession, names: Sequence[str]) -> DataFrame:

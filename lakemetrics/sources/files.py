@@ -48,13 +48,31 @@ class Folder:
         """The first entry that a child lists, if any. Cheaper than ``names`` for a large folder."""
         return next(self._entries(child), None)
 
-    def move(self, source: str, target: str) -> None:
-        """Give an entry a new name within this folder. An existing entry is never replaced."""
-        destination = self._child(target)
+    def files(self, child: str = ".") -> Iterator[str]:
+        """The relative paths of the files at any depth, without those that Spark ignores."""
+        for name, status in self._statuses(child):
+            path = f"{child}/{name}"
+            yield from self.files(path) if status.isDirectory() else [path]
+
+    def last_written(self, child: str) -> int:
+        """When a child's newest entry was written, in milliseconds; 0 if it has none."""
+        return max((status.getModificationTime() for _, status in self._statuses(child)), default=0)
+
+    def has(self, name: str) -> bool:
+        """Whether there is an entry at a relative path."""
+        return self._fs.exists(self._child(name))
+
+    def move(self, source: str, target: str, into: "Folder | None" = None) -> None:
+        """Rename an entry within this folder, or ``into`` another on the same file system.
+
+        An existing entry is never replaced.
+        """
+        destination = (into or self)._child(target)
         if self._fs.exists(destination):
-            raise FileExistsError(f"{self.path}/{target}")
+            raise FileExistsError(destination.toString())
+        self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._child(source), destination):
-            raise OSError(f"could not move {source} to {target} in {self.path}")
+            raise OSError(f"could not move {self.path}/{source} to {destination.toString()}")
 
     @contextmanager
     def staging(self) -> Iterator[str]:
@@ -65,6 +83,21 @@ class Folder:
         finally:
             self._fs.delete(self._child(name), True)
 
+    @contextmanager
+    def temporary(self) -> Iterator[None]:
+        """Remove this folder after the block. It must be one that the running job has just made."""
+        try:
+            yield
+        finally:
+            self._fs.delete(self._root, True)
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """The path of a new child. It is removed afterwards, but stays if the block fails."""
+        name = f"draft-{uuid.uuid4().hex}"
+        yield f"{self.path}/{name}"
+        self._fs.delete(self._child(name), True)
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
         stream = self._fs.open(self._child(name))
@@ -87,7 +120,10 @@ class Folder:
         return self._new_path(self._root, name)
 
     def _entries(self, child: str) -> Iterator[str]:
+        return (name for name, _ in self._statuses(child))
+
+    def _statuses(self, child: str) -> Iterator[tuple[str, Any]]:
         target = self._child(child)
         entries = self._fs.listStatus(target) if self._fs.exists(target) else []
-        names = (entry.getPath().getName() for entry in entries)
-        return (name for name in names if not name.startswith(_HIDDEN_PREFIXES))
+        named = ((entry.getPath().getName(), entry) for entry in entries)
+        return ((name, entry) for name, entry in named if not name.startswith(_HIDDEN_PREFIXES))

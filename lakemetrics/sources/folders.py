@@ -1,5 +1,6 @@
 """One folder per run date, in either of two layouts."""
 
+from collections.abc import Iterable
 from datetime import date
 from enum import StrEnum
 
@@ -36,9 +37,14 @@ def date_folder(root: str, run_date: DateLike, layout: Layout = Layout.KEYED) ->
 
 def stored_dates(spark: SparkSession, root: str, layout: Layout = Layout.KEYED) -> list[date]:
     """The ascending dates with a folder of this layout. Takes one listing and reads no data."""
+    return dates_among(Folder(spark, root).names(), layout)
+
+
+def dates_among(names: Iterable[str], layout: Layout) -> list[date]:
+    """The dates of those folder names that follow a layout."""
     prefix = Layout(layout).prefix
     dates = []
-    for name in Folder(spark, root).names():
+    for name in names:
         if name.startswith(prefix):
             try:
                 dates.append(as_date(name.removeprefix(prefix)))

@@ -1,56 +1,104 @@
-"""Delivered text files as numbered lines, which is the form the upload and quarantine jobs take."""
+"""Delivered text files as lines that know their place in their file.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+A large file is read by many tasks, a piece each. Lines are numbered where they are read, so no
+file is ever gathered, sorted or copied.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemetrics.errors import DataQualityError
 from lakemetrics.functions.dates import DateLike, within
 from lakemetrics.operators.joins import join_lookup
 from lakemetrics.schemas import FILE_LINES
-from lakemetrics.sources.scratch import materialize
+from lakemetrics.sources.files import Folder
+
+
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_path")
+
+
+def _piece() -> Column:
+    return F.col("_metadata.file_block_start")
+
+
+def _place_in_piece() -> Column:
+    """How many lines of the same piece came before, for the rows of a text scan.
+
+    Spark has no expression that looks at the row before without a shuffle. So one number per line,
+    which names its piece, goes through a vectorised function; the text stays in the JVM.
+    """
+
+    def count_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_piece, carried = None, 0
+        for pieces in map(np.asarray, batches):
+            rows = np.arange(len(pieces))
+            begins = np.append(pieces[0] != last_piece, pieces[1:] != pieces[:-1])
+            places = rows - np.maximum.accumulate(np.where(begins, rows, -carried))
+            last_piece, carried = pieces[-1], places[-1] + 1
+            yield pa.array(places)
+
+    # Spark moves no filter below an expression that it takes for nondeterministic.
+    counter = F.arrow_udf(count_up, "bigint").asNondeterministic()
+    return counter(F.xxhash64(_file_id(), _piece()))
+
+
+def is_first_line() -> Column:
+    """True for the first line of a file. Select it straight from a text scan."""
+    return (_place_in_piece() == 0) & (_piece() == 0)
+
+
+def scan_headed_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """One (file_id, path, is_header, line_text) row per line of the files at any depth."""
+    text = spark.read.text(list(folders), recursiveFileLookup=True)
+    columns = text.select(_file_id(), "_metadata.file_path", is_first_line(), "value")
+    return columns.toDF("file_id", "path", "is_header", "line_text")
 
 
 def scan_file_lines(
-    spark: SparkSession, root: str, start: DateLike | None = None, end: DateLike | None = None
+    spark: SparkSession,
+    root: str,
+    start: DateLike | None = None,
+    end: DateLike | None = None,
+    only_latest: bool = False,
 ) -> DataFrame:
     """One ``FILE_LINES`` row per line of the files in the ``insert_date=`` folders under ``root``.
 
     If dates are uploaded more than once, each upload has an ``uploaded_at=`` folder within its
-    date. Otherwise a date's files are one upload, timed at its midnight. ``file_id`` is the
-    ``xxhash64`` of the file's URI.
+    date, and ``only_latest`` picks the last by its name. Otherwise a date's files are one upload,
+    timed at its midnight. ``file_id`` is the ``xxhash64`` of the file's URI.
 
-    A large file is read by many tasks. Each numbers the lines of its own piece, and the pieces'
-    sizes then turn those into line numbers, so no file is gathered or sorted. This stores the
-    lines, so limit the dates with ``start`` and ``end`` rather than by filtering afterwards.
+    The lines of each piece are counted at once, to turn places in pieces into line numbers. So
+    limit the dates with ``start`` and ``end`` rather than by filtering afterwards.
     """
-    text = _dated_text(spark, root).where(within(F.col("insert_date"), start, end))
-    lines = materialize(
-        text.select(
-            "*",
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("piece"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-    )
-
-    pieces = lines.groupBy("file_id", "piece").agg(
-        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("piece"))
-    shifts = pieces.select("file_id", "piece", (last_line_no - F.col("last_serial")).alias("shift"))
+    text = _dated_text(spark, root, only_latest).where(within(F.col("insert_date"), start, end))
+    keys = _file_id().alias("file_id"), _piece().alias("piece")
+    through = F.sum("count").over(Window.partitionBy("file_id").orderBy("piece"))
+    pieces = text.groupBy(*keys).count().withColumn("first", through - F.col("count") + 1)
+    lines = text.select("*", *keys, _place_in_piece().alias("place"))
     return (
-        join_lookup(lines, shifts, ["file_id", "piece"])
-        .withColumn("line_no", F.col("serial") + F.col("shift"))
+        join_lookup(lines, pieces.drop("count"), ["file_id", "piece"])
+        .withColumn("line_no", F.col("first") + F.col("place"))
         .select(FILE_LINES.names)
     )
 
 
-def _dated_text(spark: SparkSession, root: str) -> DataFrame:
+def _dated_text(spark: SparkSession, root: str, only_latest: bool) -> DataFrame:
     """The lines under a folder, with the date and upload time that their folders name."""
     found, columns = spark.read.text(root).columns, "line_text string, insert_date date"
     if "insert_date" not in found:
         raise DataQualityError(f"{root} has no files in insert_date= folders")
-    if "uploaded_at" in found:
-        return spark.read.schema(f"{columns}, uploaded_at timestamp_ntz").text(root)
-    midnight = F.col("insert_date").cast("timestamp_ntz")
-    return spark.read.schema(columns).text(root).withColumn("uploaded_at", midnight)
+    if "uploaded_at" not in found:
+        midnight = F.col("insert_date").cast("timestamp_ntz")
+        return spark.read.schema(columns).text(root).withColumn("uploaded_at", midnight)
+
+    folder, paths = Folder(spark, root), [root]
+    if only_latest:
+        latest = (f"{day}/{last}" for day in folder.names() for last in folder.names(day)[-1:])
+        paths = [f"{folder.path}/{upload}" for upload in latest]
+    reader = spark.read.schema(f"{columns}, uploaded_at timestamp_ntz").option("basePath", root)
+    return reader.text(paths)

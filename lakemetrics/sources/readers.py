@@ -1,24 +1,26 @@
 """Scans of the lake's CSV, delimited text and Parquet files, read in place."""
 
-from collections import defaultdict
+import re
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from lakemetrics.functions.dates import DateLike
 from lakemetrics.functions.parsing import parse_text
-from lakemetrics.operators.conform import require_columns
-from lakemetrics.schemas import REVIEWS, declare, without_widths
-from lakemetrics.sources.folders import Layout, date_folder, stored_dates
+from lakemetrics.functions.text import is_blank
+from lakemetrics.schemas import REVIEWS, without_widths
+from lakemetrics.sources.folders import Layout, date_folder
+from lakemetrics.sources.lines import is_first_line
 
 
 def _headed_reader(spark: SparkSession, fmt: str = "csv") -> DataFrameReader:
     # By default Spark reads all files by the first one's field order, whatever their headers say.
-    return spark.read.format(fmt).options(header=True, enforceSchema=False)
+    # With column pruning on, it compares only the header fields that a query uses, and its parser
+    # loses its place in skipped fields that have escaped quotes.
+    return spark.read.format(fmt).options(header=True, enforceSchema=False, columnPruning=False)
 
 
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -26,8 +28,7 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
 
     The scan fails at a file whose header differs from the others.
     """
-    # With column pruning on, Spark would compare only the header fields that a query uses.
-    return _headed_reader(spark).option("columnPruning", False).load(path)
+    return _headed_reader(spark).load(path)
 
 
 def scan_snapshot(
@@ -41,32 +42,6 @@ def scan_snapshot(
     return _headed_reader(spark, fmt).load(date_folder(root, run_date, layout))
 
 
-def scan_snapshots(
-    spark: SparkSession, root: str, dates: Sequence[date], columns: Sequence[str], fmt: str = "csv"
-) -> DataFrame:
-    """Read some columns of one or more landed dates, along with ``insert_date``.
-
-    A source may change its fields or their order from one day to the next. CSV is positional, so
-    dates are grouped by their header and each group is one scan. A date that has only a bare
-    folder is read from there.
-    """
-    keyed, by_header, scans = set(stored_dates(spark, root)), defaultdict(list), []
-    for day in dates:
-        if day in keyed:
-            header = tuple(scan_snapshot(spark, root, day).columns) if fmt == "csv" else ()
-            by_header[header].append(date_folder(root, day))
-        else:
-            bare = scan_snapshot(spark, root, day, fmt, Layout.BARE)
-            scans.append(bare.withColumn("insert_date", F.lit(day)))
-    for paths in by_header.values():
-        scans.append(_headed_reader(spark, fmt).option("basePath", root).load(paths))
-
-    for scan in scans:
-        require_columns(scan, columns)
-    wanted = [*columns, F.col("insert_date").cast("date")]
-    return reduce(DataFrame.union, (scan.select(wanted) for scan in scans))
-
-
 def scan_parquet_history(
     spark: SparkSession,
     root: str,
@@ -97,24 +72,34 @@ def scan_delimited(
     sep: str = ",",
     header: bool = True,
     timestamp_format: str | None = None,
+    dates: Sequence[date] | None = None,
 ) -> DataFrame:
     """Read unquoted, delimited text by position into typed columns.
 
-    Every separator splits, and quotes are ordinary characters. Each file's header and lines of
-    only whitespace are skipped. An empty, absent or unreadable field is null, and its row stays.
-    Columns that name folders, such as ``insert_date=...``, are taken from the folders.
+    Every separator splits, and quotes are ordinary characters. Each file's first line is its
+    header. That and lines of only spaces are skipped, and every other line gives a row, with null
+    for an empty, absent or unreadable field. Columns that name folders, such as
+    ``insert_date=...``, are taken from the folders; ``dates`` limits the scan to some of those.
     ``timestamp_format`` is a Spark pattern for times that are not written YYYY-MM-DD HH:MM:SS.
     """
-    reader = spark.read.options(sep=sep, header=header, quote="")
-    if timestamp_format is not None:
-        reader = reader.option("timestampNTZFormat", timestamp_format)
-
-    read_as, columns = {}, []
-    for field in without_widths(schema):
-        if timestamp_format is not None and isinstance(field.dataType, TimestampNTZType):
-            read_as[field.name] = field.dataType
-            columns.append(F.col(field.name))
-        else:
-            read_as[field.name] = StringType()
-            columns.append(parse_text(F.col(field.name), field.dataType).alias(field.name))
-    return reader.schema(declare(**read_as)).csv(path).select(*columns)
+    plain, folder_names = without_widths(schema), spark.read.text(path).columns[1:]
+    in_folders = [field for field in plain if field.name in folder_names]
+    in_lines = [field for field in plain if field.name not in folder_names]
+    read_as = StructType([StructField("_line", StringType()), *in_folders])
+    text = spark.read.schema(read_as).text(path)
+    if dates is not None:
+        text = text.where(F.col("insert_date").isin(list(dates)))
+    marked = text.withColumn("_is_header", is_first_line() if header else F.lit(False))
+    lines = marked.where(~F.col("_is_header") & ~is_blank(F.col("_line")))
+
+    def value(index: int, field: StructField) -> Column:
+        cell = F.get("_cells", index)
+        if timestamp_format is None or not isinstance(field.dataType, TimestampNTZType):
+            return parse_text(cell, field.dataType)
+        # Unlike to_timestamp_ntz, this gives null for an unreadable time instead of failing.
+        options = {"timestampNTZFormat": timestamp_format, "sep": sep, "quote": ""}
+        return F.from_csv(cell, "time timestamp_ntz", options)["time"]
+
+    values = {field.name: value(index, field) for index, field in enumerate(in_lines)}
+    split = lines.withColumn("_cells", F.split("_line", re.escape(sep)))
+    return split.withColumns(values).select(plain.names)

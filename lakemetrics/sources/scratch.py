@@ -3,15 +3,22 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemetrics.lake import Lake
 from lakemetrics.sources.files import Folder
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+class _Scope(NamedTuple):
+    folder: str
+    cleanup: ExitStack
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,8 +47,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     DataFrames built inside may depend on those files, so consume them before the block ends.
     """
     shared = Folder(spark, shared_folder(spark))
-    with shared.staging() as name:
-        outer = _scope.set(f"{shared.path}/{name}")
+    with shared.staging() as name, ExitStack() as cleanup:
+        outer = _scope.set(_Scope(f"{shared.path}/{name}", cleanup))
         try:
             yield
         finally:
@@ -50,12 +57,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that every executor can reach."""
-    return f"{_scope.get() or shared_folder(spark)}/{unique_name(label)}"
+    scope = _scope.get()
+    return f"{scope.folder if scope else shared_folder(spark)}/{unique_name(label)}"
 
 
-def scratch_lake(spark: SparkSession, raw_format: str = "csv") -> Lake:
+def scratch_lake(spark: SparkSession, **settings: str) -> Lake:
     """An empty lake with a namespace of its own, for runs that must not touch a real one."""
-    return Lake(scratch_folder(spark, "lake"), unique_name("lake"), raw_format)
+    return Lake(scratch_folder(spark, "lake"), unique_name("lake"), **settings)
 
 
 def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
@@ -73,4 +81,9 @@ def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
 def freeze(df: DataFrame) -> DataFrame:
     """Checkpoint a result reliably, keeping its partitions and the order of their rows."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    frozen = df.checkpoint()
+    if (scope := _scope.get()) is not None:
+        # Spark chose the folder, outside the scope's own, and made it just now for this result.
+        made = frozen._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        scope.cleanup.enter_context(Folder(df.sparkSession, made).temporary())
+    return frozen

@@ -49,13 +49,18 @@ class VersionedTable:
 
     def read(self, periods: Iterable[date | str] | None = None) -> DataFrame:
         """The committed rows of all periods, or of those that start on the given days."""
-        current = self._current(self._commit_names())
-        wanted = current.keys() if periods is None else current.keys() & map(str, periods)
-        folders = [current[period]["folder"] for period in sorted(wanted)]
+        folders = self.folders()
+        wanted = folders.keys() if periods is None else folders.keys() & map(str, periods)
+        paths = filter(None, (folders[period] for period in sorted(wanted)))
         reader = self.spark.read.schema(without_widths(self.schema))
-        return reader.option("recursiveFileLookup", True).parquet(
-            *(f"{self.root}/versions/{folder}" for folder in folders if folder is not None)
-        )
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
+
+    def folders(self) -> dict[str, str | None]:
+        """The folder of every committed period, or None if the period was emptied."""
+        return {
+            period: entry["folder"] and f"{self.root}/versions/{entry['folder']}"
+            for period, entry in self._current(self._commit_names()).items()
+        }
 
     def replace(
         self, rows: DataFrame, periods: Iterable[date | str] = (), label: str | None = None

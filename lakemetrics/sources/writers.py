@@ -65,17 +65,24 @@ def replace_dates(
     New files are staged first, so a job that fails while computing changes nothing. Those of
     ``dates`` for which ``df`` has no rows are replaced too, by a file without records.
     """
-    folder = Folder(df.sparkSession, root)
     names = [Layout.KEYED.folder_name(day) for day in dates]
+    replace_folders(df, root, ["insert_date"], names, fmt, **options)
+
+
+def replace_folders(
+    df: DataFrame, root: str, by: Sequence[str], names: Iterable[str], fmt: str, **options: str
+) -> None:
+    """Replace the folders, named ``by`` some columns, that get rows. Empty the other ``names``."""
+    folder = Folder(df.sparkSession, root)
     first_files = {name: folder.first_name(name) for name in names}
 
     writer = _overwriting(df, fmt).options(partitionOverwriteMode="dynamic", **options)
-    writer.partitionBy("insert_date").save(root)
+    writer.partitionBy(*by).save(root)
 
     # Every write names its files anew, so a folder that lists as before has received no rows.
     for name, first_file in first_files.items():
         if folder.first_name(name) == first_file:
-            no_rows = df.drop("insert_date").limit(0)
+            no_rows = df.drop(*by).limit(0)
             _overwriting(no_rows, fmt).options(**options).save(f"{folder.path}/{name}")
 
 
@@ -127,18 +134,23 @@ def publish_partition(df: DataFrame, root: str, run_date: DateLike) -> None:
     _replace_date(df, root, run_date, "parquet")
 
 
-def add_bare_dates(df: DataFrame, root: str) -> None:
-    """Add one Parquet folder named YYYY-MM-DD per date, with ``insert_date`` inside the files.
+def replace_bare_dates(
+    df: DataFrame, root: str, retired: str, dates: Iterable[DateLike] = ()
+) -> None:
+    """Like ``replace_dates``, for folders named YYYY-MM-DD with ``insert_date`` inside the files.
 
-    This serves readers that know nothing of partitions. If one of the dates is there already,
-    none is added.
+    This serves readers that know nothing of partitions. Spark cannot name folders so, and they are
+    therefore written aside and renamed. The folders that they replace move to ``retired``.
     """
-    folder = Folder(df.sparkSession, root)
-    by_day = cluster_by_date(df.withColumn("day", F.col("insert_date")), "day")
+    spark = df.sparkSession
+    folder, replaced = Folder(spark, root), Folder(spark, f"{retired}/{unique_name('replaced')}")
     with folder.staging() as staging:
+        by_day = df.withColumn("day", F.col("insert_date"))
         by_day.write.partitionBy("day").parquet(f"{folder.path}/{staging}")
-        days = {name.removeprefix("day=") for name in folder.names(staging)}
-        if taken := days.intersection(folder.names()):
-            raise FileExistsError(f"{root} already holds {sorted(taken)}")
-        for day in sorted(days):
-            folder.move(f"{staging}/day={day}", day)
+        for day in dates:
+            Folder(spark, f"{folder.path}/{staging}/day={as_date(day)}").create()
+        for name in folder.names(staging):
+            day = name.removeprefix("day=")
+            if folder.has(day):
+                folder.move(day, day, into=replaced)
+            folder.move(f"{staging}/{name}", day)

@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakemetrics.functions.dates import week_label
+from lakemetrics.operators.joins import join_null_safe
 from lakemetrics.schemas import PURCHASE_FIELDS, PURCHASES, without_widths
 from lakemetrics.sources.files import Folder
 from lakemetrics.sources.writers import cluster_by_date
 from lakemetrics.streaming.runner import read_inbox, start
 
-# A batch of at most this many lines has its 8-byte line hashes broadcast.
-SMALL_BATCH_LINES = 2_000_000
+# A backlog is taken in batches of about this much, so that a failure repeats no more than that.
+MAX_BATCH_BYTES = 256 << 30
 
 
 def ingest_incremental(
@@ -25,17 +26,40 @@ def ingest_incremental(
     checkpoint: str,
     archive_to: str | None = None,
     interval: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    mixed_dates: bool = False,
 ) -> StreamingQuery:
     """Append the inbox's new CSV files to ``target`` as Parquet, in one folder per date.
 
     A field that does not fit ``schema`` becomes null. The target keeps a log of its files, so no
-    other job may write to it. With ``archive_to``, consumed files are removed from the inbox into
-    that folder, some time after their batch.
+    other job may write to it. Say ``mixed_dates`` if files hold many dates each: rows are then
+    gathered by date, and a task no longer writes a file into every folder.
+
+    With ``archive_to``, consumed files move out of the inbox into that folder. Without an interval
+    the call then waits until the inbox is drained and empty. With one, a batch's files follow
+    when the next batch begins.
     """
-    clean = {} if archive_to is None else {"cleanSource": "archive", "sourceArchiveDir": archive_to}
-    rows = read_inbox(spark, inbox, schema, "csv", **clean)
+    options = {"maxBytesPerTrigger": max_batch_bytes}
+    waiting, source = [], Folder(spark, inbox)
+    if archive_to is not None:
+        if source.holds(Folder(spark, archive_to)):
+            raise ValueError("the archive must lie outside the inbox")
+        if interval is None:
+            waiting = list(source.files())
+        else:
+            options |= {"cleanSource": "archive", "sourceArchiveDir": archive_to}
+
+    rows = read_inbox(spark, inbox, schema, "csv", **options)
+    rows = cluster_by_date(rows) if mixed_dates else rows
     writer = rows.writeStream.format("parquet").partitionBy("insert_date").option("path", target)
-    return start(writer, checkpoint, interval)
+    query = start(writer, checkpoint, interval)
+    if waiting:
+        # A run that drains without an error has committed every file that was there at its start.
+        query.awaitTermination()
+        archive = Folder(spark, f"{archive_to}/{query.runId}")
+        for name in waiting:
+            source.move(name, name, into=archive)
+    return query
 
 
 class UniquePurchases:
@@ -45,11 +69,8 @@ class UniquePurchases:
     a batch is compared only with the weeks that it touches.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, small_batch: int = SMALL_BATCH_LINES
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        self._small_batch = small_batch
         self._folder = Folder(spark, root)
 
     def follow(
@@ -63,21 +84,10 @@ class UniquePurchases:
         """Append the lines that are not stored yet. A replay adds only what is still missing."""
         fields = PURCHASE_FIELDS.names
         sale_week = week_label(F.col("invoicedate")).alias("sale_week")
-        lines_per_week = dict(purchases.groupBy(sale_week).count().collect())
-
-        stored = self.read(lines_per_week.keys())
-        if stored.inputFiles() and sum(lines_per_week.values()) <= self._small_batch:
-            # Only stored lines that hash like a line of the batch need to be shuffled and compared.
-            hashes = F.broadcast(purchases.select(F.xxhash64(*fields).alias("hash")))
-            stored = stored.join(hashes, F.xxhash64(*fields) == F.col("hash"), "left_semi")
-        unseen = (
-            purchases.withColumn("is_stored", F.lit(False))
-            .unionByName(stored.withColumn("is_stored", F.lit(True)))
-            .groupBy(*fields)
-            .agg(F.min("insert_date").alias("insert_date"), F.bool_or("is_stored").alias("seen"))
-            .where(~F.col("seen"))
-            .select(*PURCHASES.names, sale_week)
-        )
+        weeks = [week for (week,) in purchases.select(sale_week).distinct().collect()]
+        distinct = purchases.groupBy(*fields).agg(F.min("insert_date").alias("insert_date"))
+        unseen = join_null_safe(distinct, self.read(weeks).select(fields), fields, "left_anti")
+        unseen = unseen.select(*PURCHASES.names, sale_week)
         writer = cluster_by_date(unseen, "sale_week").write.partitionBy("sale_week")
         writer.parquet(self._folder.path, mode="append")
 

@@ -15,8 +15,11 @@ from lakemetrics.operators.behavior import (
     as_behavior_metric,
     sum_activity,
 )
-from lakemetrics.schemas import declare
+from lakemetrics.schemas import BEHAVIOR_METRIC, declare
+from lakemetrics.sources.files import Folder
+from lakemetrics.sources.readers import scan_parquet_history
 from lakemetrics.sources.versioned import VersionedTable
+from lakemetrics.sources.writers import replace_dates
 from lakemetrics.streaming.runner import maintain
 
 HOURLY_REVENUE = declare(
@@ -56,20 +59,31 @@ class LiveHourlyRevenue:
 class LiveBehaviorMetric:
     """The behaviour metric, from a stream of purchases and a stream of reviews.
 
-    The table holds both sides' sums for every customer and date. A row is kept for as long as it
-    takes the other side to arrive, and shows in the metric from then on.
+    A versioned table holds both sides' sums for every customer and date, for as long as it
+    takes the other side to arrive. The folder ``metric`` is the metric table itself: plain Parquet
+    in dated folders, which any SQL can read. A batch rewrites the dates that it touches in both.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.table = VersionedTable(spark, root, ACTIVITY, "insert_date")
+        self.sums = VersionedTable(spark, root, ACTIVITY, "insert_date")
+        self.metric = Folder(spark, f"{root}/metric")
 
     def follow(
         self, purchases: DataFrame, reviews: DataFrame, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
         """Start upserting the customers and dates that each batch of either stream changes."""
+
+        def upsert(dates: list[str]) -> None:
+            replace_dates(as_behavior_metric(self.sums.read(dates)), self.metric.path)
+
+        self.metric.create()
         rows = activity(purchases, reviews).where(not_null(*CUSTOMER_DAY))
-        return maintain(rows, self.table, sum_activity, sum_activity, checkpoint, interval)
+        return maintain(rows, self.sums, sum_activity, sum_activity, checkpoint, interval, upsert)
+
+    def read(self) -> DataFrame:
+        """The metric table as stored."""
+        return scan_parquet_history(self.sums.spark, self.metric.path, BEHAVIOR_METRIC)
 
-    def read(self, how: str = "inner") -> DataFrame:
-        """The metric so far. With ``how="left"`` it includes buyers who have not reviewed yet."""
-        return as_behavior_metric(self.table.read(), how)
+    def read_all_buyers(self) -> DataFrame:
+        """The metric so far, including the buyers who have not reviewed yet."""
+        return as_behavior_metric(self.sums.read(), "left")

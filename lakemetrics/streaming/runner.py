@@ -51,24 +51,26 @@ def maintain(
     combine: Transform,
     checkpoint: str,
     interval: str | None = None,
+    on_change: Callable[[list[str]], None] = lambda periods: None,
 ) -> StreamingQuery:
     """Keep a table of aggregates current from a stream.
 
     ``summarize`` turns a batch into rows of the table, and ``combine`` merges such rows. A batch
     is committed under its id, so one that Spark replays after a failure is not counted again.
+    ``on_change`` is then told the periods that the batch touched, also after a replay.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"{query_id}-{batch_id}"
-        if table.has_applied(label):
-            return
         with scratch_scope(batch.sparkSession):
             summary = summarize(batch).persist()
             try:
-                stored = table.read(table.periods_in(summary))
-                table.replace(combine(summary.unionByName(stored)), label=label)
+                periods = table.periods_in(summary)
+                if not table.has_applied(label):
+                    table.replace(combine(summary.unionByName(table.read(periods))), label=label)
             finally:
                 summary.unpersist()
+            on_change(periods)
 
     return start(stream.writeStream.foreachBatch(apply), checkpoint, interval)

@@ -142,7 +142,8 @@ def _purchase_lines(pick: Callable) -> list[tuple]:
         return ",".join([*fields, "extra"][: pick([8] * 12 + [0, 1, 5, 9])])
 
     def file() -> tuple:
-        lines = [line() for _ in range(60)] + [header, "", "   ", ",,,,,,,"]
+        lines = [line() for _ in range(60)] + [header, "", "   ", ",,,,,,,", "\t", " \t\x01"]
+        lines += [",".join([*good[:5], price, *good[6:]]) for price in ("1e3", ".5")]
         return pick(DAYS[:4]), 1, [pick([header, "", None]), *lines]
 
     return numbered_lines(*(file() for _ in range(8)), (DAYS[5], 1, [header]))

@@ -58,6 +58,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def sql_beside(query: Callable, name: str) -> str:
+    return Path(inspect.getfile(query)).with_name(f"{name}.sql").read_text("utf-8")
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan, which is the final one if the DataFrame has been collected."""
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
@@ -72,8 +76,7 @@ def compare_side_by_side(
     """
 
     def compare(data_dir: str, name: str) -> None:
-        sql = Path(inspect.getfile(queries[name])).with_name(f"{name}.sql").read_text("utf-8")
-        result = queries[name](spark, data_dir)
+        sql, result = sql_beside(queries[name], name), queries[name](spark, data_dir)
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
         assert_matches_sql(result, sql, data_dir)
 

@@ -79,6 +79,8 @@ def test_upload_commands(spark, run, lake, in_lake, tmp_path):
     write_file(uploads / "insert_date=2021-05-23" / "a.csv", "id,loan_category", "1,A")
     write_file(uploads / "insert_date=2021-05-24" / "a.csv", "id,loan_type", "1,B")
     assert run("catch-up", uploads=uploads, start="2021-05-23", **in_lake) == BAD_DELIVERY
+    assert run("publish-uploads", uploads=uploads, **in_lake) == BAD_DELIVERY
+    assert rows_of(read_stage(spark, lake)) == [("A", 1, "2021-05-23")]
     write_file(uploads / "insert_date=2021-05-24" / "a.csv", "loan_category,id", "B,1")
     # Made up for the test: a file that would fail any run which opened the finished date again.
     write_file(uploads / "insert_date=2021-05-23" / "b.csv.gz", "not gzip")
@@ -92,21 +94,41 @@ def test_upload_commands(spark, run, lake, in_lake, tmp_path):
     assert spark.read.parquet(str(tmp_path / "differences")).isEmpty()
 
 
+def test_schedule_and_upkeep_commands(spark, run, lake, in_lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    for day in (23, 24, 25):
+        folder = inbox / f"insert_date=2021-05-{day}"
+        write_file(folder / "a.csv", "loan_id,customerid,loan_category", f"1,{day},A")
+    first = {"source": inbox / "insert_date=2021-05-23" / "a.csv", "run_date": "2021-05-23"}
+    assert run("daily", archive_to=tmp_path / "done", **first, **in_lake) == 0
+    last = {"inbox": inbox, "run_date": "2021-05-25", "archive_to": tmp_path / "done", **in_lake}
+    assert run("scheduled", **last) == BAD_DELIVERY
+    assert run("scheduled", "--with-missed-days", **last) == 0
+    assert not list(inbox.rglob("*.csv"))
+
+    assert run("archive", cutoff="2021-05-24", **in_lake) == run("repair", **in_lake) == 0
+    assert run("feed", **in_lake) == run("feed", refresh="2021-05-24", **in_lake) == 0
+    assert run("erase", cutoff="2021-05-25", **in_lake) == 0
+    assert run("loans", save=tmp_path / "loans", **in_lake) == 0
+    loans = spark.read.parquet(str(tmp_path / "loans")).select("customerid", "zone")
+    assert rows_of(loans) == [(None, "archive"), (None, "raw"), (25, "raw")]
+
+
 def test_warehouse_commands(spark, run, lake, in_lake, capsys):
     lines = ["header", "i1,a,mug,2,,1.5,7,Velmora", "too,short"]
     write_file(f"{lake.stage_purchases}/insert_date=2021-05-23/a.csv", *lines)
     store_reviews(frame(spark, REVIEWS, [("7", True, "2021-05-23")]), lake, "first")
     assert run("setup", **in_lake) == run("load-purchases", **in_lake) == 0
-    assert spark.table(lake.table("user_purchase")).count() == 2
+    purchases = lake.table("user_purchase_staging")
+    assert spark.table(purchases).count() == 2
     assert run("quarantine", "--strict", **in_lake) == BAD_DELIVERY
     assert run("quarantine", **in_lake) == 0
-    assert spark.table(lake.table("user_purchase")).count() == 1
+    assert spark.table(purchases).count() == 1
 
     table = lake.table("user_behavior_metric")
-    folders = {"purchases": lake.stage_purchases, "reviews": lake.stage_reviews}
-    assert run("load-metric", table=table, **folders) == 0
-    spark.sql(f"DROP TABLE {lake.table('user_purchase')}")
-    text = f"SELECT -amount_spent FROM IDENTIFIER(:t) NATURAL JOIN {lake.table('user_purchase')}"
+    assert run("load-metric", **in_lake) == 0
+    spark.sql(f"DROP TABLE {purchases}")
+    text = f"SELECT -amount_spent FROM IDENTIFIER(:t) NATURAL JOIN {purchases}"
     assert run("sql", text=text, param=f"t={table}", **in_lake) == 0
     assert "-3.00000" in capsys.readouterr().out
 

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from lakemetrics.errors import DataQualityError
 from lakemetrics.plans.backfill import backfill, reconcile_stage
@@ -19,7 +18,7 @@ from lakemetrics.plans.catch_up import (
     read_caught_up,
 )
 from lakemetrics.plans.daily import daily_pipeline, track_loans
-from lakemetrics.plans.loan_tables import export_sorted, loan_change_feed, refresh_change_feed
+from lakemetrics.plans.loan_tables import export_sorted
 from lakemetrics.plans.raw import land_uploads
 from lakemetrics.plans.stage import (
     SERVING_TABLE,
@@ -43,7 +42,6 @@ from tests.builders import (
     file_lines,
     files_under,
     frame,
-    loans,
     write_file,
 )
 from tests.compare import in_order, rows_of
@@ -237,7 +235,7 @@ def test_catching_up_discards_what_a_stopped_run_left(spark, lake, monkeypatch):
 
     files = [(day, 1, [HEADER, "1,HALF DONE"]) for day in (MAY_23, MAY_24)]
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr("lakemetrics.plans.backfill.serve_dates", stop)
+        patch.setattr("lakemetrics.plans.stage.serve_dates", stop)
         catch_up(file_lines(spark, *files), lake, MAY_23)
     assert rows_of(read_caught_up(spark, lake)) == []
 
@@ -251,12 +249,14 @@ def test_catching_up_discards_what_a_stopped_run_left(spark, lake, monkeypatch):
     assert served(spark, lake) == [("A", 1, "2021-05-23"), ("B", 1, "2021-05-24")]
 
 
-@pytest.mark.parametrize("layout", Layout)
-def test_a_stage_of_mixed_layouts_is_not_served_in_part(spark, lake, layout):
+def test_a_stage_of_mixed_layouts_is_neither_served_nor_written(spark, lake, tmp_path):
     for present in Layout:
         Path(date_folder(lake.stage_tracker, MAY_23, present)).mkdir(parents=True)
     with pytest.raises(ValueError, match="migrate"):
-        define_serving_table(spark, lake, layout)
+        define_serving_table(spark, lake)
+    with pytest.raises(ValueError, match="migrate"):
+        daily_pipeline(spark, write_file(tmp_path / "in.csv", HEADER, "1,A"), lake, MAY_24)
+    assert files_under(lake.root) == {}
 
 
 def test_migration_keeps_the_copy_written_last_and_only_reads_the_old_stage(spark, tmp_path):
@@ -276,20 +276,6 @@ def test_migration_keeps_the_copy_written_last_and_only_reads_the_old_stage(spar
     assert files_under(old) == before
 
 
-def test_a_feed_refreshed_date_by_date_equals_a_full_one(spark, tmp_path):
-    snapshots = loans(
-        spark,
-        *((MAY_23, 1, "A"), (MAY_23, 2, "A"), (MAY_24, 1, "B")),
-        *((MAY_25, 1, "B"), (MAY_26, 1, "B"), (MAY_26, 2, None)),
-    )
-    arrived = []
-    for day in (MAY_25, MAY_23, MAY_26, MAY_24):
-        arrived.append(day)
-        refresh_change_feed(snapshots.where(F.col("insert_date").isin(arrived)), str(tmp_path), day)
-    full = loan_change_feed(snapshots)
-    assert rows_of(spark.read.parquet(str(tmp_path)).select(full.columns)) == rows_of(full)
-
-
 def test_export_files_keep_the_order(spark, awkward_dir, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     export_sorted(datasets.loan_extract(spark, awkward_dir), str(tmp_path))

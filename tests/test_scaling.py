@@ -1,6 +1,7 @@
 """What the plans must keep to stay viable on a cluster: pruning, few shuffles, split hot keys."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark import TaskContext
@@ -10,16 +11,19 @@ from lakemetrics.operators.behavior import customer_behavior_metric
 from lakemetrics.operators.positions import with_position
 from lakemetrics.operators.tracker import category_tracker
 from lakemetrics.operators.uploads import upload_counts
-from lakemetrics.plans.loan_tables import loan_category_history
-from lakemetrics.plans.stage import publish_counts, read_history
+from lakemetrics.plans.backfill import backfill
+from lakemetrics.plans.layouts import publish_counts
+from lakemetrics.plans.loan_tables import loan_category_history, loan_change_feed
+from lakemetrics.plans.stage import read_history
 from lakemetrics.queries import QUERIES
-from lakemetrics.reports.dashboard.series import category_trend
+from lakemetrics.reports.dashboard.series import category_trend, latest_snapshot
 from lakemetrics.schemas import LOAN_TRACKER
 from lakemetrics.sources import datasets
+from lakemetrics.sources.folders import Layout, date_folder
 from lakemetrics.sources.readers import scan_snapshot
 from lakemetrics.sources.scratch import materialize
 from lakemetrics.sources.writers import land_snapshot
-from tests.builders import MAY_23, frame
+from tests.builders import MAY_23, frame, write_file
 from tests.compare import plan_of, rows_of
 
 
@@ -49,6 +53,36 @@ def test_a_date_range_prunes_the_stage(spark, lake):
     assert re.search(r"PartitionFilters: \[.*2021-05-24", plan)
 
 
+def test_the_latest_snapshot_reads_and_counts_only_its_dates(spark, awkward_dir, lake):
+    counts = frame(spark, LOAN_TRACKER, [("A", 1, "2021-05-23"), ("A", 2, "2021-05-24")])
+    publish_counts(counts, lake.stage_tracker)
+    on_the_stage = plan_of(latest_snapshot(read_history(spark, lake)))
+    assert re.search(r"PartitionFilters: .*05-24", on_the_stage)
+    plan = plan_of(QUERIES["latest_snapshot"](spark, awkward_dir))
+    assert "In(insert_date, [2021-05-31,2021-06-20,2021-07-22])" in plan
+
+
+def test_a_backfill_takes_no_more_jobs_for_more_dates(spark, lake):
+    days = [MAY_23 + timedelta(n) for n in range(16)]
+    for day in days:
+        folder = date_folder(lake.raw_loans, day, list(Layout)[day.day % 2])
+        write_file(f"{folder}/a.csv", f"field{day.day},loan_category", "1,A")
+
+    def jobs_until(last) -> int:
+        spark.sparkContext.setJobGroup(group := f"{lake.namespace}-{last}", "backfill")
+        backfill(spark, lake, MAY_23, last)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_until(days[-1]) <= jobs_until(days[1]) + 1
+
+
+def test_the_change_feed_folds_days_before_its_first_shuffle(spark, awkward_dir):
+    plan = plan_of(loan_change_feed(datasets.loan_snapshots(spark, awkward_dir)))
+    before_any_loan_moves = plan[plan.index("(1) Scan") : plan.index("hashpartitioning(loan_id")]
+    assert "partial_bit_or" in before_any_loan_moves and "Sort" not in before_any_loan_moves
+
+
 def test_the_metric_takes_one_shuffle_and_no_join(spark, awkward_dir):
     tables = datasets.purchases(spark, awkward_dir), datasets.reviews(spark, awkward_dir)
     plan = plan_of(customer_behavior_metric(*tables))

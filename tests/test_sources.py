@@ -22,12 +22,12 @@ from lakemetrics.sources.readers import (
     scan_reviews,
     scan_snapshot,
 )
-from lakemetrics.sources.scratch import materialize, scratch_scope, shared_folder
+from lakemetrics.sources.scratch import freeze, materialize, scratch_scope, shared_folder
 from lakemetrics.sources.writers import (
-    add_bare_dates,
     land_snapshot,
     land_text,
     publish_partition,
+    replace_bare_dates,
     write_parquet,
 )
 from tests.builders import MAY_23, MAY_24, files_under, frame, write_file
@@ -106,14 +106,15 @@ def test_writing_replaces_everything_whatever_the_session_says(spark, tmp_path,
     assert rows_of(spark.read.parquet(str(tmp_path))) == [(0, 2)]
 
 
-def test_bare_folders_are_added_but_never_replaced(spark, tmp_path):
-    rows, root = [("A", 1, "2021-05-23"), ("A", 2, "2021-05-24")], str(tmp_path)
-    add_bare_dates(frame(spark, LOAN_TRACKER, rows), root)
-    with pytest.raises(FileExistsError, match="2021-05-24"):
-        add_bare_dates(frame(spark, LOAN_TRACKER, [("B", 1, "2021-05-22"), rows[1]]), root)
+def test_bare_folders_are_replaced_or_cleared_and_the_old_ones_kept(spark, lake):
+    rows, root = [("A", 1, "2021-05-23"), ("A", 2, "2021-05-24")], lake.stage_tracker
+    replace_bare_dates(frame(spark, LOAN_TRACKER, rows), root, lake.retired)
+    new = [("B", 1, "2021-05-24")]
+    replace_bare_dates(frame(spark, LOAN_TRACKER, new), root, lake.retired, [MAY_23])
     assert stored_dates(spark, root, Layout.BARE) == [MAY_23, MAY_24]
     assert stored_dates(spark, root, Layout.KEYED) == []
-    assert rows_of(scan_parquet_history(spark, root, LOAN_TRACKER, Layout.BARE)) == rows
+    assert rows_of(scan_parquet_history(spark, root, LOAN_TRACKER, Layout.BARE)) == new
+    assert rows_of(scan_parquet_history(spark, lake.retired, LOAN_TRACKER, Layout.BARE)) == rows
 
 
 def test_reviews_are_read_from_folders_of_any_depth(spark, tmp_path):
@@ -131,6 +132,18 @@ def test_delimited_text_is_read_by_position_and_keeps_bad_rows(spark, tmp_path):
     ]
 
 
+def test_only_line_one_and_lines_of_spaces_are_skipped(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.openCostInBytes": "1"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    data = ["\t", "header", "\x01", *(f"line {n}" for n in range(20))]
+    for number, first in enumerate(["header", "", "\t"]):
+        write_file(tmp_path / f"{number}.csv", first, *data, "  ")
+        write_file(tmp_path / f"short{number}.csv", first)
+    scanned = scan_delimited(spark, str(tmp_path), PURCHASE_FIELDS).select("invoiceno")
+    assert rows_of(scanned) == in_order(zip(data * 3))
+    assert scanned.where("invoiceno = 'header'").count() == 3
+
+
 def test_delimited_text_takes_another_separator_and_time_format(spark, tmp_path):
     path = write_file(tmp_path / "purchases.txt", "i1||||3/14/2021 2:26|2", "i2||||never|3")
     rows = scan_delimited(spark, path, PURCHASE_FIELDS, "|", False, "M/d/yyyy H:mm")
@@ -161,6 +174,13 @@ def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path, configu
     assert scanned.select("file_id").distinct().count() == 2
 
 
+def test_replaced_uploads_need_not_be_opened(spark, tmp_path):
+    day = tmp_path / "insert_date=2021-05-23"
+    write_file(day / "uploaded_at=2021-05-24 09%3A00%3A00" / "a.csv.gz", "not gzip")
+    write_file(day / "uploaded_at=2021-05-24 10%3A00%3A00" / "a.csv", "latest")
+    assert scan_file_lines(spark, str(tmp_path), only_latest=True).first().line_text == "latest"
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None)
     folder = shared_folder(spark).removeprefix("file:")
@@ -180,6 +200,15 @@ def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
     assert [*on_disk(before), *on_disk(inside), *on_disk(after)] == [True, False, True]
 
 
+def test_a_scope_removes_its_checkpoints(spark):
+    freeze(spark.range(3))
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(checkpoints.glob("rdd-*"))
+    with scratch_scope(spark):
+        assert freeze(spark.range(3)).count() == 3
+    assert set(checkpoints.glob("rdd-*")) == before != set()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

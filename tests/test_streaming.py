@@ -77,17 +77,36 @@ def test_each_loan_file_is_taken_once(spark, tmp_path, root, progress):
     assert len(list(inbox.rglob("*.csv"))) == 2
 
 
-def test_consumed_files_can_be_moved_out_of_the_inbox(spark, tmp_path, root, progress, configure):
-    configure({"spark.sql.streaming.fileSource.cleaner.numThreads": "0"})
+def test_one_drained_run_moves_every_file_out_of_the_inbox(spark, tmp_path, root, progress):
     inbox, archive = tmp_path / "inbox", tmp_path / "archive"
-    for name in ("a.csv", "b.csv"):
+    for name in ("a.csv", "late/b.csv"):
         write_file(inbox / name, ",".join(LOAN_SNAPSHOTS.names), "1,,,,,,2021-05-23")
-        query = ingest_incremental(spark, str(inbox), LOAN_SNAPSHOTS, root, progress, str(archive))
-        query.awaitTermination()
-    assert not (inbox / "a.csv").exists() and list(archive.rglob("a.csv"))
+        ingest_incremental(spark, str(inbox), LOAN_SNAPSHOTS, root, progress, str(archive))
+        assert not list(inbox.rglob("*.csv")) and list(archive.rglob(name))
     assert spark.read.parquet(root).count() == 2
 
 
+def test_a_failed_run_leaves_its_files_in_the_inbox(spark, tmp_path, root, progress):
+    file = Path(write_file(tmp_path / "inbox" / "a.csv", "a,b,c,d,e,f,g", "1,,,,,,2021-05-23"))
+    with pytest.raises(StreamingQueryException):
+        ingest_incremental(spark, str(file.parent), LOAN_SNAPSHOTS, root, progress, f"{root}.done")
+    assert file.exists()
+
+
+def test_a_backlog_is_taken_in_bounded_batches(spark, tmp_path, root, progress):
+    inbox, days = tmp_path / "inbox", (MAY_23, MAY_24)
+    for n in range(6):
+        lines = (f"{n},,,,,,{day}" for day in days)
+        size = Path(write_file(inbox / f"{n}.csv", ",".join(LOAN_SNAPSHOTS.names), *lines)).stat()
+    options = {"max_batch_bytes": 2 * size.st_size, "mixed_dates": True}
+    query = ingest_incremental(spark, str(inbox), LOAN_SNAPSHOTS, root, progress, **options)
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [4, 4, 4]
+    stored = spark.read.parquet(root).select("loan_id", "insert_date")
+    assert rows_of(stored) == [(n, day) for n in range(6) for day in days]
+    assert len(stored.inputFiles()) == 3 * len(days)
+
+
 def test_live_counts_equal_batch_counts(spark, awkward_dir, tmp_path, root, progress, replayed):
     snapshots = datasets.loan_snapshots(spark, awkward_dir)
     inbox, tracker = Inbox(spark, tmp_path / "in", LOAN_SNAPSHOTS), LiveTracker(spark, root)
@@ -128,13 +147,10 @@ def test_the_newest_upload_wins_whatever_the_order(spark, tmp_path, root, progre
     assert arrive(5, "loan_category", "A") == []
 
 
-@pytest.mark.parametrize("small_batch", [0, 10_000])
-def test_each_purchase_line_is_stored_once(
-    spark, awkward_dir, tmp_path, root, progress, replayed, small_batch
-):
+def test_each_purchase_line_is_stored_once(spark, awkward_dir, tmp_path, root, progress, replayed):
     purchases = datasets.purchases(spark, awkward_dir)
     inbox = Inbox(spark, tmp_path / "in", PURCHASES)
-    unique = UniquePurchases(spark, root, small_batch)
+    unique = UniquePurchases(spark, root)
     for part in purchases.randomSplit([1.0, 1.0], seed=1):
         inbox.deliver(part)
         replayed(lambda: unique.follow(inbox.stream, progress), UniquePurchases, "append")
@@ -171,5 +187,6 @@ def test_either_side_of_the_metric_may_come_first(
         inbox.deliver(rows)
         replayed(lambda: metric.follow(bought.stream, reviewed.stream, progress))
         assert metric.read().isEmpty() == (rows is early)
-    for how in ("inner", "left"):
-        assert rows_of(metric.read(how)) == rows_of(customer_behavior_metric(*tables, how))
+    by_sql = spark.sql(f"SELECT * FROM parquet.`{root}/metric`")
+    assert rows_of(metric.read()) == rows_of(by_sql) == rows_of(customer_behavior_metric(*tables))
+    assert rows_of(metric.read_all_buyers()) == rows_of(customer_behavior_metric(*tables, "left"))

@@ -1,57 +1,77 @@
 """Tables whose dates are swapped in one step, and the jobs that publish and merge through them."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date, timedelta
 from threading import Barrier
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
-from lakemetrics.plans.atomic import AtomicTracker
+from lakemetrics import Lake
+from lakemetrics.plans.backfill import backfill
+from lakemetrics.plans.daily import daily_pipeline
+from lakemetrics.plans.layouts import open_stage
+from lakemetrics.plans.stage import (
+    SERVING_TABLE,
+    define_serving_table,
+    publish_dates,
+    read_history,
+    read_stage,
+)
+from lakemetrics.plans.uploads import publish_uploads
 from lakemetrics.plans.upserts import CurrentLoans, CustomerSpend
+from lakemetrics.reports.dashboard.series import category_trend
 from lakemetrics.schemas import LOAN_TRACKER
 from lakemetrics.sources import datasets
 from lakemetrics.sources.files import Folder
-from tests.builders import MAY_23, MAY_24, MAY_25, MAY_26, frame, loans
+from lakemetrics.sources.writers import land_snapshots
+from tests.builders import MAY_23, MAY_24, MAY_25, MAY_26, file_lines, frame, loans, write_file
 from tests.compare import rows_of
 
 
 @pytest.fixture
-def tracker(spark, tmp_path) -> AtomicTracker:
-    return AtomicTracker(spark, str(tmp_path))
+def versioned(lake) -> Lake:
+    return replace(lake, stage_layout="versioned")
 
 
-def counts(spark, *categories):
-    return frame(spark, LOAN_TRACKER, [(category, 1) for category in categories])
+def publish(spark, lake, day, *categories):
+    counts = frame(spark, LOAN_TRACKER, [(category, 1, str(day)) for category in categories])
+    publish_dates(counts, lake, [day])
 
 
 def stop_before_commit(*_):
     raise OSError("stopped")
 
 
-def test_a_query_keeps_its_version_while_dates_are_replaced_and_cleared(spark, tracker):
-    assert rows_of(tracker.read()) == []
-    tracker.publish(counts(spark, "A"), MAY_23)
-    tracker.publish(counts(spark, "B"), MAY_24)
-    begun = tracker.read()
-    tracker.publish(counts(spark, "C"), MAY_23)
-    tracker.publish(counts(spark), MAY_24)
-
-    assert rows_of(begun) == [("A", 1, "2021-05-23"), ("B", 1, "2021-05-24")]
-    assert rows_of(tracker.read()) == [("C", 1, "2021-05-23")]
-    unused = tracker.table.unused_folders()
+def test_a_dashboard_keeps_its_version_while_jobs_replace_dates(spark, lake, versioned, tmp_path):
+    source = write_file(tmp_path / "old.csv", "loan_category", "A")
+    for day in (MAY_23, MAY_24):
+        daily_pipeline(spark, source, versioned, day)
+    # From here on nothing names the layout: the jobs find it in the lake.
+    begun = category_trend(read_history(spark, lake))
+    daily_pipeline(spark, write_file(tmp_path / "new.csv", "loan_category", "C"), lake, MAY_23)
+    publish_uploads(file_lines(spark, (MAY_24, 1, ["loan_category"])), lake)
+
+    assert rows_of(begun) == [("A", MAY_23, 1, 1), ("A", MAY_24, 1, 2)]
+    current, table = read_stage(spark, lake), spark.table(lake.table(SERVING_TABLE))
+    assert rows_of(current) == rows_of(table) == [("C", 1, "2021-05-23")]
+    assert rows_of(spark.table(define_serving_table(spark, lake))) == rows_of(current)
+    unused = open_stage(spark, lake).table.unused_folders()
     assert len(unused) == 2
-    assert not any(folder in file for folder in unused for file in tracker.read().inputFiles())
+    assert not any(folder in unquote(file) for folder in unused for file in current.inputFiles())
 
 
-def test_rows_are_stored_in_the_declared_types(spark, tracker):
-    tracker.publish(frame(spark, "count decimal(30,0), loan_category int", [(2, 7)]), MAY_23)
-    assert rows_of(tracker.read()) == [("7", 2, "2021-05-23")]
+def test_rows_are_stored_in_the_declared_types(spark, versioned):
+    schema = "count decimal(30,0), loan_category int, insert_date date"
+    publish_dates(frame(spark, schema, [(2, 7, MAY_23)]), versioned, [MAY_23])
+    assert rows_of(read_stage(spark, versioned)) == [("7", 2, "2021-05-23")]
 
 
-def test_runs_that_commit_at_the_same_moment_all_take_effect(spark, tracker, monkeypatch):
+def test_runs_that_commit_at_the_same_moment_all_take_effect(spark, versioned, monkeypatch):
     days = [MAY_23, MAY_24, MAY_25]
-    tracker.publish(counts(spark, "old"), MAY_24)
+    publish(spark, versioned, MAY_24, "old")
     together, write_json = Barrier(len(days)), Folder.write_json
 
     def write_together(*args):
@@ -60,27 +80,32 @@ def test_runs_that_commit_at_the_same_moment_all_take_effect(spark, tracker, mon
 
     with monkeypatch.context() as patch, ThreadPoolExecutor(len(days)) as pool:
         patch.setattr(Folder, "write_json", write_together)
-        list(pool.map(tracker.publish, [counts(spark, "new")] * len(days), days))
-    assert rows_of(tracker.read()) == [("new", 1, str(day)) for day in days]
-    tracker.publish(counts(spark, "new"), MAY_26)
-    assert rows_of(tracker.read()) == [("new", 1, str(day)) for day in [*days, MAY_26]]
+        list(pool.map(lambda day: publish(spark, versioned, day, "new"), days))
+    assert rows_of(read_stage(spark, versioned)) == [("new", 1, str(day)) for day in days]
+    publish(spark, versioned, MAY_26, "new")
+    assert rows_of(read_stage(spark, versioned)) == [("new", 1, str(d)) for d in [*days, MAY_26]]
 
 
-def test_readers_never_see_a_date_half_replaced(spark, tracker):
+def test_readers_never_see_a_date_half_replaced(spark, lake, versioned):
     days = [MAY_23 + timedelta(n) for n in range(10)]
 
-    def snapshots(categories):
-        return loans(spark, *((day, 1, category) for day in days for category in categories))
+    def land(categories):
+        rows = ((day, 1, category) for day in days for category in categories)
+        land_snapshots(loans(spark, *rows), lake.raw_loans)
 
     def poll():
         seen = dict.fromkeys(map(str, days), "")
-        for category, _, day in rows_of(tracker.read()):
+        for category, _, day in rows_of(read_stage(spark, lake)):
             seen[day] += category
         return set(seen.values())
 
-    tracker.publish_snapshots(snapshots("ABC"))
+    land("ABC")
+    with pytest.raises(ValueError, match="versioned"):
+        backfill(spark, lake, days[0], days[-1], parallel_runs=3)
+    backfill(spark, versioned, days[0], days[-1])
+    land("XY")
     with ThreadPoolExecutor(1) as pool:
-        publishing = pool.submit(tracker.publish_snapshots, snapshots("XY"), 3)
+        publishing = pool.submit(backfill, spark, lake, days[0], days[-1], parallel_runs=3)
         while not publishing.done():
             assert poll() <= {"ABC", "XY"}
     assert publishing.result() == days

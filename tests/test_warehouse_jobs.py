@@ -1,5 +1,6 @@
 """The jobs that load purchases and reviews. The damaged lines are made up for the tests."""
 
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
@@ -17,16 +18,18 @@ from lakemetrics.plans.purchases import (
 )
 from lakemetrics.plans.warehouse import (
     METRIC_TABLE,
-    STAGING_TABLE,
+    attach_lake,
     define_review_table,
     describe_warehouse,
     load_metric_from_files,
+    metric_table,
     set_up_warehouse,
     store_reviews,
 )
 from lakemetrics.schemas import REVIEWS
 from lakemetrics.sources.folders import date_folder
 from lakemetrics.sources.lines import scan_file_lines
+from lakemetrics.sources.scratch import unique_name
 from tests.builders import MAY_23, MAY_24, file_lines, files_under, frame, write_file
 from tests.compare import rows_of
 
@@ -46,7 +49,7 @@ def delivered(spark, lake):
 
 def load_metric(spark, lake, review_folder=None):
     reviews = review_folder or lake.stage_reviews
-    return load_metric_from_files(spark, lake.stage_purchases, reviews, lake.table(METRIC_TABLE))
+    return load_metric_from_files(spark, lake.stage_purchases, reviews, metric_table(spark, lake))
 
 
 def test_setup_empties_the_metric_and_never_touches_delivered_files(spark, delivered):
@@ -60,11 +63,40 @@ def test_setup_empties_the_metric_and_never_touches_delivered_files(spark, deliv
         ("user_behavior_metric", "managed", 5, None, 0),
         ("user_purchase_staging", "external", 9, "insert_date", 2),
     ]
-    staged = spark.table(delivered.table(STAGING_TABLE))
+    staged = spark.table(delivered.table(PURCHASE_TABLE))
     assert rows_of(staged) == [(*TYPED, MAY_23), (*TYPED, MAY_24)]
     assert files_under(delivered.folder("stage")) == before
 
 
+def test_the_staging_table_is_strict_keeps_every_line_and_sees_late_files(spark, delivered):
+    set_up_warehouse(spark, delivered)
+    lines = ["\t", GOOD.replace("1.5", "1e3"), GOOD.replace("1.5", ".5")]
+    write_file(f"{date_folder(delivered.stage_purchases, MAY_24)}/late.csv", "header", *lines)
+    untouched = files_under(date_folder(delivered.typed_purchases, MAY_23))
+    set_up_warehouse(spark, delivered)
+    staged = spark.table(delivered.table("user_purchase_staging")).select("invoiceno", "unitprice")
+    assert rows_of(staged) == [("\t", None), *[("i1", None)] * 2, *[("i1", 1.5)] * 2]
+    assert files_under(date_folder(delivered.typed_purchases, MAY_23)) == untouched
+
+
+def test_the_warehouse_outlives_its_catalog(spark, delivered):
+    def with_an_empty_catalog():
+        return replace(delivered, namespace=unique_name("later"))
+
+    for _ in range(2):
+        set_up_warehouse(spark, with_an_empty_catalog())
+        loaded = rows_of(load_metric(spark, with_an_empty_catalog()))
+    before, reopened = files_under(delivered.root), with_an_empty_catalog()
+    for _ in range(2):
+        attach_lake(spark, reopened)
+    metric = spark.table(reopened.table(METRIC_TABLE))
+    assert rows_of(metric) == loaded != []
+    assert (METRIC_TABLE, "managed", 5, None, 2) in rows_of(describe_warehouse(spark, reopened))
+    assert files_under(delivered.root) == before
+    stored = [path for path in files_under(delivered.warehouse) if path.suffix == ".parquet"]
+    assert len(stored) == len(metric.inputFiles())
+
+
 def test_a_delivery_of_reviews_replaces_only_itself(spark, delivered):
     for cid in ("8", "9"):
         store_reviews(frame(spark, REVIEWS, [(cid, None, "2021-05-23")]), delivered, "../late")
