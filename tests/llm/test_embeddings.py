@@ -67,7 +67,7 @@ def test_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     alone += [[math.nan, 1.0], [-3.0, -4.0], [3.0, 4.0, 0.0], [1.0] * 3000]
     linked = [[3.0, 4.0], [3.0, 4.0], [3e200, 4e200], [3e-200, 4.1e-200]]
-    rows = [*enumerate(linked), *enumerate(alone, 4), (1, [3.0, 4.0]), (2, None), (None, [3.0, 4.0])]
+    rows = [*enumerate(linked + alone), (1, [3.0, 4.0]), (2, None), (None, [3.0, 4.0])]
     found = near_duplicate_vectors(with_working_names(frame(spark, VECTORS, rows)))
     assert rows_of(found) == [
         *((n, 3, 0, n == 0) for n in range(4)),

@@ -27,7 +27,7 @@ def pieces_of(rows: list[tuple], capacity: int) -> list[tuple]:
 
 
 def check_packing(placed: list[tuple], rows: list[tuple], capacity: int = 1024) -> list[int]:
-    """Check the pieces, and that they lie without gaps or overlaps. Returns the sequences' sizes."""
+    """Check the pieces, and that they lie without gaps or overlaps. Returns sequence sizes."""
     assert [row[:5] for row in placed] == pieces_of(rows, capacity)
     filled = defaultdict(int)
     for sequence, offset, length in sorted((row[5], row[6], row[3]) for row in placed):

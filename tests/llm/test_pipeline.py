@@ -24,7 +24,8 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     rows = [(doc, text, f"s{doc % 4}") for doc, text in (CLEAN | TOXIC | COPIES | LEAK).items()]
     docs = with_working_names(frame(spark, DOCUMENTS, rows + ODD_ROWS))
-    docs.selectExpr("*", "bigint(length(text)) n_chars").write.parquet(f"{folder}/documents.parquet")
+    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(doc, int(doc in TOXIC)) for doc in CLEAN | TOXIC if doc % 3]
     frame(spark, "doc_id bigint, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
