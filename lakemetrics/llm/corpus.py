@@ -45,14 +45,16 @@ def number_array(numbers: Iterable[int]) -> Column:
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
 
 
-def join_by_id(docs: DataFrame, numbers: DataFrame, how: str = "inner") -> DataFrame:
-    """Join documents to a table of a few numbers per ``doc_id``.
+def join_by_id(
+    docs: DataFrame, numbers: DataFrame, how: str = "inner", key: str = "doc_id"
+) -> DataFrame:
+    """Join a large table to one of a few numbers per id.
 
-    The table is stored and counted. A short one is broadcast, which spares the texts a shuffle.
+    The latter is stored and counted. If short it is broadcast, which spares the former a shuffle.
     """
     stored = materialize(numbers)
     is_short = stored.count() <= MAX_BROADCAST_IDS
-    return docs.join(F.broadcast(stored) if is_short else stored, "doc_id", how)
+    return docs.join(F.broadcast(stored) if is_short else stored, key, how)
 
 
 def smallest_reachable(links: DataFrame, key: str) -> DataFrame:

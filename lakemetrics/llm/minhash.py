@@ -80,8 +80,10 @@ def near_duplicate_groups(
     columns are ignored, and an empty table gives an empty result.
     """
     texts = corpus.id_and_text(corpus.one_row_per_id(docs))
-    signatures = _with_original(materialize(_signatures(texts, banding)))
-    originals = signatures.where(F.col("doc_id") == F.col("original"))
+    signatures = materialize(_signatures(texts, banding))
+    sets = _with_original(signatures.drop("halves"))
+    copies = sets.where(F.col("doc_id") != F.col("original")).select("doc_id")
+    originals = corpus.join_by_id(signatures, copies, "left_anti")
     members = materialize(_in_blocks(_neighbourhoods(originals), shingles_per_block))
 
     links = _verify(texts, _own_blocks(members), banding)
@@ -92,7 +94,7 @@ def near_duplicate_groups(
         if not further.isEmpty():
             components = corpus.smallest_reachable(components.union(further), "doc_id")
 
-    placed = signatures.join(components.withColumnRenamed("doc_id", "original"), "original", "left")
+    placed = sets.join(components.withColumnRenamed("doc_id", "original"), "original", "left")
     component = F.coalesce("component_id", "original")
     kept = F.col("doc_id") == component
     return placed.select(
@@ -139,8 +141,8 @@ def _with_original(signatures: DataFrame) -> DataFrame:
     """Add the smallest id that has the same set. Only that document needs to be searched for."""
     sets = signatures.where(F.col("n_shingles") > 0).groupBy("digest")
     counted = sets.agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-    repeated = materialize(counted.where(F.col("copies") > 1).drop("copies"))
-    joined = signatures.join(repeated, "digest", "left").drop("digest")
+    repeated = counted.where(F.col("copies") > 1).drop("copies")
+    joined = corpus.join_by_id(signatures, repeated, "left", key="digest")
     return joined.withColumn("original", F.coalesce("original", "doc_id"))
 
 
@@ -152,8 +154,8 @@ def _neighbourhoods(signatures: DataFrame) -> DataFrame:
     """
     weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
     halves = signatures.select("doc_id", weight, F.explode("halves").alias("half"))
-    shared = materialize(halves.groupBy("half").count().where(F.col("count") > 1).select("half"))
-    sharers = halves.join(shared, "half", "left_semi").groupBy("doc_id", "weight")
+    shared = halves.groupBy("half").count().where(F.col("count") > 1).select("half")
+    sharers = corpus.join_by_id(halves, shared, "left_semi", key="half").groupBy("doc_id", "weight")
     listed = materialize(sharers.agg(F.sort_array(F.collect_list("half")).alias("halves")))
 
     firsts = listed.select("*", F.posexplode("halves").alias("place", "first"))
