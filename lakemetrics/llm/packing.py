@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakemetrics.llm import corpus
 from lakemetrics.llm.arrays import Batches, bounds_of, owners, small_batches, to_binary
 from lakemetrics.llm.packing_plan import Configuration, plan_sequences
-from lakemetrics.llm.tokenizing import END_OF_DOCUMENT, Encoder, share_tokenizer
+from lakemetrics.llm.tokenizing import END_OF_DOCUMENT, share_encoder
 from lakemetrics.operators.joins import join_lookup
 from lakemetrics.sources.scratch import materialize
 
@@ -76,12 +76,11 @@ def packed_pieces_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cut(texts: DataFrame, capacity: int, tokenizer_path: str | None, end_id: int) -> DataFrame:
-    definition = share_tokenizer(texts.sparkSession, tokenizer_path)
+    encoder = share_encoder(texts.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Batches) -> Batches:
-        encoder = Encoder(definition.value, end_id)
         for batch in small_batches(batches):
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             pieces = bounds_of(-(-np.diff(bounds) // capacity))
             doc, number = owners(pieces), np.arange(pieces[-1])
             cuts = np.append(0, bounds[doc + 1] - (pieces[doc + 1] - 1 - number) * capacity)

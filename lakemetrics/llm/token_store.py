@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lakemetrics.llm import corpus
 from lakemetrics.llm.arrays import Batches, bounds_of, runs_of_about, small_batches, to_binary
 from lakemetrics.llm.grammar import Grammar, pack_bits, unpack_bits
-from lakemetrics.llm.tokenizing import END_OF_DOCUMENT, ID_TYPE, Encoder, share_tokenizer
+from lakemetrics.llm.tokenizing import END_OF_DOCUMENT, ID_TYPE, share_encoder
 from lakemetrics.operators.joins import join_lookup
 from lakemetrics.sources.scratch import scratch_folder
 
@@ -53,12 +53,11 @@ class TokenStore:
         stored whole in one shard. Rows without an id are left out, rows that share one count once
         (see ``one_row_per_id``), other columns are ignored, and no rows give an empty store.
         """
-        definition = share_tokenizer(self.spark, tokenizer_path)
+        encoder = share_encoder(self.spark, tokenizer_path, end_id)
 
         def compress(batches: Batches) -> Batches:
-            encoder = Encoder(definition.value, end_id)
             for batch in small_batches(batches):
-                ids, bounds = encoder.encode(batch["text"])
+                ids, bounds = encoder().encode(batch["text"])
                 for run in runs_of_about(np.diff(bounds), shard_tokens):
                     own = bounds[run.start : run.stop + 1]
                     yield _shard(batch[run], ids[own[0] : own[-1]], np.diff(own))

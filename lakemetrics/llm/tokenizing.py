@@ -3,11 +3,11 @@
 import json
 import os
 import string
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -26,7 +26,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 ID_TYPE = np.dtype("<u4")
 
-# A task remembers the ids of words until their text adds up to this much.
+# An encoder remembers the ids of words until their text adds up to this much.
 _MEMORY_BYTES = 6 << 20
 _CALL_BYTES = 8 << 10
 # The last UTF-8 byte of each white-space character beyond ASCII.
@@ -34,13 +34,25 @@ _ENDS_OF_WIDE_SPACES = {*range(0x80, 0x8B), 0x8E, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF}
 _BEFORE_SPACE, _BEFORE_MARK = 1, 2
 
 
-def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a tokenizer file, a few megabytes whatever the corpus, to the executors.
+def share_encoder(
+    spark: SparkSession, path: str | None = None, end_id: int = END_OF_DOCUMENT
+) -> Callable[[], "Encoder"]:
+    """Broadcast a tokenizer file, and return the function by which a task gets its encoder.
 
-    The default is the byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names.
+    The file is a few megabytes whatever the corpus. The default is the byte-level vocabulary in the
+    folder that ``TOKENIZER_DIR`` names.
     """
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return spark.sparkContext.broadcast(file.read_text("utf-8"))
+    shared = spark.sparkContext.broadcast({"definition": file.read_text("utf-8")})
+
+    def worker_encoder() -> Encoder:
+        # A worker keeps its copy of a broadcast between tasks, and with it the words it has seen.
+        own = shared.value
+        if "encoder" not in own:
+            own["encoder"] = Encoder(own["definition"], end_id)
+        return own["encoder"]
+
+    return worker_encoder
 
 
 class Encoder:
