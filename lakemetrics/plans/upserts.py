@@ -55,13 +55,13 @@ class CurrentLoans:
 
         A full snapshot touches every open loan, so the table is rewritten as a whole.
         """
-        seen = snapshots.where(F.isnotnull("loan_id")).select(
-            "loan_id",
-            *RECORD,
-            F.col("insert_date").alias("first_seen"),
-            F.col("insert_date").alias("last_seen"),
+        rows, stored = snapshots.where(F.isnotnull("loan_id")), self.read().drop("is_open")
+        # A record that stays the same for days becomes one row before anything is sorted.
+        seen = rows.groupBy("loan_id", *RECORD).agg(
+            F.min("insert_date").alias("first_seen"), F.max("insert_date").alias("last_seen")
         )
-        known = seen.unionByName(self.read().drop("is_open"))
+        known = seen.unionByName(stored)
+        newest_date = latest_date(rows.select("insert_date").union(stored.select("last_seen")))
         merged = (
             known.withColumn("age", -F.unix_date("last_seen"))
             .groupBy("loan_id")
@@ -71,7 +71,7 @@ class CurrentLoans:
                 F.max("last_seen").alias("last_seen"),
             )
             .select("*", "newest.*")
-            .withColumn("is_open", F.col("last_seen") == latest_date(known, "last_seen"))
+            .withColumn("is_open", F.col("last_seen") == newest_date)
         )
         self.table.replace(merged)
 

@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemetrics.functions.dates import DateLike, as_date, periods_of, within
-from lakemetrics.operators.calendar import by_date, dense_counts, distinct_dates
-from lakemetrics.operators.tracker import daily_counts, sort_by_category
+from lakemetrics.operators.calendar import (
+    by_date,
+    dense_counts,
+    distinct_dates,
+    snapshot_calendar,
+    with_neighbour_dates,
+)
+from lakemetrics.operators.tracker import daily_counts, side_by_side, sort_by_category
 from lakemetrics.sources import datasets
 from lakemetrics.sources.scratch import materialize
 
@@ -23,9 +29,9 @@ def category_trend(
     history: DataFrame, start: DateLike | None = None, end: DateLike | None = None
 ) -> DataFrame:
     """The main chart: each category's counts from ``start`` through ``end``, in drawing order."""
-    by_date = Window.partitionBy("loan_category").orderBy("insert_date")
+    in_time = Window.partitionBy("loan_category").orderBy("insert_date")
     points = history.where(within(F.col("insert_date"), start, end)).select(
-        "loan_category", "insert_date", "count", F.row_number().over(by_date).alias("point_no")
+        "loan_category", "insert_date", "count", F.row_number().over(in_time).alias("point_no")
     )
     return sort_by_category(points, ("loan_category", "insert_date"))
 
@@ -55,18 +61,13 @@ def latest_snapshot(history: DataFrame, as_of: DateLike | None = None) -> DataFr
 
 def category_daily_change(history: DataFrame) -> DataFrame:
     """How each count moved since the previous snapshot, including categories that came or went."""
-    by_date = Window.partitionBy("loan_category").orderBy("insert_date")
+    dated = with_neighbour_dates(history, calendar := snapshot_calendar(history))
+    carried = dated.select("loan_category", F.col("next_date").alias("insert_date"), "count")
     change = F.col("count") - F.col("previous_count")
     return (
-        dense_counts(history)
-        .select(
-            "insert_date",
-            "loan_category",
-            F.lag("insert_date").over(by_date).alias("previous_date"),
-            "count",
-            F.lag("count").over(by_date).alias("previous_count"),
-        )
-        .where(F.col("count") + F.col("previous_count") > 0)
+        with_neighbour_dates(side_by_side(count=history, previous_count=carried), calendar)
+        .where(F.isnotnull("previous_date"))
+        .select("insert_date", "loan_category", "previous_date", "count", "previous_count")
         .withColumn("count_change", change)
         .withColumn("change_ratio", F.try_divide(change, "previous_count"))
     )

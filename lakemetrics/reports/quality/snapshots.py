@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakemetrics.functions.rows import nulls_last
 from lakemetrics.operators.calendar import snapshot_calendar, with_neighbour_dates
 from lakemetrics.operators.joins import join_null_safe
 from lakemetrics.schemas import CATEGORY_WIDTH
@@ -15,7 +16,8 @@ def snapshot_quality_audit(snapshots: DataFrame, short_percent: int = 80) -> Dat
     ``status`` is missing for a day without rows, and short for one with less than
     ``short_percent`` percent of the rows of the snapshot before it.
     """
-    content = F.struct(snapshots.drop("insert_date", "loan_id").columns)
+    # Rows compare by a 64-bit hash. The least and greatest of whole rows would need a sort.
+    content = F.xxhash64(nulls_last(*snapshots.drop("insert_date", "loan_id").columns))
     loans = snapshots.groupBy("insert_date", "loan_id").agg(
         F.count("*").alias("rows"),
         F.count_if(F.isnull("loan_category")).alias("null_categories"),
