@@ -6,10 +6,13 @@ through like any other. From the second stage on, rows without an id are left ou
 share one count once. An empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemetrics.llm import corpus, minhash, mixing, packing, secret_scan, toxicity
-from lakemetrics.sources.scratch import materialize
+from lakemetrics.session import build_session
+from lakemetrics.sources.scratch import materialize, scratch_scope
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +56,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and store the packed sequences."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with scratch_scope(spark):
+        packing.assemble_sequences(run(spark, args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
