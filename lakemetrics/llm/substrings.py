@@ -28,7 +28,7 @@ from lakemetrics.llm.words import combine, hash_words, split_words, window_hashe
 
 BLOCK_BYTES = 3 << 20
 
-_BLOCKS_PER_BUCKET = 4
+_BLOCKS_PER_BUCKET = 2
 _ROW_BYTES = 16
 _SHORT_KEYS = "bucket bigint, block bigint, keys array<int>"
 _LONG_KEYS = "bucket bigint, block bigint, keys array<bigint>"
@@ -156,7 +156,8 @@ class _Level:
             starts = self._survivors(block, repeated)
             keys, first = np.unique(block.long_keys(self.length)[starts], return_index=True)
             buckets = block.addresses(self.length, self.n_buckets)[starts[first]] >> 32
-            order = np.argsort(buckets)
+            # In the order of their documents, the ids come in runs that the shuffle compresses.
+            order = np.lexsort((first, buckets))
             firsts = block.ids[block.owner[starts[first[order]]]]
             return block.per_bucket(buckets[order], keys=keys[order], firsts=firsts)
 
@@ -202,7 +203,10 @@ def _repeated_keys(sent: pa.Table) -> pa.Table:
     """Tell each block which of the keys that it sent to this bucket came more than once."""
     keys, bounds = from_lists(sent["keys"])
     ordered = np.sort(keys)
-    return _answer(sent, keys, bounds, _is_in(keys, ordered[1:][ordered[1:] == ordered[:-1]]))
+    is_repeated = _is_in(keys, ordered[1:][ordered[1:] == ordered[:-1]])
+    is_second = np.append(False, keys[1:] == keys[:-1])
+    is_second[bounds[:-1]] = False
+    return _answer(sent, keys, bounds, is_repeated & ~is_second)
 
 
 def _lost_claims(claims: pa.Table) -> pa.Table:
