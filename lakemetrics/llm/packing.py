@@ -19,15 +19,12 @@ from lakemetrics.llm.tokenizing import END_OF_DOCUMENT, share_encoder
 from lakemetrics.operators.joins import join_lookup
 from lakemetrics.sources.scratch import materialize
 
-PIECES_PER_GROUP = 10_000
-
 
 def pack_documents(
     docs: DataFrame,
     capacity: int = 1024,
     tokenizer_path: str | None = None,
     end_id: int = END_OF_DOCUMENT,
-    pieces_per_group: int = PIECES_PER_GROUP,
 ) -> DataFrame:
     """One (doc_id, piece, start, length, ids_crc32, sequence_id, offset, ids) row per piece.
 
@@ -46,7 +43,7 @@ def pack_documents(
     for length, count in pieces.groupBy("length").count().collect():
         demand[length] = count
 
-    ranked = _ranked_by_length(pieces, demand // pieces_per_group + 1)
+    ranked = _ranked_by_length(pieces, demand)
     # The plan's size is bounded by the capacity and the solver's step, whatever the corpus.
     slots = F.broadcast(_slots(docs.sparkSession, plan_sequences(demand)))
     index = F.col("rank") - F.col("first_rank")
@@ -98,8 +95,13 @@ def _cut(texts: DataFrame, capacity: int, tokenizer_path: str | None, end_id: in
     return texts.mapInArrow(cut, schema).withColumn("ids_crc32", F.crc32("ids"))
 
 
-def _ranked_by_length(pieces: DataFrame, n_groups: np.ndarray) -> DataFrame:
-    """Number each length's pieces from 0. A common length is dealt into several groups for that."""
+def _ranked_by_length(pieces: DataFrame, demand: np.ndarray) -> DataFrame:
+    """Number each length's pieces from 0.
+
+    The n pieces of a length are dealt into sqrt(n) groups. So neither the window within a group nor
+    the running total over the groups holds much more than sqrt(n) rows.
+    """
+    n_groups = np.sqrt(demand).astype(np.int64) + 1
     own_groups = corpus.number_array(n_groups)[F.col("length").cast("int")]
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), own_groups))
     through = F.sum("count").over(Window.partitionBy("length").orderBy("group"))

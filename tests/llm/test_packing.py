@@ -68,7 +68,7 @@ def test_every_odd_row_is_packed(odd_docs, no_docs):
 
 def test_a_common_length_is_split_and_sequences_hold_their_documents(spark):
     texts = ["the same text"] * 200 + [prose(n, n % 4) for n in range(100)]
-    pieces = pack_documents(documents(spark, texts), capacity=32, pieces_per_group=7)
+    pieces = pack_documents(documents(spark, texts), capacity=32)
     check_packing(rows_of(pieces), [*enumerate(texts)], 32)
     for sequence in assemble_sequences(pieces).collect():
         ids = [as_bytes(token_ids(texts[doc])) for doc in sequence.doc_ids]
