@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take tens of bytes per byte of text, so a task handles this much text at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -93,23 +94,30 @@ class Encoder:
         word_ends = translate(data, self._may_end)[:-1] & translate(data, self._may_follow)[1:]
         cuts, text_bounds = cut_texts(data, bounds, word_ends)
 
-        # Known words come first, so they keep their numbers and the new ones follow.
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, to_binary(data, cuts)]).dictionary_encode()
-        self._learn(coded.dictionary[n_known:].cast(pa.string()))
-        numbers = coded.indices.to_numpy()[n_known:]
-        sizes = np.diff(self._bounds)[numbers]
-        ids = self._ids[ranges(self._bounds[numbers], sizes)]
-
-        self._words = coded.dictionary
-        while len(self._words) and self._words.total_values_length > _MEMORY_BYTES:
+        coded = to_binary(data, cuts).dictionary_encode()
+        numbers = self._numbers_of(coded.dictionary)
+        starts, sizes = self._bounds[numbers], self._bounds[numbers + 1] - self._bounds[numbers]
+        codes = coded.indices.to_numpy()
+        ids = self._ids[ranges(starts[codes], sizes[codes])]
+        while self._words.total_values_length > _MEMORY_BYTES:
             self._forget_newer_half()
-        return ids, bounds_of(sizes)[text_bounds]
+        return ids, bounds_of(sizes[codes])[text_bounds]
+
+    def _numbers_of(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each word among the known ones, once the new words have been learned."""
+        # Looking up the many known words among the few given ones keeps the hash table small.
+        places = pc.index_in(self._words, distinct)
+        numbers = np.full(len(distinct), -1)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return numbers
 
     def _learn(self, words: pa.Array) -> None:
         """Encode words many to a call, then tell their ids apart by the bytes that each covers."""
         byte_bounds = utf8_bytes(words)[1]
-        strings = words.to_numpy(zero_copy_only=False).tolist()
+        strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         found = []
         for run in runs_of_about(np.diff(byte_bounds), _CALL_BYTES):
             found += self._tokenizer.encode_batch_fast(
@@ -119,6 +127,7 @@ class Encoder:
         ends = np.searchsorted(bounds_of(self._token_bytes[ids]), byte_bounds[1:])
         self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, ids])
+        self._words = pa.concat_arrays([self._words, words])
 
     def _forget_newer_half(self) -> None:
         """Frequent words turn up early, so the older half is the one worth keeping."""
