@@ -32,7 +32,8 @@ _BIAS = -2.0
 _PENALTY = 1.0
 _STEPS, _STEP_SIZE = 300, 0.1
 _MIN_SUPPORT = 2
-_SENTENCES = "array<struct<start: bigint, end: bigint, score: double, sentence: string>>"
+_SENTENCE = "struct<start: bigint, end: bigint, score: double, sentence: string>"
+_ASSESSMENT = f"struct<score: double, offending: array<{_SENTENCE}>>"
 
 _STOP, _SPACE = 1, 2
 _BYTE_KINDS = bytes(_STOP * (b in b".!?") + _SPACE * (b in b" \t\r") for b in range(256))
@@ -51,40 +52,27 @@ class ToxicityModel:
     weights: dict[str, float]
     leak: float
 
-    def score(self, text: Column | str = "text") -> Column:
-        """The probability that a text is toxic."""
-
-        def scores(texts: pa.Array) -> pa.Array:
-            sentences = _Sentences(texts)
-            hazards = np.bincount(sentences.owner, self._hazards(sentences), len(texts))
-            return pa.array(-np.expm1(-self.leak - hazards))
-
-        return arrays.map_texts(text, scores, "double")
+    def assess(self, text: Column | str = "text", threshold: float = THRESHOLD) -> Column:
+        """A text's ``score``, the probability that it is toxic, and its ``offending`` sentences.
 
-    def offending_sentences(
-        self, text: Column | str = "text", threshold: float = THRESHOLD
-    ) -> Column:
-        """A text's sentences that score ``threshold`` or more, with their places in code points."""
+        Those are the sentences that reach ``threshold`` by themselves, each with its ``start`` and
+        exclusive ``end`` in code points, its own ``score`` and its text.
+        """
+        terms, weights = list(self.weights), np.array(list(self.weights.values()))
 
-        def locate(texts: pa.Array) -> pa.Array:
+        def assess_texts(texts: pa.Array) -> pa.Array:
             sentences = _Sentences(texts)
-            scores = -np.expm1(-self._hazards(sentences))
-            places = arrays.bounds_of(np.asarray(pc.utf8_length(sentences.strings)))
-            origins = places[sentences.bounds[sentences.owner]]
-            described = pa.StructArray.from_arrays(
-                [places[:-1] - origins, places[1:] - origins, scores, sentences.strings],
-                ["start", "end", "score", "sentence"],
-            )
-            offends = scores >= threshold
-            bounds = arrays.bounds_of(offends)[sentences.bounds]
-            return arrays.to_lists(described.filter(offends), bounds)
+            sentence, term = sentences.occurrences(terms)
+            hazards = _hazard(np.bincount(sentence, weights[term], len(sentences.owner)))
+            scores = -np.expm1(-self.leak - np.bincount(sentences.owner, hazards, len(texts)))
+            offending = sentences.reaching(-np.expm1(-hazards), threshold)
+            return pa.StructArray.from_arrays([scores, offending], ["score", "offending"])
 
-        return arrays.map_texts(text, locate, _SENTENCES)
+        return arrays.map_texts(text, assess_texts, _ASSESSMENT)
 
-    def _hazards(self, sentences: "_Sentences") -> np.ndarray:
-        sentence, term = sentences.occurrences(list(self.weights))
-        weights = np.array(list(self.weights.values()))
-        return _hazard(np.bincount(sentence, weights[term], len(sentences.owner)))
+    def score(self, text: Column | str = "text") -> Column:
+        """The probability that a text is toxic."""
+        return self.assess(text)["score"]
 
 
 def fit_toxicity(
@@ -124,12 +112,18 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def toxicity_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity, by a model that saw no label of the held-out quarter."""
+    """Every document's toxicity and offending spans, learned without the held-out quarter."""
     docs, held_out = corpus.read_table(spark, data_dir, "documents"), corpus.in_fold(4, 2)
     model = fit_toxicity(docs, corpus.read_table(spark, data_dir, "labels").where(~held_out))
-    score = model.score(corpus.whole_text())
-    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    assessed = docs.select("doc_id", model.assess(corpus.whole_text()).alias("verdict"))
+    spans = F.transform("verdict.offending", lambda s: F.concat_ws(":", s["start"], s["end"]))
+    return assessed.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "verdict.score",
+        (F.col("verdict.score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.array_join(spans, ",").alias("offending_spans"),
+    )
 
 
 class _Sentences:
@@ -158,6 +152,16 @@ class _Sentences:
         sentence, term = np.concatenate(found, axis=1)
         return sentence, term
 
+    def reaching(self, scores: np.ndarray, threshold: float) -> pa.ListArray:
+        """For each text, its sentences whose scores reach a threshold, with their places."""
+        places = arrays.bounds_of(np.asarray(pc.utf8_length(self.strings)))
+        chosen = np.flatnonzero(scores >= threshold)
+        origins = places[self.bounds[self.owner[chosen]]]
+        starts, ends = places[chosen] - origins, places[chosen + 1] - origins
+        columns = [starts, ends, scores[chosen], self.strings.take(chosen)]
+        described = pa.StructArray.from_arrays(columns, ["start", "end", "score", "sentence"])
+        return arrays.to_lists(described, np.searchsorted(chosen, self.bounds))
+
     def terms_by_text(self) -> pa.Table:
         """One (text, term) row for each distinct term of each text."""
         owner, codes = self.owner[self._sentence], self._codes

@@ -61,8 +61,8 @@ def test_held_out_labels_are_predicted_and_never_used(
 
 def test_document_labels_teach_where_the_offence_is(spark, toxicity):
     text = f"📎 {prose(900, 5000)}.\nSuch a flarg, truly! {prose(901, 40)}"
-    row = documents(spark, [text]).select(toxicity.score(), toxicity.offending_sentences()).first()
-    score, [found] = row
+    assessed = documents(spark, ["é. é", text]).coalesce(1).select("doc_id", toxicity.assess())
+    score, [found] = dict(assessed.collect())[1]
     assert found.sentence == text[found.start : found.end] == "Such a flarg, truly!"
     assert score >= found.score > 0.9
 
@@ -83,7 +83,7 @@ def test_toxicity_on_odd_rows(spark, toxicity, odd_docs, no_docs):
 
     rude = odd_docs.withColumn("text", F.concat_ws(" ", "text", F.lit("grulp")))
     assert rows_of(drop_toxic(odd_docs.union(rude), toxicity)) == rows_of(odd_docs)
-    assert rows_of(odd_docs.select(toxicity.offending_sentences())) == [([],)] * len(ODD_ROWS)
+    assert rows_of(odd_docs.select(toxicity.assess()["offending"])) == [([],)] * len(ODD_ROWS)
     assert rows_of(drop_toxic(no_docs, toxicity)) == []
 
 
