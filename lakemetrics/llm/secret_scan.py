@@ -4,6 +4,7 @@ The trigram index (see ``trigrams``) names each rule's candidate documents, and
 runs only on those. A rule without a mandatory trigram runs on every document.
 """
 
+import re
 from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -29,6 +30,10 @@ class Rule:
     group: int = 0
     min_length: int = 0
 
+    def __post_init__(self) -> None:
+        if re.search(self.pattern, ""):
+            raise ValueError(f"the pattern for {self.kind} matches the empty string")
+
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
@@ -44,7 +49,11 @@ BASE_RULES = (
 )
 # Credentials that are known by their published format.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\r\n]*-----END)?"),
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+        r"(?:[A-Za-z0-9+/=\r\n]*-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+    ),
     Rule("repository_token", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),

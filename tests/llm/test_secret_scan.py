@@ -92,7 +92,7 @@ def test_jumbled_near_misses_match_brute_force_through_a_stored_index(spark):
 
 def test_known_formats_are_found(spark):
     examples = {
-        "private_key": "-----BEGIN TEST PRIVATE KEY-----\nbWFkZSB1cA==\n-----END",
+        "private_key": "-----BEGIN X PRIVATE KEY-----\nbWFkZSB1cA==\n-----END X PRIVATE KEY-----",
         "repository_token": "ghp_" + "x" * 36,
         "chat_token": "xoxb-made-up-for-a-test",
         "web_token": "eyJxxxxxxxx.eyJyyyyyyyy.zzzzzzzz",
