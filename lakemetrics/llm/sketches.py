@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakemetrics.llm.arrays import bounds_of, map_texts, to_lists
 from lakemetrics.llm.words import shingle_sets
+from lakemetrics.sources.scratch import materialize
 
 SCALE = 8
 SKETCH_TYPE = "struct<fingerprint: string, hashes: array<bigint>>"
@@ -84,7 +85,9 @@ def containment_in_merged(
     Both must have the same scale. The estimate is null for a document that kept no hash.
     """
     hashes = sketched.select("doc_id", F.explode_outer(F.col(column)["hashes"]).alias("hash"))
-    marked = hashes.join(merged.select("hash", F.lit(1).alias("found")), "hash", "left")
+    # Against a stored table, adaptive execution can split the join on a very common shingle.
+    known = materialize(merged.select("hash", F.lit(1).alias("found")).distinct())
+    marked = hashes.join(known, "hash", "left")
     share = F.try_divide(F.count("found"), F.count("hash"))
     return marked.groupBy("doc_id").agg(share.alias("containment"))
 

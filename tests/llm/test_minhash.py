@@ -1,6 +1,5 @@
 """Near-duplicate groups against all-pairs comparison."""
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
