@@ -24,7 +24,7 @@ from lakemetrics.operators.joins import join_null_safe
 from lakemetrics.operators.positions import with_position
 from lakemetrics.sources.scratch import materialize
 
-DOCUMENTS_PER_FLIGHT = 2_000
+DOCUMENTS_PER_FLIGHT = 1_000
 # Sources in the order of their names weigh this much in turn, unless the caller says otherwise.
 DEFAULT_WEIGHTS = (5, 2, 1)
 
@@ -103,20 +103,18 @@ def source_mix_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Move all but two chances to 0 or 1, keeping their sum, their size-weighted sum and means.
 
-    The undecided units step in disjoint threes. For three units, the null space of the constraints
-    holds the cross product of (1, 1, 1) and their sizes. Each step decides at least one of them.
+    Each step goes forward or backward along one direction, until some unit is decided. It moves the
+    largest unit most, so that the landing is left with small ones wherever that is possible.
     """
     chances = chances.copy()
     while len(undecided := np.flatnonzero((chances > 0) & (chances < 1))) > _N_CONSTRAINTS:
-        threes = undecided[: len(undecided) // 3 * 3].reshape(-1, 3)
-        now, direction = chances[threes], np.cross(np.ones(3), sizes[threes])
-        direction[~direction.any(axis=1)] = (1, -1, 0)
+        now, direction = chances[undecided], _null_direction(sizes[undecided])
         with np.errstate(divide="ignore"):
-            forward = (np.where(direction > 0, 1 - now, now) / np.abs(direction)).min(axis=1)
-            backward = (np.where(direction > 0, now, 1 - now) / np.abs(direction)).min(axis=1)
-        goes_forward = random.random(len(threes)) < backward / (forward + backward)
-        moved = now + np.where(goes_forward, forward, -backward)[:, None] * direction
-        chances[threes] = np.where(np.abs(moved - moved.round()) < 1e-12, moved.round(), moved)
+            forward = (np.where(direction > 0, 1 - now, now) / np.abs(direction)).min()
+            backward = (np.where(direction > 0, now, 1 - now) / np.abs(direction)).min()
+        step = forward if random.random() < backward / (forward + backward) else -backward
+        moved = now + step * direction
+        chances[undecided] = np.where(np.abs(moved - moved.round()) < 1e-12, moved.round(), moved)
     return chances
 
 
@@ -133,6 +131,19 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return landed
 
 
+def _null_direction(sizes: np.ndarray) -> np.ndarray:
+    """Raise the largest unit by 1, and make up for it in both totals with the least change."""
+    largest = sizes.argmax()
+    others = np.delete(sizes, largest)
+    centred = others - others.mean()
+    if not centred.any():
+        # Units of one size cannot make up for a larger one, but two of them can trade places.
+        centred[:2] = 1, -1
+        return np.insert(centred, largest, 0)
+    slope = (sizes[largest] - others.mean()) / (centred @ centred)
+    return np.insert(-1 / len(others) - slope * centred, largest, 1)
+
+
 def _weighted_sources(sized: DataFrame, weights: Weights) -> DataFrame:
     """Each source's totals and weight, and its ``stratum``: its place in name order, from 1."""
     given = list(weights.values() if isinstance(weights, Mapping) else weights)

@@ -51,6 +51,14 @@ def test_a_flight_keeps_both_totals_and_every_mean():
     assert flights.mean(axis=0) == pytest.approx(chances, abs=0.04)
 
 
+def test_long_documents_are_settled_in_flight():
+    random = np.random.default_rng(0)
+    sizes = np.append(random.integers(10, 500, 300), [3000, 5000]).astype(float)
+    for _ in range(20):
+        drawn = land(fly(np.full(len(sizes), 0.4), sizes, random), sizes)
+        assert drawn @ sizes == pytest.approx(0.4 * sizes.sum(), abs=250)
+
+
 def test_the_landing_puts_words_before_documents():
     landed = land(np.array([1, 0.4, 0.1, 0]), np.array([7.0, 100, 45, 7]))
     assert landed.tolist() == [1, 0, 1, 0]
