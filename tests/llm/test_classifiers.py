@@ -48,7 +48,7 @@ def test_held_out_labels_are_predicted_and_never_used(
     rows, labels = rows_of(query(spark, sample_dir)), read_table(spark, sample_dir, "labels")
     held_out = {doc for doc in sample_texts if crc32(str(doc).encode()) % folds == fold}
     assert [row[:2] for row in rows] == [(doc, doc in held_out) for doc in sorted(sample_texts)]
-    assert all(0 <= score <= 1 and guess == (score >= threshold) for *_, score, guess in rows)
+    assert all(0 <= row[2] <= 1 and row[3] == (row[2] >= threshold) for row in rows)
     truth = dict(labels.where(F.col("doc_id").isin(held_out)).select("doc_id", label).collect())
     assert sum(truth.get(row[0]) == row[3] for row in rows) >= accuracy * len(truth)
 
