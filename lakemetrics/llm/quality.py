@@ -138,7 +138,8 @@ def fit_rule_ensemble(
         return RuleEnsemble(math.log((n_good + 1) / (n_examples - n_good + 1)), {})
 
     lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=60)
-    fitted = lasso.fit(_with_features(examples, [_holds(rule) for rule in rules]))
+    # Stored, since every iteration would otherwise ship the generated code of all the rules.
+    fitted = lasso.fit(materialize(_with_features(examples, [_holds(rule) for rule in rules])))
     weights = zip(rules, fitted.coefficients.toArray().tolist())
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
