@@ -39,6 +39,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return first_lines.select("file_id", *UPLOAD, F.col("line_text").alias("header"))
 
 
+def upload_headers(lines: DataFrame) -> DataFrame:
+    """Each upload's distinct ``header`` texts, and null once if it has other lines."""
+    header = F.when(F.col("line_no") == 1, F.col("line_text")).alias("header")
+    return lines.select(*UPLOAD, header).distinct()
+
+
 def read_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per data line: its upload, and the named fields as text.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakemetrics.functions.dates import DateLike, as_date, within
 from lakemetrics.lake import Lake
-from lakemetrics.operators.uploads import UPLOAD, names_category
+from lakemetrics.operators.uploads import UPLOAD, names_category, upload_headers
 from lakemetrics.plans.backfill import republish
 from lakemetrics.plans.ledger import BEGUN, FINISHED, Ledger
 from lakemetrics.plans.raw import land_uploads
@@ -80,8 +80,7 @@ def _check_latest_uploads(lines: DataFrame) -> tuple[dict[date, datetime], dict[
         F.min(header) != F.max(header), UNEQUAL_HEADERS
     )
     latest = (
-        lines.select(*UPLOAD, F.when(F.col("line_no") == 1, F.col("line_text")).alias("header"))
-        .distinct()
+        upload_headers(lines)
         .groupBy(*UPLOAD)
         .agg(fault.alias("fault"))
         .groupBy("insert_date")

@@ -19,6 +19,7 @@ from lakemetrics.lake import Lake
 from lakemetrics.operators.behavior import review_keys
 from lakemetrics.operators.joins import join_lookup, join_null_safe
 from lakemetrics.operators.uploads import read_records
+from lakemetrics.plans.purchases import load_purchases
 from lakemetrics.plans.raw import read_uploads
 from lakemetrics.plans.warehouse import attach_lake, metric_table
 from lakemetrics.schemas import BEHAVIOR_METRIC, REVIEWS, without_widths
@@ -31,6 +32,7 @@ from lakemetrics.sources.writers import replace_folders
 
 log = logging.getLogger(__name__)
 
+_FEED = "loan_changes"
 _GROUP = ["table_name", "insert_date"]
 _MENTIONS = "table_name string, insert_date date, folder string, customer bigint, count bigint"
 
@@ -99,12 +101,15 @@ def erase_former_customers(spark: SparkSession, lake: Lake, cutoff: DateLike) ->
     tables = [
         _DatedTable("loan_snapshots", lake.raw_loans, lake.raw_format),
         _DatedTable("archived_loan_snapshots", lake.archived_loans),
-        _DatedTable("loan_changes", lake.change_feed),
+        _DatedTable(_FEED, lake.change_feed),
         _DatedTable("user_purchase", lake.typed_purchases),
         _ReviewTable("classified_movie_review", lake.stage_reviews),
     ]
     for table in tables:
         _restore_lost_folders(spark, lake, table)
+    if stored_dates(spark, lake.stage_purchases):
+        # A buyer whose purchases are delivered but not yet typed must not pass for a former one.
+        load_purchases(spark, lake, only_new=True)
     tables = [table for table in tables if table.holds_rows(spark)]
 
     before = _mentions(spark, tables)
@@ -138,8 +143,9 @@ def _mentions(spark: SparkSession, tables: list[_DatedTable]) -> DataFrame:
 
 def _former_customers(spark: SparkSession, lake: Lake, seen: DataFrame, cutoff: date) -> DataFrame:
     """Those who are in the tables, but neither there nor in an upload from the cutoff on."""
-    named = seen.where(F.isnotnull("customer"))
-    last = named.groupBy("customer").agg(F.max("insert_date").alias("last"))
+    # The feed dates a loan's removal after its last snapshot, which is no sign of the borrower.
+    day = F.when(F.col("table_name") != _FEED, F.col("insert_date"))
+    last = seen.where(F.isnotnull("customer")).groupBy("customer").agg(F.max(day).alias("last"))
     former = last.where(F.isnull("last") | (F.col("last") < cutoff)).select("customer")
     if recent := [day for day in stored_dates(spark, lake.raw_uploads) if day >= cutoff]:
         uploaded = read_records(read_uploads(spark, lake, recent), ["customerid"])

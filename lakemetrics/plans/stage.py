@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemetrics.lake import Lake
-from lakemetrics.operators.calendar import by_date, distinct_dates
+from lakemetrics.operators.calendar import by_date
 from lakemetrics.operators.conform import fits_widths
 from lakemetrics.operators.tracker import daily_counts, side_by_side
 from lakemetrics.plans.layouts import open_stage, publish_counts
@@ -18,7 +18,7 @@ from lakemetrics.sources.catalog import ensure_namespace
 from lakemetrics.sources.files import Folder
 from lakemetrics.sources.folders import Layout, stored_dates
 from lakemetrics.sources.readers import scan_parquet_history
-from lakemetrics.sources.scratch import scratch_lake
+from lakemetrics.sources.scratch import scratch_lake, unique_name
 from lakemetrics.sources.writers import replace_dates
 
 SERVING_TABLE = "loan_tracker"
@@ -35,13 +35,15 @@ def publish_dates(
     if not dates:
         return
     spark = counts.sparkSession
-    stage = open_stage(spark, lake)
+    stage, misfits = open_stage(spark, lake), Folder(spark, lake.tracker_misfits)
+    held = set(dates).intersection(stored_dates(spark, misfits.path))
     if set_aside is not None:
-        replace_dates(set_aside, lake.tracker_misfits, dates)
-    elif held := set(dates).intersection(stored_dates(spark, lake.tracker_misfits)):
-        outdated = held.intersection(distinct_dates(read_set_aside(spark, lake)))
-        replace_dates(counts.limit(0), lake.tracker_misfits, outdated)
+        replace_dates(set_aside, misfits.path, held)
     stage.replace(counts, dates)
+    if set_aside is None:
+        retired = Folder(spark, f"{lake.retired}/{unique_name('set_aside')}")
+        for name in map(Layout.KEYED.folder_name, held):
+            misfits.move(name, name, into=retired)
     serve_dates(spark, lake, dates)
 
 

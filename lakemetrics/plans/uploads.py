@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakemetrics.errors import DataQualityError
 from lakemetrics.lake import Lake
-from lakemetrics.operators.uploads import UPLOAD, names_category, read_records
+from lakemetrics.operators.uploads import UPLOAD, names_category, read_records, upload_headers
 from lakemetrics.plans.backfill import republish
 from lakemetrics.plans.ledger import Ledger
 from lakemetrics.plans.raw import land_uploads
@@ -29,8 +29,8 @@ def publish_uploads(lines: DataFrame, lake: Lake, strict: bool = False) -> list[
     With ``strict`` it is not landed, and fails the job once the other dates are published.
     """
     spark, ledger = lines.sparkSession, Ledger(lines.sparkSession, lake)
-    is_bad_header = (F.col("line_no") == 1) & ~names_category(F.col("line_text"))
-    uploads = lines.groupBy(*UPLOAD).agg(F.bool_or(is_bad_header))
+    is_bad = ~names_category(F.col("header"))
+    uploads = upload_headers(lines).groupBy(*UPLOAD).agg(F.bool_or(is_bad))
     latest = {day: (time, bad) for day, time, bad in sorted(uploads.collect())}
     faulty = [day for day, (_, bad) in latest.items() if bad]
     for day in faulty:

@@ -108,15 +108,15 @@ def replace_managed_table(
     attach_managed_table(spark, name, schema)
     loads, plain = _loads_of(spark, name), without_widths(schema)
     with loads.staging() as draft:
-        path = f"{loads.path}/{draft}"
+        path = f"{loads.path}/{draft}/rows"
         if df is None:
             Folder(spark, path).create()
         else:
             df.select(*map(quoted_name, schema.names)).to(plain).write.parquet(path)
-            written = spark.read.schema(plain).parquet(f"{path}/*")
+            written = spark.read.schema(plain).parquet(path)
             if not written.where(~fits_widths(schema)).isEmpty():
                 raise DataQualityError(f"some text is too wide for {name} ({_column_list(schema)})")
-        loads.move(draft, f"{max(map(int, loads.names()), default=0) + 1:08d}")
+        loads.move(f"{draft}/rows", f"{max(map(int, loads.names()), default=0) + 1:08d}")
     _drop_definition(spark, name)
     attach_managed_table(spark, name, schema)
 

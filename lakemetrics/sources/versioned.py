@@ -10,7 +10,7 @@ write goes to a new folder and takes effect only when a small commit file names
 Nothing is overwritten or deleted, so a query that has begun can always finish.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import quote
@@ -49,18 +49,11 @@ class VersionedTable:
 
     def read(self, periods: Iterable[date | str] | None = None) -> DataFrame:
         """The committed rows of all periods, or of those that start on the given days."""
-        folders = self.folders()
-        wanted = folders.keys() if periods is None else folders.keys() & map(str, periods)
-        paths = filter(None, (folders[period] for period in sorted(wanted)))
-        reader = self.spark.read.schema(without_widths(self.schema))
-        return reader.option("recursiveFileLookup", True).parquet(*paths)
+        return self._read(self._commit_names(), periods)
 
     def folders(self) -> dict[str, str | None]:
         """The folder of every committed period, or None if the period was emptied."""
-        return {
-            period: entry["folder"] and f"{self.root}/versions/{entry['folder']}"
-            for period, entry in self._current(self._commit_names()).items()
-        }
+        return self._folders(self._commit_names())
 
     def replace(
         self, rows: DataFrame, periods: Iterable[date | str] = (), label: str | None = None
@@ -69,27 +62,25 @@ class VersionedTable:
 
         ``label`` names the change, so that ``has_applied`` can recognise a replay of it.
         """
-        version = unique_name("version")
-        typed = rows.select(self.schema.names).to(without_widths(self.schema))
-        rows = typed.select("*", self._period())
-        if self.date_column is None:
-            periods = [_WHOLE_TABLE]
-        else:
-            rows = cluster_by_date(rows, "period")
-        rows.write.partitionBy("period").parquet(f"{self.root}/versions/{version}")
+        folders = self._write(rows, periods)
+        self._commit(self._commit_names(), folders, label or unique_name("change"))
 
-        folders: dict[str, str | None] = dict.fromkeys(map(str, periods))
-        for name in self._folder("versions").names(version):
-            folders[name.removeprefix("period=")] = f"{version}/{name}"
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str
+    ) -> list[str]:
+        """Combine rows with the stored rows of their periods, and return those periods.
 
-        earlier = self._commit_names()
-        commit = f"{len(earlier):010d}-{_file_name(label or version)}"
-        changes = {period: {"commit": commit, "folder": path} for period, path in folders.items()}
-        self._folder("commits").write_json(commit, self._current(earlier) | changes)
+        A label that was committed before changes nothing. The commits are listed only once.
+        """
+        commits, periods = self._commit_names(), self.periods_in(rows)
+        if not _has_label(commits, label):
+            merged = combine(rows.unionByName(self._read(commits, periods)))
+            self._commit(commits, self._write(merged, ()), label)
+        return periods
 
     def has_applied(self, label: str) -> bool:
         """Whether a change with this label has been committed."""
-        return any(name.partition("-")[2] == _file_name(label) for name in self._commit_names())
+        return _has_label(self._commit_names(), label)
 
     def commit_count(self) -> int:
         """How many changes have been committed."""
@@ -109,6 +100,40 @@ class VersionedTable:
             if f"{version}/{name}" not in in_use
         )
 
+    def _folders(self, commits: list[str]) -> dict[str, str | None]:
+        return {
+            period: entry["folder"] and f"{self.root}/versions/{entry['folder']}"
+            for period, entry in self._current(commits).items()
+        }
+
+    def _read(self, commits: list[str], periods: Iterable[date | str] | None) -> DataFrame:
+        folders = self._folders(commits)
+        wanted = folders.keys() if periods is None else folders.keys() & map(str, periods)
+        paths = filter(None, (folders[period] for period in sorted(wanted)))
+        reader = self.spark.read.schema(without_widths(self.schema))
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
+
+    def _write(self, rows: DataFrame, periods: Iterable[date | str]) -> dict[str, str | None]:
+        """Write a new version, and return each period's folder in it, or None if it got no rows."""
+        version = unique_name("version")
+        typed = rows.select(self.schema.names).to(without_widths(self.schema))
+        rows = typed.select("*", self._period())
+        if self.date_column is None:
+            periods = [_WHOLE_TABLE]
+        else:
+            rows = cluster_by_date(rows, "period")
+        rows.write.partitionBy("period").parquet(f"{self.root}/versions/{version}")
+
+        folders: dict[str, str | None] = dict.fromkeys(map(str, periods))
+        for name in self._folder("versions").names(version):
+            folders[name.removeprefix("period=")] = f"{version}/{name}"
+        return folders
+
+    def _commit(self, earlier: list[str], folders: dict[str, str | None], label: str) -> None:
+        commit = f"{len(earlier):010d}-{_file_name(label)}"
+        changes = {period: {"commit": commit, "folder": path} for period, path in folders.items()}
+        self._folder("commits").write_json(commit, self._current(earlier) | changes)
+
     def _period(self) -> Column:
         if self.date_column is None:
             return F.lit(_WHOLE_TABLE).alias("period")
@@ -138,5 +163,9 @@ class VersionedTable:
         return current
 
 
+def _has_label(commits: list[str], label: str) -> bool:
+    return any(name.partition("-")[2] == _file_name(label) for name in commits)
+
+
 def _file_name(label: str) -> str:
     return f"{quote(label, safe='')}.json"

@@ -66,9 +66,7 @@ def maintain(
         with scratch_scope(batch.sparkSession):
             summary = summarize(batch).persist()
             try:
-                periods = table.periods_in(summary)
-                if not table.has_applied(label):
-                    table.replace(combine(summary.unionByName(table.read(periods))), label=label)
+                periods = table.merge(summary, combine, label)
             finally:
                 summary.unpersist()
             on_change(periods)

@@ -46,7 +46,7 @@ def progress(tmp_path) -> str:
 def replayed(monkeypatch):
     """Fail a query after it has stored a batch but before Spark notes that, then restart it."""
 
-    def run(start, owner=VersionedTable, method="replace"):
+    def run(start, owner=VersionedTable, method="merge"):
         store = getattr(owner, method)
 
         def store_and_fail(*args, **kwargs):
