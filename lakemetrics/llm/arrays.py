@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
@@ -18,6 +18,8 @@ Batches = Iterator[pa.RecordBatch]
 # Working arrays take tens of bytes per byte of text, so a task handles this much text at a time.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of consecutive items of the given sizes."""
@@ -97,9 +99,20 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return runs_of_about(np.asarray(pc.binary_length(texts).fill_null(0)), SLICE_BYTES)
 
 
-def small_batches(batches: Batches) -> Batches:
-    """Re-cut batches with a ``text`` column so that each holds about ``SLICE_BYTES`` of it."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+def map_batches(
+    df: DataFrame, function: Callable[[pa.RecordBatch], Batches], schema: str
+) -> DataFrame:
+    """The rows that a function yields for batches of about ``SLICE_BYTES`` of a ``text`` column."""
+
+    def in_slices(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows in text_slices(batch["text"]):
+                yield from function(batch[rows])
+        # The worker outlives the task, and the next one may need its memory in another allocator.
+        pa.default_memory_pool().release_unused()
+
+    _prefer_small_batches(df.sparkSession)
+    return df.mapInArrow(in_slices, schema)
 
 
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
@@ -108,4 +121,14 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], kind
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(in_slices, kind)(text)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send a slice at a time, unless the deployment has chosen a batch size.
+
+    The default batch of texts is tens of megabytes, and both sides keep several buffers of that.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)

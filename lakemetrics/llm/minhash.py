@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemetrics.llm import corpus
-from lakemetrics.llm.arrays import Batches, bounds_of, item_sums, ranges, small_batches, to_lists
+from lakemetrics.llm.arrays import Batches, bounds_of, item_sums, map_batches, ranges, to_lists
 from lakemetrics.llm.words import combine, scramble, shingle_sets
 from lakemetrics.sources.scratch import materialize
 
@@ -118,23 +118,22 @@ def near_duplicate_groups_query(spark: SparkSession, data_dir: str) -> DataFrame
 def _signatures(texts: DataFrame, banding: Banding) -> DataFrame:
     """Each document's set size, a 128-bit digest of its set, and its half keys if it has words."""
 
-    def sign(batches: Batches) -> Batches:
-        for batch in small_batches(batches):
-            shingles, bounds = shingle_sets(batch["text"], banding.shingle_words)
-            sizes = np.diff(bounds)
-            halves = banding.half_keys(shingles, bounds[:-1][sizes > 0])
-            digests = map(xxhash.xxh3_128_digest, np.split(shingles, bounds[1:-1]))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_shingles": sizes,
-                    "digest": pa.array(digests, pa.binary()),
-                    "halves": to_lists(halves.ravel(), bounds_of(sizes > 0) * halves.shape[1]),
-                }
-            )
+    def sign(batch: pa.RecordBatch) -> Batches:
+        shingles, bounds = shingle_sets(batch["text"], banding.shingle_words)
+        sizes = np.diff(bounds)
+        halves = banding.half_keys(shingles, bounds[:-1][sizes > 0])
+        digests = map(xxhash.xxh3_128_digest, np.split(shingles, bounds[1:-1]))
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_shingles": sizes,
+                "digest": pa.array(digests, pa.binary()),
+                "halves": to_lists(halves.ravel(), bounds_of(sizes > 0) * halves.shape[1]),
+            }
+        )
 
     schema = "doc_id bigint, n_shingles bigint, digest binary, halves array<bigint>"
-    return texts.mapInArrow(sign, schema)
+    return map_batches(texts, sign, schema)
 
 
 def _with_original(signatures: DataFrame) -> DataFrame:

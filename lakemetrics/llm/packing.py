@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemetrics.llm import corpus
-from lakemetrics.llm.arrays import Batches, bounds_of, owners, small_batches, to_binary
+from lakemetrics.llm.arrays import Batches, bounds_of, map_batches, owners, to_binary
 from lakemetrics.llm.packing_plan import Configuration, plan_sequences
 from lakemetrics.llm.tokenizing import END_OF_DOCUMENT, share_encoder
 from lakemetrics.operators.joins import join_lookup
@@ -75,24 +75,23 @@ def packed_pieces_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cut(texts: DataFrame, capacity: int, tokenizer_path: str | None, end_id: int) -> DataFrame:
     encoder = share_encoder(texts.sparkSession, tokenizer_path, end_id)
 
-    def cut(batches: Batches) -> Batches:
-        for batch in small_batches(batches):
-            ids, bounds = encoder().encode(batch["text"])
-            pieces = bounds_of(-(-np.diff(bounds) // capacity))
-            doc, number = owners(pieces), np.arange(pieces[-1])
-            cuts = np.append(0, bounds[doc + 1] - (pieces[doc + 1] - 1 - number) * capacity)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(doc),
-                    "piece": (number - pieces[doc]).astype(np.int32),
-                    "start": cuts[:-1] - bounds[doc],
-                    "length": np.diff(cuts),
-                    "ids": to_binary(ids, cuts),
-                }
-            )
+    def cut(batch: pa.RecordBatch) -> Batches:
+        ids, bounds = encoder().encode(batch["text"])
+        pieces = bounds_of(-(-np.diff(bounds) // capacity))
+        doc, number = owners(pieces), np.arange(pieces[-1])
+        cuts = np.append(0, bounds[doc + 1] - (pieces[doc + 1] - 1 - number) * capacity)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(doc),
+                "piece": (number - pieces[doc]).astype(np.int32),
+                "start": cuts[:-1] - bounds[doc],
+                "length": np.diff(cuts),
+                "ids": to_binary(ids, cuts),
+            }
+        )
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return texts.mapInArrow(cut, schema).withColumn("ids_crc32", F.crc32("ids"))
+    return map_batches(texts, cut, schema).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _ranked_by_length(pieces: DataFrame, demand: np.ndarray) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemetrics.llm import corpus
-from lakemetrics.llm.arrays import Batches, bounds_of, runs_of_about, small_batches, to_binary
+from lakemetrics.llm.arrays import Batches, bounds_of, map_batches, runs_of_about, to_binary
 from lakemetrics.llm.grammar import Grammar, pack_bits, unpack_bits
 from lakemetrics.llm.tokenizing import END_OF_DOCUMENT, ID_TYPE, share_encoder
 from lakemetrics.operators.joins import join_lookup
@@ -55,15 +55,14 @@ class TokenStore:
         """
         encoder = share_encoder(self.spark, tokenizer_path, end_id)
 
-        def compress(batches: Batches) -> Batches:
-            for batch in small_batches(batches):
-                ids, bounds = encoder().encode(batch["text"])
-                for run in runs_of_about(np.diff(bounds), shard_tokens):
-                    own = bounds[run.start : run.stop + 1]
-                    yield _shard(batch[run], ids[own[0] : own[-1]], np.diff(own))
+        def compress(batch: pa.RecordBatch) -> Batches:
+            ids, bounds = encoder().encode(batch["text"])
+            for run in runs_of_about(np.diff(bounds), shard_tokens):
+                own = bounds[run.start : run.stop + 1]
+                yield _shard(batch[run], ids[own[0] : own[-1]], np.diff(own))
 
         ordered = corpus.id_and_text(corpus.one_row_per_id(docs)).orderBy("doc_id")
-        shards = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(compress, _SHARDS)
+        shards = map_batches(ordered.withColumn("part", F.spark_partition_id()), compress, _SHARDS)
         shards.write.parquet(f"{self.path}/shards", compression="none")
         _index(self._table("shards", _SHARDS)).write.parquet(f"{self.path}/index")
 

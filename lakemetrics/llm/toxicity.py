@@ -181,14 +181,13 @@ class _Sentences:
 def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
     """The terms whose documents are most clearly toxic more often than the others."""
 
-    def count(batches: arrays.Batches) -> arrays.Batches:
-        for batch in arrays.small_batches(batches):
-            rows = _Sentences(batch["text"]).terms_by_text()
-            rows = rows.append_column("label", batch["label"].take(rows["text"]))
-            counts = rows.group_by("term", False).aggregate([("label", "sum"), ("label", "count")])
-            yield from counts.rename_columns(["term", "toxic", "seen"]).to_batches()
-
-    partial = examples.mapInArrow(count, "term string, toxic bigint, seen bigint")
+    def count(batch: pa.RecordBatch) -> arrays.Batches:
+        rows = _Sentences(batch["text"]).terms_by_text()
+        rows = rows.append_column("label", batch["label"].take(rows["text"]))
+        counts = rows.group_by("term", False).aggregate([("label", "sum"), ("label", "count")])
+        yield from counts.rename_columns(["term", "toxic", "seen"]).to_batches()
+
+    partial = arrays.map_batches(examples, count, "term string, toxic bigint, seen bigint")
     totals = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
     toxic, seen = F.col("toxic"), F.col("seen")
     leaning = totals.where((toxic >= _MIN_SUPPORT) & (toxic > seen * toxic_share**0.5))
@@ -199,16 +198,15 @@ def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> l
 def _occurrences(examples: DataFrame, terms: list[str]) -> pa.Table:
     """The sorted (doc_id, sentence, term) of every occurrence of the terms in the sample."""
 
-    def find(batches: arrays.Batches) -> arrays.Batches:
-        for batch in arrays.small_batches(batches):
-            sentences = _Sentences(batch["text"])
-            sentence, term = sentences.occurrences(terms)
-            doc = sentences.owner[sentence]
-            columns = [batch["doc_id"].take(doc), sentence - sentences.bounds[doc], term]
-            yield pa.record_batch(columns, ["doc_id", "sentence", "term"])
+    def find(batch: pa.RecordBatch) -> arrays.Batches:
+        sentences = _Sentences(batch["text"])
+        sentence, term = sentences.occurrences(terms)
+        doc = sentences.owner[sentence]
+        columns = [batch["doc_id"].take(doc), sentence - sentences.bounds[doc], term]
+        yield pa.record_batch(columns, ["doc_id", "sentence", "term"])
 
-    found = examples.mapInArrow(find, "doc_id bigint, sentence bigint, term bigint").toArrow()
-    return found.sort_by([(name, "ascending") for name in found.column_names])
+    found = arrays.map_batches(examples, find, "doc_id bigint, sentence bigint, term bigint")
+    return found.toArrow().sort_by([(name, "ascending") for name in found.columns])
 
 
 def _hazard(evidence: np.ndarray) -> np.ndarray:
