@@ -11,7 +11,10 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-_HIDDEN_PREFIXES = ("_", ".")
+
+def _is_hidden(name: str) -> bool:
+    """Whether Spark ignores an entry: a control file, or one that is still being copied."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
 
 
 class Folder:
@@ -126,4 +129,4 @@ class Folder:
         target = self._child(child)
         entries = self._fs.listStatus(target) if self._fs.exists(target) else []
         named = ((entry.getPath().getName(), entry) for entry in entries)
-        return ((name, entry) for name, entry in named if not name.startswith(_HIDDEN_PREFIXES))
+        return ((name, entry) for name, entry in named if not _is_hidden(name))

@@ -88,7 +88,8 @@ def scan_delimited(
     read_as = StructType([StructField("_line", StringType()), *in_folders])
     text = spark.read.schema(read_as).text(path)
     if dates is not None:
-        text = text.where(F.col("insert_date").isin(list(dates)))
+        day = F.col("insert_date") if in_folders else F.lit(None)
+        text = text.where(day.isin(list(dates)))
     marked = text.withColumn("_is_header", is_first_line() if header else F.lit(False))
     lines = marked.where(~F.col("_is_header") & ~is_blank(F.col("_line")))
 

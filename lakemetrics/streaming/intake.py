@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lakemetrics.errors import DataQualityError
 from lakemetrics.functions.dates import week_label
 from lakemetrics.operators.joins import join_null_safe
 from lakemetrics.schemas import PURCHASE_FIELDS, PURCHASES, without_widths
@@ -56,12 +57,19 @@ def ingest_incremental(
     if waiting:
         # A run that drains without an error has committed every file that was there at its start.
         query.awaitTermination()
-        archive = Folder(spark, f"{archive_to}/{query.runId}")
-        for name in waiting:
-            source.move(name, name, into=archive)
+        _archive(source, waiting, Folder(spark, archive_to))
     return query
 
 
+def _archive(inbox: Folder, names: list[str], archive: Folder) -> None:
+    """Move files out of the inbox, except those that Spark ignored for bearing a used name."""
+    reused = set(filter(archive.has, names))
+    for name in set(names) - reused:
+        inbox.move(name, name, into=archive)
+    if reused:
+        raise DataQualityError(f"{sorted(reused)} were not taken in; give them new names")
+
+
 class UniquePurchases:
     """Every distinct purchase line once, however often and however late it is delivered again.
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lakemetrics.errors import DataQualityError
 from lakemetrics.operators.behavior import customer_behavior_metric
 from lakemetrics.operators.tracker import daily_counts
 from lakemetrics.schemas import FILE_LINES, LOAN_SNAPSHOTS, PURCHASES, REVIEWS
@@ -85,6 +86,11 @@ def test_one_drained_run_moves_every_file_out_of_the_inbox(spark, tmp_path, root
         assert not list(inbox.rglob("*.csv")) and list(archive.rglob(name))
     assert spark.read.parquet(root).count() == 2
 
+    again = Path(write_file(inbox / "a.csv", ",".join(LOAN_SNAPSHOTS.names), "2,,,,,,2021-05-24"))
+    with pytest.raises(DataQualityError, match="new names"):
+        ingest_incremental(spark, str(inbox), LOAN_SNAPSHOTS, root, progress, str(archive))
+    assert again.exists()
+
 
 def test_a_failed_run_leaves_its_files_in_the_inbox(spark, tmp_path, root, progress):
     file = Path(write_file(tmp_path / "inbox" / "a.csv", "a,b,c,d,e,f,g", "1,,,,,,2021-05-23"))

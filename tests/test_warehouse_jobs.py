@@ -1,5 +1,6 @@
 """The jobs that load purchases and reviews. The damaged lines are made up for the tests."""
 
+import os
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
@@ -79,6 +80,12 @@ def test_the_staging_table_is_strict_keeps_every_line_and_sees_late_files(spark,
     assert files_under(date_folder(delivered.typed_purchases, MAY_23)) == untouched
 
 
+def test_setup_takes_a_dated_folder_that_has_no_files_yet(spark, lake):
+    os.makedirs(date_folder(lake.stage_purchases, MAY_23))
+    set_up_warehouse(spark, lake)
+    assert {row[-1] for row in rows_of(describe_warehouse(spark, lake))} == {0}
+
+
 def test_the_warehouse_outlives_its_catalog(spark, delivered):
     def with_an_empty_catalog():
         return replace(delivered, namespace=unique_name("later"))
