@@ -8,8 +8,6 @@ replaced one after the other.
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from lakemetrics.llm.arrays import bounds_of
 from lakemetrics.llm.words import scramble
@@ -19,6 +17,8 @@ MIN_USES = 3
 # Compression ends with the first pass that shortens the sequence by less than this share.
 MIN_GAIN = 0.05
 
+_FIBONACCI_HASH = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class Grammar:
@@ -90,7 +90,7 @@ def _replace_pairs(symbols: np.ndarray, next_symbol: int) -> tuple[np.ndarray, n
     frequent = np.flatnonzero(counts >= MIN_USES)
     # Ties go by a hash. In the order of the ids, a rising run would yield one pair per pass.
     ranked = distinct[frequent[np.lexsort((scramble(distinct[frequent]), -counts[frequent]))]]
-    rank = pc.index_in(pa.array(pairs), pa.array(ranked)).fill_null(len(ranked)).to_numpy().copy()
+    rank = _ranks(pairs, ranked)
 
     # In a run of one symbol, only every other pair can be replaced.
     repeats = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1
@@ -109,3 +109,20 @@ def _replace_pairs(symbols: np.ndarray, next_symbol: int) -> tuple[np.ndarray, n
     stays[places + 1] = False
     new_rules = np.stack([ranked[pays] >> 32, ranked[pays] & 0xFFFFFFFF], axis=1)
     return replaced.compress(stays), new_rules.astype(np.uint32)
+
+
+def _ranks(pairs: np.ndarray, ranked: np.ndarray) -> np.ndarray:
+    """Each pair's place among the ranked ones, or their number if it has none.
+
+    The lookup table has no chains. Of two pairs that share a slot, the rarer goes without a rank.
+    """
+    n_bits, unranked = len(ranked).bit_length() + 4, np.int32(len(ranked))
+
+    def slots(keys: np.ndarray) -> np.ndarray:
+        return (keys * _FIBONACCI_HASH >> (64 - n_bits)).view(np.int64)
+
+    table = np.full(1 << n_bits, unranked)
+    np.minimum.at(table, slots(ranked), np.arange(unranked, dtype=np.int32))
+    rank = table.take(slots(pairs))
+    is_another = np.append(ranked, pairs[:1]).take(rank) != pairs
+    return np.maximum(rank, is_another * unranked)

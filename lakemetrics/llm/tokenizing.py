@@ -28,7 +28,7 @@ END_OF_DOCUMENT = 2
 ID_TYPE = np.dtype("<u4")
 
 # An encoder remembers the ids of words until their text adds up to this much.
-_MEMORY_BYTES = 6 << 20
+_MEMORY_BYTES = 12 << 20
 _CALL_BYTES = 8 << 10
 # The last UTF-8 byte of each white-space character beyond ASCII.
 _ENDS_OF_WIDE_SPACES = {*range(0x80, 0x8B), 0x8E, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF}
