@@ -1,5 +1,6 @@
 """Near-duplicate groups against all-pairs comparison."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -56,6 +57,17 @@ def test_no_link_is_lost_when_crowded_buckets_are_split(spark):
     assert rows_of(groups) == brute_force.near_duplicates(dict(enumerate(texts)), 80)
 
 
+def test_links_between_blocks_are_found_when_all_share_one_bucket(spark):
+    class OneBucket(Banding):
+        def half_keys(self, shingles, starts):
+            return np.tile([1, 2], (len(starts), 1))
+
+    texts = [edited(prose(n % 20, 100), 25 * (n // 20)) for n in range(60)]
+    groups = near_duplicate_groups(documents(spark, texts), OneBucket(), shingles_per_block=1000)
+    assert rows_of(groups) == brute_force.near_duplicates(dict(enumerate(texts)), 80)
+    assert groups.where("kept").count() == 20
+
+
 def test_blocks_of_single_documents_are_held_against_each_other(spark):
     text = prose(6, 100)
     texts = [edited(text, *range(5, 5 + 7 * n, 7)) for n in (0, 3, 4, 5, 8, 9)]
