@@ -3,14 +3,14 @@
 import json
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from lakemetrics.llm.arrays import (
     bounds_of,
@@ -22,6 +22,7 @@ from lakemetrics.llm.arrays import (
     translate,
     utf8_bytes,
 )
+from lakemetrics.llm.words import combine
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
@@ -29,7 +30,13 @@ ID_TYPE = np.dtype("<u4")
 
 # An encoder remembers the ids of words until their text adds up to this much.
 _MEMORY_BYTES = 12 << 20
-_CALL_BYTES = 8 << 10
+_SLOT_BITS = 22
+_LONGEST_IN_SLOT = 64
+_CALL_BYTES = 2 << 10
+# Latin, Greek or Cyrillic letters after at most one space, which the split pattern leaves whole.
+_PLAIN_WORD = r"^ ?[^\P{L}\x{0530}-\x{10FFFF}]+$"
+# The zero byte, and how a byte-level vocabulary spells it.
+_SEPARATOR, _SEPARATOR_TOKEN = "\x00", "\u0100"
 # The last UTF-8 byte of each white-space character beyond ASCII.
 _ENDS_OF_WIDE_SPACES = {*range(0x80, 0x8B), 0x8E, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF}
 _BEFORE_SPACE, _BEFORE_MARK = 1, 2
@@ -74,10 +81,8 @@ class Encoder:
         settings = json.loads(definition)
         self._by_word = _stops_at_word_ends(settings)
         if self._by_word:
-            self._token_bytes = _token_bytes(settings)
             self._may_end, self._may_follow = _word_end_tables(settings)
-            self._words = pa.array([], pa.binary())
-            self._ids, self._bounds = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+            self._memory = _WordMemory(_WordTokenizer(self._tokenizer, settings))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids as a ragged array. Null counts as empty, and so has only the end id."""
@@ -93,39 +98,90 @@ class Encoder:
         data, bounds = utf8_bytes(texts)
         word_ends = translate(data, self._may_end)[:-1] & translate(data, self._may_follow)[1:]
         cuts, text_bounds = cut_texts(data, bounds, word_ends)
+        ids, word_bounds = self._memory.encode(data, cuts)
+        return ids, word_bounds[text_bounds]
 
-        coded = to_binary(data, cuts).dictionary_encode()
-        numbers = self._numbers_of(coded.dictionary)
-        starts, sizes = self._bounds[numbers], self._bounds[numbers + 1] - self._bounds[numbers]
-        codes = coded.indices.to_numpy()
-        ids = self._ids[ranges(starts[codes], sizes[codes])]
-        while self._words.total_values_length > _MEMORY_BYTES:
-            self._forget_newer_half()
-        return ids, bounds_of(sizes[codes])[text_bounds]
-
-    def _numbers_of(self, distinct: pa.Array) -> np.ndarray:
-        """The place of each word among the known ones, once the new words have been learned."""
-        # Looking up the many known words among the few given ones keeps the hash table small.
-        places = pc.index_in(self._words, distinct)
-        numbers = np.full(len(distinct), -1)
-        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
-        new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._words) + np.arange(len(new))
-        self._learn(distinct.take(new))
-        return numbers
-
-    def _learn(self, words: pa.Array) -> None:
-        """Encode words many to a call, then tell their ids apart by the bytes that each covers."""
-        byte_bounds = utf8_bytes(words)[1]
-        strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+
+class _WordTokenizer:
+    """Has the tokenizer encode separate words, many to a call.
+
+    Plain words need no splitting, which takes half of the tokenizer's time. They go to its model
+    as one string, kept apart by a separator that merges with nothing.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, settings: dict) -> None:
+        self._splitting, self._unsplit = tokenizer, Tokenizer(tokenizer.model)
+        self._unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(
+            add_prefix_space=False, use_regex=False
+        )
+        self._separator, self._token_bytes = _separator_id(settings), _token_bytes(settings)
+
+    def encode(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids as a ragged array."""
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD))
+        is_plain = is_plain & (self._separator is not None)
+        plain, others = words.filter(is_plain), words.filter(~is_plain)
+        ids = np.concatenate([self._encode_plain(plain), self._encode_any(others)])
+
+        # The bytes that each id covers show where a word's ids end.
+        order = np.argsort(~is_plain, kind="stable")
+        byte_bounds = bounds_of(np.asarray(pc.binary_length(words))[order])
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), byte_bounds)
+        places = np.argsort(order)
+        sizes = np.diff(bounds)[places]
+        return ids[ranges(bounds[places], sizes)], bounds_of(sizes)
+
+    def _encode_plain(self, words: pa.StringArray) -> np.ndarray:
         found = []
-        for run in runs_of_about(np.diff(byte_bounds), _CALL_BYTES):
-            found += self._tokenizer.encode_batch_fast(
-                [strings[run]], is_pretokenized=True, add_special_tokens=False
-            )[0].ids
+        for call in _in_calls(words):
+            found += self._unsplit.encode_batch_fast([_SEPARATOR.join(call)])[0].ids
         ids = np.array(found, ID_TYPE)
-        ends = np.searchsorted(bounds_of(self._token_bytes[ids]), byte_bounds[1:])
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
+        return ids[ids != self._separator]
+
+    def _encode_any(self, words: pa.StringArray) -> np.ndarray:
+        found = []
+        for call in _in_calls(words):
+            found += self._splitting.encode_batch_fast(
+                [call], is_pretokenized=True, add_special_tokens=False
+            )[0].ids
+        return np.array(found, ID_TYPE)
+
+
+class _WordMemory:
+    """The ids of the words seen so far, numbered in the order of their coming.
+
+    A word's hash names the one slot that may hold its number, and the word found there is compared
+    in full. So a word whose slot is taken is merely encoded again. Number 0 is the empty word, and
+    marks a free slot.
+    """
+
+    def __init__(self, tokenizer: _WordTokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._numbers = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words = pa.array([b""], pa.binary())
+        self._ids, self._bounds = np.empty(0, ID_TYPE), np.zeros(2, np.int64)
+
+    def encode(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a ragged array of non-empty words, as a ragged array."""
+        words, slots = to_binary(data, cuts), _slots(data, cuts)
+        numbers = self._numbers.take(slots)
+        new = np.flatnonzero(pc.not_equal(self._words.take(numbers), words))
+        placed = new[(numbers[new] == 0) & (cuts[new + 1] - cuts[new] <= _LONGEST_IN_SLOT)]
+        coded = words.take(new).dictionary_encode()
+        numbers[new] = len(self._words) + coded.indices.to_numpy()
+        self._numbers[slots[placed]] = numbers[placed]
+        self._learn(coded.dictionary)
+
+        starts = self._bounds.take(numbers)
+        sizes = self._bounds[1:].take(numbers) - starts
+        ids = self._ids.take(ranges(starts, sizes))
+        while self._words.total_values_length > _MEMORY_BYTES:
+            self._forget_newer_half()
+        return ids, bounds_of(sizes)
+
+    def _learn(self, words: pa.BinaryArray) -> None:
+        ids, bounds = self._tokenizer.encode(words.cast(pa.string()))
+        self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds[1:]])
         self._ids = np.concatenate([self._ids, ids])
         self._words = pa.concat_arrays([self._words, words])
 
@@ -134,6 +190,32 @@ class Encoder:
         self._words = self._words[: len(self._words) // 2]
         self._bounds = self._bounds[: len(self._words) + 1]
         self._ids = self._ids[: self._bounds[-1]]
+        self._numbers[self._numbers >= len(self._words)] = 0
+
+
+def _slots(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """A slot for each word, by a hash of its first and its last eight bytes."""
+    eight_from = np.ndarray(len(data) + 8, "<u8", np.pad(data, (0, 15)), strides=1)
+    sizes = np.diff(cuts).view(np.uint64)
+    heads = eight_from[cuts[:-1]] << (64 - 8 * np.minimum(sizes, 8))
+    tails = eight_from[cuts[1:] - 8] * (sizes > 8)
+    return (combine(heads, tails) >> (64 - _SLOT_BITS)).view(np.int64)
+
+
+def _in_calls(words: pa.StringArray) -> Iterator[list[str]]:
+    strings = words.to_numpy(zero_copy_only=False).tolist()
+    return (strings[run] for run in runs_of_about(np.asarray(pc.binary_length(words)), _CALL_BYTES))
+
+
+def _separator_id(settings: dict) -> int | None:
+    """The separator's id, or None if plain words would get other ids when it joins them."""
+    vocabulary = settings["model"]["vocab"]
+    is_safe = (
+        [token for token in vocabulary if _SEPARATOR_TOKEN in token] == [_SEPARATOR_TOKEN]
+        and not settings["model"].get("ignore_merges")
+        and not any(token["content"].isalpha() for token in settings["added_tokens"])
+    )
+    return vocabulary[_SEPARATOR_TOKEN] if is_safe else None
 
 
 def _stops_at_word_ends(settings: dict) -> bool:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from lakemetrics.llm.grammar import Grammar, pack_bits, unpack_bits
 from lakemetrics.llm.token_store import TokenStore, stored_tokens_query
@@ -55,6 +56,26 @@ def test_forgetting_words_changes_no_id(monkeypatch):
         assert encode(forgetful, texts) == [token_ids(text) for text in texts]
 
 
+def test_words_that_share_a_slot_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr("lakemetrics.llm.tokenizing._SLOT_BITS", 2)
+    crowded = new_encoder()
+    for texts in ([prose(1, 200)], [prose(1, 200), "a\x00 \x00a a", prose(2, 200)]):
+        assert encode(crowded, texts) == [token_ids(text) for text in texts]
+
+
+def test_any_character_within_a_word_gives_the_tokenizers_ids(encoder):
+    texts = [f"{chr(code)} the{chr(code)}ing" for code in range(0x3100)]
+    assert encode(encoder, texts) == [token_ids(text) for text in texts]
+
+
+def test_an_added_token_is_found_inside_a_plain_word():
+    tokenizer, text = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), "a bakomine word"
+    tokenizer.add_tokens(["komi"])
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert tokenizer.token_to_id("komi") in expected
+    assert encode(Encoder(tokenizer.to_str()), [text]) == [[*expected, 2]]
+
+
 def test_a_tokenizer_that_rewrites_text_gets_it_whole():
     name, texts = "word_bpe_49k.json", [None, "Two  Words.", prose(1, 50)]
     assert encode(new_encoder(name), texts) == [token_ids(text, name) for text in texts]
