@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from lakemetrics.llm import corpus
@@ -29,9 +29,10 @@ from lakemetrics.llm.words import combine, hash_words, split_words, window_hashe
 BLOCK_BYTES = 3 << 20
 
 _BLOCKS_PER_BUCKET = 2
+_BUCKETS_PER_TASK = 16
 _ROW_BYTES = 16
-_SHORT_KEYS = "bucket bigint, block bigint, keys array<int>"
-_LONG_KEYS = "bucket bigint, block bigint, keys array<bigint>"
+_SHORT_KEYS = "bucket int, block int, keys array<int>"
+_LONG_KEYS = "bucket int, block int, keys array<bigint>"
 _RESULT = (
     "doc_id bigint, n_words bigint, n_removed bigint, kept_text string, "
     "removed_spans array<struct<start: bigint, end: bigint>>"
@@ -59,22 +60,27 @@ def remove_repeated_passages(
     n_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
     n_blocks = math.ceil(n_bytes / block_bytes)
     n_buckets = math.ceil(n_blocks / _BLOCKS_PER_BUCKET)
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
-    blocks = dealt.groupBy("block")
+    n_tasks = _task_count(docs.sparkSession, n_buckets)
 
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        # Hashing would give some tasks several times their share of these few, large groups.
+        return rows.repartitionById(n_tasks, number).groupBy(number)
+
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")
+    blocks = dealt(texts.withColumn("block", block), "block")
     level = _Level(min(first_length, window_words), 0, n_buckets)
     sent = blocks.applyInArrow(level.send_all(), _SHORT_KEYS)
     while True:
-        repeated = sent.groupBy("bucket").applyInArrow(_repeated_keys, _SHORT_KEYS)
-        answered = blocks.cogroup(repeated.groupBy("block"))
+        repeated = dealt(sent, "bucket").applyInArrow(_repeated_keys, _SHORT_KEYS)
+        answered = blocks.cogroup(dealt(repeated, "block"))
         level = _Level(min(2 * level.length, window_words), level.length, n_buckets)
         if level.length == window_words:
             break
         sent = answered.applyInArrow(level.send_survivors(), _SHORT_KEYS)
 
     claims = answered.applyInArrow(level.send_claims(), f"{_LONG_KEYS}, firsts array<bigint>")
-    lost = claims.groupBy("bucket").applyInArrow(_lost_claims, _LONG_KEYS)
-    return blocks.cogroup(lost.groupBy("block")).applyInArrow(level.remove(), _RESULT)
+    lost = dealt(claims, "bucket").applyInArrow(_lost_claims, _LONG_KEYS)
+    return blocks.cogroup(dealt(lost, "block")).applyInArrow(level.remove(), _RESULT)
 
 
 def repeated_passages_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +90,12 @@ def repeated_passages_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
+def _task_count(spark: SparkSession, n_buckets: int) -> int:
+    """The session's shuffle partitions, but enough to bound a task's share, and none idle."""
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return math.ceil(n_buckets / min(math.ceil(n_buckets / wanted), _BUCKETS_PER_TASK))
+
+
 class _Block:
     """The words of a block's documents, laid end to end in the order of their ids."""
 
@@ -110,7 +122,8 @@ class _Block:
         """Pack values, which are sorted by their buckets, into one row for each bucket."""
         firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
         bounds = np.append(firsts, len(buckets))
-        heads = {"bucket": buckets[firsts], "block": pa.repeat(self.number, len(firsts))}
+        distinct = buckets[firsts].astype(np.int32)
+        heads = {"bucket": distinct, "block": pa.repeat(self.number, len(firsts))}
         return pa.table(heads | {name: to_lists(flat, bounds) for name, flat in columns.items()})
 
     def tally(self, addresses: np.ndarray) -> pa.Table:
@@ -181,7 +194,8 @@ class _Level:
 
     def _survivors(self, block: _Block, repeated: pa.Table) -> np.ndarray:
         keys, bounds = from_lists(repeated["keys"])
-        known = np.asarray(repeated["bucket"])[owners(bounds)] << 32 | keys.view(np.uint32)
+        buckets = np.asarray(repeated["bucket"], np.int64)
+        known = buckets[owners(bounds)] << 32 | keys.view(np.uint32)
         is_repeated = _is_in(block.addresses(self.half, self.n_buckets), known)
         starts = block.starts(self.length)
         return starts[is_repeated[starts] & is_repeated[starts + self.length - self.half]]

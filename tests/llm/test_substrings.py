@@ -1,8 +1,10 @@
 """Removal of repeated passages against a set of all windows."""
 
+from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakemetrics.llm.substrings import remove_repeated_passages, repeated_passages_query
 from tests.compare import plan_of, rows_of
@@ -39,6 +41,17 @@ def test_spans_locate_what_was_removed_and_own_repeats_stay(spark):
     assert [row.removed_spans for row in cleaned] == [[], [(1, 5), (6, 9)], [(0, 3)], [(0, 3)]]
 
 
+def test_tasks_get_even_and_bounded_shares_however_few_the_shuffle_partitions(spark, configure):
+    texts = [prose(n % 900, 20) for n in range(1000)]
+    docs = documents(spark, texts)
+    configure({"spark.sql.shuffle.partitions": "1"})
+    cleaned = remove_repeated_passages(docs, block_bytes=2000).drop("removed_spans")
+    rows = rows_of(cleaned.select("*", F.spark_partition_id()))
+    assert [row[:-1] for row in rows] == brute_force.without_repeats(dict(enumerate(texts)), 13)
+    shares = Counter(row[-1] for row in rows).values()
+    assert len(shares) > 2 and max(shares) < 1.5 * min(shares)
+
+
 def test_all_levels_share_one_shuffle_of_the_texts(odd_docs):
     cleaned = remove_repeated_passages(odd_docs.where("doc_id BETWEEN 0 AND 4"))
     cleaned.collect()
