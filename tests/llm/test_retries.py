@@ -1,9 +1,16 @@
-"""Operators whose results rest on positions give the same ones when tasks fail and are retried."""
+"""Results stay the same when tasks are retried, and when lookups are too long to broadcast.
+
+The credentials in the texts are made up for the tests.
+"""
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakemetrics.llm.mixing import mix_sources
+from lakemetrics.llm.embeddings import near_duplicate_vectors
+from lakemetrics.llm.minhash import drop_near_duplicates
+from lakemetrics.llm.mixing import apply_mix, mix_sources
 from lakemetrics.llm.packing import pack_documents
+from lakemetrics.llm.secret_scan import redact_secrets
 from lakemetrics.llm.substrings import remove_repeated_passages
 from lakemetrics.llm.token_store import TokenStore
 from lakemetrics.sources.scratch import scratch_folder
@@ -12,13 +19,51 @@ from tests.llm.corpora import documents, prose
 from tests.test_scaling import failing_once
 
 
+@pytest.fixture(scope="module")
+def docs(spark):
+    leaks = ["", "", " token=made-up-for-a-test"]
+    table = documents(spark, [prose(n % 40, 20 + n) + leaks[n % 3] for n in range(60)])
+    near_copies = documents(spark, {100 + n: prose(n, 21 + n) for n in range(0, 30, 3)})
+    return table.union(near_copies.withColumn("source", F.lit("mirror")))
+
+
 def stored(docs):
     store = TokenStore(docs.sparkSession, scratch_folder(docs.sparkSession, "tokens"))
     store.write(docs, shard_tokens=500)
     return store.read()
 
 
-@pytest.mark.parametrize("job", [stored, pack_documents, mix_sources, remove_repeated_passages])
-def test_retried_tasks_change_nothing(spark, job):
-    docs = documents(spark, [prose(n % 40, 20 + n) for n in range(60)])
+def mixed(docs):
+    return apply_mix(docs, mix_sources(docs))
+
+
+def linked_on_a_circle(docs):
+    points = docs.select("doc_id", F.array(F.sin("doc_id"), F.cos("doc_id")))
+    return near_duplicate_vectors(points.toDF("vec_id", "embedding"), 0.999, 20)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        stored,
+        pack_documents,
+        mix_sources,
+        remove_repeated_passages,
+        drop_near_duplicates,
+        redact_secrets,
+        linked_on_a_circle,
+    ],
+)
+def test_retried_tasks_change_nothing(docs, job):
     assert rows_of(job(failing_once(docs))) == rows_of(job(docs))
+
+
+@pytest.mark.parametrize(
+    "job", [stored, pack_documents, mixed, drop_near_duplicates, redact_secrets]
+)
+def test_shuffled_joins_give_what_broadcast_ones_do(docs, configure, monkeypatch, job):
+    expected = rows_of(job(docs))
+    monkeypatch.setattr("lakemetrics.llm.corpus.MAX_BROADCAST_IDS", -1)
+    monkeypatch.setattr("lakemetrics.operators.joins.MAX_BROADCAST_ROWS", -1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert rows_of(job(docs)) == expected != rows_of(docs)
