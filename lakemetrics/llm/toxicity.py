@@ -25,7 +25,6 @@ from lakemetrics.sources.scratch import materialize
 
 THRESHOLD = 0.3
 MAX_TRAINING_DOCUMENTS = 30_000
-MAX_TERMS = 5_000
 STEM_LENGTHS = (5, 7)
 
 _BIAS = -2.0
@@ -76,32 +75,37 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_documents: int = MAX_TRAINING_DOCUMENTS,
-    max_terms: int = MAX_TERMS,
+    docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS
 ) -> ToxicityModel:
     """Learn from the texts of a random sample of at most ``max_documents`` (doc_id, toxic) labels.
 
-    Spark counts the sample's terms, picks the ``max_terms`` that lean most towards toxic documents,
-    and reduces each sentence to those. Only that is collected for the fit.
+    Spark finds all the sample's terms that lean towards toxic documents, and reduces each sentence
+    to those. Only that is collected, and the lasso chooses among them. Every label counts in the
+    fit, but a repeated text or sentence is held once, which keeps it small among many copies.
 
     Null labels and those without a document are ignored, and rows that share an id count once (see
     ``one_row_per_id``). Without examples of both classes, the model finds nothing toxic.
     """
     texts = corpus.id_and_text(corpus.one_row_per_id(docs))
     sample = corpus.training_labels(labels, "toxic", max_documents)
-    examples = materialize(texts.join(F.broadcast(sample), "doc_id"), "zstd")
-    known = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
+    examples = _fold_copies(materialize(texts.join(F.broadcast(sample), "doc_id"), "zstd"))
+    known = examples.select("doc_id", "label", "copies").toArrow().sort_by("doc_id")
     is_toxic = np.asarray(known["label"]) == 1
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel({}, 0.0)
 
-    terms = _telling_terms(examples, float(is_toxic.mean()), max_terms)
-    found = _occurrences(examples, terms)
-    doc = np.searchsorted(known["doc_id"], found["doc_id"])
-    is_new = (np.diff(doc, prepend=-1) != 0) | (np.diff(found["sentence"], prepend=-1) != 0)
-    bags = _Bags(np.asarray(found["term"]), np.cumsum(is_new) - 1, doc[is_new], is_toxic)
+    terms = _telling_terms(examples, float(is_toxic.mean()))
+    found = _distinct_sentences(examples, terms)
+    term, term_bounds = arrays.from_lists(found["terms"])
+    doc_id, doc_bounds = arrays.from_lists(found["doc_ids"])
+    bags = _Bags(
+        term=term,
+        term_sentence=arrays.owners(term_bounds),
+        doc=np.searchsorted(known["doc_id"], doc_id),
+        doc_sentence=arrays.owners(doc_bounds),
+        is_toxic=is_toxic,
+        copies=np.asarray(known["copies"]),
+    )
     weights, leak = _train(bags, len(terms))
     return ToxicityModel({t: w for t, w in zip(terms, weights.tolist()) if w > 0}, leak)
 
@@ -178,35 +182,54 @@ class _Sentences:
             yield pc.if_else(pc.greater_equal(lengths, length), marked, None)
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """The terms whose documents are most clearly toxic more often than the others."""
+def _fold_copies(labelled: DataFrame) -> DataFrame:
+    """One row for each distinct text and label, with the number of its ``copies``."""
+    groups = labelled.groupBy(F.sha2("text", 256), "label")
+    firsts = groups.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    return corpus.join_by_id(labelled, firsts.select("doc_id", "copies"))
+
+
+def _telling_terms(examples: DataFrame, toxic_share: float) -> list[str]:
+    """All terms that several toxic documents have, and whose texts are clearly more often toxic.
+
+    Copies add to a term's support but not to its leaning, so that a much copied text neither makes
+    its ordinary words look toxic nor raises the bar for the words of other texts.
+    """
 
     def count(batch: pa.RecordBatch) -> arrays.Batches:
         rows = _Sentences(batch["text"]).terms_by_text()
-        rows = rows.append_column("label", batch["label"].take(rows["text"]))
-        counts = rows.group_by("term", False).aggregate([("label", "sum"), ("label", "count")])
-        yield from counts.rename_columns(["term", "toxic", "seen"]).to_batches()
+        label, copies = (batch[name].take(rows["text"]) for name in ("label", "copies"))
+        rows = rows.append_column("label", label)
+        rows = rows.append_column("support", pc.multiply(label, copies))
+        sums = [("support", "sum"), ("label", "sum"), ("label", "count")]
+        counts = rows.group_by("term", False).aggregate(sums)
+        yield from counts.rename_columns(["term", "support", "toxic", "seen"]).to_batches()
+
+    schema = "term string, support bigint, toxic bigint, seen bigint"
+    partial = arrays.map_batches(examples, count, schema)
+    is_supported = F.sum("support") >= _MIN_SUPPORT
+    is_leaning = F.sum("toxic") > F.sum("seen") * toxic_share**0.5
+    judged = partial.groupBy("term").agg((is_supported & is_leaning).alias("telling"))
+    return sorted(judged.where("telling").toArrow()["term"].to_pylist())
 
-    partial = arrays.map_batches(examples, count, "term string, toxic bigint, seen bigint")
-    totals = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
-    toxic, seen = F.col("toxic"), F.col("seen")
-    leaning = totals.where((toxic >= _MIN_SUPPORT) & (toxic > seen * toxic_share**0.5))
-    evidence = (toxic - seen * toxic_share) / F.sqrt(seen)
-    return [row.term for row in leaning.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
 
+def _distinct_sentences(examples: DataFrame, terms: list[str]) -> pa.Table:
+    """The sample's distinct sentences, as the sorted numbers of the ``terms`` that they have.
 
-def _occurrences(examples: DataFrame, terms: list[str]) -> pa.Table:
-    """The sorted (doc_id, sentence, term) of every occurrence of the terms in the sample."""
+    Each comes with its ``doc_ids``, where a document stands as often as it has the sentence.
+    """
 
     def find(batch: pa.RecordBatch) -> arrays.Batches:
         sentences = _Sentences(batch["text"])
         sentence, term = sentences.occurrences(terms)
-        doc = sentences.owner[sentence]
-        columns = [batch["doc_id"].take(doc), sentence - sentences.bounds[doc], term]
-        yield pa.record_batch(columns, ["doc_id", "sentence", "term"])
+        present, sizes = np.unique(sentence, return_counts=True)
+        lists = arrays.to_lists(term[np.lexsort((term, sentence))], arrays.bounds_of(sizes))
+        doc_id = batch["doc_id"].take(sentences.owner[present])
+        yield pa.record_batch([doc_id, lists], ["doc_id", "terms"])
 
-    found = arrays.map_batches(examples, find, "doc_id bigint, sentence bigint, term bigint")
-    return found.toArrow().sort_by([(name, "ascending") for name in found.columns])
+    found = arrays.map_batches(examples, find, "doc_id bigint, terms array<bigint>")
+    doc_ids = F.sort_array(F.collect_list("doc_id")).alias("doc_ids")
+    return found.groupBy("terms").agg(doc_ids).orderBy("terms").toArrow()
 
 
 def _hazard(evidence: np.ndarray) -> np.ndarray:
@@ -216,20 +239,24 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Bags:
-    """Each occurrence's term and sentence, each sentence's document, and each document's label."""
+    """Distinct sentences, paired with their terms and with their documents, and the labels."""
 
     term: np.ndarray
-    sentence: np.ndarray
+    term_sentence: np.ndarray
     doc: np.ndarray
+    doc_sentence: np.ndarray
     is_toxic: np.ndarray
+    copies: np.ndarray
 
     def gradient(self, weights: np.ndarray, log_leak: float) -> np.ndarray:
         """The slope of the labels' negative log-likelihood along the weights and the leak."""
-        evidence = np.bincount(self.sentence, weights[self.term], len(self.doc))
-        hazards = np.exp(log_leak) + np.bincount(self.doc, _hazard(evidence), len(self.is_toxic))
-        by_hazard = np.where(self.is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
-        by_evidence = by_hazard[self.doc] / (1 + np.exp(-_BIAS - evidence))
-        by_weight = np.bincount(self.term, by_evidence[self.sentence], len(weights))
+        evidence = np.bincount(self.term_sentence, weights[self.term])
+        own = np.bincount(self.doc, _hazard(evidence)[self.doc_sentence], len(self.is_toxic))
+        hazards = np.exp(log_leak) + own
+        by_hazard = self.copies * np.where(self.is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
+        by_sentence = np.bincount(self.doc_sentence, by_hazard[self.doc])
+        by_evidence = by_sentence / (1 + np.exp(-_BIAS - evidence))
+        by_weight = np.bincount(self.term, by_evidence[self.term_sentence], len(weights))
         return np.append(by_weight + _PENALTY, by_hazard.sum() * np.exp(log_leak))
 
 

@@ -15,7 +15,7 @@ from lakemetrics.llm.quality import (
 from lakemetrics.llm.toxicity import drop_toxic, fit_toxicity, toxicity_scores_query
 from tests.builders import frame
 from tests.compare import plan_of, rows_of
-from tests.llm.corpora import ODD_ROWS, documents, prose, with_working_names
+from tests.llm.corpora import ODD_ROWS, documents, edited, prose, with_working_names
 
 LABELS = "doc_id bigint, toxic int, quality int"
 INSULTS = ["You grulp.", "Such a FLARG, truly!", "What a snørk."]
@@ -75,6 +75,39 @@ def test_sentences_combine_by_noisy_or_and_length_alone_adds_nothing(spark, toxi
     assert long > 0.9
 
 
+@pytest.mark.parametrize("exact", [True, False], ids=["exact_copies", "near_copies"])
+def test_a_long_much_copied_toxic_text_hides_no_other_insults(spark, exact):
+    # All texts and insults are made up for the test.
+    is_toxic = [n % 5 == 0 for n in range(400)]
+    middles = [INSULTS[n % 3] if is_toxic[n] else "You, such a what. Truly!" for n in range(400)]
+    texts = [f"{prose(n, 60)}. {middle}" for n, middle in enumerate(middles)]
+    long = f"{prose(903, 6000, vocabulary=100_000)}. {INSULTS[0]}"
+    copies = [long if exact else edited(long, n) for n in range(200)]
+    labels = labels_of(spark, is_toxic[:300] + [True] * 200)
+    model = fit_toxicity(documents(spark, texts[:300] + copies), labels)
+
+    kept = drop_toxic(documents(spark, [*texts[300:], long]), model).select("doc_id")
+    assert rows_of(kept) == [(n,) for n, toxic in enumerate(is_toxic[300:]) if not toxic]
+
+
+def test_thousands_of_insults_are_all_learned(spark):
+    # Each insult is made up for the test, and known only from three copies of one text.
+    insults = [f"{n:04x}" for n in range(6000)]
+    texts = [f"You {insult}." for insult in insults] * 3 + ["You too."] * 82_000
+    labels = labels_of(spark, [text != "You too." for text in texts])
+    model = fit_toxicity(documents(spark, texts), labels, max_documents=len(texts))
+
+    unseen = documents(spark, ["Thank you.", *(f"What a {insult}!" for insult in insults)])
+    assert rows_of(drop_toxic(unseen, model).select("text")) == [("Thank you.",)]
+
+
+def test_labels_that_no_term_explains_give_their_share(spark):
+    docs = documents(spark, ["the same words"] * 10)
+    model = fit_toxicity(docs, labels_of(spark, [True] * 2 + [False] * 8))
+    assert model.weights == {}
+    assert docs.select(model.score()).first()[0] == pytest.approx(0.2, abs=0.01)
+
+
 def test_toxicity_on_odd_rows(spark, toxicity, odd_docs, no_docs):
     labels = with_working_names(frame(spark, LABELS, ODD_LABELS))
     scores = rows_of(odd_docs.select(fit_toxicity(odd_docs, labels).score()))
