@@ -20,12 +20,16 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join a lookup whose rows are a few numbers each, but whose length grows with the data.
+def stored_lookup(lookup: DataFrame) -> DataFrame:
+    """Prepare a lookup whose rows are a few numbers each, but whose length grows with the data.
 
     The lookup is stored and counted. It is broadcast up to a size well above Spark's default, since
-    the other way is to shuffle all of ``rows``; adaptive execution then splits the hot keys.
+    the other way is to shuffle all rows that join it; adaptive execution then splits the hot keys.
     """
     stored = materialize(lookup)
-    is_small = stored.count() <= MAX_BROADCAST_ROWS
-    return rows.join(F.broadcast(stored) if is_small else stored, list(keys), "left")
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join a lookup of unknown length, by way of ``stored_lookup``."""
+    return rows.join(stored_lookup(lookup), list(keys), "left")

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -17,7 +17,7 @@ from lakemetrics.errors import DataQualityError
 from lakemetrics.functions.dates import DateLike, as_date
 from lakemetrics.lake import Lake
 from lakemetrics.operators.behavior import review_keys
-from lakemetrics.operators.joins import join_lookup, join_null_safe
+from lakemetrics.operators.joins import join_null_safe, stored_lookup
 from lakemetrics.operators.uploads import read_records
 from lakemetrics.plans.purchases import load_purchases
 from lakemetrics.plans.raw import read_uploads
@@ -34,7 +34,11 @@ log = logging.getLogger(__name__)
 
 _FEED = "loan_changes"
 _GROUP = ["table_name", "insert_date"]
-_MENTIONS = "table_name string, insert_date date, folder string, customer bigint, count bigint"
+_MENTIONS = "table_name string, insert_date date, customer bigint, count bigint"
+
+
+def _dated_folder() -> Column:
+    return F.concat(F.lit(Layout.KEYED.prefix), F.col("insert_date").cast("string"))
 
 
 @dataclass(frozen=True)
@@ -64,8 +68,11 @@ class _DatedTable:
         names_customers = "customerid" in map(str.lower, rows.columns)
         customer = F.col("customerid") if names_customers else F.lit(None)
         day, number = F.col("insert_date"), customer.try_cast("bigint")
-        folder = F.concat(F.lit(Layout.KEYED.prefix), day.cast("string"))
-        return rows.withColumns({"_folder": folder, "_date": day, "_customer": number})
+        return rows.withColumns({"_folder": _dated_folder(), "_date": day, "_customer": number})
+
+    def folders_naming(self, former: DataFrame, mentions: DataFrame) -> DataFrame:
+        """Each ``_folder`` with a former customer, perhaps repeated, given their mentions here."""
+        return mentions.select(_dated_folder().alias("_folder"))
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """The rows as they are to be stored, given which of them are ``_former``."""
@@ -79,11 +86,18 @@ class _ReviewTable(_DatedTable):
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         schema = without_widths(REVIEWS).add("delivery", StringType()).add("week", StringType())
-        folder = F.url_decode(F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1))
+        # This runs for every row. A pattern would be tried from each character of the path.
+        below_root = F.substring_index("_metadata.file_path", "/", -3)
+        folder = F.url_decode(F.substring_index(below_root, "/", 2))
         rows = spark.read.schema(schema).parquet(root).withColumn("_folder", folder)
         names = {"review_date": "_date", "customerid": "_customer"}
         return review_keys(rows).withColumnsRenamed(names)
 
+    def folders_naming(self, former: DataFrame, mentions: DataFrame) -> DataFrame:
+        # A review's date does not tell which delivery brought it.
+        rows = self.read(former.sparkSession, self.root)
+        return rows.join(former.toDF("_customer"), "_customer", "left_semi").select("_folder")
+
     def clean(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.isnull("_former"))
 
@@ -113,15 +127,15 @@ def erase_former_customers(spark: SparkSession, lake: Lake, cutoff: DateLike) ->
     tables = [table for table in tables if table.holds_rows(spark)]
 
     before = _mentions(spark, tables)
-    former = materialize(_former_customers(spark, lake, before, as_date(cutoff)))
+    former = stored_lookup(_former_customers(spark, lake, before, as_date(cutoff)))
     to_erase = materialize(before.join(former, "customer", "left_semi"))
-    affected = dict(to_erase.groupBy("table_name").agg(F.collect_set("folder")).collect())
+    affected = {name for (name,) in to_erase.select("table_name").distinct().collect()}
 
     # The metric goes first. Once the other tables are clean, nobody is known to be former.
     _erase_from_metric(spark, lake, former)
     for table in tables:
         if table.name in affected:
-            _rewrite(spark, lake, table, affected[table.name], former)
+            _rewrite(spark, lake, table, _affected_folders(table, former, to_erase), former)
     attach_lake(spark, lake)
 
     after = _mentions(spark, tables) if affected else before
@@ -132,9 +146,9 @@ def erase_former_customers(spark: SparkSession, lake: Lake, cutoff: DateLike) ->
 
 
 def _mentions(spark: SparkSession, tables: list[_DatedTable]) -> DataFrame:
-    """How many rows each customer, or nobody, has in each folder and on each date of each table."""
+    """How many rows each customer, or nobody, has on each date of each table."""
     counted = (
-        table.read(spark, table.root).groupBy(F.lit(table.name), "_date", "_folder", "_customer")
+        table.read(spark, table.root).groupBy(F.lit(table.name), "_date", "_customer")
         for table in tables
     )
     nothing = spark.createDataFrame([], _MENTIONS).limit(0)
@@ -168,6 +182,11 @@ def _erase_from_metric(spark: SparkSession, lake: Lake, former: DataFrame) -> No
             raise RuntimeError(f"{name} still names a former customer")
 
 
+def _affected_folders(table: _DatedTable, former: DataFrame, to_erase: DataFrame) -> list[str]:
+    named = table.folders_naming(former, to_erase.where(F.col("table_name") == table.name))
+    return [folder for (folder,) in named.distinct().collect() if folder is not None]
+
+
 def _rewrite(
     spark: SparkSession, lake: Lake, table: _DatedTable, folders: list[str], former: DataFrame
 ) -> None:
@@ -181,7 +200,7 @@ def _rewrite(
     marks = former.toDF("_customer").withColumn("_former", F.lit(True))
     drafts = Folder(spark, f"{lake.erasure_drafts}/{table.name}")
     with drafts.draft() as draft:
-        write(table.clean(join_lookup(rows, marks, ["_customer"])), draft)
+        write(table.clean(rows.join(marks, "_customer", "left")), draft)
         write(table.read(spark, draft), table.root)
 
 
@@ -207,7 +226,8 @@ def _report(before: DataFrame, erased: DataFrame, after: DataFrame) -> DataFrame
     held = after.groupBy(_GROUP).agg(
         F.sum("count").alias("row_count"),
         F.sum(F.when(F.isnull("customer"), F.col("count"))).alias("anonymous_rows"),
-        F.count_distinct("customer").alias("customers"),
+        # Mentions hold a customer once per table and date.
+        F.count("customer").alias("customers"),
     )
     groups = join_null_safe(before.select(_GROUP).distinct(), gone, _GROUP, "left")
     return join_null_safe(groups, held, _GROUP, "left").fillna(0)

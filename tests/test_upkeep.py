@@ -30,7 +30,7 @@ from lakemetrics.sources.files import Folder
 from lakemetrics.sources.folders import Layout, date_folder
 from lakemetrics.sources.writers import land_snapshot, land_snapshots
 from tests.builders import MAY_23, MAY_24, MAY_25, MAY_26, files_under, frame, loans, write_file
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 
 def stop(*_, **__):
@@ -164,6 +164,45 @@ def test_an_erasure_stopped_while_a_folder_is_swapped_loses_nothing(spark, lake,
     check_erased(spark, lake)
 
 
+def test_erasure_neither_searches_paths_nor_shuffles_rows_to_join_them(
+    spark, lake, configure, monkeypatch
+):
+    lake, plans = replace(lake, raw_format="parquet"), []
+    store_customers(spark, lake)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def recording(write):
+        def record(rows, *args):
+            plans.append(plan_of(rows))
+            return write(rows, *args)
+
+        return record
+
+    for name in ("materialize", "replace_folders"):
+        monkeypatch.setattr(erasure, name, recording(getattr(erasure, name)))
+    report = erase_former_customers(spark, lake, MAY_25)
+    check_erased(spark, lake)
+    assert not any("regexp_extract" in plan or "SortMergeJoin" in plan for plan in plans)
+    counts = [plan for plan in plans if "partial_count" in plan]
+    assert counts and not any("_folder#" in plan for plan in counts)
+    assert "count(distinct" not in plan_of(report)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_a_date_in_several_deliveries_is_erased_by_folder_and_counted_once(
+    spark, lake, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr("lakemetrics.operators.joins.MAX_BROADCAST_ROWS", broadcast_rows)
+    staying = [("2", True, "2021-05-23"), ("2", True, "2021-05-25")]
+    store_reviews(frame(spark, REVIEWS, staying), lake, "clean")
+    store_reviews(frame(spark, REVIEWS, [*staying, ("1", True, "2021-05-23")]), lake, "a/b 5%")
+    untouched = files_under(f"{lake.stage_reviews}/delivery=clean")
+
+    report = rows_of(erase_former_customers(spark, lake, MAY_25))
+    assert report == [(REVIEW_TABLE, MAY_23, 1, 2, 0, 1), (REVIEW_TABLE, MAY_25, 0, 2, 0, 1)]
+    assert files_under(f"{lake.stage_reviews}/delivery=clean") == untouched
+
+
 def test_erasure_refuses_folders_that_it_could_not_rewrite(spark, aged):
     with pytest.raises(DataQualityError, match="outside insert_date= folders"):
         erase_former_customers(spark, aged, MAY_25)
