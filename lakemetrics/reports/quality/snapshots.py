@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakemetrics.functions.rows import nulls_last
 from lakemetrics.operators.calendar import snapshot_calendar, with_neighbour_dates
+from lakemetrics.operators.copies import ROWS_PER_TASK, gather_copies
 from lakemetrics.operators.joins import join_null_safe
 from lakemetrics.schemas import CATEGORY_WIDTH
 from lakemetrics.sources import datasets
@@ -55,17 +56,18 @@ def snapshot_quality_audit(snapshots: DataFrame, short_percent: int = 80) -> Dat
     )
 
 
-def stale_snapshot_check(snapshots: DataFrame) -> DataFrame:
+def stale_snapshot_check(snapshots: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The rows that each snapshot added and removed. It is ``stale`` if it changed nothing.
 
     Every row counts +1 on its own date and -1 on the next, so one aggregate compares all
-    consecutive snapshots exactly, repeats included.
+    consecutive snapshots exactly, repeats included. It runs once all dates of a record have met,
+    in tasks of about ``rows_per_task`` rows.
     """
     calendar = snapshot_calendar(snapshots)
     content = snapshots.drop("insert_date").columns
-    entries = F.stack(F.lit(2), "insert_date", F.lit(1), "next_date", F.lit(-1))
+    entries = F.stack(F.lit(2), "insert_date", "_copies", "next_date", -F.col("_copies"))
     changes = (
-        with_neighbour_dates(snapshots, calendar)
+        with_neighbour_dates(gather_copies(snapshots, content, rows_per_task), calendar)
         .select(*content, entries.alias("insert_date", "sign"))
         .where(F.isnotnull("insert_date"))
         .groupBy("insert_date", *content)
